@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.analytics import AS_OF
-from spendline.functions.columns import is_true, percent, ratio, tally
+from spendline.functions.columns import filled, is_true, percent, ratio, tally
 from spendline.functions.dates import order_month
 from spendline.functions.money import as_total, total
 from spendline.functions.status import sla_zone
@@ -33,7 +33,7 @@ def open_order_aging(ekko: DataFrame, mseg: DataFrame, as_of: date = AS_OF) -> D
         .select("ebeln", "lifnr", "bedat", "netwr")
         .join(distinct_orders(mseg), "ebeln", "left_anti")
     )
-    hot = hot_keys(ekko, ["lifnr"])
+    hot = hot_keys(ekko, ["lifnr"], nulls=True)
     queued = scan_groups(waiting, ["lifnr"], ["bedat", "ebeln"], hot, place=position())
     age = F.datediff(F.lit(as_of), "bedat")
     return queued.select(
@@ -42,7 +42,7 @@ def open_order_aging(ekko: DataFrame, mseg: DataFrame, as_of: date = AS_OF) -> D
         "netwr",
         age.alias("age_days"),
         sla_zone(age).alias("sla_zone"),
-        F.when(F.col("lifnr").isNotNull(), F.col("place")).alias("vendor_position"),
+        F.when(filled("lifnr"), F.col("place")).alias("vendor_position"),
     )
 
 
@@ -75,7 +75,7 @@ def receipt_quantity_match(ekpo: DataFrame, mseg: DataFrame) -> DataFrame:
 
 def _placed_orders(ekko: DataFrame, mseg: DataFrame, as_of: date) -> DataFrame:
     """Orders placed for a plant by ``as_of``, with ``closed_on`` if they were received by then."""
-    placed = ekko.dropna(subset="werks").where(F.col("bedat") <= as_of)
+    placed = ekko.where(filled("werks")).where(F.col("bedat") <= as_of)
     closed_on = F.when(F.col("first_gr_date") <= as_of, F.greatest("first_gr_date", "bedat"))
     return order_lead_times(placed, mseg).withColumn("closed_on", closed_on)
 
@@ -95,7 +95,7 @@ def daily_open_backlog(ekko: DataFrame, mseg: DataFrame, as_of: date = AS_OF) ->
     busy_days = (
         _placed_orders(ekko, mseg, as_of)
         .select("werks", "netwr", F.inline(F.array(*moves)))
-        .dropna(subset="day")
+        .where(filled("day"))
         .groupBy("werks", "day")
         .agg(
             F.count_if(sign > 0).alias("opened"),
@@ -138,7 +138,7 @@ def sla_zones_by_plant_month(docs: Documents) -> DataFrame:
     timed = F.col("on_time_lines") + F.col("at_risk_lines") + F.col("breach_lines")
     return (
         counted_lines(docs)
-        .dropna(subset=["werks", "bedat"])
+        .where(filled("werks", "bedat"))
         .groupBy("werks", order_month("bedat").alias("month"))
         .agg(*zones)
         .withColumn("open_pct", percent("open_lines", timed + F.col("open_lines")))
@@ -150,7 +150,7 @@ def sla_threshold_sweep(docs: Documents, lo: int = FIRST_BIN, hi: int = LAST_BIN
     """Each material group's on-time rate under every service limit from ``lo`` to ``hi`` days."""
     return (
         delivered_lines(counted_lines(docs, ["matkl"]))
-        .dropna(subset="matkl")
+        .where(filled("matkl"))
         .groupBy("matkl", "lead_time_days")
         .agg(tally(LINE_COUNT).alias(LINE_COUNT))
         .withColumn("sla_days", F.explode(F.sequence(F.lit(lo), F.lit(hi))))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import ratio
+from spendline.functions.columns import filled, ratio
 from spendline.functions.dates import order_month
 from spendline.functions.money import MONEY
 from spendline.operators import metrics
@@ -32,7 +32,7 @@ def approx_active_vendors_materials(ekko: DataFrame, ekpo: DataFrame) -> DataFra
         return F.hll_sketch_agg(F.when(F.col(code).isNotNull(), F.xxhash64(code)), _HLL_BITS)
 
     return (
-        ekpo.join(ekko.dropna(subset="bedat").select("ebeln", "lifnr", "bedat"), "ebeln")
+        ekpo.join(ekko.where(filled("bedat")).select("ebeln", "lifnr", "bedat"), "ebeln")
         .groupBy(order_month("bedat").alias("month"))
         .agg(F.count("*").alias("n_items"), *(sketch(c).alias(n) for n, c in counted.items()))
         .select(
@@ -51,7 +51,7 @@ def approx_item_value_quantiles(ekpo: DataFrame, pcts: Sequence[int] = (50, 90,
     cents = (F.col("netwr") * 100).cast("long")
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in pcts]))
     return (
-        ekpo.dropna(subset=["matkl", "netwr"])
+        ekpo.where(filled("matkl", "netwr"))
         .groupBy("matkl")
         .agg(F.count("*").alias("n_items"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
         .select("matkl", "n_items", F.posexplode(quantiles).alias("index", "cents"))
@@ -75,7 +75,7 @@ def approx_frequent_materials(ekpo: DataFrame, min_share: float = 0.01) -> DataF
     tracked = max(_TRACKED_ITEMS, 50 * most)
     frequent = F.call_function("approx_top_k", F.col("matnr"), F.lit(most), F.lit(tracked))
     return (
-        ekpo.dropna(subset=["werks", "matnr"])
+        ekpo.where(filled("werks", "matnr"))
         .groupBy("werks")
         .agg(F.count("*").alias("plant_items"), frequent.alias("frequent"))
         .select("werks", F.inline("frequent").alias("matnr", "n_items"), "plant_items")

@@ -7,22 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.analytics import AS_OF, NONE
-from spendline.functions.columns import nulls_last, percent, ratio
+from spendline.functions.columns import filled, nulls_last, percent, ratio
 from spendline.functions.dates import days_after_month_end, order_month
 from spendline.functions.labels import format_compact
 from spendline.functions.money import as_total, total
 from spendline.functions.status import GOODS_RECEIPT, is_blocked
 from spendline.functions.text import bill_number_key
-from spendline.operators.flow import (
-    distinct_invoices,
-    distinct_receipts,
-    hot_orders,
-    item_movements,
-)
+from spendline.operators.flow import distinct_invoices, hot_orders, item_movements
 from spendline.operators.frames import stack
 from spendline.operators.ordered import earliest, following, previous, running_sum, scan_groups
 from spendline.operators.preparation import order_totals
-from spendline.operators.skew import hot_keys
+from spendline.operators.skew import colocate, hot_keys
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY
 
@@ -33,7 +28,7 @@ UPPER_TOLERANCE = Decimal("1.02")
 
 def _invoiced_per_order(rbkp: DataFrame) -> DataFrame:
     """The amount of each order's distinct invoices, for orders that have one with an amount."""
-    invoices = distinct_invoices(rbkp.dropna(subset=["ebeln", "netwr"]), "ebeln", "netwr")
+    invoices = distinct_invoices(rbkp.where(filled("ebeln", "netwr")), "ebeln", "netwr")
     return invoices.groupBy("ebeln").agg(total("netwr").alias("invoiced_amount"))
 
 
@@ -87,7 +82,7 @@ def blocked_invoice_aging(ekko: DataFrame, rbkp: DataFrame, as_of: date = AS_OF)
         )
     )
     return (
-        per_order.join(ekko.dropna(subset="lifnr"), "ebeln")
+        per_order.join(ekko.where(filled("lifnr")), "ebeln")
         .groupBy("lifnr")
         .agg(
             F.sum("invoices").alias("n_invoices"),
@@ -123,21 +118,20 @@ def invoice_variance(
 
 def duplicate_invoices(ekko: DataFrame, rbkp: DataFrame) -> DataFrame:
     """Invoices with the vendor, bill number and amount of one entered earlier, the original."""
-    keyed = rbkp.withColumn("ref_key", bill_number_key("xblnr")).where(
-        (F.col("ref_key") != "") & F.col("netwr").isNotNull()
-    )
+    keyed = rbkp.where(F.col("xblnr").rlike("[A-Za-z0-9]") & filled("netwr"))
+    keyed = keyed.withColumn("ref_key", bill_number_key("xblnr"))
     invoices = distinct_invoices(keyed, "ebeln", "ref_key", "netwr", "entered_at").join(
-        ekko.select("ebeln", "lifnr").dropna(), "ebeln"
+        ekko.where(filled("lifnr")).select("ebeln", "lifnr"), "ebeln"
     )
     same_bill = ["lifnr", "ref_key", "netwr"]
     traced = scan_groups(
         invoices.drop("ebeln"),
         same_bill,
         ["entered_at", "gjahr", "belnr"],
-        hot_keys(keyed, ["ref_key", "netwr"]),
+        hot_keys(rbkp, ["netwr"]),
         original=earliest(F.struct(*INVOICE_KEY)),
     )
-    return traced.where(F.col("original").isNotNull()).select(
+    return traced.where(filled("original")).select(
         *INVOICE_KEY,
         *same_bill,
         F.col("original.belnr").alias("original_belnr"),
@@ -151,20 +145,23 @@ def invoice_receipt_allocation(ekpo: DataFrame, mseg: DataFrame, rbkp: DataFrame
     Receipts and invoices are each laid end to end on one scale of money. Between two neighbouring
     ends lies the overlap of exactly one receipt and one invoice, so they are never paired up.
     """
-    lines = distinct_receipts(mseg.where(F.col("bwart") == GOODS_RECEIPT), *ITEM_KEY, "menge", "budat")
     receipts = (
-        lines.join(ekpo.select(*ITEM_KEY, "netpr"), ITEM_KEY)
+        item_movements(mseg, [GOODS_RECEIPT])
+        .join(ekpo.select(*ITEM_KEY, "netpr"), ITEM_KEY)
         .groupBy("ebeln", "mblnr")
-        .agg(total(F.col("menge") * F.col("netpr")).alias("received"), F.min("budat").alias("day"))
+        .agg(
+            total(F.col("quantity") * F.col("netpr")).alias("received"),
+            F.min("budat").alias("day"),
+        )
         .where("received > 0")
     )
     invoices = (
-        distinct_invoices(rbkp.dropna(subset="ebeln"), "ebeln", "bldat", "netwr")
+        distinct_invoices(rbkp.where(filled("ebeln")), "ebeln", "bldat", "netwr")
         .withColumnsRenamed({"bldat": "day", "netwr": "billed"})
         .where("billed > 0")
     )
     hot = hot_orders(mseg, rbkp)
-    is_receipt = F.col("mblnr").isNotNull()
+    is_receipt = filled("mblnr")
     laid_out = scan_groups(
         stack(receipts, invoices),
         ORDER_KEY,
@@ -205,31 +202,31 @@ def invoice_latest_receipt(mseg: DataFrame, rbkp: DataFrame) -> DataFrame:
 
     Receipts and invoices are sorted into one timeline per order, so they are never paired up.
     """
-    receipts = (
-        mseg.where(F.col("bwart") == GOODS_RECEIPT)
-        .dropna(subset=["ebeln", "budat"])
-        .groupBy("ebeln", F.col("budat").alias("day"))
-        .agg(F.max("mblnr").alias("receipt"))
+    hot = hot_orders(mseg, rbkp)
+    receipts = mseg.where(F.col("bwart") == GOODS_RECEIPT).select(
+        "ebeln", F.col("budat").alias("day"), F.col("mblnr").alias("receipt")
     )
-    invoices = distinct_invoices(rbkp, "ebeln", "bldat").withColumnRenamed("bldat", "day")
-    receipt_day = F.when(F.col("receipt").isNotNull(), F.col("day"))
+    invoices = rbkp.select(*INVOICE_KEY, "ebeln", F.col("bldat").alias("day"))
+    events = stack(receipts.where(filled("day")), invoices).where(filled("ebeln"))
+    receipt_day = F.when(filled("receipt"), F.col("day"))
     timeline = scan_groups(
-        stack(receipts, invoices),
+        colocate(events, ORDER_KEY, hot).distinct(),
         ORDER_KEY,
         # A receipt has no invoice key, which puts it before the invoices of its day.
-        ["day", *INVOICE_KEY],
-        hot_orders(rbkp),
+        ["day", *INVOICE_KEY, "receipt"],
+        hot,
         mblnr=previous("receipt"),
         gr_date=previous(receipt_day),
         next_gr_date=following(receipt_day),
     )
     status = (
         F.when(F.isnull("day"), "undated")
-        .when(F.col("gr_date").isNotNull(), "matched")
-        .when(F.col("next_gr_date").isNotNull(), "before_receipt")
+        .when(filled("gr_date"), "matched")
+        .when(filled("next_gr_date"), "before_receipt")
         .otherwise("no_receipt")
     )
-    return timeline.where(F.isnull("receipt")).select(
+    without_order = invoices.where(F.isnull("ebeln")).distinct()
+    return stack(timeline.where(F.isnull("receipt")), without_order).select(
         *INVOICE_KEY,
         "ebeln",
         "mblnr",
@@ -244,7 +241,7 @@ def late_invoice_restatement(rbkp: DataFrame) -> DataFrame:
     days_late = days_after_month_end("entered_at", "budat")
     late = days_late > 0
     return (
-        distinct_invoices(rbkp.dropna(subset="budat"), "budat", "netwr", "entered_at")
+        distinct_invoices(rbkp.where(filled("budat")), "budat", "netwr", "entered_at")
         .groupBy(order_month("budat").alias("month"))
         .agg(
             F.count("*").alias("n_invoices"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import is_true, percent, ratio
+from spendline.functions.columns import filled, is_true, percent, ratio
 from spendline.functions.money import TOTAL, total
 from spendline.sources.schemas import ITEM_KEY
 
@@ -34,10 +34,10 @@ def trailing_price_variance(ekko: DataFrame, ekpo: DataFrame, days: int = HISTOR
     The history slides over one row per material and day, so it is bounded by the calendar.
     """
     items = (
-        ekpo.dropna(subset="matnr")
+        ekpo.where(filled("matnr"))
         .where("netpr > 0")
         .select(*ITEM_KEY, "matnr", "netpr")
-        .join(ekko.select("ebeln", "bedat").dropna(), "ebeln")
+        .join(ekko.where(filled("bedat")).select("ebeln", "bedat"), "ebeln")
     )
     past = Window.partitionBy("matnr").orderBy(F.unix_date("bedat")).rangeBetween(-days, -1)
     history = (
@@ -59,12 +59,13 @@ def trailing_price_variance(ekko: DataFrame, ekpo: DataFrame, days: int = HISTOR
 
 def group_price_index(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
     """Each group's yearly change of spend, split into a Laspeyres price and Paasche volume index."""
+    orders = ekko.where(filled("bedat")).select("ebeln", F.year("bedat").alias("order_year"))
     by_year = Window.partitionBy("matkl", "matnr").orderBy("order_year")
     repriced = F.sum(ratio("bought", "quantity") * F.col("prior.quantity"))
     return (
-        ekpo.dropna(subset=["matkl", "matnr"])
+        ekpo.where(filled("matkl", "matnr"))
         .where("menge > 0 AND netwr > 0")
-        .join(ekko.select("ebeln", F.year("bedat").alias("order_year")).dropna(), "ebeln")
+        .join(orders, "ebeln")
         .groupBy("matkl", "matnr", "order_year")
         .agg(F.sum("menge").alias("quantity"), F.sum("netwr").alias("bought"))
         .withColumn("prior", F.lag(F.struct("order_year", "quantity", "bought")).over(by_year))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import is_true, percent, ratio, tally
+from spendline.functions.columns import filled, is_true, percent, ratio, tally
 from spendline.functions.dates import order_month, seconds_between, working_days
 from spendline.functions.money import as_total, total
 from spendline.functions.status import REVERSAL
@@ -11,6 +11,7 @@ from spendline.operators.calendar import fill_periods
 from spendline.operators.flow import hot_orders, order_lead_times
 from spendline.operators.frames import stack
 from spendline.operators.ordered import previous, scan_groups
+from spendline.operators.skew import colocate
 from spendline.sources.schemas import ORDER_KEY, TIME
 
 # The letters for order, receipt, reversal and invoice, in the order that breaks ties in time.
@@ -39,7 +40,7 @@ def order_cycle_times(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) -> Data
 
 def _month_of_last(*days: str) -> Column:
     """The month by whose end all the dates have passed; null if one of them is missing."""
-    return F.when(F.size(F.array_compact(F.array(*days))) == len(days), order_month(F.greatest(*days)))
+    return F.when(filled(*days), order_month(F.greatest(*days)))
 
 
 def month_end_match_status(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) -> DataFrame:
@@ -48,9 +49,9 @@ def month_end_match_status(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) ->
     Only the months in which an order changes status are counted; running sums over the months do
     the rest, so an order is not repeated for every month.
     """
-    orders = ekko.dropna(subset="bedat").select("ebeln", "bedat", "netwr")
+    orders = ekko.where(filled("bedat")).select("ebeln", "bedat", "netwr")
     billed = (
-        rbkp.dropna(subset="bldat")
+        rbkp.where(filled("bldat"))
         .groupBy("ebeln", order_month("bldat").alias("billed_in"))
         .agg(F.sum("netwr").alias("invoiced"))
     )
@@ -71,7 +72,7 @@ def month_end_match_status(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) ->
     stage = F.col("stage")
     monthly = (
         stack(order_events, invoice_events)
-        .dropna(subset="month")
+        .where(filled("month"))
         .groupBy("month")
         .agg(
             F.count_if(stage == 0).alias("placed"),
@@ -106,17 +107,19 @@ def document_flow_variants(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) ->
     order, receipt, reversal, invoice = (F.lit(step) for step in range(len(STEP_LETTERS)))
 
     def events(table: DataFrame, step: Column) -> DataFrame:
-        return table.dropna(subset="ebeln").select("ebeln", "entered_at", step.alias("step"))
+        return table.where(filled("ebeln")).select("ebeln", "entered_at", step.alias("step"))
 
+    hot = hot_orders(mseg, rbkp)
+    all_events = stack(
+        events(ekko, order),
+        events(mseg, F.when(F.col("bwart") == REVERSAL, reversal).otherwise(receipt)),
+        events(rbkp, invoice),
+    )
     timeline = scan_groups(
-        stack(
-            events(ekko, order),
-            events(mseg, F.when(F.col("bwart") == REVERSAL, reversal).otherwise(receipt)),
-            events(rbkp, invoice),
-        ).distinct(),
+        colocate(all_events, ORDER_KEY, hot).distinct(),
         ORDER_KEY,
         ["entered_at", "step"],
-        hot_orders(mseg, rbkp),
+        hot,
         step_before=previous("step"),
     )
     turn = F.when(~F.col("step").eqNullSafe(F.col("step_before")), F.struct("entered_at", "step"))
@@ -156,7 +159,7 @@ def split_order_bursts(
     by_time = Window.partitionBy("lifnr", "werks").orderBy("slot")
     pause = seconds_between(F.lag("ended_at").over(by_time), "first.entered_at")
     return (
-        ekko.dropna(subset=["lifnr", "werks"])
+        ekko.where(filled("lifnr", "werks"))
         .groupBy("lifnr", "werks", slot.alias("slot"))
         .agg(
             F.min(F.struct("entered_at", "ebeln")).alias("first"),

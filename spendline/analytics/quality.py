@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.codes import ORDER_PREFIX, document_id
-from spendline.functions.columns import tally
+from spendline.functions.columns import filled, tally
 from spendline.functions.money import as_total, total
-from spendline.operators.flow import distinct_orders, hot_orders
+from spendline.operators.flow import distinct_orders
 from spendline.operators.frames import side_by_side, stack
 from spendline.operators.ordered import previous, scan_table
-from spendline.operators.skew import salted_join
+from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY
 
@@ -50,13 +50,13 @@ def _order_breaches(docs: Documents, vendors: DataFrame) -> list[DataFrame]:
 def _item_breaches(docs: Documents) -> list[DataFrame]:
     headers = _marked(docs.ekko.select("ebeln", F.col("werks").alias("order_plant")), "header")
     misvalued = F.col("netwr") != F.col("menge") * F.col("netpr")
-    per_order = docs.ekpo.groupBy("ebeln", "werks", misvalued.alias("misvalued")).count()
+    items = docs.ekpo.select("ebeln", "werks", misvalued.alias("misvalued"))
     return [
-        per_order.join(headers, "ebeln", "left").agg(
-            _rows().alias("ekpo"),
-            _rows(F.isnull("header")).alias("item_without_order"),
-            _rows(F.col("misvalued")).alias("item_value_mismatch"),
-            _rows(F.col("werks") != F.col("order_plant")).alias("item_plant_mismatch"),
+        items.join(headers, "ebeln", "left").agg(
+            F.count("*").alias("ekpo"),
+            F.count_if(F.isnull("header")).alias("item_without_order"),
+            F.count_if("misvalued").alias("item_value_mismatch"),
+            F.count_if(F.col("werks") != F.col("order_plant")).alias("item_plant_mismatch"),
         )
     ]
 
@@ -94,10 +94,7 @@ def _invoice_breaches(docs: Documents) -> list[DataFrame]:
 
 
 def document_quality_audit(docs: Documents, vendors: DataFrame) -> DataFrame:
-    """One row per rule in ``RULES``: the rows checked and those that break it.
-
-    Rows are counted per key before each join, so no key brings many rows to one task.
-    """
+    """One row per rule in ``RULES``: the rows checked and those that break it."""
     counts = side_by_side(
         *_order_breaches(docs, vendors),
         *_item_breaches(docs),
@@ -132,7 +129,8 @@ def orphan_documents(docs: Documents) -> Documents:
     linked_items = docs.ekpo.join(headers, "ebeln", "left_semi")
     receipts = docs.mseg.join(linked_items, ITEM_KEY, "left_anti").join(headers, "ebeln", "left")
     orders = headers.join(with_items, "ebeln", "left")
-    invoices = salted_join(docs.rbkp, orders, ORDER_KEY, "left", hot_left=hot_orders(docs.rbkp))
+    hot = hot_keys(docs.rbkp, ORDER_KEY, nulls=True)
+    invoices = salted_join(docs.rbkp, orders, ORDER_KEY, "left", hot_left=hot)
     return Documents(
         docs.ekko.join(with_items, "ebeln", "left_anti").withColumn("reason", F.lit("no_items")),
         docs.ekpo.join(headers, "ebeln", "left_anti").withColumn("reason", F.lit("unknown_order")),
@@ -190,11 +188,11 @@ def order_number_gaps(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
     # A gap's group holds the numbers of its orphan items and the order that ends it.
     gaps = (
         scan_table(in_use, ["number"], before=previous(order_number))
-        .dropna(subset="before")
+        .where(filled("before"))
         .where(~order_number.eqNullSafe(F.col("before") + 1))
         .groupBy("before")
         .agg(F.max(order_number).alias("after"), _rows(~F.col("is_order")).alias("orphan_items"))
-        .dropna(subset="after")
+        .where(filled("after"))
     )
     return gaps.select(
         document_id(ORDER_PREFIX, F.col("before") + 1).alias("first_missing"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.analytics import ALL, NONE
-from spendline.functions.columns import percent, ratio
+from spendline.functions.columns import filled, percent, ratio, tally
 from spendline.functions.money import as_total, total
 from spendline.operators.cooccurrence import frequent_pairs
+from spendline.operators.frames import stack, with_subtotals
 from spendline.operators.metrics import attach_vendor_name, spend_by_material
 from spendline.operators.ordered import position, running_sum, scan_table
 from spendline.sources.scratch import materialize
@@ -22,31 +23,29 @@ def spend_cube(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
     """Spend, items, orders and vendors by organisation, plant, group and year, with all subtotals.
 
     An order has one organisation, plant, year and vendor, so once it is counted per material
-    group and overall, orders simply add up. Only the totals per vendor are multiplied out.
+    group and overall, orders simply add up. Only vendors need a distinct count in every subtotal.
     """
     header = ["ekorg", "werks", "order_year"]
+    weights = {"ekorg": 8, "werks": 4, "matkl": 2, "order_year": 1}
     orders = ekko.withColumn("order_year", F.year("bedat").cast("string")).fillna(NONE, header)
-    per_order = (
+    # From here on a null dimension is one that is summed over.
+    per_order = materialize(
         ekpo.fillna(NONE, "matkl")
         .groupingSets([["ebeln", "matkl"], ["ebeln"]], "ebeln", "matkl")
-        .agg(F.sum("netwr").alias("spend"), F.count("*").alias("n_items"), F.lit(1).alias("n_orders"))
-    )
-    sums = [total("spend").alias("spend"), *(F.sum(n).alias(n) for n in ("n_items", "n_orders"))]
-    cells = (
-        per_order.join(orders.select("ebeln", "lifnr", *header), "ebeln")
-        .groupBy("lifnr", "matkl", *header)
-        .agg(*sums)
+        .agg(F.sum("netwr").alias("spend"), F.count("*").alias("n_items"))
+        .join(orders.select("ebeln", "lifnr", *header, F.lit(1).alias("n_orders")), "ebeln")
+        .drop("ebeln")
     )
-    # From here on a null dimension is one that is summed over.
-    for name in header:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    weights = {"ekorg": 8, "werks": 4, "matkl": 2, "order_year": 1}
+    sums = [total("spend").alias("spend"), *(tally(n).alias(n) for n in ("n_items", "n_orders"))]
+    totals = with_subtotals(per_order.groupBy(*weights).agg(*sums), header)
+    # A vendor has at most one row per cell of the cube, so its subtotals fit in one task.
+    vendor_cells = per_order.where(filled("lifnr")).select("lifnr", *weights).distinct()
+    vendors = with_subtotals(vendor_cells.repartition("lifnr"), header).distinct()
     level = sum(F.isnull(name).cast("int") * weight for name, weight in weights.items())
     return (
-        cells.groupBy("lifnr", *weights)
-        .agg(*sums)
+        stack(totals, vendors.groupBy(*weights).count())
         .groupBy(level.alias("level"), *weights)
-        .agg(*sums, F.count("lifnr").alias("n_vendors"))
+        .agg(*sums, tally("count").alias("n_vendors"))
         .fillna(ALL, list(weights))
     )
 
@@ -76,11 +75,13 @@ def top_vendors_per_group(
     ekko: DataFrame, ekpo: DataFrame, vendors: DataFrame, top: int = 5
 ) -> DataFrame:
     """The vendors with the most spend in each material group and year."""
-    orders = ekko.select("ebeln", "lifnr", F.year("bedat").alias("order_year")).dropna()
+    orders = ekko.where(filled("lifnr", "bedat")).select(
+        "ebeln", "lifnr", F.year("bedat").alias("order_year")
+    )
     # Spark applies the rank limit before the shuffle too, so a group's task gets few rows.
     by_spend = Window.partitionBy("matkl", "order_year").orderBy(F.desc("spend"), "lifnr")
     leaders = (
-        ekpo.dropna(subset="matkl")
+        ekpo.where(filled("matkl"))
         .join(orders, "ebeln")
         .groupBy("matkl", "order_year", "lifnr")
         .agg(total("netwr").alias("spend"))
@@ -96,9 +97,9 @@ def material_vendor_concentration(ekko: DataFrame, ekpo: DataFrame) -> DataFrame
     """Each material's largest vendor and the Herfindahl index of its vendors' shares."""
     bought = F.col("bought")
     return (
-        ekpo.dropna(subset="matnr")
+        ekpo.where(filled("matnr"))
         .where("netwr > 0")
-        .join(ekko.select("ebeln", "lifnr").dropna(), "ebeln")
+        .join(ekko.where(filled("lifnr")).select("ebeln", "lifnr"), "ebeln")
         .groupBy("matnr", "lifnr")
         .agg(F.sum("netwr").alias("bought"))
         .groupBy("matnr")
@@ -114,7 +115,7 @@ def material_vendor_concentration(ekko: DataFrame, ekpo: DataFrame) -> DataFrame
 
 def materials_ordered_together(ekpo: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of materials that share at least ``min_orders`` orders, with their lift over chance."""
-    members = materialize(ekpo.select("ebeln", "matnr").dropna().distinct().toDF("basket", "item"))
+    members = materialize(ekpo.where(filled("matnr")).select("ebeln", "matnr").distinct().toDF("basket", "item"))
     popularity = materialize(members.groupBy("item").count().where(F.col("count") >= min_orders))
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     by_chance = F.col("orders_a") * ratio("orders_b", all_orders)

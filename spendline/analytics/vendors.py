@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import is_true, percent, ratio, tally
+from spendline.functions.columns import filled, percent, ratio, tally
 from spendline.functions.status import SLA_DAYS
 from spendline.operators.calendar import fill_periods
 from spendline.operators.flow import item_movements, order_lead_times
@@ -18,7 +18,7 @@ _MAX_BROADCAST_PLANTS = 100_000
 
 def _timed_orders(ekko: DataFrame, mseg: DataFrame) -> DataFrame:
     """Orders that have a vendor and a lead time to their first receipt."""
-    return order_lead_times(ekko.dropna(subset="lifnr"), mseg).where(F.col("lead_days").isNotNull())
+    return order_lead_times(ekko.where(filled("lifnr")), mseg).where(filled("lead_days"))
 
 
 def vendor_lead_time_percentiles(ekko: DataFrame, mseg: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def vendor_on_time_in_full(
     items = (
         ekpo.where("menge > 0")
         .select(*ITEM_KEY, "menge")
-        .join(ekko.select("ebeln", "lifnr", "bedat").dropna(), "ebeln")
+        .join(ekko.where(filled("lifnr", "bedat")).select("ebeln", "lifnr", "bedat"), "ebeln")
     )
     daily = item_movements(mseg).groupBy(*ITEM_KEY, "budat").agg(F.sum("quantity").alias("net"))
     in_time = F.datediff("budat", "bedat") <= sla_days
@@ -111,13 +111,13 @@ def plant_adjusted_lead_time(ekko: DataFrame, mseg: DataFrame, sweeps: int = 10)
     and plant.
     """
     cells = materialize(
-        _timed_orders(ekko.dropna(subset="werks"), mseg)
+        _timed_orders(ekko.where(filled("werks")), mseg)
         .groupBy("lifnr", "werks")
         .agg(F.count("*").alias("n"), F.sum("lead_days").alias("days"))
     )
     few_plants = cells.select("werks").distinct().count() <= _MAX_BROADCAST_PLANTS
     # With the plant effects broadcast, all sweeps share this one shuffle of the cells.
-    by_vendor = cells.dropna().repartition("lifnr")
+    by_vendor = cells.where(filled("lifnr", "werks")).repartition("lifnr")
 
     def mean_without(rows: DataFrame, known: str, key: str, name: str) -> DataFrame:
         rest = F.sum(F.col("days") - F.col("n") * F.col(known))
@@ -173,8 +173,8 @@ def vendor_base_changes(ekko: DataFrame) -> DataFrame:
         f"n_{kind}": F.count_if(change == kind) for kind in ("new", "retained", "returned", "lapsed")
     }
     quarterly = (
-        ekko.select("lifnr", F.trunc("bedat", "quarter").alias("quarter_start"))
-        .dropna()
+        ekko.where(filled("lifnr", "bedat"))
+        .select("lifnr", F.trunc("bedat", "quarter").alias("quarter_start"))
         .distinct()
         .select(quarter, F.array(arrival, departure).alias("changes"))
         .select(quarter, F.posexplode("changes").alias("quarters_later", "change"))

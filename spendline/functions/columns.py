@@ -1,5 +1,8 @@
 """Small building blocks shared by the other expressions."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,11 @@ def nulls_last(value: ColumnOrName) -> list[Column]:
     return [value.isNull(), value]
 
 
+def filled(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna`` this is pushed down to the scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """The condition as a two-valued flag: null counts as false."""
     return F.coalesce(condition, F.lit(False))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.concurrency import in_parallel
-from spendline.functions.columns import tally
+from spendline.functions.columns import filled, tally
 from spendline.functions.money import total
 from spendline.functions.status import match_status
 from spendline.operators import metrics, posting, preparation
@@ -95,7 +95,7 @@ def _match_summary(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) -> DataFra
     orders = (
         ekko.join(receipts, "ebeln", "left")
         .join(invoices, "ebeln", "left")
-        .withColumn("status", match_status(F.isnotnull("receipt_rows"), F.isnotnull("invoice_rows")))
+        .withColumn("status", match_status(filled("receipt_rows"), filled("invoice_rows")))
     )
     summary = metrics.per_match_status(
         orders,

@@ -24,6 +24,15 @@ JSON_LINES = FileFormat(
     read_options={**_MICROSECONDS, "mode": "FAILFAST"},
 )
 
+# The fields of a dossier that its index is made from.
+_DOSSIER_INDEX = """
+    ebeln STRING,
+    items ARRAY<STRUCT<
+        ebelp STRING, netwr DECIMAL(18,2), receipts ARRAY<STRUCT<mblnr STRING, zeile STRING>>
+    >>,
+    invoices ARRAY<STRUCT<belnr STRING, gjahr INT, netwr DECIMAL(18,2)>>
+"""
+
 
 def load_document_extracts(
     spark: SparkSession, folder: str, target: str | None = None
@@ -78,7 +87,9 @@ def sorted_order_export(spark: SparkSession, folder: str, target: str | None = N
 def order_dossier_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export each order as one nested JSON line; return an index of what the files hold."""
     dossiers = order_dossiers(load_documents(spark, folder))
-    exported = write_table(dossiers, f"{target_folder(spark, target)}/dossiers", JSON_LINES)
+    export = StoredTable(spark, f"{target_folder(spark, target)}/dossiers", JSON_LINES)
+    export.replace(dossiers)
+    exported = spark.read.json(export.folders(), _DOSSIER_INDEX, mode="FAILFAST")
 
     def listed(records: Column, *key: str) -> Column:
         keys = F.transform(records, lambda record: F.concat_ws("/", *(record[name] for name in key)))

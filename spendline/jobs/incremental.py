@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import percent
+from spendline.functions.columns import filled, percent
 from spendline.functions.dates import month_label
 from spendline.functions.money import as_total, total
 from spendline.operators.flow import distinct_orders, order_lead_times, procurement_lines
@@ -102,7 +102,7 @@ def yearly_kpi_backfill(spark: SparkSession, folder: str, target: str | None = N
     table = StoredTable(spark, f"{target_folder(spark, target)}/yearly_kpis")
     year = F.col("order_year")
     finished = table.version().progress.get("finished_years", [])
-    orders = ekko.dropna(subset=["bedat", "werks"]).withColumn("order_year", F.year("bedat"))
+    orders = ekko.where(filled("bedat", "werks")).withColumn("order_year", F.year("bedat"))
     orders = orders.where(~year.isin(finished))
     waiting = sorted(row.order_year for row in orders.select(year).distinct().collect())
     figures = _yearly_figures(orders, mseg, rbkp)

@@ -75,8 +75,9 @@ def _measured_items(ekpo: DataFrame) -> DataFrame:
         own = F.col(name)
         return F.abs(own - ratio(F.col(f"{name}_sum") - own, F.col(f"{name}_count") - 1))
 
+    hot = hot_keys(ekpo, ["matnr"], nulls=True)
     return (
-        salted_join(items, materials, ["matnr"], "left", hot_left=hot_keys(ekpo, ["matnr"]))
+        salted_join(items, materials, ["matnr"], "left", hot_left=hot)
         .groupBy("ebeln")
         .agg(
             *(F.max(gap(name)).alias(f"{name}_unlike_material") for name in traits),

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.analytics.payables import LOWER_TOLERANCE, UPPER_TOLERANCE
-from spendline.functions.columns import ratio
+from spendline.functions.columns import filled, ratio
 from spendline.functions.money import total
 from spendline.functions.status import BLOCKED
 from spendline.models import TRAINING_CUTOFF
 from spendline.models.scoring import score_with_vendor_effect, with_risk
-from spendline.operators.flow import distinct_invoices, hot_orders, item_movements
+from spendline.operators.flow import distinct_invoices, item_movements
 from spendline.operators.frames import stack
 from spendline.operators.preparation import order_totals
-from spendline.operators.skew import salted_join
+from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY
 
@@ -31,7 +31,7 @@ def _order_standing(docs: Documents, invoices: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("ebeln").orderBy("budat")
     return (
         stack(receipts, invoices.select(*_ORDER_DAY, F.col("netwr").alias("billed")))
-        .dropna(subset=_ORDER_DAY)
+        .where(filled(*_ORDER_DAY))
         .groupBy(*_ORDER_DAY)
         .agg(total("received").alias("received"), total("billed").alias("billed"))
         .withColumns({name: F.sum(name).over(so_far) for name in ("received", "billed")})
@@ -61,7 +61,7 @@ def invoice_block_risk(docs: Documents, cutoff: date = TRAINING_CUTOFF) -> DataF
 
     An invoice is judged on its order's documents up to its own posting date.
     """
-    invoices = distinct_invoices(docs.rbkp.dropna(subset="budat"), *_ORDER_DAY, "netwr", "bstat")
+    invoices = distinct_invoices(docs.rbkp.where(filled("budat")), *_ORDER_DAY, "netwr", "bstat")
     standing = _order_standing(docs, invoices)
     is_blocked = F.col("bstat") == BLOCKED
     traits = {
@@ -69,7 +69,8 @@ def invoice_block_risk(docs: Documents, cutoff: date = TRAINING_CUTOFF) -> DataF
         "nothing_received": F.zeroifnull("received") == 0,
         "magnitude": F.log10(F.abs(F.zeroifnull("netwr")) + 1),
     }
-    rows = salted_join(invoices, standing, _ORDER_DAY, "left", hot_left=hot_orders(docs.rbkp)).select(
+    hot = hot_keys(docs.rbkp, _ORDER_DAY, nulls=True)
+    rows = salted_join(invoices, standing, _ORDER_DAY, "left", hot_left=hot).select(
         *INVOICE_KEY,
         *("lifnr", "budat"),
         is_blocked.alias("is_blocked"),

@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import is_true
+from spendline.functions.columns import filled, is_true
 from spendline.functions.text import words
 from spendline.models import TRAINING_CUTOFF
 from spendline.sources.schemas import ITEM_KEY
@@ -27,7 +27,7 @@ def item_group_classifier(
     Grouped items ordered before ``cutoff`` are learned from; all other items with a text are
     returned.
     """
-    is_training = is_true(F.col("bedat") < cutoff) & F.col("matkl").isNotNull()
+    is_training = is_true(F.col("bedat") < cutoff) & filled("matkl")
     items = materialize(
         ekpo.where(F.col("txz01") != "")
         .join(ekko.select("ebeln", "bedat"), "ebeln", "left")

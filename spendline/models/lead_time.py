@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import clamp
+from spendline.functions.columns import clamp, filled
 from spendline.functions.status import SLA_DAYS
 from spendline.functions.text import ascii_upper
 from spendline.models import SCORE_DECIMALS, TRAINING_CUTOFF
@@ -36,7 +36,7 @@ def _scored_orders(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, cutoff: da
         "size": F.log1p(F.zeroifnull("n_items")),
     }
     orders = (
-        order_lead_times(ekko.dropna(subset="bedat"), mseg)
+        order_lead_times(ekko.where(filled("bedat")), mseg)
         .join(contents, "ebeln", "left")
         .select(
             *("ebeln", "lifnr", "bedat", "lead_days"),
@@ -74,6 +74,6 @@ def late_delivery_risk(
     orders = (
         _scored_orders(ekko, ekpo, mseg, cutoff)
         .withColumn("is_late", F.col("lead_days") > sla_days)
-        .withColumn("was_late", F.when(F.col("log_days").isNotNull(), F.col("is_late").cast("int")))
+        .withColumn("was_late", F.when(filled("log_days"), F.col("is_late").cast("int")))
     )
     return with_risk(orders, "was_late").where(F.col("bedat") >= cutoff).select("ebeln", "risk", "is_late")

@@ -13,6 +13,7 @@ from spendline.functions.columns import percent, ratio, tally
 from spendline.functions.status import SLA_DAYS
 from spendline.models import SCORE_DECIMALS
 from spendline.operators.flow import LINE_COUNT, counted_deliveries, delivered_lines
+from spendline.operators.frames import stack, with_subtotals
 from spendline.sources.scratch import materialize
 
 DIMENSIONS = ["lifnr", "werks", "bsart", "matkl"]
@@ -43,18 +44,20 @@ def on_time_change_drivers(
     effects = _effects(cells.agg(*sums).first().asDict())
     strength = effects["strength"]
 
-    memberships = cells.withColumn("cell", F.struct(*DIMENSIONS))
-    for name in DIMENSIONS:
-        memberships = memberships.withColumn(name, F.explode(F.array(name, F.lit(ALL))))
+    # A vendor has at most one cell per plant, type and group, so its segments fit in one task.
+    others = DIMENSIONS[1:]
+    all_vendors = cells.groupBy(F.lit(ALL).alias("lifnr"), *others).agg(*sums)
     breadth = sum((F.col(name) == ALL).cast("int") for name in DIMENSIONS)
     strong = materialize(
-        memberships.groupBy(*DIMENSIONS)
+        with_subtotals(stack(cells, all_vendors).repartition("lifnr"), others, ALL)
+        .groupBy(*DIMENSIONS)
         .agg(*sums)
         .where(strength >= min_strength)
         .select(*DIMENSIONS, F.struct(strength, breadth, *DIMENSIONS).alias("claim"))
     )
     return (
-        memberships.join(strong, DIMENSIONS)
+        with_subtotals(cells.withColumn("cell", F.struct(*DIMENSIONS)), DIMENSIONS, ALL)
+        .join(strong, DIMENSIONS)
         .groupBy("cell", *_TALLIES)
         .agg(F.max("claim").alias("claim"))
         .groupBy(*(F.col("claim")[name].alias(name) for name in DIMENSIONS))
@@ -83,7 +86,7 @@ def _cells(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, year: int, sla_day
         .agg(tally(LINE_COUNT).alias("lines"), tally(LINE_COUNT, "is_sla_met").alias("on_time"))
     )
     # An order's lines tend to be late together, so chance acts on them as on one heavy line.
-    sizes = parts.groupBy("ebeln").agg(F.sum("lines").cast("decimal(18,0)").alias("order_lines"))
+    sizes = parts.groupBy("ebeln").agg(F.sum("lines").cast("double").alias("order_lines"))
     weighted = parts.join(sizes, "ebeln").withColumn("noise", F.col("lines") * F.col("order_lines"))
     return weighted.groupBy(*DIMENSIONS).agg(
         *(

@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendline.functions.columns import filled
 from spendline.models import SCORE_DECIMALS
 from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.scratch import materialize
@@ -30,7 +31,7 @@ def score_with_vendor_effect(
     rows = materialize(rows)
     hasher = FeatureHasher(inputCols=list(traits), outputCol="traits", numFeatures=_TRAIT_SLOTS)
     hashed = hasher.transform(rows)
-    training = hashed.dropna(subset=label)
+    training = hashed.where(filled(label))
     if training.isEmpty():
         return rows.withColumns({"expected": F.lit(0.0), "vendor_effect": F.lit(0.0)})
     regression = LinearRegression(
@@ -42,8 +43,9 @@ def score_with_vendor_effect(
     vendors = scored.groupBy("lifnr").agg(F.sum(excess).alias("excess"), F.count(label).alias("seen"))
     others = F.col("seen") - F.col(label).isNotNull().cast("int")
     effect = (F.col("excess") - F.zeroifnull(excess)) / (others + prior_rows)
+    hot = hot_keys(rows, ["lifnr"], nulls=True)
     return (
-        salted_join(scored, vendors, ["lifnr"], "left", hot_left=hot_keys(rows, ["lifnr"]))
+        salted_join(scored, vendors, ["lifnr"], "left", hot_left=hot)
         .withColumn("vendor_effect", F.zeroifnull(effect))
         .drop("excess", "seen")
     )
@@ -52,11 +54,14 @@ def score_with_vendor_effect(
 def with_risk(scored: DataFrame, label: str) -> DataFrame:
     """Add ``risk``, the chance that the 0/1 ``label`` is 1 given the row's two scores."""
     scored = materialize(scored)
-    assembler = VectorAssembler(inputCols=["expected", "vendor_effect"], outputCol="features")
-    rows = assembler.transform(scored)
-    training = rows.dropna(subset=label)
-    if training.isEmpty():
+    known = scored.where(filled(label))
+    if known.isEmpty():
         return scored.withColumn("risk", F.lit(0.5))
-    model = LogisticRegression(labelCol=label, regParam=1e-4, tol=1e-4).fit(training)
+    # The fit takes many passes, so it runs on counts per grid point instead of on all rows.
+    scores = ["expected", "vendor_effect"]
+    grid = known.groupBy(label, *(F.round(name, 2).alias(name) for name in scores)).count()
+    assembler = VectorAssembler(inputCols=scores, outputCol="features")
+    regression = LogisticRegression(labelCol=label, weightCol="count", regParam=1e-4, tol=1e-4)
+    model = regression.fit(assembler.transform(materialize(grid)))
     risk = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
-    return model.transform(rows).select(*scored.columns, risk.alias("risk"))
+    return model.transform(assembler.transform(scored)).select(*scored.columns, risk.alias("risk"))

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import percent, ratio
+from spendline.functions.columns import filled, percent, ratio
 from spendline.operators.flow import order_lead_times
 from spendline.sources.scratch import materialize
 
@@ -26,14 +26,14 @@ def vendor_segments(
     grid, and Spark then refines them over all vendors.
     """
     vendors = materialize(
-        order_lead_times(ekko.dropna(subset="lifnr"), mseg)
+        order_lead_times(ekko.where(filled("lifnr")), mseg)
         .groupBy("lifnr")
         .agg(
             F.count("*").alias("n_orders"),
             percent(F.count_if("has_gr"), F.count("*")).alias("gr_rate"),
             F.avg("lead_days").alias("avg_lead_time"),
         )
-        .where((F.col("n_orders") >= min_orders) & F.col("avg_lead_time").isNotNull())
+        .where((F.col("n_orders") >= min_orders) & filled("avg_lead_time"))
     )
     point = _standardised(vendors)
     centres = _starting_centres(vendors, point, segments)

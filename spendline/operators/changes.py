@@ -7,10 +7,10 @@ arrival. The op ``D`` deletes the item; any other op sets all of its values.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import tally
+from spendline.functions.columns import filled, tally
 from spendline.functions.money import total
 from spendline.operators.ordered import following, running_sum, scan_groups
-from spendline.operators.skew import hot_keys
+from spendline.operators.skew import colocate, hot_keys
 from spendline.sources.schemas import ITEM_KEY, ITEM_VALUES, LONG, TIME
 
 DELETE = "D"
@@ -61,11 +61,12 @@ def changed_items(items: DataFrame, deciding: DataFrame) -> DataFrame:
 def item_versions(changes: DataFrame) -> DataFrame:
     """One row per change that sets values, valid until the item's next change of any kind."""
     values = ["matnr", "menge", "netpr", "netwr"]
+    hot = hot_keys(changes, ITEM_KEY)
     versions = scan_groups(
-        changes.select(*ITEM_KEY, *_WHEN, "op", *values).distinct(),
+        colocate(changes, ITEM_KEY, hot).select(*ITEM_KEY, *_WHEN, "op", *values).distinct(),
         ITEM_KEY,
         _WHEN,
-        hot_keys(changes, ITEM_KEY),
+        hot,
         version=running_sum((~_is_delete()).cast("int")),
         valid_to=following("changed_at"),
     )
@@ -81,7 +82,7 @@ def item_versions(changes: DataFrame) -> DataFrame:
 
 
 def _as_totals(items: DataFrame, sign: int) -> DataFrame:
-    return items.dropna(subset="matnr").select(
+    return items.where(filled("matnr")).select(
         "matnr", F.lit(sign).alias("n_items"), (F.col("netwr") * sign).alias("spend")
     )
 

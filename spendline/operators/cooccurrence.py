@@ -9,6 +9,7 @@ looked up in the baskets sat out (the prefix filter of Chaudhuri, Ganti and Kaus
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendline.functions.columns import filled
 from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.scratch import materialize
 
@@ -44,7 +45,7 @@ def _mark_sat_out(members: DataFrame, per_item: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     largest = members.withColumn("rank", rank).where(F.col("rank") <= per_item).drop("size")
     return members.join(largest, _MEMBER, "left").select(
-        *_MEMBER, "size", F.col("rank").isNotNull().alias("sat_out")
+        *_MEMBER, "size", filled("rank").alias("sat_out")
     )
 
 

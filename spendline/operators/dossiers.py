@@ -5,21 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendline.functions.columns import filled
+from spendline.operators.skew import colocate, hot_keys
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import ITEM_KEY, ORDER_KEY
 
 
-def _nest(
-    parents: DataFrame, children: DataFrame, keys: list[str], order: Sequence[str], name: str
+def _with_list(
+    parents: DataFrame,
+    name: str,
+    children: DataFrame,
+    keys: list[str],
+    order: Sequence[str],
+    hot: DataFrame | None,
+    may_repeat: bool = True,
 ) -> DataFrame:
-    """Add each parent's children as a sorted list, which is empty if there are none."""
-    record = F.struct(*order, *(column for column in children.columns if column not in order))
-    # Orphans go first: any number of them can share a key, and they belong in no list.
-    lists = (
-        children.join(parents.select(*keys), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(record)).alias(name))
-    )
+    """Add each parent's distinct children as a sorted list, which is empty if there are none."""
+    children = colocate(children.where(filled(*keys)), keys, hot)
+    if may_repeat:
+        children = children.distinct()
+    if hot is not None:
+        # A hot key may be one that no parent has, and then its rows belong in no list.
+        children = children.join(parents.select(*keys), keys, "left_semi")
+    others = sorted(set(children.columns) - set(order))
+    records = F.sort_array(F.collect_list(F.struct(*order, *others)))
+    lists = children.groupBy(*keys).agg(records.alias(name))
     return parents.join(lists, keys, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
@@ -28,7 +38,13 @@ def order_dossiers(docs: Documents) -> DataFrame:
 
     A dossier is one record by definition, so the largest order must fit in a task's memory.
     """
-    items = _nest(docs.ekpo, docs.mseg.distinct(), ITEM_KEY, ["mblnr", "zeile"], "receipts")
-    orders = _nest(docs.ekko, docs.rbkp.distinct(), ORDER_KEY, ["gjahr", "belnr"], "invoices")
-    with_items = _nest(docs.ekko.select("ebeln"), items, ORDER_KEY, ["ebelp"], "items")
-    return orders.join(with_items, "ebeln").select(*docs.ekko.columns, "items", "invoices")
+    ekko, ekpo, mseg, rbkp = docs
+    items = _with_list(
+        ekpo, "receipts", mseg, ITEM_KEY, ["mblnr", "zeile"], hot_keys(mseg, ITEM_KEY)
+    )
+    orders = _with_list(
+        ekko, "items", items, ORDER_KEY, ["ebelp"], hot_keys(ekpo, ORDER_KEY), may_repeat=False
+    )
+    return _with_list(
+        orders, "invoices", rbkp, ORDER_KEY, ["gjahr", "belnr"], hot_keys(rbkp, ORDER_KEY)
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.operators.frames import stack
+from spendline.operators.skew import shuffle_partitions
 from spendline.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -28,7 +29,9 @@ def close_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
     is how many may share a signature before it is refined; it has no bearing on the result.
     """
     shifts = [F.struct(F.lit(a).alias("shift"), F.lit(b).alias("growth")) for a, b in _SHIFTS]
-    blanks = texts.select(
+    # Rows multiply from here on, so their size in bytes is no guide to the number of tasks.
+    tasks = shuffle_partitions(texts.sparkSession)
+    blanks = texts.repartition(tasks, "key").select(
         "key", "text", F.inline(F.array(*shifts)), F.lit(0).alias("first"), F.lit(0).alias("second")
     )
     is_shorter_side = (F.col("shift") == 0) & (F.col("growth") == 0)
@@ -49,7 +52,7 @@ def close_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
         signed = materialize(signed.join(crowds, "signature", "left"))
         settled = signed.where(F.col("refine").isNull())
         candidates.append(_sharing_a_signature(settled, is_shorter_side))
-        blanks = signed.where("refine").join(texts, "key")
+        blanks = signed.where("refine").repartition(tasks, "key").join(texts, "key")
 
     distance = F.levenshtein("text_a", "text_b", MAX_DISTANCE)
     return (

@@ -7,16 +7,16 @@ invoice amounts repeat on every line, so money must be summed from the document
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.concurrency import in_parallel
 from spendline.functions import status
-from spendline.functions.columns import is_true
+from spendline.functions.columns import filled, is_true
 from spendline.functions.dates import lead_time_days
 from spendline.functions.status import SLA_DAYS, WARN_DAYS
 from spendline.operators.frames import stack
-from spendline.operators.skew import hot_keys, salted_join
+from spendline.operators.skew import colocate, hot_keys, salted_join
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY
 
@@ -56,7 +56,7 @@ def distinct_invoices(rbkp: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_orders(documents: DataFrame) -> DataFrame:
     """The order numbers that occur in a document table."""
-    return documents.select("ebeln").dropna().distinct()
+    return documents.where(filled("ebeln")).select("ebeln").distinct()
 
 
 def hot_orders(*documents: DataFrame) -> DataFrame | None:
@@ -127,13 +127,13 @@ def counted_lines(
 ) -> DataFrame:
     """The lines, counted instead of multiplied out: the cheap input for line-level figures.
 
-    One row per order, receipt date and value of ``item_columns``, with the header's columns, the
-    lead time, its flags, and in ``line_count`` the number of lines that the row stands for.
+    A row has the header's columns, ``item_columns``, the receipt date, the lead time and its
+    flags, and in ``line_count`` the number of lines that it stands for.
     """
     invoices = docs.rbkp.groupBy("ebeln").agg(F.count("*").alias("n_invoices"))
+    orders = docs.ekko.join(invoices, "ebeln", "left")
     return (
-        counted_deliveries(docs.ekko, docs.ekpo, docs.mseg, item_columns, sla_days, warn_days)
-        .join(invoices, "ebeln", "left")
+        counted_deliveries(orders, docs.ekpo, docs.mseg, item_columns, sla_days, warn_days)
         .withColumn(LINE_COUNT, F.col(LINE_COUNT) * F.coalesce("n_invoices", F.lit(1)))
         .drop("n_invoices")
     )
@@ -147,14 +147,33 @@ def counted_deliveries(
     sla_days: int = SLA_DAYS,
     warn_days: int = WARN_DAYS,
 ) -> DataFrame:
-    """Like :func:`counted_lines`, but invoices don't multiply the lines."""
-    receipts = receipt_keys(mseg).groupBy(*ITEM_KEY, "gr_date").count()
-    return (
-        ekpo.join(receipts, ITEM_KEY, "left")
-        .groupBy("ebeln", "gr_date", *item_columns)
-        .agg(F.sum(F.coalesce("count", F.lit(1))).alias(LINE_COUNT))
-        .join(ekko, "ebeln")
-        .withColumns(_delivery_columns(sla_days, warn_days))
+    """Like :func:`counted_lines`, but invoices don't multiply the lines.
+
+    Items find their receipts through a window instead of a join. Unlike a join, that can reuse
+    the shuffle by order, so each table is shuffled only once unless an order is hot.
+    """
+    hot = hot_orders(ekpo, mseg)
+    entries = stack(
+        ekpo.select(*ITEM_KEY, *item_columns, F.lit(0).alias(LINE_COUNT)),
+        receipt_keys(mseg.where(filled(*ITEM_KEY))).withColumn(LINE_COUNT, F.lit(1)),
+    )
+    if hot is not None:
+        # This leaves an item one row per receipt date, however many receipts it has.
+        by_day = entries.groupBy(*ITEM_KEY, *item_columns, "gr_date")
+        entries = by_day.agg(F.sum(LINE_COUNT).alias(LINE_COUNT))
+    item, count = Window.partitionBy(*ITEM_KEY), F.col(LINE_COUNT)
+    item_exists, is_unreceived = F.min(count).over(item) == 0, F.max(count).over(item) == 0
+    lines = (
+        colocate(entries, ORDER_KEY, hot)
+        .withColumns(
+            {"is_line": is_unreceived | (item_exists & (count > 0))}
+            | {name: F.max(name).over(item) for name in item_columns}
+        )
+        .where("is_line")
+        .select("ebeln", *item_columns, "gr_date", F.greatest(count, F.lit(1)).alias(LINE_COUNT))
+    )
+    return salted_join(lines, ekko, ORDER_KEY, hot_left=hot).withColumns(
+        _delivery_columns(sla_days, warn_days)
     )
 
 
@@ -165,7 +184,7 @@ def delivered_lines(lines: DataFrame) -> DataFrame:
 
 def first_receipt_date(mseg: DataFrame) -> DataFrame:
     """One row per order with any receipt row, and its earliest receipt date if it has one."""
-    return mseg.dropna(subset="ebeln").groupBy("ebeln").agg(F.min("budat").alias("gr_date"))
+    return mseg.where(filled("ebeln")).groupBy("ebeln").agg(F.min("budat").alias("gr_date"))
 
 
 def order_lead_times(ekko: DataFrame, mseg: DataFrame) -> DataFrame:
@@ -189,10 +208,14 @@ def order_status_flags(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) -> Dat
     )
 
 
-def item_movements(mseg: DataFrame) -> DataFrame:
+def item_movements(
+    mseg: DataFrame, kinds: Sequence[str] = (status.GOODS_RECEIPT, status.REVERSAL)
+) -> DataFrame:
     """Each receipt and reversal of an order item once, with its date and signed ``quantity``."""
-    moves = mseg.dropna(subset=ITEM_KEY).where(
-        F.col("bwart").isin(status.GOODS_RECEIPT, status.REVERSAL)
+    moves = (
+        mseg.where(filled(*ITEM_KEY))
+        .where(F.col("bwart").isin(*kinds))
+        .withColumn("quantity", status.signed_quantity("bwart", "menge"))
     )
-    signed = moves.withColumn("quantity", status.signed_quantity("bwart", "menge"))
-    return distinct_receipts(signed, *ITEM_KEY, "budat", "quantity")
+    by_item = colocate(moves, ITEM_KEY, hot_keys(mseg, ITEM_KEY))
+    return distinct_receipts(by_item, *ITEM_KEY, "budat", "quantity")

@@ -1,5 +1,6 @@
 """Ways of putting frames together."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,3 +16,13 @@ def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     rows = stack(*one_row_frames)
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+
+
+def with_subtotals(rows: DataFrame, dimensions: Sequence[str], mark: str | None = None) -> DataFrame:
+    """Each row once per subset of the dimensions, with those summed over set to ``mark``.
+
+    Unlike ``cube`` this keeps the partitioning, so grouping within it needs no new shuffle.
+    """
+    for name in dimensions:
+        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(mark))))
+    return rows

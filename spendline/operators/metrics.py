@@ -8,7 +8,7 @@ with a null group key are left out. Wherever ``lines`` is taken, the result of e
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import percent, ratio, tally
+from spendline.functions.columns import filled, percent, ratio, tally
 from spendline.functions.dates import order_month
 from spendline.functions.money import as_total, total
 from spendline.functions.status import MATCH_STATUSES
@@ -95,7 +95,7 @@ def lead_time_bins(lines: DataFrame, lo: int = FIRST_BIN, hi: int = LAST_BIN) ->
     """
     days = F.col("lead_time_days")
     tallies = _line_tallies(lines)
-    filled = lines.groupBy(F.when(days.between(lo, hi), days).alias("lead_days")).agg(
+    used_bins = lines.groupBy(F.when(days.between(lo, hi), days).alias("lead_days")).agg(
         *(value.alias(name) for name, value in tallies.items())
     )
     every_bin = lines.sparkSession.range(lo, hi + 1, numPartitions=1).select(
@@ -103,7 +103,7 @@ def lead_time_bins(lines: DataFrame, lo: int = FIRST_BIN, hi: int = LAST_BIN) ->
     )
     all_bins = Window.partitionBy()
     return (
-        stack(filled, every_bin)
+        stack(used_bins, every_bin)
         .groupBy("lead_days")
         .agg(*(tally(name).alias(name) for name in tallies))
         .select(
@@ -111,7 +111,7 @@ def lead_time_bins(lines: DataFrame, lo: int = FIRST_BIN, hi: int = LAST_BIN) ->
             F.col("n_lines").alias("line_count"),
             *(F.sum(name).over(all_bins).alias(name) for name in tallies),
         )
-        .dropna(subset="lead_days")
+        .where(filled("lead_days"))
         .select("lead_days", "line_count", *_line_rates())
     )
 
@@ -123,7 +123,7 @@ def lead_time_histogram(lines: DataFrame, lo: int = FIRST_BIN, hi: int = LAST_BI
 
 def spend_by_material(ekpo: DataFrame) -> DataFrame:
     """Ordered value per material, received or not."""
-    return ekpo.dropna(subset="matnr").groupBy("matnr").agg(total("netwr").alias("spend"))
+    return ekpo.where(filled("matnr")).groupBy("matnr").agg(total("netwr").alias("spend"))
 
 
 def sort_by_spend(spend: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def sort_by_spend(spend: DataFrame) -> DataFrame:
 def monthly_totals(ekko: DataFrame, *by: str) -> DataFrame:
     """Value and number of orders per month that has any, and per the columns in ``by``."""
     return (
-        ekko.dropna(subset=["bedat", *by])
+        ekko.where(filled("bedat", *by))
         .groupBy(*by, order_month("bedat").alias("month"))
         .agg(total("netwr").alias("po_value"), F.count("*").alias("po_count"))
     )
@@ -155,13 +155,13 @@ def rolling_spend(monthly: DataFrame, *by: str, periods: int = ROLLING_PERIODS)
 
 def vendor_spend(ekko: DataFrame) -> DataFrame:
     """Stored order value per vendor."""
-    return ekko.dropna(subset="lifnr").groupBy("lifnr").agg(total("netwr").alias("spend"))
+    return ekko.where(filled("lifnr")).groupBy("lifnr").agg(total("netwr").alias("spend"))
 
 
 def vendor_metrics(ekko: DataFrame, mseg: DataFrame) -> DataFrame:
     """Spend and receipt rate per vendor, from one aggregation."""
     return (
-        order_lead_times(ekko.dropna(subset="lifnr"), mseg)
+        order_lead_times(ekko.where(filled("lifnr")), mseg)
         .groupBy("lifnr")
         .agg(
             total("netwr").alias("spend"),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions import codes
-from spendline.functions.columns import ColumnOrName, nulls_last
+from spendline.functions.columns import ColumnOrName, filled, nulls_last
 from spendline.functions.money import scaled_amount, total
 from spendline.operators.ordered import position, scan_groups, scan_table
-from spendline.operators.skew import hot_keys
+from spendline.operators.skew import colocate, hot_keys
 from spendline.sources.schemas import ITEM_VALUES
 
 
@@ -29,7 +29,7 @@ def number_orders(headers: DataFrame, tie_break: Sequence[str]) -> DataFrame:
 
 def number_items(items: DataFrame, order_by: Sequence[str], key: str = "ebeln") -> DataFrame:
     """Set ``ebelp`` to 00010, 00020 and so on within each order, ascending by ``order_by``."""
-    return _number_items(items, order_by, key, hot_keys(items, [key]))
+    return _number_items(items, order_by, key, hot_keys(items, [key], nulls=True))
 
 
 def _number_items(
@@ -51,7 +51,8 @@ def prepare_order_items(
 ) -> DataFrame:
     """Complete each line of a known draft with item number, group, unit, value and plant."""
     hot = hot_keys(draft_lines, ["draft_id"])
-    lines = _number_items(draft_lines.distinct(), ["line_id"], "draft_id", hot)
+    lines = colocate(draft_lines.where(filled("draft_id")), ["draft_id"], hot).distinct()
+    lines = _number_items(lines, ["line_id"], "draft_id", hot)
     derived = {
         "matkl": codes.material_group("matnr"),
         "meins": codes.unit_of_measure("matnr"),
@@ -67,7 +68,7 @@ def prepare_order_items(
 def order_totals(items: DataFrame, key: str = "ebeln", value: ColumnOrName = "netwr") -> DataFrame:
     """Per order, the value of its items as ``netwr`` and their number as ``n_items``."""
     return (
-        items.dropna(subset=key)
+        items.where(filled(key))
         .groupBy(key)
         .agg(total(value).alias("netwr"), F.count("*").alias("n_items"))
     )

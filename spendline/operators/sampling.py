@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TICKETS = 1_000_000
+_STEPS_PER_PERCENT = 10_000
 
 
 def sample_orders(documents: DataFrame, rate: float, salt: str) -> DataFrame:
@@ -17,5 +17,8 @@ def sample_orders(documents: DataFrame, rate: float, salt: str) -> DataFrame:
     digest = F.md5(F.concat(F.lit(f"{salt}:"), "ebeln"))
     number = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
     # The last two decimal digits pick the percent, the four before them the fraction of it.
-    ticket = number % 100 * 10_000 + F.floor(number / 100) % 10_000
-    return documents.where(ticket < round(rate * _TICKETS))
+    whole, fraction = divmod(round(rate * 100 * _STEPS_PER_PERCENT), _STEPS_PER_PERCENT)
+    is_kept = number % 100 < whole
+    if fraction:
+        is_kept |= (number % 100 == whole) & (F.floor(number / 100) % _STEPS_PER_PERCENT < fraction)
+    return documents.where(is_kept)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendline.functions.columns import filled
+
 SHARES = "_shares"
 
 _SAMPLES_PER_PARTITION = 32
@@ -23,18 +25,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], nulls: bool = False) -> DataFrame | None:
     """The keys whose rows would fill about half a shuffle partition or more; None if none would.
 
-    Each comes with the number of shares to cut it into. The keys are found on a sample, which
-    decides how work is spread and never what is computed. Whatever the size of the table there
-    are at most about two per partition and 25,000 in all, so the result is safe to broadcast.
+    Each comes with the number of shares to cut it into. Keys with a null count only if ``nulls``
+    is set, which suits windows and the left side of left joins, where such rows stay.
+
+    The keys are found on a sample, which decides how work is spread and never what is computed.
+    Whatever the size of the table there are at most about two per partition and 25,000 in all,
+    so the result is safe to broadcast.
     """
     spark = rows.sparkSession
     samples = min(_SAMPLES_PER_PARTITION * shuffle_partitions(spark), _MAX_SAMPLES)
+    sample = rows.select(*keys).sample(fraction=samples / max(rows.count(), samples), seed=0)
     hot = (
-        rows.select(*keys)
-        .sample(fraction=samples / max(rows.count(), samples), seed=0)
+        (sample if nulls else sample.dropna())
         .groupBy(*keys)
         .count()
         .where(F.col("count") >= _SAMPLES_PER_PARTITION // 2)
@@ -44,6 +49,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
+def colocate(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """Shuffle by ``keys`` now if no key is hot, so that later steps within a key need no shuffle.
+
+    With hot keys the rows stay where they are, and each later step aggregates before it shuffles.
+    """
+    return rows.repartition(*keys) if hot is None else rows
+
+
 def with_shares(rows: DataFrame, hot: DataFrame) -> DataFrame:
     """Add the column ``SHARES``: the shares of the row's key if it is hot, else 1."""
     renamed = {key: f"_hot_{key}" for key in hot.columns if key != SHARES}
@@ -89,13 +102,13 @@ def salted_join(
     if hot_left is not None:
         salts.append("_left_share")
         left = _scatter(left, hot_left, salts[-1])
-        right = _replicate(right.dropna(subset=keys), hot_left, salts[-1]).drop(SHARES)
+        right = _replicate(right.where(filled(*keys)), hot_left, salts[-1]).drop(SHARES)
     if hot_right is None:
         return left.join(right, [*keys, *salts], how).drop(*salts)
 
     salts.append("_right_share")
     left = _replicate(left, hot_right.dropna(), salts[-1])
-    right = _scatter(right.dropna(subset=keys), hot_right, salts[-1])
+    right = _scatter(right.where(filled(*keys)), hot_right, salts[-1])
     return (
         left.join(right.withColumn(_MATCHED, F.lit(True)), [*keys, *salts], how)
         # A hot key has partners, so a copy that met none only went to an empty share.

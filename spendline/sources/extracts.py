@@ -64,8 +64,8 @@ def typed_rows(checked: DataFrame, table: str) -> DataFrame:
 
     def value(field: StructField, text: Column) -> Column:
         # An empty invoice status means "posted"; any other empty field is a missing value.
-        filled = text if field.name == "bstat" else F.when(text != "", text)
-        return filled.try_cast(field.dataType).alias(field.name)
+        kept = text if field.name == "bstat" else F.when(text != "", text)
+        return kept.try_cast(field.dataType).alias(field.name)
 
     good = checked.where((F.col("doc_table") == table) & (F.col("verdict") == OK))
     return _split(good).select(*(value(field, text) for field, text in _texts(table)), "record_id")

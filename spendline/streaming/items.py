@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendline.functions.columns import filled
 from spendline.jobs.item_changes import merge_changes, open_item_table
 from spendline.sources.readers import read_table
 from spendline.sources.schemas import ITEM_KEY
@@ -21,6 +22,6 @@ def stream_item_upsert(
     job.run(items=each_update(feed, lambda batch: merge_changes(items, batch)))
     return (
         items.read()
-        .dropna(subset="change_id")
+        .where(filled("change_id"))
         .select(*ITEM_KEY, "change_id", "is_deleted", "matnr", "menge", "netpr", "netwr")
     )

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import is_true
+from spendline.functions.columns import filled, is_true
 from spendline.functions.money import total
 from spendline.functions.status import FULLY_PROCESSED, SLA_DAYS, match_status
 from spendline.operators.frames import stack
@@ -23,7 +23,7 @@ STREAMS_END = datetime(2026, 1, 1)
 
 def _entries(stream: DataFrame, time_name: str, *columns: str) -> DataFrame:
     entries = stream.select("ebeln", F.col("entered_at").alias(time_name), *columns)
-    return entries.dropna(subset="ebeln")
+    return entries.where(filled("ebeln"))
 
 
 def stream_match_status(
@@ -38,7 +38,7 @@ def stream_match_status(
         _entries(job.read("rbkp"), "billed_at", *INVOICE_KEY, "netwr").dropDuplicates(INVOICE_KEY),
     )
     firsts = ["ordered_at", "received_at", "billed_at"]
-    status = match_status(F.isnotnull("received_at"), F.isnotnull("billed_at"))
+    status = match_status(filled("received_at"), filled("billed_at"))
     orders = (
         events.groupBy("ebeln")
         .agg(
@@ -46,7 +46,7 @@ def stream_match_status(
             F.count("billed_at").alias("n_invoices"),
             total("netwr").alias("invoiced_amount"),
         )
-        .dropna(subset="ordered_at")
+        .where(filled("ordered_at"))
         .select(
             "ebeln",
             status.alias("status"),
@@ -111,7 +111,7 @@ class OverdueWatch:
         """Take in the orders on which documents have arrived."""
         changed = materialize(changed, self.spark)
         last_receipt = changed.agg(F.max("last_received_at")).first()[0] or datetime.min
-        orders = changed.dropna(subset="deadline")
+        orders = changed.where(filled("deadline"))
         in_time = is_true(F.col("first_received_at") <= F.col("deadline"))
         unanswered = orders.where(~in_time).select(*self._COLUMNS)
         if self.waiting.exists():

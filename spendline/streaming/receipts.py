@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import ratio, tally
+from spendline.functions.columns import filled, ratio, tally
 from spendline.functions.dates import lead_time_days
 from spendline.functions.status import sla_zone
 from spendline.operators.frames import stack
@@ -49,7 +49,7 @@ def stream_receipt_sla(
 ) -> DataFrame:
     """Rate arriving receipts against their order's date; keep counts per vendor in ``vendor_sla``."""
     job = StreamJob(spark, folder, target, pace)
-    orders = read_table(spark, folder, "ekko").select("ebeln", "lifnr", "bedat").dropna()
+    orders = read_table(spark, folder, "ekko").where(filled("lifnr", "bedat")).select("ebeln", "lifnr", "bedat")
     table = KeyedTable(spark, f"{job.target}/vendor_sla", ["lifnr"])
     receipts = job.read("mseg").select(*RECEIPT_KEY, "ebeln", "budat").dropna()
 

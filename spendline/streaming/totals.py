@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import percent
+from spendline.functions.columns import filled, percent
 from spendline.functions.dates import days_after_month_end, order_month
 from spendline.functions.money import total
 from spendline.functions.status import is_blocked
@@ -22,7 +22,7 @@ def stream_monthly_totals(
     table = KeyedTable(spark, f"{job.target}/monthly_totals", ["werks", "month"])
     totals = (
         job.read("ekko")
-        .dropna(subset=["werks", "bedat"])
+        .where(filled("werks", "bedat"))
         .groupBy("werks", order_month("bedat").alias("month"))
         .agg(
             total("netwr").alias("po_value"),
