@@ -1,17 +1,23 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendline.sources import files
 from spendline.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, Sequence[dict]]
@@ -94,3 +100,35 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(result: DataFrame) -> float:
+    """The share of the result's rows that its largest task produces."""
+    tagged = result.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in tagged).values()) / len(tagged)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(table: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` writes to a table complete, and stop the next once its data files are there."""
+    create_text, seen = files.create_text, []
+
+    def create_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table}/" in path:
+            seen.append(path)
+            if len(seen) > after:
+                raise Stopped(path)
+        create_text(spark, path, text)
+
+    with patch.object(files, "create_text", create_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match=table):
+            yield
