@@ -27,7 +27,7 @@ from spendline.sources.schemas import ITEM_KEY
 
 
 def open_order_aging(ekko: DataFrame, mseg: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """The chase list: orders without any receipt, with age, zone and place in the vendor's queue."""
+    """The chase list: orders without a receipt, with age, zone and place in the vendor queue."""
     waiting = (
         ekko.where(F.col("bedat") <= as_of)
         .select("ebeln", "lifnr", "bedat", "netwr")
@@ -103,7 +103,10 @@ def daily_open_backlog(ekko: DataFrame, mseg: DataFrame, as_of: date = AS_OF) ->
             total(F.col("netwr") * sign).alias("value_change"),
         )
         .select(
-            *("werks", "day", "opened", "closed"),
+            "werks",
+            "day",
+            "opened",
+            "closed",
             F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_orders"),
             as_total(F.sum("value_change").over(so_far)).alias("open_value"),
         )
@@ -123,7 +126,10 @@ def receipt_survival_curve(ekko: DataFrame, mseg: DataFrame, as_of: date = AS_OF
         .withColumn("n_waiting", F.sum("n_orders").over(plant.orderBy(F.desc("lead_days"))))
         .where("n_received > 0")
         .select(
-            *("werks", "lead_days", "n_waiting", "n_received"),
+            "werks",
+            "lead_days",
+            "n_waiting",
+            "n_received",
             F.product(survives).over(plant.orderBy("lead_days")).alias("still_open"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.columns import filled, ratio
-from spendline.functions.dates import order_month
+from spendline.functions.dates import month_number, order_month
 from spendline.functions.money import MONEY
 from spendline.operators import metrics
 from spendline.operators.flow import order_status_flags
@@ -24,7 +24,7 @@ def approx_active_vendors_materials(ekko: DataFrame, ekpo: DataFrame) -> DataFra
 
     The data is read once: the twelve-month figures merge the monthly sketches.
     """
-    year_to_date = Window.orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-11, 0)
+    past_year = Window.orderBy(month_number("month")).rangeBetween(-11, 0)
     counted = {"n_vendors": "lifnr", "n_materials": "matnr"}
 
     def sketch(code: str) -> Column:
@@ -36,10 +36,11 @@ def approx_active_vendors_materials(ekko: DataFrame, ekpo: DataFrame) -> DataFra
         .groupBy(order_month("bedat").alias("month"))
         .agg(F.count("*").alias("n_items"), *(sketch(c).alias(n) for n, c in counted.items()))
         .select(
-            *("month", "n_items"),
+            "month",
+            "n_items",
             *(F.hll_sketch_estimate(name).alias(name) for name in counted),
             *(
-                F.hll_sketch_estimate(F.hll_union_agg(name).over(year_to_date)).alias(f"{name}_12m")
+                F.hll_sketch_estimate(F.hll_union_agg(name).over(past_year)).alias(f"{name}_12m")
                 for name in counted
             ),
         )
@@ -53,7 +54,10 @@ def approx_item_value_quantiles(ekpo: DataFrame, pcts: Sequence[int] = (50, 90,
     return (
         ekpo.where(filled("matkl", "netwr"))
         .groupBy("matkl")
-        .agg(F.count("*").alias("n_items"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("n_items"),
+            F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"),
+        )
         .select("matkl", "n_items", F.posexplode(quantiles).alias("index", "cents"))
         .select(
             "matkl",

@@ -33,7 +33,7 @@ def _invoiced_per_order(rbkp: DataFrame) -> DataFrame:
 
 
 def receipt_invoice_balance(docs: Documents) -> DataFrame:
-    """The accrual list: orders whose goods received, at order prices, differ from their invoices."""
+    """The accrual list: orders whose receipts, at order prices, differ from their invoices."""
     received = (
         item_movements(docs.mseg)
         .join(docs.ekpo.select(*ITEM_KEY, "netpr"), ITEM_KEY)

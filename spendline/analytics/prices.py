@@ -20,7 +20,8 @@ def price_range_exceptions(ekpo: DataFrame, mara: DataFrame) -> DataFrame:
         .where((price < low) | (price > high))
         .select(
             *ITEM_KEY,
-            *("matnr", "netpr"),
+            "matnr",
+            "netpr",
             F.when(price < low, "below").otherwise("above").alias("side"),
             bound.alias("broken_bound"),
             ((price - bound) * F.col("menge")).try_cast(TOTAL).alias("excess_value"),
@@ -28,7 +29,9 @@ def price_range_exceptions(ekpo: DataFrame, mara: DataFrame) -> DataFrame:
     )
 
 
-def trailing_price_variance(ekko: DataFrame, ekpo: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+def trailing_price_variance(
+    ekko: DataFrame, ekpo: DataFrame, days: int = HISTORY_DAYS
+) -> DataFrame:
     """Each item's price against what its material cost over the preceding ``days``.
 
     The history slides over one row per material and day, so it is bounded by the calendar.
@@ -44,7 +47,8 @@ def trailing_price_variance(ekko: DataFrame, ekpo: DataFrame, days: int = HISTOR
         items.groupBy("matnr", "bedat")
         .agg(F.count("*").alias("n"), F.sum("netpr").alias("paid"), F.min("netpr").alias("lowest"))
         .select(
-            *("matnr", "bedat"),
+            "matnr",
+            "bedat",
             F.zeroifnull(F.sum("n").over(past)).alias("n_prior"),
             ratio(F.sum("paid").over(past), F.sum("n").over(past)).alias("avg_price"),
             F.min("lowest").over(past).alias("best_price"),
@@ -52,13 +56,17 @@ def trailing_price_variance(ekko: DataFrame, ekpo: DataFrame, days: int = HISTOR
     )
     return items.join(history, ["matnr", "bedat"]).select(
         *ITEM_KEY,
-        *("matnr", "netpr", "n_prior", "avg_price", "best_price"),
+        "matnr",
+        "netpr",
+        "n_prior",
+        "avg_price",
+        "best_price",
         ratio("netpr", "avg_price").alias("price_ratio"),
     )
 
 
 def group_price_index(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
-    """Each group's yearly change of spend, split into a Laspeyres price and Paasche volume index."""
+    """Each group's yearly change of spend as a Laspeyres price and a Paasche volume index."""
     orders = ekko.where(filled("bedat")).select("ebeln", F.year("bedat").alias("order_year"))
     by_year = Window.partitionBy("matkl", "matnr").orderBy("order_year")
     repriced = F.sum(ratio("bought", "quantity") * F.col("prior.quantity"))

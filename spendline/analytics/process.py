@@ -22,7 +22,9 @@ BURST_GAP_MINUTES = 30
 
 def order_cycle_times(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) -> DataFrame:
     """The days each order took to its first receipt, last receipt and first invoice."""
-    receipts = mseg.groupBy("ebeln").agg(F.min("budat").alias("first"), F.max("budat").alias("last"))
+    receipts = mseg.groupBy("ebeln").agg(
+        F.min("budat").alias("first"), F.max("budat").alias("last")
+    )
     invoices = rbkp.groupBy("ebeln").agg(F.min("bldat").alias("billed"))
     return (
         ekko.join(receipts, "ebeln", "left")
@@ -95,7 +97,10 @@ def month_end_match_status(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) ->
     )
     return fill_periods(standing, "month", "month", F.col("last"), zero=[]).select(
         F.last_day("month").alias("month_end"),
-        *("fully_processed", "gr_no_invoice", "open_po", "open_exposure"),
+        "fully_processed",
+        "gr_no_invoice",
+        "open_po",
+        "open_exposure",
     )
 
 
@@ -181,8 +186,12 @@ def split_order_bursts(
         .where(F.col("n_orders") >= min_orders)
         .select(
             F.col("first.ebeln").alias("first_ebeln"),
-            *("lifnr", "werks"),
+            "lifnr",
+            "werks",
             F.col("first.entered_at").alias("started_at"),
-            *("ended_at", "n_orders", "total_value", "max_value"),
+            "ended_at",
+            "n_orders",
+            "total_value",
+            "max_value",
         )
     )

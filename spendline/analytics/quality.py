@@ -9,9 +9,9 @@ from spendline.functions.money import as_total, total
 from spendline.operators.flow import distinct_orders
 from spendline.operators.frames import side_by_side, stack
 from spendline.operators.ordered import previous, scan_table
-from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY
+from spendline.sources.scratch import materialize
 
 # The audit's rules, by the table whose rows they check.
 RULES = {
@@ -114,28 +114,48 @@ def document_quality_audit(docs: Documents, vendors: DataFrame) -> DataFrame:
 
 
 def orphan_documents(docs: Documents) -> Documents:
-    """The distinct rows of each table that reach no order line, in full and with a ``reason``."""
+    """The distinct rows of each table that reach no order line, in full and with a ``reason``.
+
+    The verdicts are worked out on distinct keys alone. Orphans are usually few, and then Spark
+    broadcasts their keys instead of shuffling the full rows.
+    """
     headers = _marked(docs.ekko.select("ebeln"), "header")
-    with_items = _marked(distinct_orders(docs.ekpo), "item")
+    items = _marked(docs.ekpo.select(*ITEM_KEY), "item")
 
-    def explained(rows: DataFrame, columns: list[str], otherwise: str) -> DataFrame:
-        reason = (
+    def reason(otherwise: str) -> Column:
+        return (
             F.when(F.isnull("ebeln"), "no_order_number")
             .when(F.isnull("header"), "unknown_order")
-            .otherwise(otherwise)
+            .when(F.isnull("item"), otherwise)
+            .alias("reason")
         )
-        return rows.select(*columns, reason.alias("reason")).distinct()
 
-    linked_items = docs.ekpo.join(headers, "ebeln", "left_semi")
-    receipts = docs.mseg.join(linked_items, ITEM_KEY, "left_anti").join(headers, "ebeln", "left")
-    orders = headers.join(with_items, "ebeln", "left")
-    hot = hot_keys(docs.rbkp, ORDER_KEY, nulls=True)
-    invoices = salted_join(docs.rbkp, orders, ORDER_KEY, "left", hot_left=hot)
+    def orphan_keys(keys: DataFrame, key: list[str], otherwise: str) -> DataFrame:
+        judged = keys.select(F.struct(*key).alias("key"), reason(otherwise))
+        return materialize(judged.where(filled("reason")))
+
+    def rows_with(table: DataFrame, key: list[str], orphans: DataFrame) -> DataFrame:
+        # Inside a struct a null equals a null, so rows without a key find their reason too.
+        return table.withColumn("key", F.struct(*key)).join(orphans, "key").drop("key")
+
+    order_keys = (
+        stack(headers, items, docs.rbkp.select("ebeln"))
+        .groupBy("ebeln")
+        .agg(F.max("header").alias("header"), F.max("item").alias("item"))
+    )
+    receipt_keys = (
+        docs.mseg.select(*ITEM_KEY)
+        .distinct()
+        .join(items, ITEM_KEY, "left")
+        .join(headers, "ebeln", "left")
+    )
+    orders = orphan_keys(order_keys, ORDER_KEY, "no_items")
+    receipts = orphan_keys(receipt_keys, ITEM_KEY, "unknown_item")
     return Documents(
-        docs.ekko.join(with_items, "ebeln", "left_anti").withColumn("reason", F.lit("no_items")),
-        docs.ekpo.join(headers, "ebeln", "left_anti").withColumn("reason", F.lit("unknown_order")),
-        explained(receipts, docs.mseg.columns, "unknown_item"),
-        explained(invoices.where(F.isnull("item")), docs.rbkp.columns, "no_items"),
+        rows_with(docs.ekko, ORDER_KEY, orders),
+        rows_with(docs.ekpo, ORDER_KEY, orders),
+        rows_with(docs.mseg, ITEM_KEY, receipts).distinct(),
+        rows_with(docs.rbkp, ORDER_KEY, orders).distinct(),
     )
 
 

@@ -65,7 +65,9 @@ def material_abc_classes(
         F.when(above < overall * a_share, "A").when(above < overall * b_share, "B").otherwise("C")
     )
     return ranked.withColumn("overall", ranked.agg(total("spend")).scalar()).select(
-        *("matnr", "spend", "position"),
+        "matnr",
+        "spend",
+        "position",
         percent("so_far", overall).alias("cumulative_pct"),
         abc_class.alias("abc_class"),
     )
@@ -115,7 +117,8 @@ def material_vendor_concentration(ekko: DataFrame, ekpo: DataFrame) -> DataFrame
 
 def materials_ordered_together(ekpo: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of materials that share at least ``min_orders`` orders, with their lift over chance."""
-    members = materialize(ekpo.where(filled("matnr")).select("ebeln", "matnr").distinct().toDF("basket", "item"))
+    ordered = ekpo.where(filled("matnr")).select("ebeln", "matnr")
+    members = materialize(ordered.distinct().toDF("basket", "item"))
     popularity = materialize(members.groupBy("item").count().where(F.col("count") >= min_orders))
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     by_chance = F.col("orders_a") * ratio("orders_b", all_orders)

@@ -31,7 +31,7 @@ def vendor_group_spend(lfa1: DataFrame, ekko: DataFrame) -> DataFrame:
 
 
 def _identifier_links(lfa1: DataFrame) -> DataFrame:
-    """An edge from each holder of a shared identifier to its first holder: a star, not all pairs."""
+    """An edge from each holder of a shared identifier to the first: a star, not all pairs."""
     identifier = ["kind", "value"]
     values = F.array(identifier_key("tax_no"), identifier_key("bank_acct"))
     holders = lfa1.select(F.col("lifnr").alias("a"), F.posexplode(values).alias(*identifier)).where(
@@ -60,7 +60,8 @@ def duplicate_vendor_clusters(lfa1: DataFrame, ekko: DataFrame) -> DataFrame:
         total("spend").alias("cluster_spend"),
     )
     hot = hot_keys(members, ["component"])
-    return salted_join(members.drop("spend"), clusters, ["component"], hot_left=hot).drop("component")
+    clustered = salted_join(members.drop("spend"), clusters, ["component"], hot_left=hot)
+    return clustered.drop("component")
 
 
 def similar_vendor_names(vendors: DataFrame, min_length: int = MIN_NAME_LENGTH) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.columns import filled, percent, ratio, tally
+from spendline.functions.dates import month_number
 from spendline.functions.status import SLA_DAYS
 from spendline.operators.calendar import fill_periods
 from spendline.operators.flow import item_movements, order_lead_times
@@ -135,7 +136,7 @@ def plant_adjusted_lead_time(ekko: DataFrame, mseg: DataFrame, sweeps: int = 10)
 
 
 def vendor_monthly_trend(ekko: DataFrame) -> DataFrame:
-    """Each vendor's monthly value with its rolling mean, the year before and its rank that month."""
+    """Each vendor's monthly value with its rolling mean, the year before and its monthly rank."""
     monthly = materialize(monthly_totals(ekko, "lifnr"))
     # Ranking distinct values, not vendors, keeps a large tie out of a single task.
     ranks = scan_groups(
@@ -145,15 +146,19 @@ def vendor_monthly_trend(ekko: DataFrame) -> DataFrame:
         hot_keys(monthly, ["month"]),
         at_or_above=running_sum("tied"),
     ).select("month", "po_value", (F.col("at_or_above") - F.col("tied") + 1).alias("spend_rank"))
-    month_number = F.year("month") * 12 + F.month("month")
-    year_before = Window.partitionBy("lifnr").orderBy(month_number).rangeBetween(-12, -12)
+    year_before = Window.partitionBy("lifnr").orderBy(month_number("month")).rangeBetween(-12, -12)
     return (
         rolling_spend(monthly, "lifnr")
         .withColumn("prior_year_value", F.max("po_value").over(year_before))
         .join(ranks, ["month", "po_value"])
         .select(
-            *("lifnr", "month", "po_value", "po_count"),
-            *("rolling_avg", "prior_year_value", "spend_rank"),
+            "lifnr",
+            "month",
+            "po_value",
+            "po_count",
+            "rolling_avg",
+            "prior_year_value",
+            "spend_rank",
         )
     )
 
@@ -170,7 +175,8 @@ def vendor_base_changes(ekko: DataFrame) -> DataFrame:
     )
     departure = F.when(~after.eqNullSafe(F.add_months(quarter, 3)), "lapsed")
     counts = {"n_active": F.count_if(change != "lapsed")} | {
-        f"n_{kind}": F.count_if(change == kind) for kind in ("new", "retained", "returned", "lapsed")
+        f"n_{kind}": F.count_if(change == kind)
+        for kind in ("new", "retained", "returned", "lapsed")
     }
     quarterly = (
         ekko.where(filled("lifnr", "bedat"))

@@ -15,7 +15,7 @@ def in_parallel(actions: Iterable[Callable[[], Result]]) -> list[Result]:
 
     They keep the caller's job group and tags. Results come in the order of the actions.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

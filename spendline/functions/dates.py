@@ -25,6 +25,11 @@ def order_month(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: ColumnOrName) -> Column:
+    """The date's month on a running count, so that months can be subtracted."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def month_label(day: ColumnOrName) -> Column:
     """The date's month as text, like ``2024-01``."""
     return F.date_format(day, "yyyy-MM")

@@ -23,7 +23,9 @@ def order_intake_run(spark: SparkSession, folder: str, target: str | None = None
     target = target_folder(spark, target)
     headers = materialize(preparation.number_orders(drafts, ["draft_id"]))
     items = preparation.prepare_order_items(lines, headers, header_columns=["ebeln"])
-    items = write_table(items.select(*ITEM_KEY, *ITEM_VALUES, "draft_id", "line_id"), f"{target}/ekpo")
+    items = write_table(
+        items.select(*ITEM_KEY, *ITEM_VALUES, "draft_id", "line_id"), f"{target}/ekpo"
+    )
     totals = preparation.order_totals(items, "draft_id", F.col("menge") * F.col("netpr"))
     orders = headers.join(totals, "draft_id", "left").select(
         *(field.name for field in required_fields("ekko")),

@@ -70,7 +70,7 @@ def vendor_master_exchange(
 
 
 def sorted_order_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Export the orders sorted by date within and across files; return each one's position there."""
+    """Export the orders sorted by date within and across files; return their positions there."""
     orders = sort_orders(read_table(spark, folder, "ekko"))
     exported = write_table(orders, f"{target_folder(spark, target)}/order_register").select(
         "*", "_metadata.file_name", "_metadata.row_index"
@@ -92,7 +92,7 @@ def order_dossier_export(spark: SparkSession, folder: str, target: str | None =
     exported = spark.read.json(export.folders(), _DOSSIER_INDEX, mode="FAILFAST")
 
     def listed(records: Column, *key: str) -> Column:
-        keys = F.transform(records, lambda record: F.concat_ws("/", *(record[name] for name in key)))
+        keys = F.transform(records, lambda record: F.concat_ws("/", *map(record.getField, key)))
         return F.array_join(keys, ",")
 
     def summed(amounts: str) -> Column:
@@ -109,7 +109,11 @@ def order_dossier_export(spark: SparkSession, folder: str, target: str | None =
 
 
 def sample_orders(
-    spark: SparkSession, folder: str, target: str | None = None, rate: float = 0.87, salt: str = "gr"
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    rate: float = 0.87,
+    salt: str = "gr",
 ) -> DataFrame:
     """Store a sample of whole orders from all four tables; return each kept order's row counts."""
     docs = load_documents(spark, folder)._asdict()

@@ -45,7 +45,10 @@ def refresh_line_months(
 
     is_after, delivered = F.col("is_after"), F.col("is_gr_posted")
     return (
-        stack(before.withColumn("is_after", F.lit(False)), lines.read().withColumn("is_after", F.lit(True)))
+        stack(
+            before.withColumn("is_after", F.lit(False)),
+            lines.read().withColumn("is_after", F.lit(True)),
+        )
         .groupBy(_order_month().alias("month_label"))
         .agg(
             F.count_if(~is_after).alias("lines_before"),
@@ -67,7 +70,8 @@ def _entered_before(moment: datetime) -> Column:
 
 def _load_months(lines: StoredTable, docs: Documents, entered_before: datetime) -> None:
     known = _entered_before(entered_before)
-    visible = Documents(docs.ekko.where(known), docs.ekpo, docs.mseg.where(known), docs.rbkp.where(known))
+    ekko, ekpo, mseg, rbkp = docs
+    visible = Documents(ekko.where(known), ekpo, mseg.where(known), rbkp.where(known))
     lines.replace_partitions(
         procurement_lines(visible), _order_month(), loaded_before=entered_before.isoformat()
     )
@@ -81,7 +85,8 @@ def _touched_months(docs: Documents, since: datetime) -> dict[str, datetime]:
         return new.groupBy(*key).agg(F.max("entered_at").alias("entered_at"))
 
     receipts = last_entry(docs.mseg, *ITEM_KEY).join(docs.ekpo, ITEM_KEY, "left_semi")
-    entries = stack(*(table.select("ebeln", "entered_at") for table in (docs.ekko, receipts, docs.rbkp)))
+    timed = (docs.ekko, receipts, docs.rbkp)
+    entries = stack(*(table.select("ebeln", "entered_at") for table in timed))
     months = (
         last_entry(entries, "ebeln")
         .join(distinct_orders(docs.ekpo), "ebeln")

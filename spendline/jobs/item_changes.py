@@ -7,7 +7,7 @@ from spendline.functions.money import as_total
 from spendline.operators import changes
 from spendline.sources.readers import read_table, read_tables
 from spendline.sources.schemas import ITEM_KEY, ITEM_VALUES
-from spendline.sources.scratch import materialize, target_folder
+from spendline.sources.scratch import materialize, materialized, target_folder
 from spendline.sources.store import KeyedTable, StoredTable, write_table
 
 
@@ -21,8 +21,9 @@ def open_item_table(ekpo: DataFrame, target: str) -> KeyedTable:
 
 def merge_changes(items: KeyedTable, feed: DataFrame) -> None:
     """Merge any part of the feed into the items. Order and repetition of parts don't matter."""
-    deciding = materialize(changes.deciding_changes(feed))
-    items.upsert(changes.changed_items(items.read(), deciding))
+    current = items.read()
+    with materialized(changes.deciding_changes(feed), current.sparkSession) as deciding:
+        items.upsert(changes.changed_items(current, deciding))
 
 
 def merge_item_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -60,7 +61,9 @@ def refresh_material_spend(
     figures = F.struct("n_items", "spend")
     stored = totals.read().select("matnr", figures.alias("stored"))
     moved = materialize(
-        after.join(stored, "matnr", "full").where(~figures.eqNullSafe(F.col("stored"))).drop("stored")
+        after.join(stored, "matnr", "full")
+        .where(~figures.eqNullSafe(F.col("stored")))
+        .drop("stored")
     )
     if not moved.isEmpty():
         totals.upsert(moved.dropna(), delete=moved.where(F.isnull("n_items")))

@@ -4,9 +4,11 @@ Every order is measured in several ways, each growing with oddness. A measure's
 the decimal logarithm of the share of orders that are at least as odd: 3 means one in a thousand.
 Surprises are on one scale and assume no distribution, so they can be added up (the idea of Li
 and others, "ECOD: unsupervised outlier detection using empirical cumulative distribution
-functions", 2022).
+functions", 2022). An order is compared with orders of about its size, because among a thousand
+items one is always odd.
 """
 
+import json
 import math
 from itertools import accumulate
 
@@ -30,6 +32,8 @@ ASPECTS = {
 
 _STEPS_PER_UNIT = 10
 _TOP_STEP = 100
+# The numbers of items at which the next size class begins.
+_SIZE_LIMITS = (4, 16, 64)
 
 
 def unusual_orders(docs: Documents) -> DataFrame:
@@ -40,14 +44,15 @@ def unusual_orders(docs: Documents) -> DataFrame:
     measures = [name for names in ASPECTS.values() for name in names]
     stepped = materialize(_measured_orders(docs).withColumns({n: _step(n) for n in measures}))
     surprises = _surprises(stepped, measures)
-    worst = F.array_max(F.array(*(F.struct(F.col(n).alias("size"), F.lit(n)) for n in measures)))
-    aspects = {
-        f"{aspect}_score": F.array_max(F.array(*names)) for aspect, names in ASPECTS.items()
-    }
+    named = [F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in measures]
+    worst = F.greatest(*named)
+    aspects = {f"{aspect}_score": F.array_max(F.array(*names)) for aspect, names in ASPECTS.items()}
     return stepped.withColumns(surprises).select(
-        *("ebeln", "lifnr", "netwr"),
+        "ebeln",
+        "lifnr",
+        "netwr",
         F.round(sum(aspects.values()), SCORE_DECIMALS).alias("score"),
-        F.when(worst["size"] > 0, worst["col2"]).alias("main_reason"),
+        F.when(worst["size"] > 0, worst["name"]).alias("main_reason"),
         *(score.alias(name) for name, score in aspects.items()),
     )
 
@@ -60,7 +65,9 @@ def _log_size(value: Column) -> Column:
 def _measured_items(ekpo: DataFrame) -> DataFrame:
     """Per order, how far its oddest item lies from the other items of the same material."""
     items = ekpo.select(
-        *("ebeln", "matnr", "netwr"),
+        "ebeln",
+        "matnr",
+        "netwr",
         _log_size(F.col("netpr")).alias("price"),
         _log_size(F.col("menge")).alias("quantity"),
         (_log_size(F.col("netwr")) - _log_size(F.col("menge") * F.col("netpr"))).alias("misvalued"),
@@ -83,6 +90,7 @@ def _measured_items(ekpo: DataFrame) -> DataFrame:
             *(F.max(gap(name)).alias(f"{name}_unlike_material") for name in traits),
             F.max(F.abs("misvalued")).alias("value_not_price_times_quantity"),
             F.sum("netwr").alias("ordered"),
+            sum((F.count("*") >= limit).cast("int") for limit in _SIZE_LIMITS).alias("size_class"),
         )
     )
 
@@ -102,7 +110,12 @@ def _measured_orders(docs: Documents) -> DataFrame:
         .join(_measured_items(docs.ekpo), "ebeln", "left")
         .join(invoices, "ebeln", "left")
         .select(
-            *("ebeln", "lifnr", "netwr", *ASPECTS["price"], *ASPECTS["quantity"]),
+            "ebeln",
+            "lifnr",
+            "netwr",
+            *ASPECTS["price"],
+            *ASPECTS["quantity"],
+            F.zeroifnull("size_class").alias("size_class"),
             _log_size(F.col("lead_days")).alias("slow_receipt"),
             _log_size(-F.col("lead_days")).alias("receipt_before_order"),
             _log_size(F.datediff(F.col("entered_at").cast("date"), "bedat")).alias("entered_late"),
@@ -123,13 +136,18 @@ def _step(measure: str) -> Column:
 
 def _surprises(stepped: DataFrame, measures: list[str]) -> dict[str, Column]:
     """For each measure, the expression that looks up the surprise of a row's step."""
-    histogram = stepped.unpivot([], measures, "measure", "step").groupBy("measure", "step").count()
-    counts = {(measure, step): count for measure, step, count in histogram.collect()}
+    steps = stepped.unpivot("size_class", measures, "measure", "step")
+    # Bounded by size classes times measures times steps: a few thousand rows.
+    counts = {row[:3]: row[3] for row in steps.groupBy(*steps.columns).count().collect()}
+
+    def by_step(size_class: int, measure: str) -> list[float]:
+        downwards = (counts.get((size_class, measure, n), 0) for n in range(_TOP_STEP, -1, -1))
+        as_odd = [count for count in accumulate(downwards) if count][::-1]
+        return [round(math.log10(as_odd[0] / count), SCORE_DECIMALS) for count in as_odd]
 
     def lookup(measure: str) -> Column:
-        from_the_top = accumulate(counts.get((measure, step), 0) for step in range(_TOP_STEP, -1, -1))
-        as_odd = [count for count in from_the_top if count][::-1] or [1]
-        table = [round(math.log10(as_odd[0] / count), SCORE_DECIMALS) for count in as_odd]
-        return F.lit(table)[F.col(measure)]
+        table = [by_step(size_class, measure) for size_class in range(len(_SIZE_LIMITS) + 1)]
+        constant = F.from_json(F.lit(json.dumps(table)), "array<array<double>>")
+        return constant[F.col("size_class")][F.col(measure)]
 
     return {measure: lookup(measure) for measure in measures}

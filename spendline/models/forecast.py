@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.columns import tally
+from spendline.functions.dates import month_number
 from spendline.functions.money import as_total
 from spendline.models import SCORE_DECIMALS
 from spendline.operators.metrics import monthly_totals
@@ -31,9 +32,8 @@ def plant_spend_forecast(
         raise ValueError(f"months must lie between 1 and 12, not {months}")
     start = F.lit(first_month.replace(day=1))
     offset = F.col("offset")
-    monthly = materialize(
-        monthly_totals(ekko, "werks").withColumn("offset", F.months_between("month", start).cast("int"))
-    )
+    months_ahead = month_number("month") - month_number(start)
+    monthly = materialize(monthly_totals(ekko, "werks").withColumn("offset", months_ahead))
     history = monthly.where(offset < 0)
     in_view = offset >= -12 * _SEASON_YEARS - _RECENT_MONTHS
     company = history.where(in_view).groupBy(offset).sum("po_count", "po_value").collect()

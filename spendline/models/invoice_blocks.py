@@ -34,8 +34,12 @@ def _order_standing(docs: Documents, invoices: DataFrame) -> DataFrame:
         .where(filled(*_ORDER_DAY))
         .groupBy(*_ORDER_DAY)
         .agg(total("received").alias("received"), total("billed").alias("billed"))
-        .withColumns({name: F.sum(name).over(so_far) for name in ("received", "billed")})
-        .join(docs.ekko.select("ebeln", "lifnr"), "ebeln")
+        .select(
+            *_ORDER_DAY,
+            F.last(F.nullifzero("received"), ignorenulls=True).over(so_far).alias("last_delivery"),
+            *(F.sum(name).over(so_far).alias(name) for name in ("received", "billed")),
+        )
+        .join(docs.ekko.select("ebeln", "lifnr", F.col("netwr").alias("header_value")), "ebeln")
         .join(order_totals(docs.ekpo).withColumnRenamed("netwr", "ordered"), "ebeln", "left")
     )
 
@@ -47,9 +51,11 @@ def _amount_check() -> Column:
         return ratio(amount, expected).between(LOWER_TOLERANCE, UPPER_TOLERANCE)
 
     share = ratio("netwr", "ordered")
+    matches_order = agrees("netwr", "ordered") | agrees("netwr", "header_value")
+    matches_goods = agrees("netwr", "last_delivery") | agrees("billed", "received")
     return (
         F.when(F.col("netwr") < 0, "credit note")
-        .when(agrees("netwr", "ordered") | agrees("billed", "received"), "in tolerance")
+        .when(matches_order | matches_goods, "in tolerance")
         .when(share.isNull(), "nothing to compare")
         .when(share > 1, "above the order")
         .otherwise(F.concat(F.lit("quarter "), F.greatest(F.floor(share * 4), F.lit(0))))
@@ -72,7 +78,8 @@ def invoice_block_risk(docs: Documents, cutoff: date = TRAINING_CUTOFF) -> DataF
     hot = hot_keys(docs.rbkp, _ORDER_DAY, nulls=True)
     rows = salted_join(invoices, standing, _ORDER_DAY, "left", hot_left=hot).select(
         *INVOICE_KEY,
-        *("lifnr", "budat"),
+        "lifnr",
+        "budat",
         is_blocked.alias("is_blocked"),
         F.when(F.col("budat") < cutoff, is_blocked.cast("int")).alias("was_blocked"),
         *(trait.alias(name) for name, trait in traits.items()),

@@ -39,7 +39,10 @@ def _scored_orders(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, cutoff: da
         order_lead_times(ekko.where(filled("bedat")), mseg)
         .join(contents, "ebeln", "left")
         .select(
-            *("ebeln", "lifnr", "bedat", "lead_days"),
+            "ebeln",
+            "lifnr",
+            "bedat",
+            "lead_days",
             F.when(is_past, F.log1p(clamp("lead_days", *_PLAUSIBLE_DAYS))).alias("log_days"),
             *(trait.alias(name) for name, trait in traits.items()),
         )
@@ -76,4 +79,5 @@ def late_delivery_risk(
         .withColumn("is_late", F.col("lead_days") > sla_days)
         .withColumn("was_late", F.when(filled("log_days"), F.col("is_late").cast("int")))
     )
-    return with_risk(orders, "was_late").where(F.col("bedat") >= cutoff).select("ebeln", "risk", "is_late")
+    new_orders = with_risk(orders, "was_late").where(F.col("bedat") >= cutoff)
+    return new_orders.select("ebeln", "risk", "is_late")

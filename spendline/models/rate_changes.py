@@ -75,7 +75,9 @@ def on_time_change_drivers(
     )
 
 
-def _cells(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, year: int, sla_days: int) -> DataFrame:
+def _cells(
+    ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, year: int, sla_days: int
+) -> DataFrame:
     """Delivered and punctual lines in both years, for each full combination of the dimensions."""
     orders = ekko.where(F.year("bedat").between(year - 1, year))
     deliveries = counted_deliveries(orders, ekpo, mseg, ["matkl"], sla_days, warn_days=sla_days)
@@ -104,7 +106,10 @@ def _effects(overall: dict[str, int]) -> dict[str, Column]:
         return ratio(f"{name}_{period}", F.lit(float(overall[f"lines_{period}"]) ** power))
 
     old_rate = ratio(F.lit(overall["on_time_before"]), F.lit(overall["lines_before"]))
-    before, after = (of_all_lines("on_time", p) - old_rate * of_all_lines("lines", p) for p in _PERIODS)
+    before, after = (
+        of_all_lines("on_time", period) - old_rate * of_all_lines("lines", period)
+        for period in _PERIODS
+    )
     own_change = ratio("on_time_after", "lines_after") - ratio("on_time_before", "lines_before")
     rate_effect = F.zeroifnull(own_change) * of_all_lines("lines", "after")
     # A quarter is the greatest variance that a yes-or-no outcome can have.

@@ -35,12 +35,18 @@ def score_with_vendor_effect(
     if training.isEmpty():
         return rows.withColumns({"expected": F.lit(0.0), "vendor_effect": F.lit(0.0)})
     regression = LinearRegression(
-        featuresCol="traits", labelCol=label, predictionCol="expected", regParam=0.01, solver="normal"
+        featuresCol="traits",
+        labelCol=label,
+        predictionCol="expected",
+        regParam=0.01,
+        solver="normal",
     )
     scored = regression.fit(training).transform(hashed).drop("traits")
 
     excess = F.col(label) - F.col("expected")
-    vendors = scored.groupBy("lifnr").agg(F.sum(excess).alias("excess"), F.count(label).alias("seen"))
+    vendors = scored.groupBy("lifnr").agg(
+        F.sum(excess).alias("excess"), F.count(label).alias("seen")
+    )
     others = F.col("seen") - F.col(label).isNotNull().cast("int")
     effect = (F.col("excess") - F.zeroifnull(excess)) / (others + prior_rows)
     hot = hot_keys(rows, ["lifnr"], nulls=True)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendline.functions.dates import month_number
+
 _MONTHS_IN = {"month": 1, "quarter": 3}
 
 
@@ -27,11 +29,10 @@ def fill_periods(
     def steps_to(day: Column) -> Column:
         if unit == "day":
             return F.datediff(day, start)
-        months = (F.year(day) - F.year(start)) * 12 + F.month(day) - F.month(start)
-        return F.floor(months / _MONTHS_IN[unit]).cast("int")
+        return F.floor((month_number(day) - month_number(start)) / _MONTHS_IN[unit]).cast("int")
 
     next_start = F.lead(period).over(Window.partitionBy(*by).orderBy(period))
-    moved = F.date_add(start, step) if unit == "day" else F.add_months(start, step * _MONTHS_IN[unit])
+    moved = start + step if unit == "day" else F.add_months(start, step * _MONTHS_IN[unit])
     return (
         series.withColumn("_step", F.least(steps_to(next_start) - 1, steps_to(through)))
         .where(step >= 0)

@@ -25,8 +25,9 @@ _SHIFTS = ((0, 0), (1, 0), (-1, 0), (0, 1), (1, 1), (1, 2))
 def close_pairs(texts: DataFrame, crowd: int = 64) -> DataFrame:
     """Every pair ``text_a``, ``text_b`` at a ``distance`` of one or two, once.
 
-    ``texts`` has a unique ``text`` with a short unique ``key``, and is read several times. ``crowd``
-    is how many may share a signature before it is refined; it has no bearing on the result.
+    ``texts`` has a unique ``text`` with a short unique ``key``, and is read several times.
+    ``crowd`` is how many may share a signature before it is refined, and has no bearing on the
+    result.
     """
     shifts = [F.struct(F.lit(a).alias("shift"), F.lit(b).alias("growth")) for a, b in _SHIFTS]
     # Rows multiply from here on, so their size in bytes is no guide to the number of tasks.
@@ -94,7 +95,11 @@ def _sign(blanks: DataFrame, cells: int) -> DataFrame:
         blanks.withColumn("length", F.length("text") - F.col("growth"))
         .where((edge(first) < edge(first + 1)) & (edge(second) < edge(second + 1)))
         .select(
-            *("key", "shift", "growth", "first", "second"),
+            "key",
+            "shift",
+            "growth",
+            "first",
+            "second",
             signature.alias("signature"),
             (length > cells).alias("can_cut"),
         )

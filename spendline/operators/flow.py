@@ -22,16 +22,18 @@ from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_
 
 LINE_COUNT = "line_count"
 LINE_COLUMNS = (
-    *("ebeln", "lifnr", "ekorg", "werks_hdr", "bsart", "bedat", "netwr_hdr", "waers"),
-    *("ebelp", "matnr", "matkl", "menge", "meins", "netpr", "netwr_itm", "werks_itm"),
-    *("gr_date", "move_type", "inv_date", "inv_amount", "inv_status"),
-    *("lead_time_days", "is_gr_posted", "is_invoiced", "is_sla_met", "sla_zone"),
+    "ebeln", "lifnr", "ekorg", "werks_hdr", "bsart", "bedat", "netwr_hdr", "waers",
+    "ebelp", "matnr", "matkl", "menge", "meins", "netpr", "netwr_itm", "werks_itm",
+    "gr_date", "move_type", "inv_date", "inv_amount", "inv_status",
+    "lead_time_days", "is_gr_posted", "is_invoiced", "is_sla_met", "sla_zone",
 )
 
 
 def receipt_keys(mseg: DataFrame) -> DataFrame:
     """What a line needs of a receipt: its item, date and movement type."""
-    return mseg.select(*ITEM_KEY, F.col("budat").alias("gr_date"), F.col("bwart").alias("move_type"))
+    return mseg.select(
+        *ITEM_KEY, F.col("budat").alias("gr_date"), F.col("bwart").alias("move_type")
+    )
 
 
 def invoice_keys(rbkp: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def distinct_orders(documents: DataFrame) -> DataFrame:
 
 
 def hot_orders(*documents: DataFrame) -> DataFrame | None:
-    """The orders that hold a large share of the rows of these tables, as ``hot_keys`` gives them."""
+    """The orders that hold a large share of these tables' rows, as ``hot_keys`` gives them."""
     return hot_keys(stack(*(table.select("ebeln") for table in documents)), ORDER_KEY)
 
 
@@ -154,23 +156,24 @@ def counted_deliveries(
     """
     hot = hot_orders(ekpo, mseg)
     entries = stack(
-        ekpo.select(*ITEM_KEY, *item_columns, F.lit(0).alias(LINE_COUNT)),
-        receipt_keys(mseg.where(filled(*ITEM_KEY))).withColumn(LINE_COUNT, F.lit(1)),
+        ekpo.select(*ITEM_KEY, *item_columns, F.lit(True).alias("is_item")),
+        receipt_keys(mseg.where(filled(*ITEM_KEY))).select(*ITEM_KEY, "gr_date"),
     )
-    if hot is not None:
+    if hot is None:
+        entries = entries.repartition("ebeln").withColumn(LINE_COUNT, F.lit(1))
+    else:
         # This leaves an item one row per receipt date, however many receipts it has.
-        by_day = entries.groupBy(*ITEM_KEY, *item_columns, "gr_date")
-        entries = by_day.agg(F.sum(LINE_COUNT).alias(LINE_COUNT))
-    item, count = Window.partitionBy(*ITEM_KEY), F.col(LINE_COUNT)
-    item_exists, is_unreceived = F.min(count).over(item) == 0, F.max(count).over(item) == 0
+        entries = entries.groupBy(*entries.columns).agg(F.count("*").alias(LINE_COUNT))
+    item = Window.partitionBy(*ITEM_KEY)
+    # The receipts of an item are its lines; an item without any is a line itself.
+    is_line = F.when(F.col("is_item"), F.count("*").over(item) == 1).otherwise(
+        F.max("is_item").over(item)
+    )
+    of_item = {name: F.max(name).over(item) for name in item_columns}
     lines = (
-        colocate(entries, ORDER_KEY, hot)
-        .withColumns(
-            {"is_line": is_unreceived | (item_exists & (count > 0))}
-            | {name: F.max(name).over(item) for name in item_columns}
-        )
+        entries.withColumns(of_item | {"is_line": is_line})
         .where("is_line")
-        .select("ebeln", *item_columns, "gr_date", F.greatest(count, F.lit(1)).alias(LINE_COUNT))
+        .select("ebeln", *item_columns, "gr_date", LINE_COUNT)
     )
     return salted_join(lines, ekko, ORDER_KEY, hot_left=hot).withColumns(
         _delivery_columns(sla_days, warn_days)

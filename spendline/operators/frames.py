@@ -18,7 +18,9 @@ def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
-def with_subtotals(rows: DataFrame, dimensions: Sequence[str], mark: str | None = None) -> DataFrame:
+def with_subtotals(
+    rows: DataFrame, dimensions: Sequence[str], mark: str | None = None
+) -> DataFrame:
     """Each row once per subset of the dimensions, with those summed over set to ``mark``.
 
     Unlike ``cube`` this keeps the partitioning, so grouping within it needs no new shuffle.

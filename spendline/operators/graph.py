@@ -21,8 +21,10 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     """
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("parent_known"))
     is_root = F.col("parent_known").isNull() | (F.col("parent") == F.col("node"))
+    # A missing parent becomes the node itself, or all such nodes would meet in one task.
+    pointing = nodes.withColumn("parent", F.coalesce("parent", "node"))
     state = materialize(
-        nodes.join(known, "parent", "left").select(
+        pointing.join(known, "parent", "left").select(
             "node",
             "amount",
             F.col("amount").alias("subtotal"),

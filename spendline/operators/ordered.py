@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendline.functions.columns import ColumnOrName, as_column
-from spendline.operators.skew import SHARES, shuffle_partitions, with_shares
+from spendline.operators.skew import SHARES, with_shares
 from spendline.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -123,9 +123,11 @@ def _scan_slices(
 ) -> DataFrame:
     cut_by = [*keys, *(F.when(F.col(_SPLIT), as_column(column)) for column in order)]
     # The range bounds come from a sample, so the slices are stored before they are used twice.
-    sliced = materialize(rows.repartitionByRange(*cut_by).withColumn(_SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*cut_by)
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    one_task_per_slice = sliced.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
     piece = [_SLICE, *keys]
-    scanned = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE).withColumns(
+    scanned = one_task_per_slice.withColumns(
         {f"_own_{name}": _along(scan, piece, order) for name, scan in scans.items()}
     )
     # At most one row per shuffle partition plus one per hot key.

@@ -26,7 +26,8 @@ def post_goods_receipts(deliveries: DataFrame, ekko: DataFrame, ekpo: DataFrame)
         offset_date("bedat", "lead_days").alias("budat"),
     )
     items = ekpo.select(*ITEM_KEY, "matnr", "menge", "werks")
-    lines = salted_join(notices, items, ORDER_KEY, hot_left=many_notices, hot_right=hot_orders(ekpo))
+    many_items = hot_orders(ekpo)
+    lines = salted_join(notices, items, ORDER_KEY, hot_left=many_notices, hot_right=many_items)
     return lines.select(
         "mblnr", *ITEM_KEY, "matnr", "menge", F.lit(GOODS_RECEIPT).alias("bwart"), "budat", "werks"
     )

@@ -1,10 +1,12 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendline.sources.files import create_temporary_folder
+from spendline.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,24 +23,31 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in shared storage that lasts as long as the application."""
-    return create_temporary_folder(spark, shared_folder(spark), "spendline")
+def target_folder(spark: SparkSession, target: str | None) -> str:
+    """The folder a job stores its tables in: the one given, else scratch space for a trial run."""
+    return TemporaryFolder(spark, shared_folder(spark)).path if target is None else target
+
+
+def _through_files(rows: DataFrame, folder: TemporaryFolder, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, as a Parquet table in shared storage, and read them from there.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as a Parquet table that lasts as long as the application.
 
     This cuts the lineage like ``checkpoint()``. Unlike a checkpoint, the table can be read by
-    column and tells the optimizer its true size. It is read in ``spark``, by default the rows'
-    own session.
+    column and tells the optimizer its true size.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    return _through_files(rows, TemporaryFolder(spark, shared_folder(spark)), spark)
 
 
-def target_folder(spark: SparkSession, target: str | None) -> str:
-    """The folder a job stores its tables in: the one given, else scratch space for a trial run."""
-    return scratch_folder(spark) if target is None else target
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for steps that a stream repeats without end.
+
+    The table is read in ``spark``, as a stream's own session may have adaptive execution off.
+    """
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        yield _through_files(rows, folder, spark)

@@ -14,7 +14,7 @@ from spendline.functions.money import total
 from spendline.functions.status import FULLY_PROCESSED, SLA_DAYS, match_status
 from spendline.operators.frames import stack
 from spendline.sources.schemas import INVOICE_KEY, ORDER_KEY, TIME
-from spendline.sources.scratch import materialize
+from spendline.sources.scratch import materialized
 from spendline.sources.store import KeyedTable, StoredTable
 from spendline.streaming.runner import Pace, StreamJob, each_update
 
@@ -50,7 +50,8 @@ def stream_match_status(
         .select(
             "ebeln",
             status.alias("status"),
-            *("n_invoices", "invoiced_amount"),
+            "n_invoices",
+            "invoiced_amount",
             F.when(status == FULLY_PROCESSED, F.greatest(*firsts)).alias("completed_at"),
         )
     )
@@ -109,7 +110,10 @@ class OverdueWatch:
 
     def update(self, changed: DataFrame) -> None:
         """Take in the orders on which documents have arrived."""
-        changed = materialize(changed, self.spark)
+        with materialized(changed, self.spark) as batch:
+            self._take_in(batch)
+
+    def _take_in(self, changed: DataFrame) -> None:
         last_receipt = changed.agg(F.max("last_received_at")).first()[0] or datetime.min
         orders = changed.where(filled("deadline"))
         in_time = is_true(F.col("first_received_at") <= F.col("deadline"))

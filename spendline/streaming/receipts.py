@@ -9,7 +9,7 @@ from spendline.functions.status import sla_zone
 from spendline.operators.frames import stack
 from spendline.sources.readers import read_table
 from spendline.sources.schemas import RECEIPT_KEY
-from spendline.sources.scratch import materialize
+from spendline.sources.scratch import materialized
 from spendline.sources.store import KeyedTable
 from spendline.streaming.runner import Pace, StreamJob
 
@@ -21,7 +21,7 @@ _ZONE_COUNTS = {zone: f"{zone}_lines" for zone in ("on_time", "at_risk", "breach
 def stream_receipt_ingest(
     spark: SparkSession, folder: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Store each receipt line once: in ``receipts``, or in ``receipt_quarantine`` with the reason."""
+    """Store each receipt line once: in ``receipts``, or in ``receipt_quarantine`` with a reason."""
     job = StreamJob(spark, folder, target, pace)
     mseg = job.read("mseg")
     verdict = (
@@ -32,7 +32,10 @@ def stream_receipt_ingest(
     values = [name for name in mseg.columns if name not in RECEIPT_KEY]
     judged = mseg.select(*RECEIPT_KEY, *values, verdict.alias("verdict"))
     is_accepted = F.col("verdict") == ACCEPTED
-    tables = {"receipts": judged.where(is_accepted), "receipt_quarantine": judged.where(~is_accepted)}
+    tables = {
+        "receipts": judged.where(is_accepted),
+        "receipt_quarantine": judged.where(~is_accepted),
+    }
     job.run(
         **{
             name: lines.dropDuplicates(RECEIPT_KEY)
@@ -41,33 +44,38 @@ def stream_receipt_ingest(
             for name, lines in tables.items()
         }
     )
-    return stack(*(spark.read.schema(judged.schema).parquet(f"{job.target}/{name}") for name in tables))
+    reader = spark.read.schema(judged.schema)
+    return stack(*(reader.parquet(f"{job.target}/{name}") for name in tables))
 
 
 def stream_receipt_sla(
     spark: SparkSession, folder: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Rate arriving receipts against their order's date; keep counts per vendor in ``vendor_sla``."""
+    """Rate arriving receipts against their order's date; count per vendor in ``vendor_sla``."""
     job = StreamJob(spark, folder, target, pace)
-    orders = read_table(spark, folder, "ekko").where(filled("lifnr", "bedat")).select("ebeln", "lifnr", "bedat")
+    orders = read_table(spark, folder, "ekko").where(filled("lifnr", "bedat"))
     table = KeyedTable(spark, f"{job.target}/vendor_sla", ["lifnr"])
-    receipts = job.read("mseg").select(*RECEIPT_KEY, "ebeln", "budat").dropna()
+    receipts = job.read("mseg").where(filled("ebeln", "budat"))
+    new_lines = receipts.select(*RECEIPT_KEY, "ebeln", "budat").dropDuplicates(RECEIPT_KEY)
 
     def add(lines: DataFrame, batch_id: int) -> None:
-        per_day = materialize(lines.groupBy("ebeln", "budat").count(), spark)
-        # The batch number is stored with the counts, so a batch that comes again adds nothing.
-        if batch_id <= table.version().progress.get("batch_id", -1):
-            return
-        counts = _zone_counts(per_day, orders)
-        if table.exists():
-            counts = materialize(counts)
-            counts = counts.unionByName(table.read().join(counts, "lifnr", "left_semi"))
-            counts = counts.groupBy("lifnr").agg(*(F.sum(n).alias(n) for n in counts.columns[1:]))
-        table.upsert(counts, batch_id=batch_id)
+        with materialized(lines.groupBy("ebeln", "budat").count(), spark) as per_day:
+            # The batch number is stored with the counts, so a batch that comes again adds nothing.
+            if batch_id > table.version().progress.get("batch_id", -1):
+                table.upsert(_added_to(table, _zone_counts(per_day, orders)), batch_id=batch_id)
 
-    job.run(vendor_sla=receipts.dropDuplicates(RECEIPT_KEY).writeStream.foreachBatch(add))
-    all_lines = sum(F.col(name) for name in _ZONE_COUNTS.values())
-    return table.read().withColumn("avg_lead_time", ratio("total_days", all_lines)).drop("total_days")
+    job.run(vendor_sla=new_lines.writeStream.foreachBatch(add))
+    mean = ratio("total_days", sum(F.col(name) for name in _ZONE_COUNTS.values()))
+    return table.read().withColumn("avg_lead_time", mean).drop("total_days")
+
+
+def _added_to(table: KeyedTable, counts: DataFrame) -> DataFrame:
+    """The counts of each vendor in ``counts`` plus what the table holds for that vendor."""
+    if not table.exists():
+        return counts
+    stored = table.read().select("lifnr", F.struct("*").alias("stored"))
+    sums = {n: F.col(n) + F.zeroifnull(f"stored.{n}") for n in counts.columns if n != "lifnr"}
+    return counts.join(stored, "lifnr", "left").withColumns(sums).drop("stored")
 
 
 def _zone_counts(per_day: DataFrame, orders: DataFrame) -> DataFrame:

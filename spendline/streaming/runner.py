@@ -1,7 +1,9 @@
 """Reading tables as streams and running the queries on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +19,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -35,39 +38,53 @@ class StreamJob:
     """The streams of one job, with their checkpoints under the job's target folder."""
 
     def __init__(self, spark: SparkSession, folder: str, target: str | None, pace: Pace):
+        self.spark = spark
         self.folder = folder
         self.target = target_folder(spark, target)
         self.pace = pace
-        # A session of its own takes the state settings without changing the caller's.
-        self.session = spark.newSession()
-        for key, value in (_STATE_SETTINGS | spark.conf.getAll).items():
-            if key in _STATE_SETTINGS or spark.conf.isModifiable(key):
-                self.session.conf.set(key, value)
 
     def read(self, table: str) -> DataFrame:
         """The input table as a stream with its declared schema."""
         schema = SCHEMAS[table]
-        require_columns(table, read_table(self.session, self.folder, table).columns, schema.names)
-        reader = self.session.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        require_columns(table, read_table(self.spark, self.folder, table).columns, schema.names)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        # By default a file a week older than the newest is skipped, as a late copy could be.
+        reader = reader.option("maxFileAge", "36500d")
         # As a glob the path may name a single file; a plain path would have to be a folder.
         return reader.schema(schema).parquet(f"{self.folder}/{table}[.]parquet")
 
     def run(self, **writers: DataStreamWriter) -> None:
-        """Run the named queries side by side until they end."""
-        pace = self.pace
-        trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+        """Run the named queries side by side until all have ended or one fails."""
+        interval = self.pace.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries = []
         try:
-            for name, writer in writers.items():
-                checkpoint = f"{self.target}/_checkpoints/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            for query in queries:
-                query.awaitTermination()
+            with _state_in_rocksdb(self.spark):
+                for name, writer in writers.items():
+                    checkpoint = f"{self.target}/_checkpoints/{name}"
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
 
 
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for queries started meanwhile."""
+    with _settings_lock:
+        left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in left_open:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
+
+
 def each_update(stream: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand each batch's changed rows to ``store``, which must not mind a batch coming twice."""
     return stream.writeStream.outputMode("update").foreachBatch(lambda rows, _id: store(rows))

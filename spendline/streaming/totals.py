@@ -17,7 +17,7 @@ WINDOW_DAYS = 7
 def stream_monthly_totals(
     spark: SparkSession, folder: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each plant's monthly order value and count in ``monthly_totals``, late orders included."""
+    """Keep each plant's order value and count in ``monthly_totals``, late orders included."""
     job = StreamJob(spark, folder, target, pace)
     table = KeyedTable(spark, f"{job.target}/monthly_totals", ["werks", "month"])
     totals = (

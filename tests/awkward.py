@@ -174,7 +174,8 @@ class _Maker:
     def misspelt(self, name: str) -> str:
         for _ in range(self.random.randint(0, 3)):
             at = self.random.randint(0, len(name))
-            name = name[:at] + self.random.choice(["", "x", "É", " "]) + name[at + self.chance(0.5) :]
+            typo = self.random.choice(["", "x", "É", " "])
+            name = name[:at] + typo + name[at + self.chance(0.5) :]
         return name
 
     def vendor_master(self) -> list[dict]:
@@ -233,7 +234,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "order_drafts": [make.row({"draft_id": n * 37 % 101}, **make.header()) for n in range(90)],
         "draft_lines": make.sent(
             [
-                make.row({"line_id": n * 7 % 307, "draft_id": make.skewed(range(105))}, **make.item())
+                make.row(
+                    {"line_id": n * 7 % 307, "draft_id": make.skewed(range(105))}, **make.item()
+                )
                 for n in range(300)
             ]
         ),

@@ -12,7 +12,8 @@ def test_list_names_each_query_with_its_purpose(capsys):
 
 
 @pytest.mark.parametrize(
-    ("name", "table"), [("monthly_trend", "monthly_trend"), ("item_version_history", "item_history")]
+    ("name", "table"),
+    [("monthly_trend", "monthly_trend"), ("item_version_history", "item_history")],
 )
 def test_run_stores_and_shows_a_result(spark, awkward_folder, tmp_path, capsys, name, table):
     main(["run", name, awkward_folder, "--target", str(tmp_path)])

@@ -65,7 +65,8 @@ def test_frequent_materials_are_all_found(spark, folder):
         WHERE werks IS NOT NULL AND matnr IS NOT NULL GROUP BY werks, matnr""",
     )
     exact = {row[:2]: row[2:] for row in rows}
-    found = {row[:2]: row[2:] for row in estimates.approx_frequent_materials(spark, folder).collect()}
+    frequent = estimates.approx_frequent_materials(spark, folder)
+    found = {row[:2]: row[2:] for row in frequent.collect()}
     assert {key for key, (n, plant) in exact.items() if n >= 0.01 * plant} <= set(found)
     for key, (estimate, plant_items) in found.items():
         n, plant = exact[key]

@@ -122,4 +122,5 @@ def test_seconds_between_ignores_clock_changes(spark):
 def test_labels_agree_with_python_formatting(spark, twentieths):
     values = [number / 20 for number in twentieths]
     as_days = partial(labels.format_metric, suffix=" days")
-    assert evaluate(spark, as_days, "value double", zip(values)) == [f"{v:.1f} days" for v in values]
+    results = evaluate(spark, as_days, "value double", zip(values))
+    assert results == [f"{value:.1f} days" for value in values]

@@ -149,7 +149,8 @@ def test_orphans_are_quarantined_in_full(spark, awkward_folder, stored, run):
     "job", [item_changes.merge_item_changes, item_changes.refresh_material_spend]
 )
 def test_a_feed_applied_in_part_then_whole_then_again_counts_once(awkward, tmp_path, run, job):
-    run(job, write_folder(tmp_path / "part", awkward | {"ekpo_changes": awkward["ekpo_changes"][::5]}))
+    part = awkward | {"ekpo_changes": awkward["ekpo_changes"][::5]}
+    run(job, write_folder(tmp_path / "part", part))
     run(job)
     run(job)
 
@@ -183,7 +184,8 @@ def test_line_refresh_leaves_untouched_months_and_equals_a_rebuild(
     assert_matches_sql(lines.read(), awkward_folder, sql_of(reports.procurement_lines))
 
     version = lines.version()
-    assert incremental.refresh_line_months(spark, awkward_folder, target).where("refreshed").isEmpty()
+    once_more = incremental.refresh_line_months(spark, awkward_folder, target)
+    assert once_more.where("refreshed").isEmpty()
     assert lines.version() == version
 
 

@@ -30,9 +30,10 @@ def test_roll_up_equals_following_parents(spark, depth):
     subtotals = Counter()
     for node, path in paths.items():
         subtotals.update(dict.fromkeys(path or [], node))
-    nodes = frame(spark, "node int, parent int, amount long", [(n, p, n) for n, p in parents.items()])
+    rows = [(node, parent, node) for node, parent in parents.items()]
+    nodes = frame(spark, "node int, parent int, amount long", rows)
     expected = [
-        (node, node, path[-1], len(path) - 1, subtotals[node]) if path else (node, node, *[None] * 3)
+        (node, node, *([path[-1], len(path) - 1, subtotals[node]] if path else [None] * 3))
         for node, path in paths.items()
     ]
     assert_same_rows(rows_of(roll_up(nodes)), expected)
@@ -67,7 +68,8 @@ def test_close_pairs_misses_none_and_invents_none(spark, crowd):
                 at = random.choice([0, len(text), random.randint(0, len(text))])
                 text = text[:at] + random.choice(["", "a", "É"]) + text[at + random.randint(0, 1) :]
             texts.add(text)
-    similar_lengths = [(a, b) for a, b in combinations(sorted(texts), 2) if abs(len(a) - len(b)) < 3]
+    pairs = combinations(sorted(texts), 2)
+    similar_lengths = [(a, b) for a, b in pairs if abs(len(a) - len(b)) < 3]
     distances = [(a, b, edit_distance(a, b)) for a, b in similar_lengths]
     found = close_pairs(frame(spark, "key int, text string", enumerate(sorted(texts))), crowd)
     assert_same_rows(

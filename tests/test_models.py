@@ -27,7 +27,7 @@ NEW_ORDERS = """
     FROM ekko LEFT JOIN (SELECT ebeln, min(budat) AS budat FROM mseg GROUP BY ebeln) USING (ebeln)
     WHERE bedat >= '2025-01-01'"""
 
-# Per query: its estimated columns with their greatest value, and SQL for the columns that are facts.
+# Per query: its estimated columns with their greatest value, and SQL for those that are facts.
 EXPECTATIONS = {
     predictions.late_delivery_risk: (
         {"risk": 1},

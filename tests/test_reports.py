@@ -98,7 +98,8 @@ def test_materials_come_from_lowest_spend_to_highest(spark, folder):
         (5, "COPPER", 4500),
         (6, "MOTOR", 40000),
     ]
-    assert rows_of(measures.sort_by_spend(spark, folder)) == rows_of(report.select("matnr", "spend"))
+    by_spend = measures.sort_by_spend(spark, folder)
+    assert rows_of(by_spend) == rows_of(report.select("matnr", "spend"))
 
 
 def test_rolling_mean_reaches_across_a_month_without_orders(spark, folder):

@@ -34,7 +34,8 @@ def test_salted_join_equals_a_plain_join(spark, how):
 
 def test_salting_spreads_the_right_side_of_a_left_join(spark):
     one = spark.range(9000).withColumnRenamed("id", "key")
-    many = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    many = spark.range(9000).withColumn("key", key)
     with settings(spark, WIDE_SHUFFLE):
         salted = salted_join(one, many, ["key"], "left", hot_right=hot_keys(many, ["key"]))
         assert largest_partition_share(one.join(many, "key", "left")) > 0.25

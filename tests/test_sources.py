@@ -83,7 +83,7 @@ def test_upserts_behave_like_a_dictionary_across_rewrites(spark, tmp_path):
     ]
     for upserts, removals in steps:
         table.upsert(frame(spark, PAIRS, upserts.items()), frame(spark, "key string", removals))
-        expected = {key: value for key, value in (expected | upserts).items() if key not in removals}
+        expected = {key: n for key, n in (expected | upserts).items() if key not in removals}
         assert_same_rows(rows_of(table.read()), expected.items())
     assert len(table.version().folders) == 2
 

@@ -62,7 +62,8 @@ def test_an_alert_is_raised_once_later_receipts_show_that_the_deadline_has_passe
         write_rows(tmp_path / f"{table}.parquet" / f"{file}.parquet", table, rows)
 
     def alerts():
-        stored = orders.stream_overdue_orders(spark, str(tmp_path), f"{tmp_path}/out", ended_at=None)
+        folder, target = str(tmp_path), f"{tmp_path}/target"
+        stored = orders.stream_overdue_orders(spark, folder, target, ended_at=None)
         return rows_of(stored.select("ebeln", "deadline"))
 
     arrive("ekko", 1, punctual=1, late=2, recent=9)
