@@ -1,5 +1,6 @@
 """Invoices set against orders and receipts: what is owed, blocked, doubled or out of line."""
 
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -251,3 +252,27 @@ def late_invoice_restatement(rbkp: DataFrame) -> DataFrame:
             F.max(F.when(late, days_late)).alias("max_days_late"),
         )
     )
+
+
+def invoice_digit_audit(ekko: DataFrame, rbkp: DataFrame, min_invoices: int = 100) -> DataFrame:
+    """How far the first digits of each vendor's invoice amounts stray from Benford's law.
+
+    Amounts that are invented, or kept just below an approval limit, favour some first digits.
+    By chance alone, ``chi_square`` exceeds 20.1 for one vendor in a hundred.
+    """
+    digit = F.substring(F.col("netwr").cast("string"), 1, 1).alias("digit")
+    invoices = distinct_invoices(rbkp.where("netwr >= 1"), "ebeln", "netwr").select("ebeln", digit)
+    n = F.count("*")
+    expected = {first: n * math.log10(1 + 1 / first) for first in range(1, 10)}
+    excess = {first: F.count_if(F.col("digit") == str(first)) - e for first, e in expected.items()}
+    by_excess = [F.struct(value, F.lit(first).alias("digit")) for first, value in excess.items()]
+    return (
+        invoices.join(ekko.where(filled("lifnr")), "ebeln")
+        .groupBy("lifnr")
+        .agg(
+            n.alias("n_invoices"),
+            sum(excess[first] ** 2 / expected[first] for first in expected).alias("chi_square"),
+            F.greatest(*by_excess)["digit"].alias("favoured_digit"),
+        )
+        .where(F.col("n_invoices") >= min_invoices)
+    )

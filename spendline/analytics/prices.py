@@ -65,17 +65,28 @@ def trailing_price_variance(
     )
 
 
+def _yearly_purchases(ekko: DataFrame, ekpo: DataFrame, *by: str) -> DataFrame:
+    """The items, quantity and value ``bought`` per year and ``by``, leaving out returns."""
+    orders = ekko.where(filled("bedat")).select("ebeln", "lifnr", "bedat")
+    return (
+        ekpo.where("menge > 0 AND netwr > 0")
+        .join(orders, "ebeln")
+        .where(filled(*by))
+        .groupBy(*by, F.year("bedat").alias("order_year"))
+        .agg(
+            F.count("*").alias("n_items"),
+            F.sum("menge").alias("quantity"),
+            F.sum("netwr").alias("bought"),
+        )
+    )
+
+
 def group_price_index(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
     """Each group's yearly change of spend as a Laspeyres price and a Paasche volume index."""
-    orders = ekko.where(filled("bedat")).select("ebeln", F.year("bedat").alias("order_year"))
     by_year = Window.partitionBy("matkl", "matnr").orderBy("order_year")
     repriced = F.sum(ratio("bought", "quantity") * F.col("prior.quantity"))
     return (
-        ekpo.where(filled("matkl", "matnr"))
-        .where("menge > 0 AND netwr > 0")
-        .join(orders, "ebeln")
-        .groupBy("matkl", "matnr", "order_year")
-        .agg(F.sum("menge").alias("quantity"), F.sum("netwr").alias("bought"))
+        _yearly_purchases(ekko, ekpo, "matkl", "matnr")
         .withColumn("prior", F.lag(F.struct("order_year", "quantity", "bought")).over(by_year))
         .where(F.col("prior.order_year") == F.col("order_year") - 1)
         .groupBy("matkl", "order_year")
@@ -87,3 +98,26 @@ def group_price_index(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
             percent(F.sum("bought"), repriced).alias("volume_index"),
         )
     )
+
+
+def sourcing_savings(ekko: DataFrame, ekpo: DataFrame, min_items: int = 3) -> DataFrame:
+    """Per material and year, what buying everything from the cheapest vendor would have saved.
+
+    Only a vendor with at least ``min_items`` items that year sets the price to beat, so that one
+    lucky purchase or typing error doesn't.
+    """
+    offer = F.struct(ratio("bought", "quantity").alias("price"), "lifnr")
+    return (
+        _yearly_purchases(ekko, ekpo, "matnr", "lifnr")
+        .groupBy("matnr", "order_year")
+        .agg(
+            F.count("*").alias("n_vendors"),
+            total("bought").alias("spend"),
+            ratio(F.sum("bought"), F.sum("quantity")).alias("avg_price"),
+            F.min(F.when(F.col("n_items") >= min_items, offer)).alias("best"),
+        )
+        .where("best.price < avg_price")
+        .withColumns({"best_lifnr": F.col("best.lifnr"), "best_price": F.col("best.price")})
+        .withColumn("savings", F.col("spend") * (1 - ratio("best_price", "avg_price")))
+        .drop("best")
+    )

@@ -1,14 +1,19 @@
 """Audits of the assumptions that the reports rest on."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendline.concurrency import in_parallel
 from spendline.functions.codes import ORDER_PREFIX, document_id
 from spendline.functions.columns import filled, tally
 from spendline.functions.money import as_total, total
+from spendline.functions.text import identifier_key
 from spendline.operators.flow import distinct_orders
 from spendline.operators.frames import side_by_side, stack
 from spendline.operators.ordered import previous, scan_table
+from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY
 from spendline.sources.scratch import materialize
@@ -136,7 +141,10 @@ def orphan_documents(docs: Documents) -> Documents:
 
     def rows_with(table: DataFrame, key: list[str], orphans: DataFrame) -> DataFrame:
         # Inside a struct a null equals a null, so rows without a key find their reason too.
-        return table.withColumn("key", F.struct(*key)).join(orphans, "key").drop("key")
+        keyed = table.withColumn("key", F.struct(*key))
+        # Copies of one row compress so well that adaptive execution doesn't see them as skew.
+        rows = salted_join(keyed, orphans, ["key"], hot_left=hot_keys(keyed, ["key"]))
+        return rows.drop("key").distinct()
 
     order_keys = (
         stack(headers, items, docs.rbkp.select("ebeln"))
@@ -151,12 +159,13 @@ def orphan_documents(docs: Documents) -> Documents:
     )
     orders = orphan_keys(order_keys, ORDER_KEY, "no_items")
     receipts = orphan_keys(receipt_keys, ITEM_KEY, "unknown_item")
-    return Documents(
-        rows_with(docs.ekko, ORDER_KEY, orders),
-        rows_with(docs.ekpo, ORDER_KEY, orders),
-        rows_with(docs.mseg, ITEM_KEY, receipts).distinct(),
-        rows_with(docs.rbkp, ORDER_KEY, orders).distinct(),
-    )
+    searches = [
+        partial(rows_with, docs.ekko, ORDER_KEY, orders),
+        partial(rows_with, docs.ekpo, ORDER_KEY, orders),
+        partial(rows_with, docs.mseg, ITEM_KEY, receipts),
+        partial(rows_with, docs.rbkp, ORDER_KEY, orders),
+    ]
+    return Documents(*in_parallel(orders.sparkSession, searches))
 
 
 def line_fanout_audit(docs: Documents) -> DataFrame:
@@ -220,3 +229,34 @@ def order_number_gaps(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
         (F.col("after") - F.col("before") - 1).alias("n_missing"),
         "orphan_items",
     )
+
+
+def master_code_repairs(
+    ekko: DataFrame, ekpo: DataFrame, vendors: DataFrame, mara: DataFrame
+) -> DataFrame:
+    """The vendor and material codes that are not on file, with their rows and value.
+
+    The reports match codes exactly, so a mistyped code splits off part of a total.
+    ``suggested_code`` is the code on file that differs only in case, spaces or leading zeros, if
+    there is exactly one.
+    """
+    loose = F.regexp_replace(identifier_key("code"), "^0+", "")
+
+    def unknown(kind: str, column: str, documents: DataFrame, master: DataFrame) -> DataFrame:
+        on_file = master.select(F.col(column).alias("code"))
+        suggestions = on_file.groupBy(loose.alias("loose")).agg(
+            F.when(F.count("*") == 1, F.min("code")).alias("suggested_code")
+        )
+        return (
+            documents.where(filled(column))
+            .groupBy(F.col(column).alias("code"))
+            .agg(F.count("*").alias("n_rows"), total("netwr").alias("value"))
+            .join(on_file, "code", "left_anti")
+            .withColumn("loose", loose)
+            .join(suggestions, "loose", "left")
+            .select(F.lit(kind).alias("kind"), "code", "suggested_code", "n_rows", "value")
+        )
+
+    return stack(
+        unknown("vendor", "lifnr", ekko, vendors), unknown("material", "matnr", ekpo, mara)
+    )

@@ -118,21 +118,22 @@ def plant_adjusted_lead_time(ekko: DataFrame, mseg: DataFrame, sweeps: int = 10)
     )
     few_plants = cells.select("werks").distinct().count() <= _MAX_BROADCAST_PLANTS
     # With the plant effects broadcast, all sweeps share this one shuffle of the cells.
-    by_vendor = cells.where(filled("lifnr", "werks")).repartition("lifnr")
-
-    def mean_without(rows: DataFrame, known: str, key: str, name: str) -> DataFrame:
-        rest = F.sum(F.col("days") - F.col("n") * F.col(known))
-        return rows.groupBy(key).agg(ratio(rest, F.sum("n")).alias(name))
-
-    raw = by_vendor.groupBy("lifnr").agg(
-        F.sum("n").alias("n_orders"), ratio(F.sum("days"), F.sum("n")).alias("raw_days")
-    )
-    levels = raw.select("lifnr", F.col("raw_days").alias("adjusted_days"))
+    by_vendor = cells.where(filled("werks")).repartition("lifnr")
+    vendor, n, days = Window.partitionBy("lifnr"), F.col("n"), F.col("days")
+    without_plant = F.sum(days - n * F.col("effect"))
+    fitted = by_vendor.withColumn("effect", F.lit(0.0))
     for _ in range(sweeps - 1):
-        effects = mean_without(by_vendor.join(levels, "lifnr"), "adjusted_days", "werks", "effect")
-        with_effects = by_vendor.join(F.broadcast(effects) if few_plants else effects, "werks")
-        levels = mean_without(with_effects, "effect", "lifnr", "adjusted_days")
-    return raw.join(levels, "lifnr")
+        effects = (
+            fitted.withColumn("level", without_plant.over(vendor) / F.sum(n).over(vendor))
+            .groupBy("werks")
+            .agg((F.sum(days - n * F.col("level")) / F.sum(n)).alias("effect"))
+        )
+        fitted = by_vendor.join(F.broadcast(effects) if few_plants else effects, "werks")
+    return fitted.groupBy("lifnr").agg(
+        F.sum(n).alias("n_orders"),
+        ratio(F.sum(days), F.sum(n)).alias("raw_days"),
+        ratio(without_plant, F.sum(n)).alias("adjusted_days"),
+    )
 
 
 def vendor_monthly_trend(ekko: DataFrame) -> DataFrame:

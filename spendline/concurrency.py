@@ -10,12 +10,11 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def in_parallel(actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit the actions together, so that one's last tasks don't leave the cluster idle.
 
     They keep the caller's job group and tags. Results come in the order of the actions.
     """
-    spark = SparkSession.active()
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

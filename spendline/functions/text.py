@@ -24,7 +24,7 @@ def bill_number_key(xblnr: ColumnOrName) -> Column:
 
 
 def identifier_key(identifier: ColumnOrName) -> Column:
-    """A tax number or bank account in upper case and without spaces."""
+    """A code, tax number or bank account in upper case and without spaces."""
     return ascii_upper(F.replace(identifier, F.lit(" ")))
 
 

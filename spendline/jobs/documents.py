@@ -61,11 +61,12 @@ def document_posting_run(spark: SparkSession, folder: str, target: str | None =
     target = target_folder(spark, target)
     revalued = preparation.backfill_order_value(docs.ekko, docs.ekpo).select(*docs.ekko.columns)
     orders, receipts, invoices = in_parallel(
+        spark,
         [
             lambda: write_table(revalued, f"{target}/ekko"),
             lambda: _open_ledger(docs.mseg, f"{target}/mseg"),
             lambda: _open_ledger(docs.rbkp, f"{target}/rbkp"),
-        ]
+        ],
     )
     new_receipts = posting.post_goods_receipts(deliveries, orders, docs.ekpo)
     _post_once(receipts, new_receipts.withColumn("zeile", F.col("ebelp")), ["mblnr", "ebelp"])

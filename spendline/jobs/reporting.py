@@ -73,10 +73,11 @@ def procurement_report_run(
     docs, vendors = load_documents(spark, folder), load_vendors(spark, folder)
     target = target_folder(spark, target)
     on_lines, on_orders = in_parallel(
+        spark,
         [
             lambda: _store_line_reports(docs, target),
             lambda: _store_order_reports(docs, vendors, target),
-        ]
+        ],
     )
     return _control_totals(on_lines | on_orders)
 

@@ -5,7 +5,7 @@ many points it moved the overall rate, by its own rate changing (``rate_effect``
 of the lines changing (``mix_effect``). Its ``strength`` is that contribution in standard errors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.analytics import ALL, NONE
@@ -88,8 +88,9 @@ def _cells(
         .agg(tally(LINE_COUNT).alias("lines"), tally(LINE_COUNT, "is_sla_met").alias("on_time"))
     )
     # An order's lines tend to be late together, so chance acts on them as on one heavy line.
-    sizes = parts.groupBy("ebeln").agg(F.sum("lines").cast("double").alias("order_lines"))
-    weighted = parts.join(sizes, "ebeln").withColumn("noise", F.col("lines") * F.col("order_lines"))
+    # The window holds one row per material group.
+    order_lines = F.sum("lines").over(Window.partitionBy("ebeln")).cast("double")
+    weighted = parts.withColumn("noise", F.col("lines") * order_lines)
     return weighted.groupBy(*DIMENSIONS).agg(
         *(
             tally(name, F.col("is_after") == (period == "after")).alias(f"{name}_{period}")

@@ -1,5 +1,7 @@
 """Vendor segments by reliability and speed."""
 
+from itertools import starmap
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ _CELLS_PER_UNIT = 24
 _STARTS = 30
 _MAX_STEPS = 50
 _CENTRE_DECIMALS = 9
-_SETTLED = 1e-3
+_SETTLED = 1e-4
+_NO_COST = 1e-12
 
 
 def vendor_segments(
@@ -36,16 +39,9 @@ def vendor_segments(
         .where((F.col("n_orders") >= min_orders) & filled("avg_lead_time"))
     )
     point = _standardised(vendors)
-    centres = _starting_centres(vendors, point, segments)
-    for _ in range(_MAX_STEPS):
-        means = vendors.groupBy(_nearest(point, centres)).agg(*map(F.avg, point)).collect()
-        before, centres = centres, centres.copy()
-        for segment, *mean in means:
-            centres[segment] = np.round(mean, _CENTRE_DECIMALS)
-        if np.abs(centres - before).max() < _SETTLED:
-            break
+    centres = _refined(vendors, point, _starting_centres(vendors, point, segments), segments)
     fastest_first = centres[np.lexsort(centres.T)]
-    return vendors.withColumn("segment", _nearest(point, fastest_first))
+    return vendors.withColumn("segment", _nearest(point, fastest_first)["segment"])
 
 
 def _standardised(vendors: DataFrame) -> list[Column]:
@@ -59,10 +55,40 @@ def _standardised(vendors: DataFrame) -> list[Column]:
 
 
 def _nearest(point: list[Column], centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres.tolist())
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    """The squared ``distance`` to the nearest centre, and that centre's ``segment``."""
+
+    def to(segment: int, centre: list[float]) -> Column:
+        distance = sum((axis - at) ** 2 for axis, at in zip(point, centre))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
+    return F.array_min(F.array(*starmap(to, enumerate(centres.tolist()))))
+
+
+def _refined(
+    vendors: DataFrame, point: list[Column], centres: np.ndarray, segments: int
+) -> np.ndarray:
+    """Lloyd's steps over all vendors. A missing centre is put on the vendor that fits worst."""
+    last_cost = np.inf
+    for _ in range(_MAX_STEPS):
+        clusters = (
+            vendors.withColumn("nearest", _nearest(point, centres))
+            .groupBy("nearest.segment")
+            .agg(
+                F.array(*map(F.avg, point)).alias("mean"),
+                F.sum("nearest.distance").alias("cost"),
+                F.max(F.array("nearest.distance", *point)).alias("worst"),
+            )
+            .collect()
+        )
+        cost = sum(cluster.cost for cluster in clusters)
+        is_complete = len(clusters) == segments
+        if cost < _NO_COST or (is_complete and cost > last_cost * (1 - _SETTLED)):
+            break
+        means = sorted(cluster.mean for cluster in clusters)
+        if not is_complete:
+            means.append(max(cluster.worst for cluster in clusters)[1:])
+        centres, last_cost = np.round(means, _CENTRE_DECIMALS), cost
+    return centres
 
 
 def _starting_centres(vendors: DataFrame, point: list[Column], segments: int) -> np.ndarray:

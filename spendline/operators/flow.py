@@ -105,11 +105,12 @@ def procurement_lines(
     multiplied rows are never shuffled.
     """
     items, many_lines, many_invoices = in_parallel(
+        docs.ekko.sparkSession,
         [
             lambda: attach_receipts(_with_ending(docs.ekpo.drop("txz01"), "_itm"), docs.mseg),
             lambda: hot_orders(docs.ekpo, docs.mseg),
             lambda: hot_orders(docs.rbkp),
-        ]
+        ],
     )
     headers, invoices = _with_ending(docs.ekko, "_hdr"), invoice_keys(docs.rbkp)
     orders = salted_join(headers, invoices, ORDER_KEY, "left", hot_right=many_invoices)

@@ -44,3 +44,8 @@ def invoice_latest_receipt(spark: SparkSession, folder: str) -> DataFrame:
 def late_invoice_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How much each month's invoiced amount moved after the month had closed."""
     return payables.late_invoice_restatement(read_table(spark, folder, "rbkp"))
+
+
+def invoice_digit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the first digits of each vendor's invoice amounts stray from Benford's law."""
+    return payables.invoice_digit_audit(*read_tables(spark, folder, "ekko", "rbkp"))

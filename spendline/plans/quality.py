@@ -20,3 +20,8 @@ def line_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
 def order_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Missing ranges of order numbers, with the items that still refer to them."""
     return quality.order_number_gaps(*read_tables(spark, folder, "ekko", "ekpo"))
+
+
+def master_code_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor and material codes that are not on file, with the code that was probably meant."""
+    return quality.master_code_repairs(*read_tables(spark, folder, "ekko", "ekpo", "lfa1", "mara"))

@@ -44,3 +44,8 @@ def trailing_price_variance(spark: SparkSession, folder: str) -> DataFrame:
 def group_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each material group's yearly change of spend, split into price and volume."""
     return prices.group_price_index(*read_tables(spark, folder, "ekko", "ekpo"))
+
+
+def sourcing_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per material and year, what buying from the cheapest regular vendor would have saved."""
+    return prices.sourcing_savings(*read_tables(spark, folder, "ekko", "ekpo"))

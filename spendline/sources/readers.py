@@ -1,10 +1,12 @@
 """Readers for a folder that holds each input table as ``<name>.parquet``, a file or a folder."""
 
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendline.concurrency import in_parallel
 from spendline.sources.schemas import SCHEMAS, required_fields
 
 
@@ -53,7 +55,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
-    return [read_table(spark, folder, table) for table in tables]
+    return in_parallel(spark, [partial(read_table, spark, folder, table) for table in tables])
 
 
 def load_documents(spark: SparkSession, folder: str) -> Documents:

@@ -190,4 +190,5 @@ def write_table(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """:func:`write_table` for several tables at once, each as ``folder/<name>``."""
     writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, in_parallel(writes)))
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, in_parallel(spark, writes)))

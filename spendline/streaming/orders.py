@@ -16,6 +16,7 @@ from spendline.operators.frames import stack
 from spendline.sources.schemas import INVOICE_KEY, ORDER_KEY, TIME
 from spendline.sources.scratch import materialized
 from spendline.sources.store import KeyedTable, StoredTable
+from spendline.streaming.repeats import once_each
 from spendline.streaming.runner import Pace, StreamJob, each_update
 
 STREAMS_END = datetime(2026, 1, 1)
@@ -35,7 +36,7 @@ def stream_match_status(
     events = stack(
         _entries(job.read("ekko"), "ordered_at"),
         _entries(job.read("mseg"), "received_at"),
-        _entries(job.read("rbkp"), "billed_at", *INVOICE_KEY, "netwr").dropDuplicates(INVOICE_KEY),
+        once_each(_entries(job.read("rbkp"), "billed_at", *INVOICE_KEY, "netwr"), INVOICE_KEY),
     )
     firsts = ["ordered_at", "received_at", "billed_at"]
     status = match_status(filled("received_at"), filled("billed_at"))

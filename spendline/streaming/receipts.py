@@ -11,6 +11,7 @@ from spendline.sources.readers import read_table
 from spendline.sources.schemas import RECEIPT_KEY
 from spendline.sources.scratch import materialized
 from spendline.sources.store import KeyedTable
+from spendline.streaming.repeats import once_each
 from spendline.streaming.runner import Pace, StreamJob
 
 ACCEPTED = "accepted"
@@ -38,7 +39,7 @@ def stream_receipt_ingest(
     }
     job.run(
         **{
-            name: lines.dropDuplicates(RECEIPT_KEY)
+            name: once_each(lines, RECEIPT_KEY)
             .writeStream.format("parquet")
             .option("path", f"{job.target}/{name}")
             for name, lines in tables.items()
@@ -56,7 +57,7 @@ def stream_receipt_sla(
     orders = read_table(spark, folder, "ekko").where(filled("lifnr", "bedat"))
     table = KeyedTable(spark, f"{job.target}/vendor_sla", ["lifnr"])
     receipts = job.read("mseg").where(filled("ebeln", "budat"))
-    new_lines = receipts.select(*RECEIPT_KEY, "ebeln", "budat").dropDuplicates(RECEIPT_KEY)
+    new_lines = once_each(receipts.select(*RECEIPT_KEY, "ebeln", "budat"), RECEIPT_KEY)
 
     def add(lines: DataFrame, batch_id: int) -> None:
         with materialized(lines.groupBy("ebeln", "budat").count(), spark) as per_day:

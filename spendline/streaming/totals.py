@@ -9,6 +9,7 @@ from spendline.functions.money import total
 from spendline.functions.status import is_blocked
 from spendline.sources.schemas import INVOICE_KEY
 from spendline.sources.store import KeyedTable
+from spendline.streaming.repeats import once_each
 from spendline.streaming.runner import Pace, StreamJob, each_update
 
 WINDOW_DAYS = 7
@@ -41,10 +42,9 @@ def stream_blocked_invoice_windows(
     job = StreamJob(spark, folder, target, pace)
     table = KeyedTable(spark, f"{job.target}/invoice_windows", ["window_start"])
     blocked = is_blocked("bstat")
+    invoices = job.read("rbkp").select(*INVOICE_KEY, "entered_at", "netwr", "bstat")
     windows = (
-        job.read("rbkp")
-        .select(*INVOICE_KEY, "entered_at", "netwr", "bstat")
-        .dropDuplicates(INVOICE_KEY)
+        once_each(invoices, INVOICE_KEY)
         .groupBy(F.window("entered_at", f"{WINDOW_DAYS} days", "1 day"))
         .agg(
             F.count("*").alias("n_invoices"),

@@ -1,7 +1,7 @@
 """Models are accurate on held-out documents, blind to the future and safe on odd input."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import numpy as np
@@ -21,7 +21,7 @@ from spendline.models.lead_time import late_delivery_risk, lead_time_prediction
 from spendline.models.rate_changes import DIMENSIONS, on_time_change_drivers
 from spendline.models.segments import vendor_segments
 from spendline.plans import predictions
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, frame, run_sql
 
 NEW_ORDERS = """
     FROM ekko LEFT JOIN (SELECT ebeln, min(budat) AS budat FROM mseg GROUP BY ebeln) USING (ebeln)
@@ -80,7 +80,7 @@ def outcomes(model, *variants):
         result = model(docs)
         return pd.DataFrame(sorted(result.collect(), key=lambda r: r[:2]), columns=result.columns)
 
-    return in_parallel(partial(outcome, docs) for docs in variants)
+    return in_parallel(variants[0].ekko.sparkSession, [partial(outcome, docs) for docs in variants])
 
 
 def reshuffled(docs, **replaced):
@@ -109,7 +109,7 @@ def test_every_row_gets_a_valid_estimate_beside_the_right_facts(spark, request,
         assert_same_rows([tuple(row[name] for name in columns) for row in rows], facts)
         assert all(0 <= row[name] <= most for row in rows for name, most in estimates.items())
 
-    in_parallel(partial(check, query, *expected) for query, expected in EXPECTATIONS.items())
+    in_parallel(spark, [partial(check, query, *wanted) for query, wanted in EXPECTATIONS.items()])
     for segment in predictions.on_time_change_drivers(spark, folder).collect():
         assert math.isfinite(segment.contribution)
 
@@ -163,6 +163,17 @@ def test_segments_are_tight_and_independent_of_layout(docs):
     assert rows.segment.tolist() == other.segment.tolist()
 
 
+def test_one_far_outlier_still_leaves_four_segments(spark):
+    days = [1_000_000, *range(1, 121)]
+    orders = [(str(n), str(n), date(2024, 1, 1)) for n in days]
+    receipts = [(str(n), date(2024, 1, 1) + timedelta(n)) for n in days]
+    ekko = frame(spark, "ebeln string, lifnr string, bedat date", orders)
+    mseg = frame(spark, "ebeln string, budat date", receipts)
+    vendors = vendor_segments(ekko, mseg, min_orders=1)
+    sizes = [size for _, size in sorted(vendors.groupBy("segment").count().collect())]
+    assert sizes == approx([40, 40, 40, 1], abs=2)
+
+
 def test_forecast_beats_last_year_without_seeing_later_orders(docs):
     past_only = reshuffled(docs, ekko=docs.ekko.where(F.col("bedat") < FORECAST_FROM))
     a_year_on = docs._replace(ekko=docs.ekko.withColumn("bedat", F.add_months("bedat", 12)))

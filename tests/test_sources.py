@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendline import KeyedTable, StoredTable
 from spendline.jobs.exchange import vendor_master_exchange
 from spendline.sources.readers import MissingColumnsError, conform
-from spendline.sources.scratch import materialize, shared_folder
+from spendline.sources.scratch import materialize, materialized, shared_folder
 from spendline.sources.vendor_csv import VENDOR_COLUMNS, read_vendor_csv
 from tests.support import assert_same_rows, frame, rows_of, stop_before_publishing, write_folder
 
@@ -44,6 +44,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert paths and all(shared in path for path in paths)
 
 
+def test_a_table_for_one_block_is_gone_afterwards(spark):
+    with materialized(spark.range(3), spark) as rows:
+        paths = [Path(path.removeprefix("file://")) for path in rows.inputFiles()]
+        assert all(path.exists() for path in paths)
+    assert paths and not any(path.exists() for path in paths)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -1,9 +1,12 @@
 """Streams end with the same rows however their input is divided, delayed or interrupted."""
 
-from datetime import datetime
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 import pytest
 
+from spendline import KeyedTable
 from spendline.catalog import sql_of
 from spendline.streaming import items, orders, receipts, totals
 from spendline.streaming.runner import Pace
@@ -71,3 +74,34 @@ def test_an_alert_is_raised_once_later_receipts_show_that_the_deadline_has_passe
     assert alerts() == []
     arrive("mseg", 2, late=10)
     assert alerts() == [("late", datetime(2025, 1, 9))]
+
+
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/target/monthly_totals", ["werks", "month"])
+
+    def arrive(number):
+        order = {"ebeln": str(number), "werks": "W1", "bedat": date(2025, 1, 1)}
+        write_rows(tmp_path / "ekko.parquet" / "_arriving", "ekko", [order])
+        (tmp_path / "ekko.parquet" / "_arriving").rename(tmp_path / "ekko.parquet" / str(number))
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 60
+        while table.version().number < count:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    arrive(1)
+    with ThreadPoolExecutor(1) as pool:
+        arguments = (str(tmp_path), f"{tmp_path}/target", Pace(interval="1 second"))
+        job = pool.submit(totals.stream_monthly_totals, spark, *arguments)
+        try:
+            wait_for_batches(1)
+            arrive(2)
+            wait_for_batches(2)
+            state = spark.streams.active[0].lastProgress.stateOperators[0]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result().first().po_count == 2
+    assert "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
