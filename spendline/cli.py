@@ -3,42 +3,86 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date, datetime
 
-from spendline.catalog import all_queries
+from spendline.catalog import Query, all_queries
 from spendline.session import build_session
 from spendline.sources.store import write_table
 
+# How the text of a parameter is read, by the parameter's type. "none" clears an optional one.
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    int | None: lambda text: None if text == "none" else int(text),
+    datetime | None: lambda text: None if text == "none" else datetime.fromisoformat(text),
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every query and job with its purpose")
+    commands.add_parser("list", help="name every query and job with its purpose and parameters")
     run = commands.add_parser("run", help="run one query or job and show its first rows")
     run.add_argument("name", help="the query or job")
     run.add_argument("folder", help="the folder of input tables")
     run.add_argument("--target", help="the folder for a job's tables or a query's result")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, as listed"
+    )
     run.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show")
     return parser
 
 
+def _parameters(query: Query) -> dict[str, inspect.Parameter]:
+    """The optional parameters that can be set from the command line."""
+    return {
+        name: parameter
+        for name, parameter in inspect.signature(query).parameters.items()
+        if parameter.default is not parameter.empty and parameter.annotation in _READERS
+    }
+
+
+def _read_parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    known, values = _parameters(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in known:
+            raise ValueError(f"{query.__name__} has no parameter {name!r}")
+        values[name] = _READERS[known[name].annotation](text)
+    return values
+
+
+def _describe(query: Query) -> str:
+    purpose = inspect.getdoc(query).splitlines()[0]
+    defaults = [f"[{name}={parameter.default}]" for name, parameter in _parameters(query).items()]
+    return " ".join([f"{query.__name__:31}", purpose, *defaults])
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
     options = parser.parse_args(arguments)
     queries = all_queries()
     if options.command == "list":
-        for name, query in sorted(queries.items()):
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print(*(_describe(queries[name]) for name in sorted(queries)), sep="\n")
         return
     if options.name not in queries:
         parser.error(f"there is no query or job {options.name!r}; see 'spendline list'")
+    query = queries[options.name]
+    try:
+        parameters = _read_parameters(query, options.set)
+    except ValueError as error:
+        parser.error(str(error))
 
-    query, spark = queries[options.name], build_session(options.master)
+    spark = build_session(options.master)
     if "target" in inspect.signature(query).parameters:
-        result = query(spark, options.folder, options.target)
+        result = query(spark, options.folder, options.target, **parameters)
     else:
-        result = query(spark, options.folder)
+        result = query(spark, options.folder, **parameters)
         if options.target:
             result = write_table(result, f"{options.target}/{options.name}")
     result.show(options.show, truncate=40)

@@ -40,8 +40,10 @@ def refresh_line_months(
     loaded_before = datetime.fromisoformat(lines.version().progress["loaded_before"])
     touched = _touched_months(docs, loaded_before)
     if touched:
-        in_touched_months = docs._replace(ekko=docs.ekko.where(_order_month().isin(*touched)))
-        _load_months(lines, in_touched_months, max(touched.values()) + timedelta(microseconds=1))
+        orders = docs.ekko.where(_order_month().isin(*touched))
+        items = materialize(docs.ekpo.drop("txz01").join(orders, "ebeln", "left_semi"))
+        just_after = max(touched.values()) + timedelta(microseconds=1)
+        _load_months(lines, docs._replace(ekko=orders, ekpo=items), just_after)
 
     is_after, delivered = F.col("is_after"), F.col("is_gr_posted")
     return (

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from spendline.analytics import reports
 from spendline.concurrency import in_parallel
 from spendline.functions.money import as_total
+from spendline.functions.status import SLA_DAYS, WARN_DAYS
 from spendline.operators.flow import procurement_lines
 from spendline.operators.frames import stack
 from spendline.sources.readers import Documents, load_documents, load_vendors
 from spendline.sources.scratch import target_folder
-from spendline.sources.store import write_tables
+from spendline.sources.store import write_table, write_tables
 
 
 def _control_figures() -> dict[str, Column]:
@@ -42,15 +43,16 @@ def _control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _store_line_reports(docs: Documents, target: str) -> dict[str, DataFrame]:
+def _store_line_reports(
+    docs: Documents, target: str, sla_days: int, warn_days: int
+) -> dict[str, DataFrame]:
     """Store the lines, then the two reports on them: those read the stored lines, not the joins."""
-    stored = write_tables({"procurement_lines": procurement_lines(docs)}, target)
-    lines = stored["procurement_lines"]
+    lines = write_table(procurement_lines(docs, sla_days, warn_days), f"{target}/procurement_lines")
     summaries = {
-        "kpi_summary": reports.kpi_summary(docs, lines=lines),
-        "lead_time_distribution": reports.lead_time_distribution(lines),
+        "kpi_summary": reports.kpi_summary(docs, sla_days, lines),
+        "lead_time_distribution": reports.lead_time_distribution(lines, sla_days, warn_days),
     }
-    return stored | write_tables(summaries, target)
+    return {"procurement_lines": lines} | write_tables(summaries, target)
 
 
 def _store_order_reports(docs: Documents, vendors: DataFrame, target: str) -> dict[str, DataFrame]:
@@ -64,7 +66,11 @@ def _store_order_reports(docs: Documents, vendors: DataFrame, target: str) -> di
 
 
 def procurement_report_run(
-    spark: SparkSession, folder: str, target: str | None = None
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    sla_days: int = SLA_DAYS,
+    warn_days: int = WARN_DAYS,
 ) -> DataFrame:
     """Store all seven standard reports in place of the last run; return their control totals.
 
@@ -75,7 +81,7 @@ def procurement_report_run(
     on_lines, on_orders = in_parallel(
         spark,
         [
-            lambda: _store_line_reports(docs, target),
+            lambda: _store_line_reports(docs, target, sla_days, warn_days),
             lambda: _store_order_reports(docs, vendors, target),
         ],
     )

@@ -21,12 +21,11 @@ from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY
 
 LINE_COUNT = "line_count"
-LINE_COLUMNS = (
-    "ebeln", "lifnr", "ekorg", "werks_hdr", "bsart", "bedat", "netwr_hdr", "waers",
-    "ebelp", "matnr", "matkl", "menge", "meins", "netpr", "netwr_itm", "werks_itm",
-    "gr_date", "move_type", "inv_date", "inv_amount", "inv_status",
-    "lead_time_days", "is_gr_posted", "is_invoiced", "is_sla_met", "sla_zone",
-)
+
+_OF_HEADER = ["ebeln", "lifnr", "ekorg", "werks_hdr", "bsart", "bedat", "netwr_hdr", "waers"]
+_OF_ITEM = ["ebelp", "matnr", "matkl", "menge", "meins", "netpr", "netwr_itm", "werks_itm"]
+_OF_RECEIPT_AND_INVOICE = ["gr_date", "move_type", "inv_date", "inv_amount", "inv_status"]
+_DERIVED = ["lead_time_days", "is_gr_posted", "is_invoiced", "is_sla_met", "sla_zone"]
 
 
 def receipt_keys(mseg: DataFrame) -> DataFrame:
@@ -46,11 +45,6 @@ def invoice_keys(rbkp: DataFrame) -> DataFrame:
     )
 
 
-def distinct_receipts(mseg: DataFrame, *columns: str) -> DataFrame:
-    """Each receipt line once, however often it was sent, with its key and the named columns."""
-    return mseg.select(*RECEIPT_KEY, *columns).distinct()
-
-
 def distinct_invoices(rbkp: DataFrame, *columns: str) -> DataFrame:
     """Each invoice once, however often it was sent, with its key and the named columns."""
     return rbkp.select(*INVOICE_KEY, *columns).distinct()
@@ -118,7 +112,7 @@ def procurement_lines(
         salted_join(items, orders, ORDER_KEY, hot_left=many_lines, hot_right=many_invoices)
         .withColumns(_delivery_columns(sla_days, warn_days))
         .withColumn("is_invoiced", status.is_invoiced("inv_date"))
-        .select(*LINE_COLUMNS)
+        .select(*_OF_HEADER, *_OF_ITEM, *_OF_RECEIPT_AND_INVOICE, *_DERIVED)
     )
 
 
@@ -222,4 +216,4 @@ def item_movements(
         .withColumn("quantity", status.signed_quantity("bwart", "menge"))
     )
     by_item = colocate(moves, ITEM_KEY, hot_keys(mseg, ITEM_KEY))
-    return distinct_receipts(by_item, *ITEM_KEY, "budat", "quantity")
+    return by_item.select(*RECEIPT_KEY, *ITEM_KEY, "budat", "quantity").distinct()

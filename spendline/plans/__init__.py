@@ -1,6 +1,6 @@
 """Ready-made queries: each takes a session and the folder of input tables, and returns its result.
 
 They only wire tables to the functions in ``operators``, ``analytics`` and ``models``. Call those
-directly to set parameters or to work on DataFrames from another source. Where SQL can state a
+directly for finer parameters or to work on DataFrames from another source. Where SQL can state a
 result, ``sql/<query>.sql`` does so in DuckDB's dialect, and the tests compare the two.
 """

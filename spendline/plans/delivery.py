@@ -1,14 +1,16 @@
 """Queries on deliveries and on the flow of orders over time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendline.analytics import delivery, process
+from spendline.analytics import AS_OF, delivery, process
 from spendline.sources.readers import load_documents, read_table, read_tables
 
 
-def open_order_aging(spark: SparkSession, folder: str) -> DataFrame:
+def open_order_aging(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The chase list: orders without any receipt, with their age and place in the queue."""
-    return delivery.open_order_aging(*read_tables(spark, folder, "ekko", "mseg"))
+    return delivery.open_order_aging(*read_tables(spark, folder, "ekko", "mseg"), as_of)
 
 
 def receipt_quantity_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,14 +18,14 @@ def receipt_quantity_match(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.receipt_quantity_match(*read_tables(spark, folder, "ekpo", "mseg"))
 
 
-def daily_open_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def daily_open_backlog(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Orders and value waiting for their first receipt, per plant and day."""
-    return delivery.daily_open_backlog(*read_tables(spark, folder, "ekko", "mseg"))
+    return delivery.daily_open_backlog(*read_tables(spark, folder, "ekko", "mseg"), as_of)
 
 
-def receipt_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+def receipt_survival_curve(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Per plant, the chance that an order is still undelivered after so many days."""
-    return delivery.receipt_survival_curve(*read_tables(spark, folder, "ekko", "mseg"))
+    return delivery.receipt_survival_curve(*read_tables(spark, folder, "ekko", "mseg"), as_of)
 
 
 def sla_zones_by_plant_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Queries for accounts payable."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendline.analytics import payables
+from spendline.analytics import AS_OF, payables
 from spendline.sources.readers import load_documents, read_table, read_tables
 
 
@@ -16,9 +18,9 @@ def vendor_open_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return payables.vendor_open_exposure(*read_tables(spark, folder, "ekko", "rbkp"))
 
 
-def blocked_invoice_aging(spark: SparkSession, folder: str) -> DataFrame:
+def blocked_invoice_aging(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Per vendor, the number, amount and age of blocked invoices."""
-    return payables.blocked_invoice_aging(*read_tables(spark, folder, "ekko", "rbkp"))
+    return payables.blocked_invoice_aging(*read_tables(spark, folder, "ekko", "rbkp"), as_of)
 
 
 def invoice_variance(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Queries that learn from the documents."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spendline.functions.status import SLA_DAYS
 from spendline.models import (
+    TRAINING_CUTOFF,
     anomalies,
     forecast,
     invoice_blocks,
@@ -14,24 +18,34 @@ from spendline.models import (
 from spendline.sources.readers import load_documents, read_table, read_tables
 
 
-def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
+def late_delivery_risk(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF, sla_days: int = SLA_DAYS
+) -> DataFrame:
     """The chance that each new order misses the service limit."""
-    return lead_time.late_delivery_risk(*read_tables(spark, folder, "ekko", "ekpo", "mseg"))
+    tables = read_tables(spark, folder, "ekko", "ekpo", "mseg")
+    return lead_time.late_delivery_risk(*tables, cutoff, sla_days)
 
 
-def lead_time_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def lead_time_prediction(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """The predicted days until each new order's first receipt."""
-    return lead_time.lead_time_prediction(*read_tables(spark, folder, "ekko", "ekpo", "mseg"))
+    tables = read_tables(spark, folder, "ekko", "ekpo", "mseg")
+    return lead_time.lead_time_prediction(*tables, cutoff)
 
 
-def invoice_block_risk(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_block_risk(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """The chance that each new invoice gets blocked, so that clerks check the risky ones first."""
-    return invoice_blocks.invoice_block_risk(load_documents(spark, folder))
+    return invoice_blocks.invoice_block_risk(load_documents(spark, folder), cutoff)
 
 
-def item_group_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def item_group_classifier(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Material groups predicted from buyers' texts, so that free-text items can be reported."""
-    return item_groups.item_group_classifier(*read_tables(spark, folder, "ekko", "ekpo"))
+    return item_groups.item_group_classifier(*read_tables(spark, folder, "ekko", "ekpo"), cutoff)
 
 
 def vendor_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +53,11 @@ def vendor_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.vendor_segments(*read_tables(spark, folder, "ekko", "mseg"))
 
 
-def plant_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def plant_spend_forecast(
+    spark: SparkSession, folder: str, first_month: date = forecast.FORECAST_FROM
+) -> DataFrame:
     """Each plant's order count and value six months ahead, beside what really happened."""
-    return forecast.plant_spend_forecast(read_table(spark, folder, "ekko"))
+    return forecast.plant_spend_forecast(read_table(spark, folder, "ekko"), first_month)
 
 
 def unusual_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +65,9 @@ def unusual_orders(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.unusual_orders(load_documents(spark, folder))
 
 
-def on_time_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+def on_time_change_drivers(
+    spark: SparkSession, folder: str, year: int | None = None, sla_days: int = SLA_DAYS
+) -> DataFrame:
     """The vendors, plants, order types and groups behind the latest change in the on-time rate."""
-    return rate_changes.on_time_change_drivers(*read_tables(spark, folder, "ekko", "ekpo", "mseg"))
+    tables = read_tables(spark, folder, "ekko", "ekpo", "mseg")
+    return rate_changes.on_time_change_drivers(*tables, year, sla_days)

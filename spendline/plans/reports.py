@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendline.analytics import reports
+from spendline.functions.status import SLA_DAYS, WARN_DAYS
 from spendline.operators import flow
+from spendline.operators.metrics import ROLLING_PERIODS
 from spendline.sources.readers import load_documents, load_vendors, read_table, read_tables
 
 
-def procurement_lines(spark: SparkSession, folder: str) -> DataFrame:
+def procurement_lines(
+    spark: SparkSession, folder: str, sla_days: int = SLA_DAYS, warn_days: int = WARN_DAYS
+) -> DataFrame:
     """Every order item with its receipts, invoices, lead time and status flags."""
-    return flow.procurement_lines(load_documents(spark, folder))
+    return flow.procurement_lines(load_documents(spark, folder), sla_days, warn_days)
 
 
-def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, folder: str, sla_days: int = SLA_DAYS) -> DataFrame:
     """The eight headline figures of purchasing in one row."""
-    return reports.kpi_summary(load_documents(spark, folder))
+    return reports.kpi_summary(load_documents(spark, folder), sla_days)
 
 
-def kpi_summary_labels(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_summary_labels(spark: SparkSession, folder: str, sla_days: int = SLA_DAYS) -> DataFrame:
     """The headline figures as display text, with money in crore."""
-    return reports.kpi_labels(kpi_summary(spark, folder))
+    return reports.kpi_labels(kpi_summary(spark, folder, sla_days))
 
 
 def material_spend_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,14 +31,17 @@ def material_spend_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.material_spend_report(read_table(spark, folder, "ekpo"))
 
 
-def lead_time_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def lead_time_distribution(
+    spark: SparkSession, folder: str, sla_days: int = SLA_DAYS, warn_days: int = WARN_DAYS
+) -> DataFrame:
     """The histogram of days from order to receipt, with the mean and the on-time rate."""
-    return reports.lead_time_distribution(flow.counted_lines(load_documents(spark, folder)))
+    lines = flow.counted_lines(load_documents(spark, folder))
+    return reports.lead_time_distribution(lines, sla_days, warn_days)
 
 
-def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, folder: str, periods: int = ROLLING_PERIODS) -> DataFrame:
     """Order value and count per month, with a three-period rolling mean."""
-    return reports.monthly_trend(read_table(spark, folder, "ekko"))
+    return reports.monthly_trend(read_table(spark, folder, "ekko"), periods)
 
 
 def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:

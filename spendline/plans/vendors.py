@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendline.analytics import vendor_master, vendors
+from spendline.functions.status import SLA_DAYS
 from spendline.sources.readers import load_vendors, read_table, read_tables
 
 
@@ -11,14 +12,15 @@ def vendor_lead_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return vendors.vendor_lead_time_percentiles(*read_tables(spark, folder, "ekko", "mseg"))
 
 
-def vendor_late_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_late_streaks(spark: SparkSession, folder: str, sla_days: int = SLA_DAYS) -> DataFrame:
     """Runs of three or more orders in a row that a vendor delivered late."""
-    return vendors.vendor_late_streaks(*read_tables(spark, folder, "ekko", "mseg"))
+    return vendors.vendor_late_streaks(*read_tables(spark, folder, "ekko", "mseg"), sla_days)
 
 
-def vendor_on_time_in_full(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_on_time_in_full(spark: SparkSession, folder: str, sla_days: int = SLA_DAYS) -> DataFrame:
     """The share of each vendor's items that arrived in full within the service limit."""
-    return vendors.vendor_on_time_in_full(*read_tables(spark, folder, "ekko", "ekpo", "mseg"))
+    tables = read_tables(spark, folder, "ekko", "ekpo", "mseg")
+    return vendors.vendor_on_time_in_full(*tables, sla_days)
 
 
 def plant_adjusted_lead_time(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Readers for a folder that holds each input table as ``<name>.parquet``, a file or a folder."""
+"""Readers for a folder of input tables.
+
+A table is ``<name>.parquet``, a file or a folder of files. Failing that it is the table ``<name>``
+that a job stored there, so one job's target can be the next one's input.
+"""
 
 from collections.abc import Iterable
 from functools import partial
@@ -7,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from spendline.concurrency import in_parallel
+from spendline.sources.files import last_matching_name
 from spendline.sources.schemas import SCHEMAS, required_fields
+from spendline.sources.store import StoredTable
 
 
 class MissingColumnsError(ValueError):
@@ -50,7 +56,13 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     The files' own columns are checked, because forcing a schema on the reader would turn a
     missing column into nulls without a word.
     """
-    return conform(spark.read.parquet(f"{folder}/{table}.parquet"), table)
+    path = f"{folder}/{table}.parquet"
+    if last_matching_name(spark, path):
+        return conform(spark.read.parquet(path), table)
+    stored = StoredTable(spark, f"{folder}/{table}")
+    if not stored.exists():
+        raise FileNotFoundError(f"{folder} has neither {table}.parquet nor a stored table {table}")
+    return conform(stored.read(), table)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:

@@ -93,10 +93,10 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._publish(self.version(), [self._write(rows)], rows.schema, progress)
 
-    def append(self, rows: DataFrame, **progress: object) -> None:
-        """Add ``rows`` to the table."""
+    def append(self, rows: DataFrame, keep: int | None = None, **progress: object) -> None:
+        """Add ``rows`` to the table, or to only its first ``keep`` folders."""
         before = self.version()
-        self._publish(before, [*before.folders, self._write(rows)], rows.schema, progress)
+        self._publish(before, [*before.folders[:keep], self._write(rows)], rows.schema, progress)
 
     def replace_partitions(self, rows: DataFrame, partition: Column, **progress: object) -> None:
         """Replace the partitions that occur in ``rows``; the others keep their files.
@@ -133,7 +133,8 @@ class KeyedTable:
     """A stored table with one row per non-null key, changed by upserts.
 
     An upsert appends only the changed rows, so its cost follows the change and not the table;
-    reading picks each key's latest row. After ``max_upserts`` the table is written out anew.
+    reading picks each key's latest row. After ``max_upserts`` they are merged into one, and once
+    they make up a quarter of the rows the table is written out anew.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_upserts: int = 32):
@@ -153,14 +154,9 @@ class KeyedTable:
         """The current row of every key."""
         rows = self.stored.read()
         if len(self.version().folders) > 1:
-            values = [name for name in rows.columns if name not in self.keys]
             upserts = rows.where(F.col(_REVISION) > 0)
-            latest = upserts.groupBy(*self.keys).agg(
-                F.max_by(F.struct(*values), _REVISION).alias("latest")
-            )
             untouched = rows.where(F.col(_REVISION) == 0).join(upserts, self.keys, "left_anti")
-            changed = latest.select(*self.keys, "latest.*")
-            rows = untouched.unionByName(changed).select(*rows.columns)
+            rows = untouched.unionByName(self._latest(upserts)).select(*rows.columns)
         return rows.where(~F.col(_DELETED)).drop(_REVISION, _DELETED)
 
     def replace(self, rows: DataFrame, **progress: object) -> None:
@@ -170,15 +166,27 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **progress: object) -> None:
         """Insert or update ``rows`` and remove the keys in ``delete``; no key may come twice."""
-        revision = len(self.version().folders)
+        before = self.version()
         changes = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.stored.append(changes.withColumn(_REVISION, F.lit(revision)), **progress)
-        if revision >= self.max_upserts:
+        self.stored.append(changes.withColumn(_REVISION, F.lit(before.number)), **progress)
+        if len(before.folders) >= self.max_upserts:
+            self._merge_upserts()
+
+    def _merge_upserts(self) -> None:
+        rows = self.stored.read()
+        upserts = rows.where(F.col(_REVISION) > 0)
+        if upserts.count() < rows.count() / 4:
+            self.stored.append(self._latest(upserts), keep=1)
+        else:
             self.replace(self.read())
 
+    def _latest(self, upserts: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*upserts.columns), _REVISION).alias("latest")
+        return upserts.groupBy(*self.keys).agg(latest).select("latest.*")
+
 
 def write_table(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
     """Store the rows as the table at ``path``, in place of the last; return the stored rows."""

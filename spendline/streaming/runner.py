@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spendline.sources.readers import read_table, require_columns
+from spendline.sources.readers import require_columns
 from spendline.sources.schemas import SCHEMAS
 from spendline.sources.scratch import target_folder
 
@@ -46,7 +46,8 @@ class StreamJob:
     def read(self, table: str) -> DataFrame:
         """The input table as a stream with its declared schema."""
         schema = SCHEMAS[table]
-        require_columns(table, read_table(self.spark, self.folder, table).columns, schema.names)
+        present = self.spark.read.parquet(f"{self.folder}/{table}.parquet").columns
+        require_columns(table, present, schema.names)
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # By default a file a week older than the newest is skipped, as a late copy could be.
         reader = reader.option("maxFileAge", "36500d")

@@ -3,7 +3,10 @@
 import pytest
 
 from spendline import StoredTable
+from spendline.catalog import sql_of
 from spendline.cli import main
+from spendline.plans.delivery import daily_open_backlog
+from tests.support import assert_matches_sql
 
 
 def test_list_names_each_query_with_its_purpose(capsys):
@@ -21,7 +24,23 @@ def test_run_stores_and_shows_a_result(spark, awkward_folder, tmp_path, capsys,
     assert not stored.isEmpty() and stored.columns[0] in capsys.readouterr().out
 
 
-def test_an_unknown_name_is_refused(capsys):
+def test_parameters_are_read_by_their_type(spark, awkward_folder, tmp_path):
+    closing_day = ["--set", "as_of=2024-03-31", "--target", str(tmp_path)]
+    main(["run", "daily_open_backlog", awkward_folder, *closing_day])
+    sql = sql_of(daily_open_backlog).replace("2025-12-31", "2024-03-31")
+    stored = StoredTable(spark, f"{tmp_path}/daily_open_backlog").read()
+    assert_matches_sql(stored, awkward_folder, sql)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["nonsense", "anywhere"], "no query or job 'nonsense'"),
+        (["kpi_summary", "anywhere", "--set", "colour=red"], "no parameter 'colour'"),
+        (["kpi_summary", "anywhere", "--set", "sla_days=soon"], "'soon'"),
+    ],
+)
+def test_mistakes_are_refused(capsys, arguments, message):
     with pytest.raises(SystemExit):
-        main(["run", "nonsense", "anywhere"])
-    assert "no query or job 'nonsense'" in capsys.readouterr().err
+        main(["run", *arguments])
+    assert message in capsys.readouterr().err

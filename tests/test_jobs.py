@@ -93,7 +93,9 @@ def test_backfilled_orders_need_no_further_correction(spark, awkward, tmp_path,
     assert documents.backfill_order_value(spark, corrected).isEmpty()
 
 
-def test_loading_extracts_twice_keeps_bad_lines_untouched_and_once(awkward, stored, run):
+def test_loading_extracts_twice_keeps_bad_lines_untouched_and_once(
+    spark, awkward, target, stored, run
+):
     run(exchange.load_document_extracts)
     run(exchange.load_document_extracts)
     payloads = {line["record_id"]: line["payload"] for line in awkward["extract_lines"]}
@@ -101,8 +103,9 @@ def test_loading_extracts_twice_keeps_bad_lines_untouched_and_once(awkward, stor
     verdicts = {line.verdict for line in quarantined}
     assert verdicts == {"unknown_table", "field_count", "missing_key", "bad_value"}
     assert all(line.payload == payloads[line.record_id] for line in quarantined)
-    for item in stored("ekpo").read().collect():
-        assert item.ebelp == payloads[item.record_id].split("|")[1]
+    items = stored("ekpo").read()
+    assert all(item.ebelp == payloads[item.record_id].split("|")[1] for item in items.collect())
+    assert_same_rows(rows_of(load_documents(spark, target).ekpo), rows_of(items.drop("record_id")))
 
 
 def test_export_is_sorted_within_and_across_files(awkward_folder, stored, run):

@@ -79,8 +79,12 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path):
     assert table.read(["a"]).inputFiles() == untouched
 
 
-def test_upserts_behave_like_a_dictionary_across_rewrites(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_upserts=3), {}
+@pytest.mark.parametrize(("other_rows", "is_rewritten"), [(0, True), (100, False)])
+def test_upserts_behave_like_a_dictionary(spark, tmp_path, other_rows, is_rewritten):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_upserts=4)
+    expected = {"x": 0} | {str(number): number for number in range(other_rows)}
+    table.replace(frame(spark, PAIRS, expected.items()))
+    first_folder = table.version().folders[0]
     steps = [
         ({"a": 1, "b": 2}, ["x"]),
         ({"a": None}, ["b"]),
@@ -92,7 +96,8 @@ def test_upserts_behave_like_a_dictionary_across_rewrites(spark, tmp_path):
         table.upsert(frame(spark, PAIRS, upserts.items()), frame(spark, "key string", removals))
         expected = {key: n for key, n in (expected | upserts).items() if key not in removals}
         assert_same_rows(rows_of(table.read()), expected.items())
-    assert len(table.version().folders) == 2
+    folders = table.version().folders
+    assert (first_folder in folders, len(folders)) == ((False, 2) if is_rewritten else (True, 3))
 
 
 def test_vendor_csv_survives_any_mix_of_special_characters(spark, tmp_path):
