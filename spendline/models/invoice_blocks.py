@@ -73,7 +73,7 @@ def invoice_block_risk(docs: Documents, cutoff: date = TRAINING_CUTOFF) -> DataF
     traits = {
         "amount_check": _amount_check(),
         "nothing_received": F.zeroifnull("received") == 0,
-        "magnitude": F.log10(F.abs(F.zeroifnull("netwr")) + 1),
+        "magnitude": F.round(F.log2(F.abs(F.zeroifnull("netwr")) + 1)),
     }
     hot = hot_keys(docs.rbkp, _ORDER_DAY, nulls=True)
     rows = salted_join(invoices, standing, _ORDER_DAY, "left", hot_left=hot).select(

@@ -33,7 +33,7 @@ def _scored_orders(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, cutoff: da
         "order_type": ascii_upper("bsart"),
         "season": F.month("bedat").cast("string"),
         "main_group": F.col("main_group"),
-        "size": F.log1p(F.zeroifnull("n_items")),
+        "size": F.round(F.log2(F.zeroifnull("n_items") + 1)),
     }
     orders = (
         order_lead_times(ekko.where(filled("bedat")), mseg)

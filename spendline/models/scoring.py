@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,22 +26,10 @@ def score_with_vendor_effect(
 
     A vendor's effect is the mean by which its other labelled rows exceed what was expected, as if
     it had ``prior_rows`` more rows that were just as expected. An unseen vendor has none.
+    Numeric traits should come in steps, because the work grows with their distinct combinations.
     """
-    rows = materialize(rows)
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="traits", numFeatures=_TRAIT_SLOTS)
-    hashed = hasher.transform(rows)
-    training = hashed.where(filled(label))
-    if training.isEmpty():
-        return rows.withColumns({"expected": F.lit(0.0), "vendor_effect": F.lit(0.0)})
-    regression = LinearRegression(
-        featuresCol="traits",
-        labelCol=label,
-        predictionCol="expected",
-        regParam=0.01,
-        solver="normal",
-    )
-    scored = regression.fit(training).transform(hashed).drop("traits")
-
+    rows = materialize(rows.withColumn("kind", F.struct(*traits)).drop(*traits))
+    scored = rows.join(_expected_per_kind(rows, label, traits), "kind").drop("kind")
     excess = F.col(label) - F.col("expected")
     vendors = scored.groupBy("lifnr").agg(
         F.sum(excess).alias("excess"), F.count(label).alias("seen")
@@ -57,6 +44,22 @@ def score_with_vendor_effect(
     )
 
 
+def _expected_per_kind(rows: DataFrame, label: str, traits: Sequence[str]) -> DataFrame:
+    """Fit and apply the regression on one weighted row per combination of traits."""
+    kinds = materialize(
+        rows.groupBy("kind").agg(F.avg(label).alias("label"), F.count(label).alias("weight"))
+    )
+    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_TRAIT_SLOTS)
+    hashed = hasher.transform(kinds.select("*", "kind.*"))
+    training = hashed.where("weight > 0")
+    if training.isEmpty():
+        return kinds.select("kind", F.lit(0.0).alias("expected"))
+    regression = LinearRegression(
+        weightCol="weight", predictionCol="expected", regParam=0.005, solver="normal"
+    )
+    return materialize(regression.fit(training).transform(hashed).select("kind", "expected"))
+
+
 def with_risk(scored: DataFrame, label: str) -> DataFrame:
     """Add ``risk``, the chance that the 0/1 ``label`` is 1 given the row's two scores."""
     scored = materialize(scored)
@@ -69,5 +72,7 @@ def with_risk(scored: DataFrame, label: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=scores, outputCol="features")
     regression = LogisticRegression(labelCol=label, weightCol="count", regParam=1e-4, tol=1e-4)
     model = regression.fit(assembler.transform(materialize(grid)))
-    risk = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
-    return model.transform(assembler.transform(scored)).select(*scored.columns, risk.alias("risk"))
+    log_odds = model.intercept + sum(
+        F.col(name) * weight for name, weight in zip(scores, model.coefficients.toArray().tolist())
+    )
+    return scored.withColumn("risk", F.round(1 / (1 + F.exp(-log_odds)), SCORE_DECIMALS))

@@ -9,12 +9,13 @@ from tests.support import write_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Small tables would otherwise end up in one partition, and no group would be cut.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # A zone with clock changes, on which no result may depend.

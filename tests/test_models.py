@@ -139,6 +139,12 @@ def test_block_risk_ranks_new_invoices_without_their_status_or_later_documents(d
     assert len(both) > 500 and both.risk_x.tolist() == both.risk_y.tolist()
 
 
+def test_a_past_without_blocks_gives_no_risk(spark, awkward_folder):
+    docs = load_documents(spark, awkward_folder)
+    never_blocked = docs._replace(rbkp=docs.rbkp.withColumn("bstat", F.lit("")))
+    assert {invoice.risk for invoice in invoice_block_risk(never_blocked).collect()} == {0}
+
+
 def test_groups_are_learned_from_the_text_alone_in_any_case(docs):
     shouted = docs.ekpo.withColumns(
         {"txz01": F.translate("txz01", "aeiou", "AEIOU"), "matnr": F.lit("X")}

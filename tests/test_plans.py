@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from spendline import load_documents
+from spendline.analytics.reports import kpi_summary, three_way_match
+from spendline.catalog import sql_of
+from spendline.operators.bucketing import bucket_documents
 from spendline.plans import measures, reports, spend
-from tests.support import plan_of, settings
+from tests.support import assert_matches_sql, plan_of, settings
 
 
 @pytest.fixture
@@ -54,3 +58,19 @@ def test_master_data_is_not_broadcast_unchecked(plan):
 
 def test_top_vendors_are_cut_down_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(spend.top_vendors_per_group))
+
+
+def test_bucketed_documents_are_joined_without_a_shuffle(spark, plan, sample_folder, tmp_path):
+    docs = bucket_documents(load_documents(spark, sample_folder), str(tmp_path), "even")
+    match, summary = three_way_match(docs.ekko, docs.mseg, docs.rbkp), kpi_summary(docs)
+    assert plan_of(match).count("Exchange hashpartitioning(ebeln") == 0
+    # Counting lines asks for one shuffle outright, which Spark keeps.
+    assert plan_of(summary).count("Exchange hashpartitioning(ebeln") == 1
+    assert_matches_sql(match, sample_folder, sql_of(reports.three_way_match))
+    assert_matches_sql(summary, sample_folder, sql_of(reports.kpi_summary))
+
+
+def test_a_table_with_a_hot_order_is_not_bucketed(spark, awkward_folder, tmp_path):
+    docs = bucket_documents(load_documents(spark, awkward_folder), str(tmp_path), "skewed")
+    columns = {name: spark.catalog.listColumns(f"skewed_{name}") for name in docs._fields}
+    assert [name for name in columns if any(c.isBucket for c in columns[name])] == ["ekko"]
