@@ -136,8 +136,8 @@ def orphan_documents(docs: Documents) -> Documents:
         )
 
     def orphan_keys(keys: DataFrame, key: list[str], otherwise: str) -> DataFrame:
-        judged = keys.select(F.struct(*key).alias("key"), reason(otherwise))
-        return materialize(judged.where(filled("reason")))
+        explained = keys.select(F.struct(*key).alias("key"), reason(otherwise))
+        return materialize(explained.where(filled("reason")))
 
     def rows_with(table: DataFrame, key: list[str], orphans: DataFrame) -> DataFrame:
         # Inside a struct a null equals a null, so rows without a key find their reason too.

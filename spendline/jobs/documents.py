@@ -14,14 +14,16 @@ from spendline.sources.scratch import materialize, target_folder
 from spendline.sources.store import StoredTable, write_table, write_tables
 
 
-def order_intake_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def order_intake_run(
+    spark: SparkSession, folder: str, target: str | None = None, first_number: int = 1
+) -> DataFrame:
     """Turn drafts into the tables ``ekko`` and ``ekpo``; return each draft with its new order.
 
-    Numbers follow from the drafts' dates and ids alone, so a rerun gives the same ones.
+    Numbers run from ``first_number`` by the drafts' dates and ids, so a rerun gives the same ones.
     """
     drafts, lines = read_tables(spark, folder, "order_drafts", "draft_lines")
     target = target_folder(spark, target)
-    headers = materialize(preparation.number_orders(drafts, ["draft_id"]))
+    headers = materialize(preparation.number_orders(drafts, ["draft_id"], first_number))
     items = preparation.prepare_order_items(lines, headers, header_columns=["ebeln"])
     items = write_table(
         items.select(*ITEM_KEY, *ITEM_VALUES, "draft_id", "line_id"), f"{target}/ekpo"

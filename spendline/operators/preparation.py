@@ -18,13 +18,14 @@ def sort_orders(ekko: DataFrame) -> DataFrame:
     return ekko.orderBy(F.asc_nulls_last("bedat"), "ebeln")
 
 
-def number_orders(headers: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+def number_orders(headers: DataFrame, tie_break: Sequence[str], first_number: int = 1) -> DataFrame:
     """Set ``ebeln`` to gapless order numbers by date, undated orders last.
 
     ``tie_break`` must tell the orders of one day apart.
     """
     numbered = scan_table(headers, [*nulls_last("bedat"), *tie_break], ebeln=position())
-    return numbered.withColumn("ebeln", codes.document_id(codes.ORDER_PREFIX, "ebeln"))
+    number = F.col("ebeln") + (first_number - 1)
+    return numbered.withColumn("ebeln", codes.document_id(codes.ORDER_PREFIX, number))
 
 
 def number_items(items: DataFrame, order_by: Sequence[str], key: str = "ebeln") -> DataFrame:

@@ -82,6 +82,11 @@ def test_intake_stores_items_under_their_new_orders(awkward_folder, stored, run)
     assert_same_rows(rows_of(items.select(*columns)), expected)
 
 
+def test_intake_can_continue_a_number_range(spark, awkward_folder):
+    orders = documents.order_intake_run(spark, awkward_folder, first_number=501).collect()
+    assert sorted(order.ebeln for order in orders) == [f"45{n:08d}" for n in range(501, 591)]
+
+
 def test_backfilled_orders_need_no_further_correction(spark, awkward, tmp_path, stored, run):
     run(documents.backfill_order_value)
     orders = [row.asDict() for row in stored("ekko").read().collect()]

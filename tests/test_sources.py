@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from spendline import KeyedTable, StoredTable
+from spendline import KeyedTable, StoredTable, read_table
 from spendline.jobs.exchange import vendor_master_exchange
 from spendline.sources.readers import MissingColumnsError, conform
 from spendline.sources.scratch import materialize, materialized, shared_folder
@@ -38,6 +38,11 @@ def test_conform_takes_upper_case_names_loose_types_and_only_the_required_column
         conform(rows.drop("bldat", "netwr"), "rbkp")
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="ekko.parquet"):
+        read_table(spark, str(tmp_path), "ekko")
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = shared_folder(spark).removeprefix("file:")
     paths = materialize(spark.range(3)).inputFiles()
