@@ -119,9 +119,9 @@ def invoice_variance(
 
 def duplicate_invoices(ekko: DataFrame, rbkp: DataFrame) -> DataFrame:
     """Invoices with the vendor, bill number and amount of one entered earlier, the original."""
-    keyed = rbkp.where(F.col("xblnr").rlike("[A-Za-z0-9]") & filled("netwr"))
-    keyed = keyed.withColumn("ref_key", bill_number_key("xblnr"))
-    invoices = distinct_invoices(keyed, "ebeln", "ref_key", "netwr", "entered_at").join(
+    keyed = rbkp.withColumn("ref_key", bill_number_key("xblnr"))
+    comparable = keyed.where(F.col("xblnr").rlike("[A-Za-z0-9]") & filled("netwr"))
+    invoices = distinct_invoices(comparable, "ebeln", "ref_key", "netwr", "entered_at").join(
         ekko.where(filled("lifnr")).select("ebeln", "lifnr"), "ebeln"
     )
     same_bill = ["lifnr", "ref_key", "netwr"]
@@ -129,7 +129,7 @@ def duplicate_invoices(ekko: DataFrame, rbkp: DataFrame) -> DataFrame:
         invoices.drop("ebeln"),
         same_bill,
         ["entered_at", "gjahr", "belnr"],
-        hot_keys(rbkp, ["netwr"]),
+        hot_keys(keyed, ["ref_key", "netwr"]),
         original=earliest(F.struct(*INVOICE_KEY)),
     )
     return traced.where(filled("original")).select(

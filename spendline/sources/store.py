@@ -74,9 +74,11 @@ class StoredTable:
         written = files.matching_names(self.spark, f"{self.path}/data-*")
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or only those of the named partitions."""
-        version = self.version()
+    def read(
+        self, partitions: Iterable[str] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The rows of ``version``, by default the current one, or only the named partitions."""
+        version = version or self.version()
         if not version.number:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         folders = version.folders
@@ -152,8 +154,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows = self.stored.read()
-        if len(self.version().folders) > 1:
+        version = self.version()
+        rows = self.stored.read(version=version)
+        if len(version.folders) > 1:
             upserts = rows.where(F.col(_REVISION) > 0)
             untouched = rows.where(F.col(_REVISION) == 0).join(upserts, self.keys, "left_anti")
             rows = untouched.unionByName(self._latest(upserts)).select(*rows.columns)

@@ -1,5 +1,6 @@
 """Hot keys change how work is spread, never the result."""
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -7,7 +8,16 @@ from pyspark.sql import functions as F
 
 from spendline.operators import ordered
 from spendline.operators.skew import hot_keys, salted_join
-from tests.support import assert_same_rows, frame, largest_partition_share, rows_of, settings
+from spendline.plans.delivery import open_order_aging
+from spendline.plans.reports import procurement_lines
+from tests.support import (
+    assert_same_rows,
+    frame,
+    largest_partition_share,
+    rows_of,
+    settings,
+    write_folder,
+)
 
 WIDE_SHUFFLE = {"spark.sql.shuffle.partitions": 16, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -77,3 +87,18 @@ def test_scans_equal_a_walk_through_each_group(spark, cut):
             result = ordered.scan_groups(table, ["key"], ["place"], hot, **scans)
         assert_same_rows(rows_of(result), scanned_by_hand(rows))
         assert (largest_partition_share(result) < 0.2) == (cut != "nothing")
+
+
+def test_queries_spread_a_vendor_or_order_that_holds_a_third_of_the_rows(spark, tmp_path):
+    def hot_or_own(number):
+        return "0" if number % 3 == 0 else str(number)
+
+    numbers, day = range(6000), date(2025, 1, 1)
+    tables = {
+        "ekko": [{"ebeln": str(n), "lifnr": hot_or_own(n), "bedat": day} for n in numbers],
+        "ekpo": [{"ebeln": hot_or_own(n), "ebelp": str(n)} for n in numbers],
+    }
+    folder = write_folder(tmp_path, tables)
+    with settings(spark, WIDE_SHUFFLE):
+        assert largest_partition_share(open_order_aging(spark, folder)) < 0.15
+        assert largest_partition_share(procurement_lines(spark, folder)) < 0.15
