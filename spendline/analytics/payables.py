@@ -258,21 +258,23 @@ def invoice_digit_audit(ekko: DataFrame, rbkp: DataFrame, min_invoices: int = 10
     """How far the first digits of each vendor's invoice amounts stray from Benford's law.
 
     Amounts that are invented, or kept just below an approval limit, favour some first digits.
-    By chance alone, ``chi_square`` exceeds 20.1 for one vendor in a hundred.
+    Every amount but zero counts, credit notes too, with its first non-zero digit. By chance alone
+    ``chi_square`` exceeds 20.1 for one vendor in a hundred, among those with ``enough_invoices``.
     """
-    digit = F.substring(F.col("netwr").cast("string"), 1, 1).alias("digit")
-    invoices = distinct_invoices(rbkp.where("netwr >= 1"), "ebeln", "netwr").select("ebeln", digit)
-    n = F.count("*")
+    digit = F.regexp_substr(F.col("netwr").cast("string"), F.lit("[1-9]")).alias("digit")
+    invoices = distinct_invoices(rbkp.where(filled("netwr")), "ebeln", "netwr")
+    n = F.count("digit")
     expected = {first: n * math.log10(1 + 1 / first) for first in range(1, 10)}
     excess = {first: F.count_if(F.col("digit") == str(first)) - e for first, e in expected.items()}
     by_excess = [F.struct(value, F.lit(first).alias("digit")) for first, value in excess.items()]
     return (
-        invoices.join(ekko.where(filled("lifnr")), "ebeln")
+        invoices.select("ebeln", digit)
+        .join(ekko.where(filled("lifnr")), "ebeln")
         .groupBy("lifnr")
         .agg(
             n.alias("n_invoices"),
-            sum(excess[first] ** 2 / expected[first] for first in expected).alias("chi_square"),
-            F.greatest(*by_excess)["digit"].alias("favoured_digit"),
+            sum(ratio(excess[first] ** 2, e) for first, e in expected.items()).alias("chi_square"),
+            F.when(n > 0, F.greatest(*by_excess)["digit"]).alias("favoured_digit"),
+            (n >= min_invoices).alias("enough_invoices"),
         )
-        .where(F.col("n_invoices") >= min_invoices)
     )

@@ -1,11 +1,15 @@
 """Prices paid, set against agreed ranges, the recent past and the year before."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import filled, is_true, percent, ratio
-from spendline.functions.money import TOTAL, total
+from spendline.functions.columns import filled, is_true, percent, ratio, tally
+from spendline.functions.money import MONEY, TOTAL, as_total, total
+from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.schemas import ITEM_KEY
+from spendline.sources.scratch import materialize
 
 HISTORY_DAYS = 90
 
@@ -36,7 +40,7 @@ def trailing_price_variance(
 
     The history slides over one row per material and day, so it is bounded by the calendar.
     """
-    items = (
+    items = materialize(
         ekpo.where(filled("matnr"))
         .where("netpr > 0")
         .select(*ITEM_KEY, "matnr", "netpr")
@@ -65,19 +69,14 @@ def trailing_price_variance(
     )
 
 
-def _yearly_purchases(ekko: DataFrame, ekpo: DataFrame, *by: str) -> DataFrame:
-    """The items, quantity and value ``bought`` per year and ``by``, leaving out returns."""
+def _purchases(ekko: DataFrame, ekpo: DataFrame, *known: str) -> DataFrame:
+    """The dated items that have the ``known`` columns, with ``order_year``; no returns."""
     orders = ekko.where(filled("bedat")).select("ebeln", "lifnr", "bedat")
     return (
         ekpo.where("menge > 0 AND netwr > 0")
         .join(orders, "ebeln")
-        .where(filled(*by))
-        .groupBy(*by, F.year("bedat").alias("order_year"))
-        .agg(
-            F.count("*").alias("n_items"),
-            F.sum("menge").alias("quantity"),
-            F.sum("netwr").alias("bought"),
-        )
+        .where(filled(*known))
+        .select(*known, F.year("bedat").alias("order_year"), "menge", "netwr")
     )
 
 
@@ -86,7 +85,9 @@ def group_price_index(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
     by_year = Window.partitionBy("matkl", "matnr").orderBy("order_year")
     repriced = F.sum(ratio("bought", "quantity") * F.col("prior.quantity"))
     return (
-        _yearly_purchases(ekko, ekpo, "matkl", "matnr")
+        _purchases(ekko, ekpo, "matkl", "matnr")
+        .groupBy("matkl", "matnr", "order_year")
+        .agg(F.sum("menge").alias("quantity"), F.sum("netwr").alias("bought"))
         .withColumn("prior", F.lag(F.struct("order_year", "quantity", "bought")).over(by_year))
         .where(F.col("prior.order_year") == F.col("order_year") - 1)
         .groupBy("matkl", "order_year")
@@ -100,24 +101,42 @@ def group_price_index(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
     )
 
 
-def sourcing_savings(ekko: DataFrame, ekpo: DataFrame, min_items: int = 3) -> DataFrame:
+def sourcing_savings(
+    ekko: DataFrame, ekpo: DataFrame, min_items: int = 3, suspect_factor: float = 5.0
+) -> DataFrame:
     """Per material and year, what buying everything from the cheapest vendor would have saved.
 
-    Only a vendor with at least ``min_items`` items that year sets the price to beat, so that one
-    lucky purchase or typing error doesn't.
+    An item priced over ``suspect_factor`` times above or below its material's median is taken for
+    a typing error. It counts in ``spend`` and ``suspect_spend``, but not in prices or savings. Only
+    a vendor with ``min_items`` other items that year sets the price to beat, so that one lucky
+    purchase doesn't. Years with neither savings nor suspect spend are left out.
     """
-    offer = F.struct(ratio("bought", "quantity").alias("price"), "lifnr")
+    items = materialize(_purchases(ekko, ekpo, "matnr", "lifnr"))
+    log_price = F.log(ratio("netwr", "menge"))
+    # In steps of one percent, a material has few distinct prices however often it is bought.
+    usual = items.groupBy("matnr").agg(F.median(F.round(log_price, 2)).alias("usual"))
+    sound = F.abs(log_price - F.col("usual")) <= math.log(suspect_factor)
+    offer = F.struct(F.try_divide("bought", "quantity").try_cast(MONEY).alias("price"), "lifnr")
+    best = F.min(F.when(F.col("n_items") >= min_items, offer))
+    savings = F.greatest(F.sum("bought") - best["price"] * F.sum("quantity"), F.lit(0))
     return (
-        _yearly_purchases(ekko, ekpo, "matnr", "lifnr")
+        salted_join(items, usual, ["matnr"], hot_left=hot_keys(items, ["matnr"]))
+        .groupBy("order_year", "lifnr", "matnr")
+        .agg(
+            F.count_if(sound).alias("n_items"),
+            tally("menge", sound).alias("quantity"),
+            total("netwr", sound).alias("bought"),
+            total("netwr", ~sound).alias("suspect"),
+        )
         .groupBy("matnr", "order_year")
         .agg(
             F.count("*").alias("n_vendors"),
-            total("bought").alias("spend"),
+            total(F.col("bought") + F.col("suspect")).alias("spend"),
+            total("suspect").alias("suspect_spend"),
             ratio(F.sum("bought"), F.sum("quantity")).alias("avg_price"),
-            F.min(F.when(F.col("n_items") >= min_items, offer)).alias("best"),
+            best["lifnr"].alias("best_lifnr"),
+            best["price"].alias("best_price"),
+            as_total(savings).alias("savings"),
         )
-        .where("best.price < avg_price")
-        .withColumns({"best_lifnr": F.col("best.lifnr"), "best_price": F.col("best.price")})
-        .withColumn("savings", F.col("spend") * (1 - ratio("best_price", "avg_price")))
-        .drop("best")
+        .where("savings > 0 OR suspect_spend > 0")
     )

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.concurrency import in_parallel
@@ -10,20 +10,35 @@ from spendline.functions.codes import ORDER_PREFIX, document_id
 from spendline.functions.columns import filled, tally
 from spendline.functions.money import as_total, total
 from spendline.functions.text import identifier_key
-from spendline.operators.flow import distinct_orders
-from spendline.operators.frames import side_by_side, stack
+from spendline.operators.frames import stack
 from spendline.operators.ordered import previous, scan_table
-from spendline.operators.skew import hot_keys, salted_join
+from spendline.operators.skew import colocate, hot_keys, salted_join
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY
 from spendline.sources.scratch import materialize
 
-# The audit's rules, by the table whose rows they check.
+# The audit's rules by the table whose rows they check, each with the condition that breaks it.
 RULES = {
-    "ekko": ["order_undated", "order_without_items", "order_unknown_vendor"],
-    "ekpo": ["item_without_order", "item_value_mismatch", "item_plant_mismatch"],
-    "mseg": ["receipt_repeated", "receipt_without_item", "receipt_before_order"],
-    "rbkp": ["invoice_repeated", "invoice_without_order", "invoice_without_receipt"],
+    "ekko": {
+        "order_undated": "bedat IS NULL",
+        "order_without_items": "NOT in_ekpo",
+        "order_unknown_vendor": "vendor IS NULL",
+    },
+    "ekpo": {
+        "item_without_order": "NOT in_ekko",
+        "item_value_mismatch": "misvalued",
+        "item_plant_mismatch": "werks != order_plant",
+    },
+    "mseg": {
+        "receipt_repeated": "is_repeat",
+        "receipt_without_item": "NOT has_item",
+        "receipt_before_order": "budat < bedat",
+    },
+    "rbkp": {
+        "invoice_repeated": "is_repeat",
+        "invoice_without_order": "NOT in_ekko",
+        "invoice_without_receipt": "in_ekko AND NOT in_mseg",
+    },
 }
 
 
@@ -31,91 +46,60 @@ def _marked(keys: DataFrame, marker: str) -> DataFrame:
     return keys.withColumn(marker, F.lit(True))
 
 
-def _rows(where: Column | None = None) -> Column:
-    return tally("count", where)
+def _is_from(table: str) -> Column:
+    return F.col("table") == table
 
 
-def _order_breaches(docs: Documents, vendors: DataFrame) -> list[DataFrame]:
-    per_vendor = (
-        docs.ekko.join(_marked(distinct_orders(docs.ekpo), "item"), "ebeln", "left")
-        .groupBy("lifnr", "item", F.isnull("bedat").alias("undated"))
-        .count()
-        .join(_marked(vendors.select("lifnr"), "vendor"), "lifnr", "left")
-    )
-    return [
-        per_vendor.agg(
-            _rows().alias("ekko"),
-            _rows(F.col("undated")).alias("order_undated"),
-            _rows(F.isnull("item")).alias("order_without_items"),
-            _rows(F.isnull("vendor")).alias("order_unknown_vendor"),
-        )
-    ]
-
-
-def _item_breaches(docs: Documents) -> list[DataFrame]:
-    headers = _marked(docs.ekko.select("ebeln", F.col("werks").alias("order_plant")), "header")
-    misvalued = F.col("netwr") != F.col("menge") * F.col("netpr")
-    items = docs.ekpo.select("ebeln", "werks", misvalued.alias("misvalued"))
-    return [
-        items.join(headers, "ebeln", "left").agg(
-            F.count("*").alias("ekpo"),
-            F.count_if(F.isnull("header")).alias("item_without_order"),
-            F.count_if("misvalued").alias("item_value_mismatch"),
-            F.count_if(F.col("werks") != F.col("order_plant")).alias("item_plant_mismatch"),
-        )
-    ]
-
-
-def _extra_copies(table: DataFrame, key: list[str], rule: str) -> DataFrame:
-    return table.agg((F.count("*") - F.count_distinct(*key)).alias(rule))
-
+def _audit_entries(docs: Documents, vendors: DataFrame) -> DataFrame:
+    """The rows of all four tables, counted in ``rows``, with what their item and order show.
 
-def _receipt_breaches(docs: Documents) -> list[DataFrame]:
-    items = _marked(docs.ekpo.select(*ITEM_KEY), "item")
-    per_item = docs.mseg.groupBy(*ITEM_KEY).count().join(items, ITEM_KEY, "left")
-    per_day = docs.mseg.groupBy("ebeln", "budat").count().join(docs.ekko, "ebeln")
-    return [
-        _extra_copies(docs.mseg, RECEIPT_KEY, "receipt_repeated"),
-        per_item.agg(_rows().alias("mseg"), _rows(F.isnull("item")).alias("receipt_without_item")),
-        per_day.agg(_rows(F.col("budat") < F.col("bedat")).alias("receipt_before_order")),
-    ]
+    Each table is read once. Rows are merged before each window, which leaves an item or order at
+    most a row per day and plant.
+    """
 
+    def merged(entries: DataFrame, *dropped: str) -> DataFrame:
+        kept = entries.drop("rows", *dropped).columns
+        return entries.groupBy(*kept).agg(F.sum("rows").alias("rows"))
 
-def _invoice_breaches(docs: Documents) -> list[DataFrame]:
-    per_order = (
-        docs.rbkp.groupBy("ebeln")
+    misvalued = F.col("netwr") != F.col("menge") * F.col("netpr")
+    headers = docs.ekko.join(_marked(vendors.select("lifnr"), "vendor"), "lifnr", "left")
+    tables = {
+        "ekko": headers.select("ebeln", "bedat", "vendor", F.col("werks").alias("order_plant")),
+        "ekpo": docs.ekpo.select(*ITEM_KEY, "werks", misvalued.alias("misvalued")),
+        "mseg": docs.mseg.select(*ITEM_KEY, *RECEIPT_KEY, "budat"),
+        "rbkp": docs.rbkp.select("ebeln", *INVOICE_KEY),
+    }
+    entries = stack(*(rows.withColumn("table", F.lit(name)) for name, rows in tables.items()))
+    hot = hot_keys(stack(*(table.select("ebeln") for table in docs)), ORDER_KEY, nulls=True)
+    documents = (
+        colocate(entries, ORDER_KEY, hot)
+        .groupBy(*entries.columns)
         .count()
-        .join(_marked(docs.ekko.select("ebeln"), "header"), "ebeln", "left")
-        .join(_marked(distinct_orders(docs.mseg), "receipt"), "ebeln", "left")
+        .selectExpr("*", "stack(2, false, 1L, true, count - 1) AS (is_repeat, rows)")
+    )
+    item, order = Window.partitionBy(*ITEM_KEY), Window.partitionBy("ebeln")
+    per_item = merged(documents, "count", *RECEIPT_KEY, *INVOICE_KEY).withColumn(
+        "has_item", F.bool_or(_is_from("ekpo")).over(item)
+    )
+    return merged(per_item, "ebelp").withColumns(
+        {f"in_{name}": F.bool_or(_is_from(name)).over(order) for name in ("ekko", "ekpo", "mseg")}
+        | {name: F.max(name).over(order) for name in ("bedat", "order_plant")}
     )
-    return [
-        _extra_copies(docs.rbkp, INVOICE_KEY, "invoice_repeated"),
-        per_order.agg(
-            _rows().alias("rbkp"),
-            _rows(F.isnull("header")).alias("invoice_without_order"),
-            _rows(F.col("header") & F.isnull("receipt")).alias("invoice_without_receipt"),
-        ),
-    ]
 
 
 def document_quality_audit(docs: Documents, vendors: DataFrame) -> DataFrame:
     """One row per rule in ``RULES``: the rows checked and those that break it."""
-    counts = side_by_side(
-        *_order_breaches(docs, vendors),
-        *_item_breaches(docs),
-        *_receipt_breaches(docs),
-        *_invoice_breaches(docs),
-    )
-    rows = [
+    verdicts = [
         F.struct(
             F.lit(rule).alias("rule"),
-            F.col(table).alias("checked_rows"),
-            F.col(rule).alias("bad_rows"),
+            tally("rows", _is_from(table)).alias("checked_rows"),
+            tally("rows", _is_from(table) & F.expr(broken)).alias("bad_rows"),
         )
         for table, rules in RULES.items()
-        for rule in rules
+        for rule, broken in rules.items()
     ]
-    return counts.select(F.inline(F.array(*rows)))
+    counted = _audit_entries(docs, vendors).agg(F.array(*verdicts).alias("verdicts"))
+    return counted.select(F.inline("verdicts"))
 
 
 def orphan_documents(docs: Documents) -> Documents:
@@ -220,7 +204,10 @@ def order_number_gaps(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
         .where(filled("before"))
         .where(~order_number.eqNullSafe(F.col("before") + 1))
         .groupBy("before")
-        .agg(F.max(order_number).alias("after"), _rows(~F.col("is_order")).alias("orphan_items"))
+        .agg(
+            F.max(order_number).alias("after"),
+            tally("count", ~F.col("is_order")).alias("orphan_items"),
+        )
         .where(filled("after"))
     )
     return gaps.select(

@@ -120,10 +120,12 @@ def materials_ordered_together(ekpo: DataFrame, min_orders: int = 3) -> DataFram
     ordered = ekpo.where(filled("matnr")).select("ebeln", "matnr")
     members = materialize(ordered.distinct().toDF("basket", "item"))
     popularity = materialize(members.groupBy("item").count().where(F.col("count") >= min_orders))
+    # A material in fewer orders than a pair needs is in no pair.
+    candidates = materialize(members.join(popularity, "item", "left_semi"))
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     by_chance = F.col("orders_a") * ratio("orders_b", all_orders)
     return (
-        frequent_pairs(members, min_orders)
+        frequent_pairs(candidates, min_orders)
         .toDF("matnr_a", "matnr_b", "n_orders")
         .join(popularity.toDF("matnr_a", "orders_a"), "matnr_a")
         .join(popularity.toDF("matnr_b", "orders_b"), "matnr_b")

@@ -46,7 +46,6 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return ratio(part, whole) * 100
 
 
-def clamp(value: ColumnOrName, low: float, high: float) -> Column:
-    """The value held between two bounds; null stays null."""
-    value = as_column(value)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def checksum(*names: str) -> Column:
+    """A hash of a row's values whose sum over any rows changes when one comes, goes or differs."""
+    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")

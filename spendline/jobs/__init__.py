@@ -4,3 +4,7 @@ Each takes a session, the folder of input tables and a ``target`` folder, and re
 read from what it stored. Every job can be stopped and run again. Without a target it is a trial
 run: its tables go to shared scratch space and last as long as the application.
 """
+
+
+class ControlTotalError(RuntimeError):
+    """Figures that must agree do not, so the job has stopped before publishing them."""

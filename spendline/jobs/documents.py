@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendline.analytics import AS_OF
 from spendline.concurrency import in_parallel
 from spendline.functions.columns import filled, tally
 from spendline.functions.money import total
 from spendline.functions.status import match_status
 from spendline.operators import metrics, posting, preparation
+from spendline.sources.ledgers import open_ledger, post
 from spendline.sources.readers import load_documents, read_tables
 from spendline.sources.schemas import ITEM_KEY, ITEM_VALUES, required_fields
 from spendline.sources.scratch import materialize, target_folder
@@ -42,7 +44,7 @@ def order_intake_run(
 
 def backfill_order_value(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store ``ekko`` with each value set to the sum of its items; return the orders corrected."""
-    ekko, ekpo = read_tables(spark, folder, "ekko", "ekpo")
+    ekko, ekpo = read_tables(spark, folder, "ekko", "ekpo", all_columns=True)
     revalued = materialize(preparation.backfill_order_value(ekko, ekpo))
     corrections = revalued.where(~F.col("netwr").eqNullSafe(F.col("old_netwr")))
     tables = {
@@ -52,13 +54,16 @@ def backfill_order_value(spark: SparkSession, folder: str, target: str | None =
     return write_tables(tables, target_folder(spark, target))["value_corrections"]
 
 
-def document_posting_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def document_posting_run(
+    spark: SparkSession, folder: str, target: str | None = None, undated_year: int = AS_OF.year
+) -> DataFrame:
     """Restate order values, post waiting deliveries and bills, and report the match afterwards.
 
-    The first run copies ``mseg`` and ``rbkp`` to the target. Every run appends to those copies
-    the documents that it hasn't posted there before, which ``is_new`` marks.
+    Every run brings the target's copies of ``mseg`` and ``rbkp`` up to date with the input, and
+    appends the documents that it hasn't posted there before, which ``is_new`` marks. An invoice
+    that gets no date is posted in the fiscal year ``undated_year``.
     """
-    docs = load_documents(spark, folder)
+    docs = load_documents(spark, folder, all_columns=True)
     deliveries, billings = read_tables(spark, folder, "deliveries", "billings")
     target = target_folder(spark, target)
     revalued = preparation.backfill_order_value(docs.ekko, docs.ekpo).select(*docs.ekko.columns)
@@ -66,30 +71,20 @@ def document_posting_run(spark: SparkSession, folder: str, target: str | None =
         spark,
         [
             lambda: write_table(revalued, f"{target}/ekko"),
-            lambda: _open_ledger(docs.mseg, f"{target}/mseg"),
-            lambda: _open_ledger(docs.rbkp, f"{target}/rbkp"),
+            lambda: open_ledger(docs.mseg, f"{target}/mseg"),
+            lambda: open_ledger(docs.rbkp, f"{target}/rbkp"),
         ],
     )
     new_receipts = posting.post_goods_receipts(deliveries, orders, docs.ekpo)
     _post_once(receipts, new_receipts.withColumn("zeile", F.col("ebelp")), ["mblnr", "ebelp"])
     new_invoices = posting.post_invoices(billings, orders, receipts.read())
-    fiscal_year = F.year(F.coalesce("budat", F.current_date()))
+    fiscal_year = F.coalesce(F.year("budat"), F.lit(undated_year))
     _post_once(invoices, new_invoices.withColumn("gjahr", fiscal_year), ["belnr"])
-    return _match_summary(orders, receipts.read(), invoices.read())
-
-
-def _open_ledger(documents: DataFrame, path: str) -> StoredTable:
-    ledger = StoredTable(documents.sparkSession, path)
-    if not ledger.exists():
-        ledger.replace(documents.withColumn("is_new", F.lit(False)))
-    return ledger
+    return _match_summary(orders.select("ebeln", "netwr"), receipts.read(), invoices.read())
 
 
 def _post_once(ledger: StoredTable, documents: DataFrame, key: list[str]) -> None:
-    stored = ledger.read()
-    waiting = documents.join(stored.where("is_new"), key, "left_anti")
-    stamped = waiting.withColumns({"entered_at": F.localtimestamp(), "is_new": F.lit(True)})
-    ledger.append(stamped.to(stored.schema))
+    post(ledger, documents.join(ledger.read().where("is_new"), key, "left_anti"))
 
 
 def _match_summary(ekko: DataFrame, mseg: DataFrame, rbkp: DataFrame) -> DataFrame:

@@ -71,9 +71,9 @@ def vendor_master_exchange(
 
 def sorted_order_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export the orders sorted by date within and across files; return their positions there."""
-    orders = sort_orders(read_table(spark, folder, "ekko"))
+    orders = sort_orders(read_table(spark, folder, "ekko", all_columns=True))
     exported = write_table(orders, f"{target_folder(spark, target)}/order_register").select(
-        "*", "_metadata.file_name", "_metadata.row_index"
+        "ebeln", "bedat", "lifnr", "netwr", "_metadata.file_name", "_metadata.row_index"
     )
     # One row per file, and a sort writes one file per shuffle partition.
     rows_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
@@ -86,7 +86,7 @@ def sorted_order_export(spark: SparkSession, folder: str, target: str | None = N
 
 def order_dossier_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export each order as one nested JSON line; return an index of what the files hold."""
-    dossiers = order_dossiers(load_documents(spark, folder))
+    dossiers = order_dossiers(load_documents(spark, folder, all_columns=True))
     export = StoredTable(spark, f"{target_folder(spark, target)}/dossiers", JSON_LINES)
     export.replace(dossiers)
     exported = spark.read.json(export.folders(), _DOSSIER_INDEX, mode="FAILFAST")
@@ -116,7 +116,7 @@ def sample_orders(
     salt: str = "gr",
 ) -> DataFrame:
     """Store a sample of whole orders from all four tables; return each kept order's row counts."""
-    docs = load_documents(spark, folder)._asdict()
+    docs = load_documents(spark, folder, all_columns=True)._asdict()
     sampled = {name: sampling.sample_orders(table, rate, salt) for name, table in docs.items()}
     stored = write_tables(sampled, target_folder(spark, target))
     counts = {"ekko": "n_headers", "ekpo": "n_items", "mseg": "n_receipts", "rbkp": "n_invoices"}
@@ -129,7 +129,7 @@ def sample_orders(
 
 def orphan_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Quarantine the documents that reach no order line, one table per source, and list them."""
-    orphans = quality.orphan_documents(load_documents(spark, folder))
+    orphans = quality.orphan_documents(load_documents(spark, folder, all_columns=True))
     stored = write_tables(orphans._asdict(), f"{target_folder(spark, target)}/orphans")
     keys = {
         "ekko": ("ebeln", F.lit("")),

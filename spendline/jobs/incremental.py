@@ -1,14 +1,14 @@
 """Jobs that keep a table by period and redo only the periods that need it."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import filled, percent
+from spendline.functions.columns import checksum, filled, percent
 from spendline.functions.dates import month_label
 from spendline.functions.money import as_total, total
-from spendline.operators.flow import distinct_orders, order_lead_times, procurement_lines
+from spendline.operators.flow import order_lead_times, procurement_lines
 from spendline.operators.frames import stack
 from spendline.sources.readers import Documents, load_documents, read_tables
 from spendline.sources.schemas import ITEM_KEY, TIME
@@ -28,22 +28,27 @@ def refresh_line_months(
     """Keep the table ``lines`` by order month, rebuilding only months that new documents touch.
 
     A new table is first loaded from the documents entered before ``first_load_before``. The table
-    records how far it has been loaded, and each run goes on from there. Items carry no time of
-    entry and count as entered with their header. Returns each month before and after the refresh.
+    records a checksum of each month's documents, and a run rebuilds the months whose checksum has
+    changed. So it also catches a table that lags, an item added to an old order, a correction or
+    a removal. Returns each month before and after the refresh.
     """
     docs = load_documents(spark, folder)
+    docs = docs._replace(ekpo=docs.ekpo.drop("txz01"))
     lines = StoredTable(spark, f"{target_folder(spark, target)}/lines")
     if not lines.exists():
-        _load_months(lines, docs, first_load_before)
+        first = _entered_before(docs, first_load_before)
+        lines.replace_partitions(
+            procurement_lines(first), _order_month(), loaded=_month_checksums(first)
+        )
     before = lines.read()
 
-    loaded_before = datetime.fromisoformat(lines.version().progress["loaded_before"])
-    touched = _touched_months(docs, loaded_before)
+    loaded, current = lines.version().progress.get("loaded", {}), _month_checksums(docs)
+    touched = [month for month in loaded | current if loaded.get(month) != current.get(month)]
     if touched:
-        orders = docs.ekko.where(_order_month().isin(*touched))
-        items = materialize(docs.ekpo.drop("txz01").join(orders, "ebeln", "left_semi"))
-        just_after = max(touched.values()) + timedelta(microseconds=1)
-        _load_months(lines, docs._replace(ekko=orders, ekpo=items), just_after)
+        orders = docs.ekko.where(_order_month().isin(touched))
+        items = materialize(docs.ekpo.join(orders, "ebeln", "left_semi"))
+        rebuilt = procurement_lines(docs._replace(ekko=orders, ekpo=items))
+        lines.replace_partitions(rebuilt, _order_month(), loaded.keys() - current, loaded=current)
 
     is_after, delivered = F.col("is_after"), F.col("is_gr_posted")
     return (
@@ -58,7 +63,7 @@ def refresh_line_months(
             F.count_if(~is_after & delivered).alias("delivered_before"),
             F.count_if(is_after & delivered).alias("delivered_after"),
         )
-        .withColumn("refreshed", F.col("month_label").isin(list(touched)))
+        .withColumn("refreshed", F.col("month_label").isin(touched))
     )
 
 
@@ -66,37 +71,34 @@ def _order_month() -> Column:
     return F.coalesce(month_label("bedat"), F.lit(UNDATED))
 
 
-def _entered_before(moment: datetime) -> Column:
-    return F.col("entered_at") < F.lit(moment.isoformat()).cast(TIME)
-
-
-def _load_months(lines: StoredTable, docs: Documents, entered_before: datetime) -> None:
-    known = _entered_before(entered_before)
+def _entered_before(docs: Documents, moment: datetime) -> Documents:
+    known = F.col("entered_at") < F.lit(moment.isoformat()).cast(TIME)
     ekko, ekpo, mseg, rbkp = docs
-    visible = Documents(ekko.where(known), ekpo, mseg.where(known), rbkp.where(known))
-    lines.replace_partitions(
-        procurement_lines(visible), _order_month(), loaded_before=entered_before.isoformat()
-    )
+    return Documents(ekko.where(known), ekpo, mseg.where(known), rbkp.where(known))
 
 
-def _touched_months(docs: Documents, since: datetime) -> dict[str, datetime]:
-    """The order months with lines on a document entered since then, and the last such entry."""
+def _month_checksums(docs: Documents) -> dict[str, str]:
+    """For each order month that has lines, a checksum of the documents on them."""
 
-    def last_entry(table: DataFrame, *key: str) -> DataFrame:
-        new = table.where(~_entered_before(since))
-        return new.groupBy(*key).agg(F.max("entered_at").alias("entered_at"))
+    def hashed(table: DataFrame, *columns: Column | str) -> DataFrame:
+        return table.select("ebeln", *columns, checksum(*table.columns).alias("part"))
 
-    receipts = last_entry(docs.mseg, *ITEM_KEY).join(docs.ekpo, ITEM_KEY, "left_semi")
-    timed = (docs.ekko, receipts, docs.rbkp)
-    entries = stack(*(table.select("ebeln", "entered_at") for table in timed))
+    summed = F.sum("part").alias("part")
+    receipts = hashed(docs.mseg, "ebelp").groupBy(*ITEM_KEY).agg(summed)
+    parts = stack(
+        hashed(docs.ekko, _order_month().alias("month")),
+        hashed(docs.ekpo, F.lit(True).alias("has_items")),
+        receipts.join(docs.ekpo, ITEM_KEY, "left_semi"),
+        hashed(docs.rbkp),
+    )
     months = (
-        last_entry(entries, "ebeln")
-        .join(distinct_orders(docs.ekpo), "ebeln")
-        .join(docs.ekko.select("ebeln", "bedat"), "ebeln")
-        .groupBy(_order_month())
-        .agg(F.max("entered_at"))
+        parts.groupBy("ebeln")
+        .agg(*(F.max(name).alias(name) for name in ("month", "has_items")), summed)
+        .where(filled("month", "has_items"))
+        .groupBy("month")
+        .agg(summed)
     )
-    return dict(months.collect())
+    return {month: str(value) for month, value in months.collect()}
 
 
 def yearly_kpi_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendline.functions.columns import checksum
 from spendline.functions.money import as_total
 from spendline.operators import changes
+from spendline.operators.lookups import near_keys
 from spendline.sources.readers import read_table, read_tables
 from spendline.sources.schemas import ITEM_KEY, ITEM_VALUES
 from spendline.sources.scratch import materialize, materialized, target_folder
 from spendline.sources.store import KeyedTable, StoredTable, write_table
 
 
-def open_item_table(ekpo: DataFrame, target: str) -> KeyedTable:
+def open_item_table(ekpo: DataFrame, target: str, tidy: bool = False) -> KeyedTable:
     """The table ``items`` in the target folder, which starts as a copy of ``ekpo``."""
-    items = KeyedTable(ekpo.sparkSession, f"{target}/items", ITEM_KEY)
+    items = KeyedTable(ekpo.sparkSession, f"{target}/items", ITEM_KEY, tidy=tidy)
     if not items.exists():
         items.replace(changes.unchanged_items(ekpo))
     return items
@@ -21,14 +23,13 @@ def open_item_table(ekpo: DataFrame, target: str) -> KeyedTable:
 
 def merge_changes(items: KeyedTable, feed: DataFrame) -> None:
     """Merge any part of the feed into the items. Order and repetition of parts don't matter."""
-    current = items.read()
-    with materialized(changes.deciding_changes(feed), current.sparkSession) as deciding:
-        items.upsert(changes.changed_items(current, deciding))
+    with materialized(changes.deciding_changes(feed), items.stored.spark) as deciding:
+        items.upsert(changes.changed_items(items.read(near_keys(deciding, "ebeln")), deciding))
 
 
 def merge_item_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply the feed's inserts, updates and deletes to the stored items; return those present."""
-    ekpo, feed = read_tables(spark, folder, "ekpo", "ekpo_changes")
+    ekpo, feed = read_tables(spark, folder, "ekpo", "ekpo_changes", all_columns=True)
     items = open_item_table(ekpo, target_folder(spark, target))
     merge_changes(items, feed)
     return items.read().where(~F.col("is_deleted")).select(*ITEM_KEY, *ITEM_VALUES, "change_id")
@@ -45,15 +46,18 @@ def refresh_material_spend(
 ) -> DataFrame:
     """Bring the table ``material_spend`` up to date from the feed; return it before and after.
 
-    The first run stores the totals of the unchanged items. From then on only changed items are
-    added up, and only materials whose totals moved are written.
+    The totals of ``ekpo`` itself are stored with its checksum, and added up again only when a
+    newer ``ekpo`` differs. Otherwise only changed items are added up. Only materials whose totals
+    moved are written.
     """
     ekpo, feed = read_tables(spark, folder, "ekpo", "ekpo_changes")
     target = target_folder(spark, target)
     opening = StoredTable(spark, f"{target}/material_spend_opening")
     totals = KeyedTable(spark, f"{target}/material_spend", ["matnr"])
+    of_items = str(ekpo.agg(F.sum(checksum("matnr", "netwr"))).first()[0])
+    if opening.version().progress.get("checksum") != of_items:
+        opening.replace(changes.material_totals(ekpo), checksum=of_items)
     if not totals.exists():
-        opening.replace(changes.material_totals(ekpo))
         totals.replace(opening.read())
 
     before = opening.read()

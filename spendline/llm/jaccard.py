@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.llm import arrays, count_tree, links
-from spendline.llm.postings import bucket_count, by_bucket, deal
+from spendline.llm.postings import bucket_count, by_bucket, deal, unpack
 from spendline.llm.tables import lookup_side, row_key, stored, without_rows
 from spendline.llm.words import BETWEEN_SPACES, span_hashes, split_words, word_hashes
 
 # Stands in for the text that holds a shingle when several do.
 _SEVERAL = 0
+_BY_TEXT = "bucket int, runs array<int>, text_key array<long>"
 
 
 def jaccard_classes(
@@ -96,16 +97,13 @@ def _labelled_rows(docs: DataFrame, width: int, percent: int, tile_nodes: int =
 def _sets_that_may_link(texts: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``content`` of the sets of which ``percent`` also occurs in other texts."""
     n_buckets = bucket_count(texts)
-    dealt = texts.mapInArrow(
-        partial(_deal_shingles, width, n_buckets),
-        "bucket int, runs array<int>, text_key array<long>, hashes array<int>",
+    shingles = texts.mapInArrow(
+        partial(_deal_shingles, width, n_buckets), f"{_BY_TEXT}, hashes array<int>"
     )
-    private = (
-        by_bucket(dealt, n_buckets)
-        .applyInArrow(_count_private, "text_key long, private long")
-        .groupBy("text_key")
-        .agg(F.sum("private").alias("private"))
+    counts = by_bucket(shingles, n_buckets).applyInArrow(
+        lambda bucket: _count_private(bucket, n_buckets), f"{_BY_TEXT}, counts array<int>"
     )
+    private = by_bucket(counts, n_buckets).applyInArrow(_add_counts, "text_key long, private long")
     size = F.col("n_shingles")
     candidates = (
         rows.where(size > 0)
@@ -204,8 +202,16 @@ def _deal_shingles(
         yield deal((hashes >> 32) % n_buckets, owners, {"text_key": keys}, halves)
 
 
-def _count_private(bucket: pa.Table) -> pa.Table:
-    holders = np.repeat(arrays.list_values(bucket["text_key"]), arrays.list_values(bucket["runs"]))
-    _, sole = _sole_holders(arrays.list_values(bucket["hashes"]), holders)
+def _count_private(bucket: pa.Table, n_buckets: int) -> pa.Table:
+    """How many of the bucket's shingles each text holds alone, dealt anew by text."""
+    holders, runs, hashes = unpack(bucket, "text_key", "runs", "hashes")
+    _, sole = _sole_holders(hashes, np.repeat(holders, runs))
     keys, codes = arrays.factorize(sole[sole != _SEVERAL])
-    return pa.table({"text_key": keys, "private": np.bincount(codes, minlength=len(keys))})
+    counts = {"counts": np.bincount(codes, minlength=len(keys)).astype(np.int32)}
+    return pa.table(deal(keys % n_buckets, np.arange(len(keys)), {"text_key": keys}, counts))
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    holders, counts = unpack(bucket, "text_key", "counts")
+    keys, codes = arrays.factorize(holders)
+    return pa.table({"text_key": keys, "private": np.bincount(codes, counts).astype(np.int64)})

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spendline.llm.arrays import list_column, run_offsets
+from spendline.llm.arrays import list_column, list_values, run_offsets
 from spendline.operators.skew import shuffle_partitions
 
 _TEXT_BYTES_PER_BUCKET = 10 << 20
@@ -55,3 +55,8 @@ def deal(
 def by_bucket(dealt: DataFrame, n_buckets: int) -> GroupedData:
     """Bring the rows of each bucket to a task of their own."""
     return dealt.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+
+def unpack(bucket: pa.Table, *names: str) -> list[np.ndarray]:
+    """The named array columns of a bucket's rows, each laid end to end."""
+    return [list_values(bucket[name]) for name in names]

@@ -14,18 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.llm import arrays
-from spendline.llm.postings import bucket_count, by_bucket, deal
+from spendline.llm.postings import bucket_count, by_bucket, deal, unpack
 from spendline.llm.tables import bound, stored
 from spendline.llm.words import BETWEEN_SPACES, span_hashes, split_words, word_hashes
 
-_DEALT = (
-    "bucket int, runs array<int>, turn array<long>, tie array<int>, "
-    "starts array<int>, hashes array<long>"
-)
-_RESULT = (
-    "doc_id long, removed array<struct<start: int, end: int>>, "
-    "n_words long, n_removed long, kept_text string"
-)
+_MARKS = "bucket int, runs array<int>, turn array<long>, tie array<int>, starts array<int>"
+_REMOVED = "removed array<struct<start: int, end: int>>"
+_RESULT = f"doc_id long, {_REMOVED}, n_words long, n_removed long, kept_text string"
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -56,24 +51,14 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
 def _removal_intervals(docs: DataFrame, window: int) -> DataFrame:
     n_buckets = bucket_count(docs)
-    dealt = docs.mapInArrow(partial(_deal_windows, window, n_buckets), _DEALT)
-    repeats = by_bucket(dealt, n_buckets).applyInArrow(
-        _find_repeats, "turn long, tie int, starts array<int>"
+    windows = docs.mapInArrow(
+        partial(_deal_windows, window, n_buckets), f"{_MARKS}, hashes array<long>"
     )
-    starts = F.sort_array(F.flatten(F.collect_list("starts")))
-    return repeats.groupBy("turn", "tie").agg(
-        bound(starts, lambda ascending: _merge_windows(ascending, window)).alias("removed")
+    marks = by_bucket(windows, n_buckets).applyInArrow(
+        lambda bucket: _mark_repeats(bucket, n_buckets), _MARKS
     )
-
-
-def _merge_windows(starts: Column, window: int) -> Column:
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later > earlier + window, F.lit(True))
-
-    return F.zip_with(
-        F.filter(starts, lambda start, i: apart(F.get(starts, i - 1), start)),
-        F.filter(starts, lambda start, i: apart(start, F.get(starts, i + 1))),
-        lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")),
+    return by_bucket(marks, n_buckets).applyInArrow(
+        lambda bucket: _merge_windows(bucket, window), f"turn long, tie int, {_REMOVED}"
     )
 
 
@@ -112,26 +97,39 @@ def _deal_windows(
         entries = {"starts": starts[new], "hashes": hashes[new]}
         yield deal(second_hashes % n_buckets, owners[new], identity, entries)
 
-        home = (identity["turn"] ^ identity["tie"]) % n_buckets
-        known = deal(
-            home[owners[repeat]], owners[repeat], identity, {"starts": starts[repeat]}
-        )
+        known = _to_documents(identity, owners[repeat], starts[repeat], n_buckets)
         yield known.append_column("hashes", pa.nulls(len(known), pa.list_(pa.int64())))
 
 
-def _find_repeats(bucket: pa.Table) -> pa.Table:
-    turns, ties, runs, starts, hashes = (
-        arrays.list_values(bucket[name]) for name in ("turn", "tie", "runs", "starts", "hashes")
-    )
+def _to_documents(
+    identity: dict[str, np.ndarray], owners: np.ndarray, starts: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    """Deal the starts of repeated windows so that all of a document's meet in one bucket."""
+    homes = (identity["turn"] ^ identity["tie"]) % n_buckets
+    return deal(homes[owners], owners, identity, {"starts": starts})
+
+
+def _mark_repeats(bucket: pa.Table, n_buckets: int) -> pa.Table:
+    turns, ties, runs, starts, hashes = unpack(bucket, "turn", "tie", "runs", "starts", "hashes")
     repeat = np.repeat(bucket["hashes"].is_null().to_numpy(), arrays.list_lengths(bucket["starts"]))
     undecided = ~repeat
     ranks = np.repeat(_document_ranks(turns, ties), runs)[undecided]
     repeat[undecided] = _is_repeat(hashes, ranks, starts[undecided])
     owners = arrays.owners_of(runs)[repeat]
-    offsets = arrays.run_offsets(owners)
-    marked = owners[offsets[:-1]]
-    found = arrays.list_column(starts[repeat], offsets)
-    return pa.table({"turn": turns[marked], "tie": ties[marked], "starts": found})
+    return pa.table(_to_documents({"turn": turns, "tie": ties}, owners, starts[repeat], n_buckets))
+
+
+def _merge_windows(bucket: pa.Table, window: int) -> pa.Table:
+    turns, ties, runs, starts = unpack(bucket, "turn", "tie", "runs", "starts")
+    ranks = _document_ranks(turns, ties)
+    places = np.sort(np.repeat(ranks, runs) << 32 | starts)
+    apart = np.diff(places) > window
+    first, last = places[np.append(True, apart)], places[np.append(apart, True)]
+    edges = [first.astype(np.int32), (last + window).astype(np.int32)]
+    intervals = pa.StructArray.from_arrays(edges, ["start", "end"])
+    removed = arrays.list_column(intervals, arrays.run_offsets(first >> 32))
+    documents = np.unique(ranks, return_index=True)[1]
+    return pa.table({"turn": turns[documents], "tie": ties[documents], "removed": removed})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,6 @@ ASPECTS = {
 }
 
 _STEPS_PER_UNIT = 10
-_TOP_STEP = 100
 # The numbers of items at which the next size class begins.
 _SIZE_LIMITS = (4, 16, 64)
 
@@ -59,7 +58,8 @@ def unusual_orders(docs: Documents) -> DataFrame:
 
 def _log_size(value: Column) -> Column:
     """A logarithm that also takes zero and negative values, and puts them far from the rest."""
-    return F.asinh(value.cast("double"))
+    # Spark's own ``asinh`` cancels to minus infinity on large negative values.
+    return F.signum(value) * F.asinh(F.abs(value.cast("double")))
 
 
 def _measured_items(ekpo: DataFrame) -> DataFrame:
@@ -129,19 +129,19 @@ def _measured_orders(docs: Documents) -> DataFrame:
 
 
 def _step(measure: str) -> Column:
-    """The measure on a short scale of whole steps; a missing or negative one is not odd."""
-    steps = F.greatest(F.floor(F.col(measure) * _STEPS_PER_UNIT), F.lit(0))
-    return F.least(steps, F.lit(_TOP_STEP)).cast("int")
+    """The measure in whole steps; a missing or negative one is not odd."""
+    return F.greatest(F.floor(F.col(measure) * _STEPS_PER_UNIT), F.lit(0)).cast("int")
 
 
 def _surprises(stepped: DataFrame, measures: list[str]) -> dict[str, Column]:
     """For each measure, the expression that looks up the surprise of a row's step."""
     steps = stepped.unpivot("size_class", measures, "measure", "step")
-    # Bounded by size classes times measures times steps: a few thousand rows.
+    # The measures are logarithms, so each has under two thousand steps in any size class.
     counts = {row[:3]: row[3] for row in steps.groupBy(*steps.columns).count().collect()}
+    top_step = max((step for *_, step in counts), default=0)
 
     def by_step(size_class: int, measure: str) -> list[float]:
-        downwards = (counts.get((size_class, measure, n), 0) for n in range(_TOP_STEP, -1, -1))
+        downwards = (counts.get((size_class, measure, n), 0) for n in range(top_step, -1, -1))
         as_odd = [count for count in accumulate(downwards) if count][::-1]
         return [round(math.log10(as_odd[0] / count), SCORE_DECIMALS) for count in as_odd]
 

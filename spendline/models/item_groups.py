@@ -2,21 +2,17 @@
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.columns import filled, is_true
 from spendline.functions.text import words
 from spendline.models import TRAINING_CUTOFF
+from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.schemas import ITEM_KEY
 from spendline.sources.scratch import materialize
 
-# The model holds one weight per group and word slot, and goes to every task.
-MAX_GROUPS = 2**12
-_MAX_WEIGHTS = 2**24
-_MAX_WORD_SLOTS = 2**16
+_SMOOTHING = 0.01
 
 
 def item_group_classifier(
@@ -25,27 +21,50 @@ def item_group_classifier(
     """Predict the group of items from their whole text, by naive Bayes on its words.
 
     Grouped items ordered before ``cutoff`` are learned from; all other items with a text are
-    returned.
+    returned. The counts per word and group stay in a table, so there can be any number of both. A
+    text gets the likeliest group that it shares a word with, or else the largest.
     """
     is_training = is_true(F.col("bedat") < cutoff) & filled("matkl")
+    # A word counts once per text, so that a few very long texts don't drown out the rest.
+    wording = F.array_sort(F.array_distinct(words("txz01")))
     items = materialize(
         ekpo.where(F.col("txz01") != "")
         .join(ekko.select("ebeln", "bedat"), "ebeln", "left")
-        .select(*ITEM_KEY, "matkl", "txz01", is_training.alias("is_training"))
+        .select(*ITEM_KEY, "matkl", wording.alias("words"), is_training.alias("is_training"))
+        .withColumn("wording", F.md5(F.array_join("words", " ")))
+    )
+    training, others = items.where("is_training"), items.where("NOT is_training")
+    groups = materialize(
+        training.groupBy("matkl").agg(
+            F.count("*").alias("n_items"), F.sum(F.size("words")).alias("n_words")
+        )
+    )
+    largest = groups.agg(F.max(F.struct("n_items", "matkl"))["matkl"]).scalar()
+    likeliest = _likeliest_groups(others.select("wording", "words").distinct(), training, groups)
+    return others.join(materialize(likeliest), "wording", "left").select(
+        *ITEM_KEY, "matkl", F.coalesce("likeliest", largest).alias("predicted_matkl")
     )
-    found = items.where("is_training").select("matkl").distinct().take(MAX_GROUPS + 1)
-    groups = sorted(row.matkl for row in found)
-    if not groups:
-        return items.select(*ITEM_KEY, "matkl", F.lit(None).cast("string").alias("predicted_matkl"))
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"can't learn more than {MAX_GROUPS} material groups")
 
-    # A word counts once per text, so that a few very long texts don't drown out the rest.
-    slots = min(_MAX_WORD_SLOTS, _MAX_WEIGHTS // len(groups))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
-    texts = hasher.transform(items.withColumn("words", words("txz01")))
-    indexer = StringIndexerModel.from_labels(groups, inputCol="matkl", outputCol="label")
-    model = NaiveBayes(smoothing=0.01).fit(indexer.transform(texts.where("is_training")))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_matkl", labels=groups)
-    predicted = namer.transform(model.transform(texts.where(~F.col("is_training"))))
-    return predicted.select(*ITEM_KEY, "matkl", "predicted_matkl")
+
+def _exact_log(value: Column) -> Column:
+    """A logarithm as a decimal, whose sums don't depend on the order of adding."""
+    return F.log(value).cast("decimal(12,8)")
+
+
+def _likeliest_groups(texts: DataFrame, training: DataFrame, groups: DataFrame) -> DataFrame:
+    word = F.explode("words").alias("word")
+    counts = materialize(training.select("matkl", word).groupBy("word", "matkl").count())
+    vocabulary = counts.agg(F.count_distinct("word")).scalar()
+    used = materialize(texts.select("wording", word).join(counts, "word", "left_semi"))
+    # Every known word costs a group as if unseen there; those seen there earn something back.
+    unseen = _exact_log(_SMOOTHING / (F.col("n_words") + _SMOOTHING * vocabulary))
+    score = _exact_log(F.col("n_items")) + F.col("n_known") * unseen + F.col("earned")
+    return (
+        salted_join(used, counts, ["word"], hot_left=hot_keys(used, ["word"]))
+        .groupBy("wording", "matkl")
+        .agg(F.sum(_exact_log(1 + F.col("count") / _SMOOTHING)).alias("earned"))
+        .join(groups, "matkl")
+        .join(used.groupBy("wording").agg(F.count("*").alias("n_known")), "wording")
+        .groupBy("wording")
+        .agg(F.max(F.struct(score, "matkl"))["matkl"].alias("likeliest"))
+    )

@@ -5,19 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import clamp, filled
+from spendline.functions.columns import filled
 from spendline.functions.status import SLA_DAYS
 from spendline.functions.text import ascii_upper
 from spendline.models import SCORE_DECIMALS, TRAINING_CUTOFF
 from spendline.models.scoring import score_with_vendor_effect, with_risk
 from spendline.operators.flow import order_lead_times
 
-# Lead times are held in this range for learning, so that a mistyped date can't drag a vendor.
-_PLAUSIBLE_DAYS = (0, 365)
-
 
 def _scored_orders(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, cutoff: date) -> DataFrame:
-    """Orders scored on ``log_days``, which is known only if all happened before the cutoff."""
+    """Orders scored on ``log_days``, which is known only if all happened before the cutoff.
+
+    The scale is ``asinh``, which keeps negative days and lets a mistyped date drag a vendor little.
+    """
     contents = (
         ekpo.groupBy("ebeln", "matkl")
         .count()
@@ -43,7 +43,7 @@ def _scored_orders(ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, cutoff: da
             "lifnr",
             "bedat",
             "lead_days",
-            F.when(is_past, F.log1p(clamp("lead_days", *_PLAUSIBLE_DAYS))).alias("log_days"),
+            F.when(is_past, F.asinh("lead_days")).alias("log_days"),
             *(trait.alias(name) for name, trait in traits.items()),
         )
     )
@@ -54,7 +54,7 @@ def lead_time_prediction(
     ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """For each order from ``cutoff`` on, the predicted and the real days to its first receipt."""
-    days = clamp(F.expm1(F.col("expected") + F.col("vendor_effect")), *_PLAUSIBLE_DAYS)
+    days = F.greatest(F.sinh(F.col("expected") + F.col("vendor_effect")), F.lit(0.0))
     return (
         _scored_orders(ekko, ekpo, mseg, cutoff)
         .where(F.col("bedat") >= cutoff)

@@ -5,6 +5,8 @@ many points it moved the overall rate, by its own rate changing (``rate_effect``
 of the lines changing (``mix_effect``). Its ``strength`` is that contribution in standard errors.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ from spendline.functions.status import SLA_DAYS
 from spendline.models import SCORE_DECIMALS
 from spendline.operators.flow import LINE_COUNT, counted_deliveries, delivered_lines
 from spendline.operators.frames import stack, with_subtotals
+from spendline.operators.ordered import position, scan_table
 from spendline.sources.scratch import materialize
 
 DIMENSIONS = ["lifnr", "werks", "bsart", "matkl"]
+OTHER = "(other)"
 
 _PERIODS = ("before", "after")
 _TALLIES = [f"{name}_{period}" for period in _PERIODS for name in ("lines", "on_time", "noise")]
@@ -28,51 +32,62 @@ def on_time_change_drivers(
     mseg: DataFrame,
     year: int | None = None,
     sla_days: int = SLA_DAYS,
-    min_strength: float = 2.0,
-    top: int = 20,
+    false_alarm_rate: float = 0.05,
 ) -> DataFrame:
-    """The strongest segments behind the change into ``year``, by default the latest order year.
+    """The segments behind the change into ``year``, by default the latest order year, by ``rank``.
 
     Segments overlap, so each line is credited only to the strongest one it lies in. A vendor that
-    slipped at one plant thus shows up once, not again as the vendor and as the plant, and the
-    contributions can be added up.
+    slipped at one plant thus shows up once, not again as the vendor and as the plant. A segment is
+    named if it is so strong that chance would name any of those tested at most at the
+    ``false_alarm_rate``. All other lines form a last row, ``(other)``, so the contributions add up
+    to the ``overall_change``.
     """
     if year is None:
         year = ekko.agg(F.max(F.year("bedat"))).first()[0] or 0
     cells = materialize(_cells(ekko, ekpo, mseg, year, sla_days))
     sums = [tally(name).alias(name) for name in _TALLIES]
-    effects = _effects(cells.agg(*sums).first().asDict())
+    overall = cells.agg(*sums).first().asDict()
+    effects = _effects(overall)
     strength = effects["strength"]
 
     # A vendor has at most one cell per plant, type and group, so its segments fit in one task.
     others = DIMENSIONS[1:]
     all_vendors = cells.groupBy(F.lit(ALL).alias("lifnr"), *others).agg(*sums)
     breadth = sum((F.col(name) == ALL).cast("int") for name in DIMENSIONS)
-    strong = materialize(
+    claim = F.struct(strength.alias("strength"), breadth, *DIMENSIONS)
+    segments = materialize(
         with_subtotals(stack(cells, all_vendors).repartition("lifnr"), others, ALL)
         .groupBy(*DIMENSIONS)
         .agg(*sums)
-        .where(strength >= min_strength)
-        .select(*DIMENSIONS, F.struct(strength, breadth, *DIMENSIONS).alias("claim"))
+        .select(*DIMENSIONS, claim.alias("claim"))
     )
-    return (
+    bar = -NormalDist().inv_cdf(false_alarm_rate / 2 / max(segments.count(), 1))
+    credited = (
         with_subtotals(cells.withColumn("cell", F.struct(*DIMENSIONS)), DIMENSIONS, ALL)
-        .join(strong, DIMENSIONS)
+        .join(segments.where(F.col("claim.strength") >= bar), DIMENSIONS, "left")
         .groupBy("cell", *_TALLIES)
         .agg(F.max("claim").alias("claim"))
-        .groupBy(*(F.col("claim")[name].alias(name) for name in DIMENSIONS))
+        .groupBy("claim")
+        .agg(*sums)
+    )
+    still_strong = F.when(strength >= bar, F.col("claim"))
+    before, after = (
+        percent(F.lit(overall[f"on_time_{p}"]), F.lit(overall[f"lines_{p}"])) for p in _PERIODS
+    )
+    drivers = (
+        credited.groupBy(*(F.coalesce(still_strong[n], F.lit(OTHER)).alias(n) for n in DIMENSIONS))
         .agg(*sums)
-        .where(strength >= min_strength)
         .select(
             F.lit(year).alias("order_year"),
             *DIMENSIONS,
             *(f"lines_{period}" for period in _PERIODS),
             *(percent(f"on_time_{p}", f"lines_{p}").alias(f"rate_{p}") for p in _PERIODS),
             *(effect.alias(name) for name, effect in effects.items()),
+            (after - before).alias("overall_change"),
         )
-        .orderBy(F.desc("strength"), *DIMENSIONS)
-        .limit(top)
     )
+    order = [F.col("lifnr") == OTHER, -F.col("strength"), *DIMENSIONS]
+    return scan_table(drivers, order, rank=position()).orderBy("rank")
 
 
 def _cells(

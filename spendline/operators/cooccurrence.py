@@ -68,9 +68,10 @@ def _missed_meetings(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
     partners = in_large.select(
         "basket", F.col("item").alias("partner"), F.col("sat_out").alias("partner_sat_out")
     )
+    ends = pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item"))
+    hot = hot_keys(ends, ["item"])
     return (
-        pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item"))
-        .join(in_large.where("sat_out"), "item")
+        salted_join(ends, in_large.where("sat_out"), ["item"], hot_left=hot, left_identity=_PAIR)
         .withColumn("partner", F.when(is_first, F.col("item_b")).otherwise(F.col("item_a")))
         .join(partners, ["basket", "partner"])
         .where(is_first | ~F.col("partner_sat_out"))

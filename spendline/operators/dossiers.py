@@ -18,14 +18,17 @@ def _with_list(
     keys: list[str],
     order: Sequence[str],
     hot: DataFrame | None,
+    repeats: bool = True,
 ) -> DataFrame:
     """Add each parent's distinct children as a sorted list, which is empty if there are none."""
     children = colocate(children.where(filled(*keys)), keys, hot)
+    if repeats:
+        children = children.distinct()
     if hot is not None:
         # A hot key may be one that no parent has, and then its rows belong in no list.
-        children = children.distinct().join(parents.select(*keys), keys, "left_semi")
+        children = children.join(parents.select(*keys), keys, "left_semi")
     others = sorted(set(children.columns) - set(order))
-    records = F.sort_array(F.collect_set(F.struct(*order, *others)))
+    records = F.sort_array(F.collect_list(F.struct(*order, *others)))
     lists = children.groupBy(*keys).agg(records.alias(name))
     return parents.join(lists, keys, "left").withColumn(name, F.coalesce(name, F.array()))
 
@@ -39,7 +42,9 @@ def order_dossiers(docs: Documents) -> DataFrame:
     items = _with_list(
         ekpo, "receipts", mseg, ITEM_KEY, ["mblnr", "zeile"], hot_keys(mseg, ITEM_KEY)
     )
-    orders = _with_list(ekko, "items", items, ORDER_KEY, ["ebelp"], hot_keys(ekpo, ORDER_KEY))
+    orders = _with_list(
+        ekko, "items", items, ORDER_KEY, ["ebelp"], hot_keys(ekpo, ORDER_KEY), repeats=False
+    )
     return _with_list(
         orders, "invoices", rbkp, ORDER_KEY, ["gjahr", "belnr"], hot_keys(rbkp, ORDER_KEY)
     )

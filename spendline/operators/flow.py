@@ -16,7 +16,7 @@ from spendline.functions.columns import filled, is_true
 from spendline.functions.dates import lead_time_days
 from spendline.functions.status import SLA_DAYS, WARN_DAYS
 from spendline.operators.frames import stack
-from spendline.operators.skew import colocate, hot_keys, salted_join
+from spendline.operators.skew import KeySample, colocate, hot_keys, salted_join
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY
 
@@ -98,18 +98,25 @@ def procurement_lines(
     Items meet their receipts and headers their invoices before the two halves meet, so the wide,
     multiplied rows are never shuffled.
     """
-    items, many_lines, many_invoices = in_parallel(
+    lines, many_invoices = in_parallel(
         docs.ekko.sparkSession,
         [
-            lambda: attach_receipts(_with_ending(docs.ekpo.drop("txz01"), "_itm"), docs.mseg),
-            lambda: hot_orders(docs.ekpo, docs.mseg),
+            lambda: KeySample(stack(docs.ekpo.select("ebeln"), docs.mseg.select(*ITEM_KEY))),
             lambda: hot_orders(docs.rbkp),
         ],
     )
+    many_lines, many_receipts = lines.hot(ORDER_KEY), lines.hot(ITEM_KEY)
+    items, receipts = _with_ending(docs.ekpo.drop("txz01"), "_itm"), receipt_keys(docs.mseg)
     headers, invoices = _with_ending(docs.ekko, "_hdr"), invoice_keys(docs.rbkp)
-    orders = salted_join(headers, invoices, ORDER_KEY, "left", hot_right=many_invoices)
     return (
-        salted_join(items, orders, ORDER_KEY, hot_left=many_lines, hot_right=many_invoices)
+        salted_join(
+            salted_join(items, receipts, ITEM_KEY, "left", hot_right=many_receipts),
+            salted_join(headers, invoices, ORDER_KEY, "left", hot_right=many_invoices),
+            ORDER_KEY,
+            hot_left=many_lines,
+            hot_right=many_invoices,
+            left_identity=["ebelp"] if many_receipts is None else (),
+        )
         .withColumns(_delivery_columns(sla_days, warn_days))
         .withColumn("is_invoiced", status.is_invoiced("inv_date"))
         .select(*_OF_HEADER, *_OF_ITEM, *_OF_RECEIPT_AND_INVOICE, *_DERIVED)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendline.concurrency import in_parallel
 from spendline.functions.codes import INVOICE_PREFIX, RECEIPT_PREFIX, document_id
 from spendline.functions.dates import offset_date
 from spendline.functions.money import scaled_amount
@@ -10,6 +11,7 @@ from spendline.functions.status import GOODS_RECEIPT
 from spendline.operators.flow import first_receipt_date, hot_orders
 from spendline.operators.skew import salted_join
 from spendline.sources.schemas import ITEM_KEY, ORDER_KEY
+from spendline.sources.scratch import materialize
 
 
 def post_goods_receipts(deliveries: DataFrame, ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
@@ -17,17 +19,25 @@ def post_goods_receipts(deliveries: DataFrame, ekko: DataFrame, ekpo: DataFrame)
 
     A notice that was sent twice posts once; one for an unknown order posts nothing.
     """
-    many_notices = hot_orders(deliveries)
+    deliveries = materialize(deliveries.distinct())
+    many_notices, many_items = in_parallel(
+        ekpo.sparkSession, [lambda: hot_orders(deliveries), lambda: hot_orders(ekpo)]
+    )
     notices = salted_join(
-        deliveries.distinct(), ekko.select("ebeln", "bedat"), ORDER_KEY, hot_left=many_notices
+        deliveries, ekko.select("ebeln", "bedat"), ORDER_KEY, hot_left=many_notices
     ).select(
         "ebeln",
         document_id(RECEIPT_PREFIX, "doc_seq").alias("mblnr"),
         offset_date("bedat", "lead_days").alias("budat"),
     )
-    items = ekpo.select(*ITEM_KEY, "matnr", "menge", "werks")
-    many_items = hot_orders(ekpo)
-    lines = salted_join(notices, items, ORDER_KEY, hot_left=many_notices, hot_right=many_items)
+    lines = salted_join(
+        notices,
+        ekpo.select(*ITEM_KEY, "matnr", "menge", "werks"),
+        ORDER_KEY,
+        hot_left=many_notices,
+        hot_right=many_items,
+        right_identity=["ebelp"],
+    )
     return lines.select(
         "mblnr", *ITEM_KEY, "matnr", "menge", F.lit(GOODS_RECEIPT).alias("bwart"), "budat", "werks"
     )

@@ -4,6 +4,8 @@ Adaptive execution splits a skewed join only when both sides come straight from
 never on the right side of a left join. :func:`salted_join` covers the other cases.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,28 +27,42 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], nulls: bool = False) -> DataFrame | None:
-    """The keys whose rows would fill about half a shuffle partition or more; None if none would.
-
-    Each comes with the number of shares to cut it into. Keys with a null count only if ``nulls``
-    is set, which suits windows and the left side of left joins, where such rows stay.
+class KeySample:
+    """A sample of a table's key columns, drawn once to tell which keys are hot.
 
-    The keys are found on a sample, which decides how work is spread and never what is computed.
-    Whatever the size of the table there are at most about two per partition and 25,000 in all,
-    so the result is safe to broadcast.
+    It decides how work is spread and never what is computed. Its size follows the number of
+    shuffle partitions, up to about 400,000 rows, whatever the size of the table.
     """
-    spark = rows.sparkSession
-    samples = min(_SAMPLES_PER_PARTITION * shuffle_partitions(spark), _MAX_SAMPLES)
-    sample = rows.select(*keys).sample(fraction=samples / max(rows.count(), samples), seed=0)
-    hot = (
-        (sample if nulls else sample.dropna())
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") >= _SAMPLES_PER_PARTITION // 2)
-        .select(*keys, F.ceil(F.col("count") / _SAMPLES_PER_SHARE).alias(SHARES))
-    )
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
+
+    def __init__(self, keys: DataFrame):
+        wanted = min(_SAMPLES_PER_PARTITION * shuffle_partitions(keys.sparkSession), _MAX_SAMPLES)
+        self._keys = keys
+        self._rows = keys.sample(fraction=wanted / max(keys.count(), wanted), seed=0).toArrow()
+
+    def hot(self, keys: Sequence[str], nulls: bool = False) -> DataFrame | None:
+        """The keys whose rows would fill about half a shuffle partition or more, or else None.
+
+        Each comes with the number of shares to cut it into. Keys with a null count only if
+        ``nulls`` is set, which suits windows and the left side of left joins, where such rows
+        stay. There are at most about two per partition, so the result is safe to broadcast.
+        """
+        sample = self._rows.select(list(keys))
+        sample = sample if nulls else sample.drop_null()
+        places = defaultdict(list)
+        for place, key in enumerate(sample.to_pylist()):
+            places[repr(key)].append(place)
+        groups = [group for group in places.values() if len(group) >= _SAMPLES_PER_PARTITION // 2]
+        if not groups:
+            return None
+        shares = [math.ceil(len(group) / _SAMPLES_PER_SHARE) for group in groups]
+        found = sample.take([group[0] for group in groups]).append_column(SHARES, [shares])
+        schema = self._keys.select(*keys, F.lit(1).cast("long").alias(SHARES)).schema
+        return self._keys.sparkSession.createDataFrame(found, schema)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], nulls: bool = False) -> DataFrame | None:
+    """:meth:`KeySample.hot` for a table of which only one key matters."""
+    return KeySample(rows.select(*keys)).hot(keys, nulls)
 
 
 def colocate(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
@@ -68,10 +84,10 @@ def with_shares(rows: DataFrame, hot: DataFrame) -> DataFrame:
     )
 
 
-def _scatter(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
+def _scatter(rows: DataFrame, hot: DataFrame, salt: str, identity: Sequence[str]) -> DataFrame:
     # Unlike a random number, content and partition are the same when a lost task runs again.
     # The partition spreads exact copies, which the content alone would keep together.
-    fingerprint = F.xxhash64(*rows.columns, F.spark_partition_id())
+    fingerprint = F.xxhash64(*identity or [*rows.columns, F.spark_partition_id()])
     share = F.when(F.col(SHARES) > 1, F.pmod(fingerprint, F.col(SHARES))).otherwise(0)
     return with_shares(rows, hot).withColumn(salt, share).drop(SHARES)
 
@@ -89,26 +105,31 @@ def salted_join(
     *,
     hot_left: DataFrame | None = None,
     hot_right: DataFrame | None = None,
+    left_identity: Sequence[str] = (),
+    right_identity: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left equi-join that spreads hot keys over many tasks.
 
     The rows of a hot key are dealt into shares, and their partners on the other side are copied
     to every share. Without hot keys this is a plain join. ``hot_left`` and ``hot_right`` come
     from :func:`hot_keys`; for a left join every key in ``hot_right`` must occur in ``right``.
+
+    Where a few columns tell a key's rows apart, name them as that side's identity. Otherwise the
+    deal depends on all columns and the partition, so later filters can't be pushed below it.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     salts = []
     if hot_left is not None:
         salts.append("_left_share")
-        left = _scatter(left, hot_left, salts[-1])
+        left = _scatter(left, hot_left, salts[-1], left_identity)
         right = _replicate(right.where(filled(*keys)), hot_left, salts[-1]).drop(SHARES)
     if hot_right is None:
         return left.join(right, [*keys, *salts], how).drop(*salts)
 
     salts.append("_right_share")
     left = _replicate(left, hot_right.dropna(), salts[-1])
-    right = _scatter(right.where(filled(*keys)), hot_right, salts[-1])
+    right = _scatter(right.where(filled(*keys)), hot_right, salts[-1], right_identity)
     return (
         left.join(right.withColumn(_MATCHED, F.lit(True)), [*keys, *salts], how)
         # A hot key has partners, so a copy that met none only went to an empty share.

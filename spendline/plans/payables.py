@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendline.analytics import AS_OF, payables
+from spendline.analytics import AS_OF, payables, payments
 from spendline.sources.readers import load_documents, read_table, read_tables
 
 
@@ -51,3 +51,15 @@ def late_invoice_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_digit_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the first digits of each vendor's invoice amounts stray from Benford's law."""
     return payables.invoice_digit_audit(*read_tables(spark, folder, "ekko", "rbkp"))
+
+
+def days_payable_outstanding(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from invoice to payment per vendor, and the cash discounts taken and missed."""
+    tables = read_tables(spark, folder, "ekko", "rbkp", "payments", "payment_terms")
+    return payments.days_payable_outstanding(*tables)
+
+
+def match_unapplied_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The open invoice behind each payment that names none, found by its note or its amount."""
+    tables = read_tables(spark, folder, "ekko", "rbkp", "payments")
+    return payments.match_unapplied_payments(*tables)

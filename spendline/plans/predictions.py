@@ -8,6 +8,7 @@ from spendline.functions.status import SLA_DAYS
 from spendline.models import (
     TRAINING_CUTOFF,
     anomalies,
+    cash_flow,
     forecast,
     invoice_blocks,
     item_groups,
@@ -71,3 +72,11 @@ def on_time_change_drivers(
     """The vendors, plants, order types and groups behind the latest change in the on-time rate."""
     tables = read_tables(spark, folder, "ekko", "ekpo", "mseg")
     return rate_changes.on_time_change_drivers(*tables, year, sla_days)
+
+
+def cash_outflow_forecast(
+    spark: SparkSession, folder: str, cutoff: date = cash_flow.PLAN_FROM
+) -> DataFrame:
+    """What orders already placed will cost each organisation in each of the next 13 weeks."""
+    tables = read_tables(spark, folder, "ekko", "rbkp", "payments", "payment_terms")
+    return cash_flow.cash_outflow_forecast(*tables, cutoff)

@@ -8,24 +8,20 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _matches(spark: SparkSession, pattern: str) -> JavaObject | list:
-    file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or []
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern, in ascending order."""
-    return [match.getPath().getName() for match in _matches(spark, pattern)]
-
-
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest name that matches a glob pattern, if any does."""
-    matches = _matches(spark, pattern)
-    return matches[-1].getPath().getName() if matches else None
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(location) or []]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -45,16 +41,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-class TemporaryFolder:
+class NewFolder:
+    """A folder name under ``parent`` that nothing has used, so what it holds is the caller's."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._file_system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder that this object named."""
+        self._file_system.delete(self._location, True)
+
+
+class TemporaryFolder(NewFolder):
     """A new folder under ``parent``, which goes when it is closed or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/spendline-{uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
+        super().__init__(spark, parent, "spendline")
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
     def close(self) -> None:
-        """Remove the folder that this object made."""
-        self._file_system.delete(self._location, True)
+        """Remove the folder now."""
+        self.remove()
         self._file_system.cancelDeleteOnExit(self._location)

@@ -9,12 +9,15 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DecimalType
 
 from spendline.concurrency import in_parallel
-from spendline.sources.files import last_matching_name
+from spendline.sources.files import exists
 from spendline.sources.schemas import SCHEMAS, required_fields
 from spendline.sources.store import StoredTable
 
+_MAX_DIGITS = 38
+
 
 class MissingColumnsError(ValueError):
     """An input table lacks columns that it must have."""
@@ -37,42 +40,60 @@ def require_columns(table: str, present: Iterable[str], required: Iterable[str])
         raise MissingColumnsError(f"{table} lacks the required columns: {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give rows from any source the declared column names, order and types of ``table``."""
-    present = {name.lower() for name in rows.columns}
+def conform(rows: DataFrame, table: str, all_columns: bool = False) -> DataFrame:
+    """Give rows from any source the declared column names, order and types of ``table``.
+
+    A decimal column that has room for larger amounts than declared keeps that room. Undeclared
+    columns follow unchanged if ``all_columns`` is set, as jobs that copy a table need.
+    """
+    present = {field.name.lower(): field.dataType for field in rows.schema}
     require_columns(table, present, (field.name for field in required_fields(table)))
+    declared = {field.name: field.dataType for field in SCHEMAS[table] if field.name in present}
+    others = [name for name in rows.columns if all_columns and name.lower() not in declared]
     return rows.selectExpr(
         *(
-            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in SCHEMAS[table]
-            if field.name in present
-        )
+            f"CAST({name} AS {_wide_enough(data_type, present[name]).simpleString()}) AS {name}"
+            for name, data_type in declared.items()
+        ),
+        *(f"`{name.replace('`', '``')}`" for name in others),
     )
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one input table with its declared schema.
+def _wide_enough(declared: DataType, found: DataType) -> DataType:
+    if not (isinstance(declared, DecimalType) and isinstance(found, DecimalType)):
+        return declared
+    digits = max(declared.precision, found.precision - found.scale + declared.scale)
+    return DecimalType(min(digits, _MAX_DIGITS), declared.scale)
+
+
+def read_table(
+    spark: SparkSession, folder: str, table: str, all_columns: bool = False
+) -> DataFrame:
+    """Read one input table with its declared schema; see :func:`conform`.
 
     The files' own columns are checked, because forcing a schema on the reader would turn a
     missing column into nulls without a word.
     """
     path = f"{folder}/{table}.parquet"
-    if last_matching_name(spark, path):
-        return conform(spark.read.parquet(path), table)
+    if exists(spark, path):
+        return conform(spark.read.parquet(path), table, all_columns)
     stored = StoredTable(spark, f"{folder}/{table}")
     if not stored.exists():
         raise FileNotFoundError(f"{folder} has neither {table}.parquet nor a stored table {table}")
-    return conform(stored.read(), table)
+    return conform(stored.read(), table, all_columns)
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, folder: str, *tables: str, all_columns: bool = False
+) -> list[DataFrame]:
     """Read several input tables, in the order named."""
-    return in_parallel(spark, [partial(read_table, spark, folder, table) for table in tables])
+    reads = [partial(read_table, spark, folder, table, all_columns) for table in tables]
+    return in_parallel(spark, reads)
 
 
-def load_documents(spark: SparkSession, folder: str) -> Documents:
+def load_documents(spark: SparkSession, folder: str, all_columns: bool = False) -> Documents:
     """Read the four document tables."""
-    return Documents(*read_tables(spark, folder, *Documents._fields))
+    return Documents(*read_tables(spark, folder, *Documents._fields, all_columns=all_columns))
 
 
 def load_vendors(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,20 @@ SCHEMAS = {
         change_id=LONG, changed_at=TIME, op=TEXT, ebeln=TEXT, ebelp=TEXT, **_ITEM
     ),
     "extract_lines": _schema(record_id=LONG, doc_table=TEXT, payload=TEXT),
+    "payment_terms": _schema(
+        lifnr=TEXT, net_days=INT, discount_days=INT, discount_pct=DecimalType(4, 2)
+    ),
+    "payments": _schema(
+        payment_id=LONG,
+        belnr=TEXT,
+        gjahr=INT,
+        lifnr=TEXT,
+        paid_on=DATE,
+        amount=MONEY,
+        discount=MONEY,
+        note=TEXT,
+        entered_at=TIME,
+    ),
 }
 
 # A table may lack these: the standard reports don't use them.

@@ -2,14 +2,14 @@
 
 Spark writes every change to a new folder. Only then does a small version file name the folders
 that make up the table, so readers get the old rows or the new ones and never a mix. Nothing is
-overwritten or deleted, and a table has one writer at a time.
+overwritten, no earlier run's files are deleted, and a table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,19 +46,38 @@ class Version:
 
 
 class StoredTable:
-    """A table at ``path``. Keyword arguments of a write are saved with it as ``progress``."""
+    """A table at ``path``. Keyword arguments of a write are saved with it as ``progress``.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
+    With ``tidy``, which suits a stream that writes without end, a folder that this very object
+    wrote is removed once neither the current version nor the one before it uses it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET, tidy: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self.tidy = tidy
+        self._own_folders: list[files.NewFolder] = []
+        self._seen = Version()
 
     def version(self) -> Version:
         """The current state; number 0 if nothing has been stored yet."""
-        name = files.last_matching_name(self.spark, f"{self.path}/_version-*.json")
-        if name is None:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/{name}")))
+        seen = self._seen.number
+
+        def is_missing(ahead: int) -> bool:
+            return not files.exists(self.spark, self._version_file(seen + ahead))
+
+        # Versions have no gaps, so the last is found by doubling and halving, without a listing.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond > 1:
+            ahead = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+            text = files.read_text(self.spark, self._version_file(seen + ahead))
+            self._seen = Version(**json.loads(text))
+        return self._seen
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
@@ -91,40 +110,65 @@ class StoredTable:
             [f"{self.path}/{folder}" for folder in folders]
         )
 
-    def replace(self, rows: DataFrame, **progress: object) -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(self.version(), [self._write(rows)], rows.schema, progress)
+    def replace(self, rows: DataFrame, partition_by: str | None = None, **progress: object) -> None:
+        """Make ``rows`` the whole table. A column to partition by is kept only as the labels."""
+        before = self.version()
+        if partition_by is None:
+            self._publish(before, [self._write(rows)], rows.schema, progress)
+        else:
+            folders = self._write_partitions(rows.withColumnRenamed(partition_by, _PARTITION))
+            self._publish(before, folders, rows.drop(partition_by).schema, progress)
 
     def append(self, rows: DataFrame, keep: int | None = None, **progress: object) -> None:
         """Add ``rows`` to the table, or to only its first ``keep`` folders."""
         before = self.version()
         self._publish(before, [*before.folders[:keep], self._write(rows)], rows.schema, progress)
 
-    def replace_partitions(self, rows: DataFrame, partition: Column, **progress: object) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partition: Column, drop: Container[str] = (), **progress: object
+    ) -> None:
         """Replace the partitions that occur in ``rows``; the others keep their files.
 
         ``partition`` gives each row's partition as a plain label, such as a month or a year.
+        The partitions in ``drop`` leave the table.
         """
         before = self.version()
-        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        parent = self._write(labelled, _PARTITION)
+        written = self._write_partitions(rows.withColumn(_PARTITION, partition))
+        newest = {_partition_of(folder): folder for folder in [*before.folders, *written]}
+        folders = [folder for label, folder in newest.items() if label not in drop]
+        self._publish(before, folders, rows.schema, progress)
+
+    def _write_partitions(self, labelled: DataFrame) -> list[str]:
+        parent = self._write(labelled.hint("rebalance", _PARTITION), _PARTITION)
         names = files.matching_names(self.spark, f"{self.path}/{parent}/{_PARTITION}=*")
-        old_then_new = [*before.folders, *(f"{parent}/{name}" for name in names)]
-        newest = {_partition_of(folder): folder for folder in old_then_new}
-        self._publish(before, list(newest.values()), rows.schema, progress)
+        return [f"{parent}/{name}" for name in names]
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"data-{uuid4().hex}"
+        folder = files.NewFolder(self.spark, self.path, "data")
+        if self.tidy:
+            self._own_folders.append(folder)
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
-        writer.partitionBy(*partition_by).save(f"{self.path}/{folder}")
-        return folder
+        writer.partitionBy(*partition_by).save(folder.path)
+        return folder.name
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_version-{number:010d}.json"
 
     def _publish(
         self, before: Version, folders: list[str], schema: StructType, progress: dict
     ) -> None:
         after = Version(before.number + 1, folders, before.progress | progress, schema.jsonValue())
-        path = f"{self.path}/_version-{after.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(after)))
+        files.create_text(self.spark, self._version_file(after.number), json.dumps(asdict(after)))
+        self._seen = after
+        in_use = {folder.split("/")[0] for folder in [*before.folders, *after.folders]}
+        for replaced in [own for own in self._own_folders if own.name not in in_use]:
+            replaced.remove()
+            self._own_folders.remove(replaced)
+
+
+def partition_label() -> Column:
+    """On rows read from a partitioned table, the partition whose folder holds each."""
+    return F.regexp_extract("_metadata.file_path", f"/{_PARTITION}=([^/]*)/[^/]*$", 1)
 
 
 def _partition_of(folder: str) -> str:
@@ -136,11 +180,18 @@ class KeyedTable:
 
     An upsert appends only the changed rows, so its cost follows the change and not the table;
     reading picks each key's latest row. After ``max_upserts`` they are merged into one, and once
-    they make up a quarter of the rows the table is written out anew.
+    they make up a quarter of the rows the table is written out anew, in the order of its keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_upserts: int = 32):
-        self.stored = StoredTable(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_upserts: int = 32,
+        tidy: bool = False,
+    ):
+        self.stored = StoredTable(spark, path, tidy=tidy)
         self.keys = list(keys)
         self.max_upserts = max_upserts
 
@@ -152,10 +203,12 @@ class KeyedTable:
         """The current state; number 0 if nothing has been stored yet."""
         return self.stored.version()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, on_keys: Column | None = None) -> DataFrame:
+        """The current row of every key, or of those that meet a condition on the keys alone."""
         version = self.version()
         rows = self.stored.read(version=version)
+        if on_keys is not None:
+            rows = rows.where(on_keys)
         if len(version.folders) > 1:
             upserts = rows.where(F.col(_REVISION) > 0)
             untouched = rows.where(F.col(_REVISION) == 0).join(upserts, self.keys, "left_anti")
@@ -184,7 +237,7 @@ class KeyedTable:
         if upserts.count() < rows.count() / 4:
             self.stored.append(self._latest(upserts), keep=1)
         else:
-            self.replace(self.read())
+            self.replace(self.read().orderBy(*self.keys))
 
     def _latest(self, upserts: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*upserts.columns), _REVISION).alias("latest")

@@ -14,11 +14,13 @@ def stream_item_upsert(
 ) -> DataFrame:
     """Keep the table ``items`` in step with the change stream; return the items that changed.
 
-    Each stored item records its last change, so the stream itself needs no state.
+    Each stored item records its last change, so the stream itself needs no state. The items
+    are stored in the order of their keys, so a small batch reads only those near its own.
     """
     job = StreamJob(spark, folder, target, pace)
     feed = job.read("ekpo_changes")
-    items = open_item_table(read_table(spark, folder, "ekpo"), job.target)
+    ekpo = read_table(spark, folder, "ekpo", all_columns=True)
+    items = open_item_table(ekpo.orderBy(*ITEM_KEY), job.target, pace.tidy)
     job.run(items=each_update(feed, lambda batch: merge_changes(items, batch)))
     return (
         items.read()

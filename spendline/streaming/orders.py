@@ -15,7 +15,6 @@ from spendline.functions.status import FULLY_PROCESSED, SLA_DAYS, match_status
 from spendline.operators.frames import stack
 from spendline.sources.schemas import INVOICE_KEY, ORDER_KEY, TIME
 from spendline.sources.scratch import materialized
-from spendline.sources.store import KeyedTable, StoredTable
 from spendline.streaming.repeats import once_each
 from spendline.streaming.runner import Pace, StreamJob, each_update
 
@@ -32,7 +31,7 @@ def stream_match_status(
 ) -> DataFrame:
     """Keep every order's three-way match status in ``match_status`` as its documents arrive."""
     job = StreamJob(spark, folder, target, pace)
-    table = KeyedTable(spark, f"{job.target}/match_status", ORDER_KEY)
+    table = job.table("match_status", ORDER_KEY)
     events = stack(
         _entries(job.read("ekko"), "ordered_at"),
         _entries(job.read("mseg"), "received_at"),
@@ -73,7 +72,7 @@ def stream_overdue_orders(
     ``ended_at``, time runs to exactly that moment; pass None for streams that go on.
     """
     job = StreamJob(spark, folder, target, pace)
-    watch = OverdueWatch(spark, job.target, ended_at or datetime.max)
+    watch = OverdueWatch(job, ended_at or datetime.max)
     orders = (
         stack(
             _entries(job.read("ekko"), "ordered_at", "lifnr", "netwr"),
@@ -98,16 +97,17 @@ class OverdueWatch:
     """The orders whose deadline is still to come, and the alerts for those that missed it.
 
     Alerts are stored before the waiting list and its clock move on, and are keyed by order, so a
-    step that is repeated after a stop neither loses nor doubles one.
+    step that is repeated after a stop neither loses nor doubles one. A batch writes only the
+    orders that join or leave either table.
     """
 
     _COLUMNS = ("ebeln", "lifnr", "netwr", "deadline")
 
-    def __init__(self, spark: SparkSession, target: str, ends_at: datetime):
-        self.spark = spark
+    def __init__(self, job: StreamJob, ends_at: datetime):
+        self.spark = job.spark
         self.ends_at = ends_at
-        self.waiting = StoredTable(spark, f"{target}/awaiting_receipt")
-        self.alerts = KeyedTable(spark, f"{target}/overdue_alerts", ORDER_KEY)
+        self.waiting = job.table("awaiting_receipt", ORDER_KEY)
+        self.alerts = job.table("overdue_alerts", ORDER_KEY)
 
     def update(self, changed: DataFrame) -> None:
         """Take in the orders on which documents have arrived."""
@@ -115,29 +115,34 @@ class OverdueWatch:
             self._take_in(batch)
 
     def _take_in(self, changed: DataFrame) -> None:
-        last_receipt = changed.agg(F.max("last_received_at")).first()[0] or datetime.min
+        # No zone is a day ahead, so a later time is mistyped and must not move the clock.
+        possible = F.col("last_received_at") <= F.localtimestamp() + F.make_dt_interval(F.lit(1))
+        latest = changed.where(possible).agg(F.max("last_received_at")).first()[0] or datetime.min
+        now = max(min(latest, self.ends_at), self._clock())
         orders = changed.where(filled("deadline"))
         in_time = is_true(F.col("first_received_at") <= F.col("deadline"))
-        unanswered = orders.where(~in_time).select(*self._COLUMNS)
+        answered, unanswered = orders.where(in_time), orders.where(~in_time).select(*self._COLUMNS)
+        due = unanswered.where(_due_before(now))
+        leaving = answered.limit(0)
         if self.waiting.exists():
-            unanswered = stack(unanswered, self.waiting.read().join(orders, "ebeln", "left_anti"))
+            expired = self.waiting.read().where(_due_before(now))
+            due = stack(due, expired.join(orders, "ebeln", "left_anti"))
+            leaving = stack(expired, answered.where(~_due_before(now)))
         # A receipt entered in time but held up on its way here shows that an alert was false.
-        cleared = orders.where(in_time & _due_before(self._clock()))
-        self._step(unanswered, min(last_receipt, self.ends_at), cleared)
+        self.alerts.upsert(due, delete=answered.where(_due_before(self._clock())))
+        self.waiting.upsert(unanswered.where(~_due_before(now)), leaving, clock=now.isoformat())
 
     def advance_to(self, moment: datetime) -> None:
         """Let time pass without new documents."""
-        self._step(self.waiting.read(), moment)
+        if moment > self._clock():
+            expired = self.waiting.read().where(_due_before(moment))
+            self.alerts.upsert(expired)
+            self.waiting.upsert(expired.limit(0), delete=expired, clock=moment.isoformat())
 
     def _clock(self) -> datetime:
         clock = self.waiting.version().progress.get("clock")
         return datetime.fromisoformat(clock) if clock else datetime.min
 
-    def _step(self, unanswered: DataFrame, now: datetime, cleared: DataFrame | None = None) -> None:
-        now = max(now, self._clock())
-        self.alerts.upsert(unanswered.where(_due_before(now)), delete=cleared)
-        self.waiting.replace(unanswered.where(~_due_before(now)), clock=now.isoformat())
-
 
 def _due_before(moment: datetime) -> Column:
     return F.col("deadline") < F.lit(moment.isoformat()).cast(TIME)

@@ -7,12 +7,12 @@ from spendline.functions.columns import filled, ratio, tally
 from spendline.functions.dates import lead_time_days
 from spendline.functions.status import sla_zone
 from spendline.operators.frames import stack
+from spendline.operators.lookups import near_keys
 from spendline.sources.readers import read_table
 from spendline.sources.schemas import RECEIPT_KEY
-from spendline.sources.scratch import materialized
-from spendline.sources.store import KeyedTable
-from spendline.streaming.repeats import once_each
-from spendline.streaming.runner import Pace, StreamJob
+from spendline.sources.scratch import materialize, materialized
+from spendline.streaming.repeats import first_arrivals
+from spendline.streaming.runner import Pace, StreamJob, add_once, each_update
 
 ACCEPTED = "accepted"
 
@@ -31,54 +31,42 @@ def stream_receipt_ingest(
         .otherwise(ACCEPTED)
     )
     values = [name for name in mseg.columns if name not in RECEIPT_KEY]
-    judged = mseg.select(*RECEIPT_KEY, *values, verdict.alias("verdict"))
-    is_accepted = F.col("verdict") == ACCEPTED
-    tables = {
-        "receipts": judged.where(is_accepted),
-        "receipt_quarantine": judged.where(~is_accepted),
-    }
-    job.run(
-        **{
-            name: once_each(lines, RECEIPT_KEY)
-            .writeStream.format("parquet")
-            .option("path", f"{job.target}/{name}")
-            for name, lines in tables.items()
-        }
-    )
-    reader = spark.read.schema(judged.schema)
-    return stack(*(reader.parquet(f"{job.target}/{name}") for name in tables))
+    judged = first_arrivals(mseg).select(*RECEIPT_KEY, *values, verdict.alias("verdict"))
+    receipts, quarantine = (job.table(n, RECEIPT_KEY) for n in ("receipts", "receipt_quarantine"))
+
+    def store(batch: DataFrame) -> None:
+        with materialized(batch, spark) as lines:
+            receipts.upsert(lines.where(F.col("verdict") == ACCEPTED))
+            quarantine.upsert(lines.where(F.col("verdict") != ACCEPTED))
+
+    job.run(receipt_ingest=each_update(judged, store))
+    return stack(receipts.read(), quarantine.read())
 
 
 def stream_receipt_sla(
     spark: SparkSession, folder: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Rate arriving receipts against their order's date; count per vendor in ``vendor_sla``."""
+    """Rate arriving receipts against their order's date; count per vendor in ``vendor_sla``.
+
+    The orders' vendors and dates are sorted by order once, so a batch reads only those it needs.
+    """
     job = StreamJob(spark, folder, target, pace)
-    orders = read_table(spark, folder, "ekko").where(filled("lifnr", "bedat"))
-    table = KeyedTable(spark, f"{job.target}/vendor_sla", ["lifnr"])
+    ekko = read_table(spark, folder, "ekko").where(filled("lifnr", "bedat"))
+    orders = materialize(ekko.select("ebeln", "lifnr", "bedat").orderBy("ebeln"))
+    table = job.table("vendor_sla", ["lifnr"])
     receipts = job.read("mseg").where(filled("ebeln", "budat"))
-    new_lines = once_each(receipts.select(*RECEIPT_KEY, "ebeln", "budat"), RECEIPT_KEY)
+    new_lines = first_arrivals(receipts.select(*RECEIPT_KEY, "ebeln", "budat"))
 
     def add(lines: DataFrame, batch_id: int) -> None:
         with materialized(lines.groupBy("ebeln", "budat").count(), spark) as per_day:
-            # The batch number is stored with the counts, so a batch that comes again adds nothing.
-            if batch_id > table.version().progress.get("batch_id", -1):
-                table.upsert(_added_to(table, _zone_counts(per_day, orders)), batch_id=batch_id)
+            needed = orders.where(near_keys(per_day, "ebeln"))
+            add_once(table, _zone_counts(per_day, needed), batch_id)
 
-    job.run(vendor_sla=new_lines.writeStream.foreachBatch(add))
+    job.run(vendor_sla=new_lines.writeStream.outputMode("update").foreachBatch(add))
     mean = ratio("total_days", sum(F.col(name) for name in _ZONE_COUNTS.values()))
     return table.read().withColumn("avg_lead_time", mean).drop("total_days")
 
 
-def _added_to(table: KeyedTable, counts: DataFrame) -> DataFrame:
-    """The counts of each vendor in ``counts`` plus what the table holds for that vendor."""
-    if not table.exists():
-        return counts
-    stored = table.read().select("lifnr", F.struct("*").alias("stored"))
-    sums = {n: F.col(n) + F.zeroifnull(f"stored.{n}") for n in counts.columns if n != "lifnr"}
-    return counts.join(stored, "lifnr", "left").withColumns(sums).drop("stored")
-
-
 def _zone_counts(per_day: DataFrame, orders: DataFrame) -> DataFrame:
     days = lead_time_days("budat", "bedat")
     return (

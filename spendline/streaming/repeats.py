@@ -4,10 +4,26 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once: in the batch in which it first arrives.
+
+    This is an aggregation, so copies are merged before the shuffle and no task is flooded. Within
+    a stream the current time is that of the batch, and the same when a batch is run again.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_first"))
+        .where("_is_first")
+        .drop("_is_first")
+    )
 
 
 def once_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each document once, however often and however far apart its row is sent.
+    """Like :func:`first_arrivals`, for a query that needs its one aggregation for something else.
 
     On a stream ``dropDuplicates`` shuffles every row, so a sender stuck on one document would
     flood one task. Copies within each Arrow batch are therefore merged before the shuffle.

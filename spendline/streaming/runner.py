@@ -1,16 +1,19 @@
 """Reading tables as streams and running the queries on them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spendline.operators.lookups import near_keys
 from spendline.sources.readers import require_columns
 from spendline.sources.schemas import SCHEMAS
-from spendline.sources.scratch import target_folder
+from spendline.sources.scratch import materialized, target_folder
+from spendline.sources.store import KeyedTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,11 +30,13 @@ class Pace:
     """How a stream is divided into batches.
 
     ``files_per_batch`` limits a batch's files per table. With an ``interval`` such as
-    ``"1 minute"`` the job keeps watching for files until its queries are stopped.
+    ``"1 minute"`` the job keeps watching for files until its queries are stopped. With ``tidy``
+    it removes the folders that it has written and replaced again in the same run.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    tidy: bool = False
 
 
 class StreamJob:
@@ -54,6 +59,10 @@ class StreamJob:
         # As a glob the path may name a single file; a plain path would have to be a folder.
         return reader.schema(schema).parquet(f"{self.folder}/{table}[.]parquet")
 
+    def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """One of the job's result tables."""
+        return KeyedTable(self.spark, f"{self.target}/{name}", keys, tidy=self.pace.tidy)
+
     def run(self, **writers: DataStreamWriter) -> None:
         """Run the named queries side by side until all have ended or one fails."""
         interval = self.pace.interval
@@ -89,3 +98,22 @@ def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
 def each_update(stream: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand each batch's changed rows to ``store``, which must not mind a batch coming twice."""
     return stream.writeStream.outputMode("update").foreachBatch(lambda rows, _id: store(rows))
+
+
+def add_once(table: KeyedTable, sums: DataFrame, batch_id: int) -> None:
+    """Add a batch's sums per key to those in the table.
+
+    The batch number is stored with them, so a batch that comes again adds nothing.
+    """
+    with materialized(sums, table.stored.spark) as rows:
+        if batch_id <= table.version().progress.get("batch_id", -1):
+            return
+        if table.exists():
+            stored = table.read(near_keys(rows, table.keys[0]))
+            added = {
+                name: (F.col(name) + F.zeroifnull(f"stored.{name}")).cast(data_type)
+                for name, data_type in rows.drop(*table.keys).dtypes
+            }
+            so_far = stored.select(*table.keys, F.struct("*").alias("stored"))
+            rows = rows.join(so_far, table.keys, "left").withColumns(added).drop("stored")
+        table.upsert(rows, batch_id=batch_id)

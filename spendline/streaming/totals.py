@@ -8,9 +8,8 @@ from spendline.functions.dates import days_after_month_end, order_month
 from spendline.functions.money import total
 from spendline.functions.status import is_blocked
 from spendline.sources.schemas import INVOICE_KEY
-from spendline.sources.store import KeyedTable
-from spendline.streaming.repeats import once_each
-from spendline.streaming.runner import Pace, StreamJob, each_update
+from spendline.streaming.repeats import first_arrivals
+from spendline.streaming.runner import Pace, StreamJob, add_once, each_update
 
 WINDOW_DAYS = 7
 
@@ -20,7 +19,7 @@ def stream_monthly_totals(
 ) -> DataFrame:
     """Keep each plant's order value and count in ``monthly_totals``, late orders included."""
     job = StreamJob(spark, folder, target, pace)
-    table = KeyedTable(spark, f"{job.target}/monthly_totals", ["werks", "month"])
+    table = job.table("monthly_totals", ["werks", "month"])
     totals = (
         job.read("ekko")
         .where(filled("werks", "bedat"))
@@ -40,21 +39,23 @@ def stream_blocked_invoice_windows(
 ) -> DataFrame:
     """Keep invoice volume and the blocked share over a sliding week in ``invoice_windows``."""
     job = StreamJob(spark, folder, target, pace)
-    table = KeyedTable(spark, f"{job.target}/invoice_windows", ["window_start"])
+    table = job.table("invoice_windows", ["window_start"])
     blocked = is_blocked("bstat")
     invoices = job.read("rbkp").select(*INVOICE_KEY, "entered_at", "netwr", "bstat")
-    windows = (
-        once_each(invoices, INVOICE_KEY)
-        .groupBy(F.window("entered_at", f"{WINDOW_DAYS} days", "1 day"))
-        .agg(
-            F.count("*").alias("n_invoices"),
-            total("netwr").alias("invoiced_amount"),
-            F.count_if(blocked).alias("n_blocked"),
-            total("netwr", blocked).alias("blocked_amount"),
+
+    def add(arrived: DataFrame, batch_id: int) -> None:
+        windows = (
+            arrived.withColumn("window", F.window("entered_at", f"{WINDOW_DAYS} days", "1 day"))
+            .groupBy(F.col("window.start").cast("date").alias("window_start"))
+            .agg(
+                F.count("*").alias("n_invoices"),
+                total("netwr").alias("invoiced_amount"),
+                F.count_if(blocked).alias("n_blocked"),
+                total("netwr", blocked).alias("blocked_amount"),
+            )
         )
-        .select(F.col("window.start").cast("date").alias("window_start"), "*")
-        .withColumn("blocked_pct", percent("n_blocked", "n_invoices"))
-        .drop("window")
-    )
-    job.run(invoice_windows=each_update(windows, table.upsert))
-    return table.read()
+        add_once(table, windows, batch_id)
+
+    arrivals = first_arrivals(invoices).writeStream.outputMode("update")
+    job.run(invoice_windows=arrivals.foreachBatch(add))
+    return table.read().withColumn("blocked_pct", percent("n_blocked", "n_invoices"))

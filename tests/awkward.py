@@ -171,6 +171,27 @@ class _Maker:
             invoices.append(invoice)
         return invoices
 
+    def payments(self, invoices: list[dict]) -> list[dict]:
+        """Most invoices are paid in full; then come payments of any amount, on any or none."""
+        notes = ["", "re-100 200", "RE100201/ß re.100200-9", "RE10020", "x\n" * 900 + "RE100202"]
+        payments = []
+        for number in range(600):
+            in_full = number < 330
+            invoice = invoices[number] if in_full else self.skewed([*invoices[300:], {}], -1)
+            day = self.day(invoice.get("bldat"), -2, self.random.choice([10, 31, 125]))
+            payment = self.row(
+                {"payment_id": number, "entered_at": self.moment(day)},
+                belnr=invoice.get("belnr", "5199999999"),
+                gjahr=invoice.get("gjahr"),
+                lifnr=self.header()["lifnr"],
+                paid_on=day,
+                amount=invoice["netwr"] if in_full else self.amount(),
+                discount=Decimal(0 if in_full else self.random.choice([0, 2, 3])),
+                note=self.random.choice(notes),
+            )
+            payments.append(payment)
+        return payments
+
     def misspelt(self, name: str) -> str:
         for _ in range(self.random.randint(0, 3)):
             at = self.random.randint(0, len(name))
@@ -267,4 +288,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         changes.append(make.row(known, **{name: values[name] for name in ITEM_VALUES}))
     tables["ekpo_changes"] = make.sent(changes)
     tables["extract_lines"] = make.sent([make.extract_line(n, tables) for n in range(900)])
+    invoices = list({(row["belnr"], row["gjahr"]): row for row in tables["rbkp"]}.values())
+    for invoice in invoices[::6]:
+        invoice["xblnr"] = pick(["RE-100200", "re100201", "RE 1002009", "100202", "10020"])
+    tables["payments"] = make.sent(make.payments(invoices), 40)
+    tables["payment_terms"] = [
+        make.row(
+            {"lifnr": code},
+            net_days=pick([0, 10, 30]),
+            discount_days=pick([0, 10, 400]),
+            discount_pct=Decimal(pick(["0", "2.5", "10"])),
+        )
+        for code in make.vendors[:60]
+    ]
     return tables

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from functools import partial
 from hashlib import md5
 from pathlib import Path
 
@@ -10,7 +11,16 @@ import pytest
 
 from spendline import KeyedTable, StoredTable, load_documents, read_table
 from spendline.catalog import sql_of
-from spendline.jobs import documents, exchange, incremental, item_changes, reporting
+from spendline.concurrency import in_parallel
+from spendline.jobs import (
+    archive,
+    documents,
+    exchange,
+    incremental,
+    item_changes,
+    payments,
+    reporting,
+)
 from spendline.plans import documents as document_plans
 from spendline.plans import reports
 from spendline.sources.readers import MissingColumnsError
@@ -87,15 +97,17 @@ def test_intake_can_continue_a_number_range(spark, awkward_folder):
     assert sorted(order.ebeln for order in orders) == [f"45{n:08d}" for n in range(501, 591)]
 
 
-def test_backfilled_orders_need_no_further_correction(spark, awkward, tmp_path, stored, run):
+def test_backfilled_orders_need_no_further_correction(
+    spark, awkward, awkward_folder, target, stored, run
+):
     run(documents.backfill_order_value)
     orders = [row.asDict() for row in stored("ekko").read().collect()]
     assert {o["ebeln"]: o | {"netwr": None} for o in orders} == {
         o["ebeln"]: o | {"netwr": None} for o in awkward["ekko"]
     }
-    storable = [order for order in orders if abs(order["netwr"] or 0) < 10**16]
-    corrected = write_folder(tmp_path / "corrected", awkward | {"ekko": storable})
-    assert documents.backfill_order_value(spark, corrected).isEmpty()
+    assert max(order["netwr"] or 0 for order in orders) >= 10**16
+    stored("ekpo").replace(read_table(spark, awkward_folder, "ekpo"))
+    assert documents.backfill_order_value(spark, target).isEmpty()
 
 
 def test_loading_extracts_twice_keeps_bad_lines_untouched_and_once(
@@ -205,3 +217,119 @@ def test_yearly_backfill_resumes_without_redoing_finished_years(stored, run):
     assert table.version().progress == {"finished_years": [2022, 2023]}
     run(incremental.yearly_kpi_backfill)
     assert table.folders()[:2] == finished
+
+
+@pytest.fixture
+def snapshots(awkward, awkward_folder, tmp_path):
+    """Three growing inputs, in which tables lag behind each other and old orders gain items."""
+    steps = [{"ekko": 2, "ekpo": 4, "mseg": 4, "rbkp": 2}, {"ekpo": 2, "mseg": 2}]
+    partial_inputs = [{name: awkward[name][::n] for name, n in step.items()} for step in steps]
+    folders = [write_folder(tmp_path / str(n), awkward | t) for n, t in enumerate(partial_inputs)]
+    return [*folders, awkward_folder]
+
+
+def test_lines_equal_a_rebuild_after_each_snapshot(spark, snapshots, empty_folder, target, stored):
+    for folder in [*snapshots, empty_folder]:
+        incremental.refresh_line_months(spark, folder, target)
+        assert_matches_sql(stored("lines").read(), folder, sql_of(reports.procurement_lines))
+
+
+def test_ledgers_hold_every_input_row_and_each_posting_once(spark, snapshots, target, stored):
+    for folder in snapshots:
+        documents.document_posting_run(spark, folder, target)
+    postings = {
+        "mseg": (document_plans.post_goods_receipts, ["mblnr", "ebelp"]),
+        "rbkp": (document_plans.post_invoices, ["belnr"]),
+    }
+    for name, (query, key) in postings.items():
+        ledger = stored(name).read()
+        copied = ledger.where("NOT is_new").drop("is_new")
+        assert_same_rows(rows_of(copied), rows_of(read_table(spark, snapshots[-1], name)))
+        posted = rows_of(ledger.where("is_new").select(*key))
+        assert len(posted) == len(set(posted))
+        assert set(posted) >= set(rows_of(query(spark, snapshots[-1]).select(*key)))
+
+
+def test_material_spend_follows_a_newer_item_table(spark, tmp_path, target):
+    def refresh(day, values, changed_item, new_value):
+        item = {"ebeln": "1", "matnr": "M"}
+        change = {"change_id": day, "changed_at": datetime(2025, 1, day), "op": "U"}
+        tables = {
+            "ekpo": [item | {"ebelp": ebelp, "netwr": value} for ebelp, value in values.items()],
+            "ekpo_changes": [item | change | {"ebelp": changed_item, "netwr": new_value}],
+        }
+        folder = write_folder(tmp_path / str(day), tables)
+        return rows_of(item_changes.refresh_material_spend(spark, folder, target))
+
+    assert refresh(1, {"a": 100, "b": 10}, "a", 500) == [("M", 2, 2, 110, 510)]
+    assert refresh(2, {"a": 500, "b": 10}, "b", 20) == [("M", 2, 2, 510, 520)]
+    files = sorted(Path(target).rglob("*"))
+    assert refresh(2, {"a": 500, "b": 10}, "b", 20) == [("M", 2, 2, 510, 520)]
+    assert sorted(Path(target).rglob("*")) == files
+
+
+def test_jobs_that_copy_tables_keep_undeclared_columns(spark, awkward, tmp_path):
+    folder = write_folder(tmp_path / "input", awkward)
+    for path in Path(folder).iterdir():
+        table = pq.read_table(path)
+        pq.write_table(table.append_column(f"Z {path.stem}", [["own"] * len(table)]), path)
+
+    def check(job, name, source):
+        job(spark, folder, f"{tmp_path}/{job.__name__}")
+        table = StoredTable(spark, f"{tmp_path}/{job.__name__}/{name}")
+        rows = spark.read.load(table.folders(), "json" if name == "dossiers" else "parquet")
+        assert rows_of(rows.select(f"Z {source}").distinct()) == [("own",)]
+
+    copies = [
+        (documents.backfill_order_value, "ekko", "ekko"),
+        (exchange.sample_orders, "mseg", "mseg"),
+        (exchange.orphan_documents, "orphans/rbkp", "rbkp"),
+        (exchange.sorted_order_export, "order_register", "ekko"),
+        (exchange.order_dossier_export, "dossiers", "ekko"),
+        (archive.archive_closed_orders, "archive/payments", "payments"),
+    ]
+    in_parallel(spark, [partial(check, *copy) for copy in copies])
+
+
+@pytest.mark.parametrize(("table", "writes"), [("transfers", 0), ("payments", 1)])
+def test_a_stopped_and_repeated_payment_run_pays_once(
+    spark, awkward_folder, target, stored, run, table, writes
+):
+    with stop_before_publishing(table, after=writes):
+        run(payments.payment_run)
+    run(payments.payment_run)
+    assert payments.payment_run(spark, awkward_folder, target).where("verdict = 'pay'").isEmpty()
+    paid = f"FROM ({sql_of(payments.payment_run)}) WHERE verdict = 'pay'"
+    assert_matches_sql(
+        stored("transfers").read().select("lifnr", "amount"),
+        awkward_folder,
+        f"SELECT DISTINCT lifnr, transfer_amount AS amount {paid}",
+    )
+    posted = stored("payments").read().where("is_new")
+    _, invoices = run_sql(awkward_folder, f"SELECT belnr, gjahr {paid}")
+    assert_same_rows(rows_of(posted.select("belnr", "gjahr")), invoices)
+    ids = [row.payment_id for row in posted.collect()]
+    assert len(set(ids)) == len(ids) > 0 > max(ids)
+
+
+def test_closing_again_on_newer_input_equals_a_fresh_close(snapshots, stored, run):
+    run(payments.payables_close_run, snapshots[0])
+    run(payments.payables_close_run)
+    last = stored("monthly_balances").read().where("month_end = '2025-12-31'").collect()
+    still_open = stored("open_invoices").read().collect()
+    assert len(still_open) == sum(vendor.n_open for vendor in last)
+    assert sum(row.balance for row in still_open) == sum(row.closing_balance for row in last)
+    assert len({payment.reason for payment in stored("unbooked_payments").read().collect()}) == 4
+
+
+def test_a_stopped_archive_run_loses_no_row_and_a_restart_doubles_none(
+    spark, awkward_folder, stored, run
+):
+    with stop_before_publishing("archive/mseg"):
+        run(archive.archive_closed_orders)
+    assert stored("live/ekko").read().count() == read_table(spark, awkward_folder, "ekko").count()
+    run(archive.archive_closed_orders)
+    for name in archive.CONTROLS:
+        live, archived = (rows_of(stored(f"{part}/{name}").read()) for part in ("live", "archive"))
+        assert archived
+        assert_same_rows(live + archived, rows_of(read_table(spark, awkward_folder, name)))

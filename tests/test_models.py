@@ -14,6 +14,7 @@ from spendline import Documents, load_documents
 from spendline.concurrency import in_parallel
 from spendline.models import TRAINING_CUTOFF
 from spendline.models.anomalies import unusual_orders
+from spendline.models.cash_flow import cash_outflow_forecast
 from spendline.models.forecast import FORECAST_FROM, plant_spend_forecast
 from spendline.models.invoice_blocks import invoice_block_risk
 from spendline.models.item_groups import item_group_classifier
@@ -21,6 +22,7 @@ from spendline.models.lead_time import late_delivery_risk, lead_time_prediction
 from spendline.models.rate_changes import DIMENSIONS, on_time_change_drivers
 from spendline.models.segments import vendor_segments
 from spendline.plans import predictions
+from spendline.sources.readers import read_tables
 from tests.support import assert_same_rows, frame, run_sql
 
 NEW_ORDERS = """
@@ -64,6 +66,20 @@ EXPECTATIONS = {
         ) p LEFT JOIN ekko k ON k.werks = p.werks AND date_trunc('month', bedat) = month
         GROUP BY ALL""",
     ),
+    predictions.cash_outflow_forecast: (
+        {},
+        """WITH placed AS (FROM ekko WHERE entered_at < '2025-07-01' AND ekorg IS NOT NULL)
+        SELECT w.ekorg, week_start, count(payment_id) AS n_payments,
+            coalesce(sum(amount), 0) AS actual_amount
+        FROM (
+            SELECT DISTINCT ekorg, DATE '2025-07-01' + 7 * unnest(range(13))::INT AS week_start
+            FROM placed
+        ) w LEFT JOIN (
+            SELECT DISTINCT payment_id, paid_on, amount, ekorg
+            FROM payments JOIN rbkp USING (belnr, gjahr) JOIN placed USING (ebeln)
+        ) p ON p.ekorg = w.ekorg AND paid_on BETWEEN week_start AND week_start + 6
+        GROUP BY ALL""",
+    ),
     predictions.unusual_orders: ({"score": 100}, "SELECT ebeln, lifnr, netwr FROM ekko"),
 }
 
@@ -214,7 +230,8 @@ def test_a_planted_slowdown_is_found_once_at_its_own_level(docs):
     assert [first[name] for name in DIMENSIONS] == ["(all)", "W130", "NB", "(all)"]
     assert first.order_year == 2025 and first.rate_after < first.rate_before - 40
     assert first.contribution == approx(first.rate_effect + first.mix_effect)
-    assert first.rate_effect < -2
+    assert first.rate_effect < -2 and others[-1].werks == "(other)"
+    assert sum(segment.contribution for segment in [first, *others]) == approx(first.overall_change)
     assert all(other.strength < first.strength / 1.5 for other in others if other.werks == "W130")
 
 
@@ -225,5 +242,33 @@ def test_all_contributions_add_up_to_the_change_in_the_rate(docs, sample_folder)
         FROM ekko JOIN ekpo USING (ebeln) JOIN mseg USING (ebeln, ebelp)
         WHERE year(bedat) IN (2023, 2024) GROUP BY year(bedat) ORDER BY year(bedat)""",
     )
-    segments = on_time_change_drivers(*docs[:3], year=2024, min_strength=0, top=100_000)
-    assert segments.agg(F.sum("contribution")).first()[0] == approx(after - before)
+    segments = on_time_change_drivers(*docs[:3], year=2024).collect()
+    assert sum(segment.contribution for segment in segments) == approx(after - before)
+    assert segments[0].overall_change == approx(after - before)
+    assert [segment["rank"] for segment in segments] == list(range(1, len(segments) + 1))
+
+
+def test_five_thousand_groups_are_told_apart(spark):
+    ekko = frame(spark, "ebeln string, bedat date", [("0", date(2024, 1, 1))])
+    ekpo = spark.range(10_000).selectExpr(
+        "string(id DIV 5000) AS ebeln",
+        "string(id) AS ebelp",
+        "string(id % 5000) AS matkl",
+        "concat('kind', id % 100, ' size', id % 5000 DIV 100) AS txz01",
+    )
+    assert item_group_classifier(ekko, ekpo).where("matkl = predicted_matkl").count() == 5000
+
+
+def test_cash_forecast_beats_the_mean_without_seeing_later_entries(spark, data_dir):
+    names = ("ekko", "rbkp", "payments", "payment_terms")
+    *documents, terms = read_tables(spark, str(data_dir / "sf0.1"), *names)
+    earlier = [table.where("entered_at < '2025-07-01'").repartition(3) for table in documents]
+
+    def forecast(tables):
+        return cash_outflow_forecast(*tables, terms).orderBy("ekorg", "week_start").toPandas()
+
+    rows, blind = in_parallel(spark, [partial(forecast, documents), partial(forecast, earlier)])
+    actual = rows.actual_amount.astype(float)
+    baseline = actual.groupby(rows.ekorg).transform("mean")
+    assert (rows.forecast_amount - actual).abs().sum() <= 0.6 * (baseline - actual).abs().sum()
+    assert rows.forecast_amount.tolist() == blind.forecast_amount.tolist()

@@ -8,7 +8,8 @@ from spendline import load_documents
 from spendline.analytics.reports import kpi_summary, three_way_match
 from spendline.catalog import sql_of
 from spendline.operators.bucketing import bucket_documents
-from spendline.plans import measures, reports, spend
+from spendline.operators.dossiers import order_dossiers
+from spendline.plans import measures, quality, reports, spend
 from tests.support import assert_matches_sql, plan_of, settings
 
 
@@ -33,6 +34,19 @@ def test_number_of_shuffles_by_document(plan, query, shuffles):
     assert plan(query).count("Exchange hashpartitioning(ebeln") == shuffles
 
 
+@pytest.mark.parametrize(
+    ("query", "scans", "shuffles"),
+    [
+        (quality.document_quality_audit, 5, 3),
+        (spend.trailing_price_variance, 2, 4),
+        (lambda spark, folder: order_dossiers(load_documents(spark, folder)), 4, 5),
+    ],
+)
+def test_no_work_is_repeated(plan, query, scans, shuffles):
+    steps = plan(query)
+    assert (steps.count("FileScan"), steps.count("Exchange hashpartitioning")) == (scans, shuffles)
+
+
 def test_line_figures_read_only_keys_and_dates(plan):
     assert columns_read(plan(reports.lead_time_distribution)) == {
         "ekko": {"ebeln", "bedat"},

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from spendline.operators import ordered
 from spendline.operators.skew import hot_keys, salted_join
 from spendline.plans.delivery import open_order_aging
+from spendline.plans.documents import post_goods_receipts
 from spendline.plans.reports import procurement_lines
 from tests.support import (
     assert_same_rows,
     frame,
     largest_partition_share,
+    plan_of,
     rows_of,
     settings,
     write_folder,
@@ -102,3 +104,24 @@ def test_queries_spread_a_vendor_or_order_that_holds_a_third_of_the_rows(spark,
     with settings(spark, WIDE_SHUFFLE):
         assert largest_partition_share(open_order_aging(spark, folder)) < 0.15
         assert largest_partition_share(procurement_lines(spark, folder)) < 0.15
+
+
+def test_a_hot_order_leaves_pruning_and_pushdown_intact(spark, tmp_path):
+    items = [{"ebeln": str(n % 3 and n), "ebelp": str(n)} for n in range(3000)]
+    folder = write_folder(tmp_path, {"ekko": [{"ebeln": "0"}], "ekpo": items})
+    with settings(spark, WIDE_SHUFFLE | {"spark.sql.maxMetadataStringLength": 999}):
+        lines = procurement_lines(spark, folder)
+        plan = plan_of(lines.where("matnr = 'X'").select("ebeln", "sla_zone"))
+    (scan,) = [line for line in plan.splitlines() if "ekpo.parquet" in line]
+    assert "_left_share" in plan and "EqualTo(matnr,X)" in scan
+    assert scan.endswith("ReadSchema: struct<ebeln:string,ebelp:string,matnr:string>")
+
+
+def test_a_much_repeated_notice_does_not_multiply_the_items(spark, tmp_path):
+    tables = {
+        "ekko": [{"ebeln": "1"}],
+        "ekpo": [{"ebeln": "1", "ebelp": str(n)} for n in range(900)],
+        "deliveries": [{"doc_seq": 1, "ebeln": "1"}] * 3000,
+    }
+    receipts = post_goods_receipts(spark, write_folder(tmp_path, tables))
+    assert "_left_share" not in plan_of(receipts) and receipts.count() == 900

@@ -4,13 +4,15 @@ from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendline import KeyedTable, StoredTable, read_table
 from spendline.jobs.exchange import vendor_master_exchange
+from spendline.operators.lookups import near_keys
+from spendline.sources import files
 from spendline.sources.readers import MissingColumnsError, conform
 from spendline.sources.scratch import materialize, materialized, shared_folder
 from spendline.sources.vendor_csv import VENDOR_COLUMNS, read_vendor_csv
@@ -75,6 +77,34 @@ def test_a_stopped_write_leaves_the_old_rows(spark, tmp_path):
     assert rows_of(spark.read.parquet(*table.obsolete_folders())) == [("b", 2)]
 
 
+def test_the_current_version_is_found_without_going_through_the_history(spark, tmp_path):
+    for number in range(1, 1501):
+        (tmp_path / f"_version-{number:010d}.json").write_text(f'{{"number": {number}}}')
+        if number in (1, 2, 3, 4, 7, 8, 9, 1500):
+            with patch.object(files, "exists", wraps=files.exists) as probe:
+                assert StoredTable(spark, str(tmp_path)).version().number == number
+            assert probe.call_count <= 2 * number.bit_length()
+
+
+def test_tidying_removes_only_what_the_same_writer_has_replaced(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(frame(spark, PAIRS, [("earlier run", 0)]))
+    table = StoredTable(spark, str(tmp_path), tidy=True)
+    for value in range(4):
+        table.replace(frame(spark, PAIRS, [("own", value)]))
+    left = rows_of(spark.read.parquet(f"{tmp_path}/data-*"))
+    assert sorted(left) == [("earlier run", 0), ("own", 2), ("own", 3)]
+
+
+def test_a_small_batch_reads_only_part_of_a_sorted_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(0, 20_000, numPartitions=20))
+    batch = spark.range(100, 300).union(spark.range(19_990, 19_994))
+    found = table.read(near_keys(batch, "id"))
+    assert set(found.collect()) >= set(batch.collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
+
+
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace_partitions(frame(spark, PAIRS, [("a", 1), ("b", 2)]), F.col("key"))

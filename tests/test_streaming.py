@@ -57,6 +57,7 @@ def test_batches_stops_and_replays_do_not_change_the_result(
     forget_last_batch(target)
     deliver(2)
     assert_matches_sql(run(), str(folder), sql_of(job))
+    assert len(list(target.glob("_checkpoints/*/sources/*"))) == len(streams)
 
 
 def test_an_alert_is_raised_once_later_receipts_show_that_the_deadline_has_passed(spark, tmp_path):
@@ -72,6 +73,8 @@ def test_an_alert_is_raised_once_later_receipts_show_that_the_deadline_has_passe
     arrive("ekko", 1, punctual=1, late=2, recent=9)
     arrive("mseg", 1, punctual=8)
     assert alerts() == []
+    mistyped = {"ebeln": "other", "entered_at": datetime(2925, 1, 9)}
+    write_rows(tmp_path / "mseg.parquet" / "mistyped.parquet", "mseg", [mistyped])
     arrive("mseg", 2, late=10)
     assert alerts() == [("late", datetime(2025, 1, 9))]
 
