@@ -32,5 +32,7 @@ def all_queries() -> dict[str, Query]:
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement that gives the query's result from the input tables, if it has one."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
