@@ -182,7 +182,7 @@ class _Maker:
             payment = self.row(
                 {"payment_id": number, "entered_at": self.moment(day)},
                 belnr=invoice.get("belnr", "5199999999"),
-                gjahr=invoice.get("gjahr"),
+                gjahr=invoice.get("gjahr", 2025),
                 lifnr=self.header()["lifnr"],
                 paid_on=day,
                 amount=invoice["netwr"] if in_full else self.amount(),
