@@ -3,19 +3,20 @@
 Fixed phrases are found where their words stand in a row. Notices, which get rewrapped, reordered
 and filled in, are found by an exact set-containment join of text blocks with templates, using the
 prefix, length and positional filters of Xiao et al. ("Efficient similarity joins for near
-duplicate detection", 2008).
+duplicate detection", 2008). The texts are split once, and all later steps read only the few words
+that a phrase or template has, with their places.
 """
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendline.llm.tables import bound, lower_ascii, row_key
+from spendline.llm.tables import lower_ascii, row_key, stored
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -57,6 +58,8 @@ TEMPLATES = (
 )
 
 _INDEX = "array<struct<label: string, token: int, needed: int, template: array<int>>>"
+# The one character outside ASCII whose lower case lies wholly inside it.
+_KELVIN_SIGN = "\u212a"
 
 
 def scan_licenses(
@@ -73,28 +76,24 @@ def scan_licenses(
 
     A null text counts as empty. Rows with null or repeated ids are scanned like any other.
     """
+    spelled = _spelled(templates, percent)
+    texts = _known_words(docs, [*phrases, *(text for _, text in templates)])
     notice = F.struct("block_start", "label", "containment")
     found = (
-        matching_blocks(docs, templates, percent)
+        _containment_join(texts, spelled, percent)
         .groupBy("row_key")
         .agg(
             F.sort_array(F.collect_set(notice)).alias("notices"),
             F.max("containment").alias("score"),
         )
     )
-    places = [_places(F.col("words"), phrase, label) for phrase, label in phrases.items()]
+    places = [_places(F.col("known"), phrase, label) for phrase, label in phrases.items()]
     no_places = F.array().cast("array<struct<word: int, label: string>>")
     return (
-        _with_words(docs)
-        .select(
-            "doc_id",
-            "row_key",
-            F.size("words").cast("long").alias("n_words"),
-            F.sort_array(F.concat(no_places, *places)).alias("places"),
-        )
+        texts.withColumn("places", F.sort_array(F.concat(no_places, *places)))
         .join(found, "row_key", "left")
         .withColumns({"notices": F.coalesce("notices", F.array()), "score": F.zeroifnull("score")})
-        .drop("row_key")
+        .drop("row_key", "known")
     )
 
 
@@ -105,25 +104,66 @@ def matching_blocks(
 
     Blocks are twice as long as the longest template and overlap by half, so any notice lies within
     one. Returns ``doc_id``, ``row_key``, ``block_start`` (a word), ``label`` and ``containment``.
+    A repeated row is reported once.
     """
+    spelled = _spelled(templates, percent)
+    return _containment_join(_known_words(docs, (text for _, text in templates)), spelled, percent)
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a phrase or template, split and folded like those of the documents."""
+    return re.findall(WORD, text.encode().lower().decode())
+
+
+def _spelled(templates: Sequence[tuple[str, str]], percent: int) -> list[tuple[str, list[str]]]:
     spelled = [(label, words_of(text)) for label, text in templates]
     if not 0 < percent <= 100 or not spelled or not all(words for _, words in spelled):
         raise ValueError("percent must lie in 1..100, and there must be templates, all with words")
-    texts = _with_words(docs)
-    vocabulary = _rarest_first(texts, {word for _, words in spelled for word in words})
-    entries = _prefix_entries(spelled, vocabulary, percent)
-    index = docs.sparkSession.range(1).select(
+    return spelled
+
+
+def _known_words(docs: DataFrame, wanted: Iterable[str]) -> DataFrame:
+    """Each row's ``n_words``, and as ``known`` those that a wanted text has, with their places."""
+    vocabulary = sorted({word for text in wanted for word in words_of(text)})
+    text = F.coalesce("text", F.lit(""))
+    folded = lower_ascii(text)
+    if all(word.isascii() for word in vocabulary):
+        # Folding all letters is much faster, and turns no further word into a known one.
+        folded = F.when(text.contains(_KELVIN_SIGN), folded).otherwise(F.lower(text))
+
+    def if_known(word: Column, place: Column) -> Column:
+        return F.when(word.isin(vocabulary), F.struct(place.alias("place"), word.alias("word")))
+
+    words = F.regexp_extract_all(folded, F.lit(WORD), 0)
+    return stored(
+        docs.select("doc_id", row_key().alias("row_key"), words.alias("words")).select(
+            "doc_id",
+            "row_key",
+            F.size("words").cast("long").alias("n_words"),
+            F.array_compact(F.transform("words", if_known)).alias("known"),
+        )
+    )
+
+
+def _containment_join(
+    texts: DataFrame, templates: Sequence[tuple[str, list[str]]], percent: int
+) -> DataFrame:
+    vocabulary = _rarest_first(texts, {word for _, words in templates for word in words})
+    entries = _prefix_entries(templates, vocabulary, percent)
+    index = texts.sparkSession.range(1).select(
         F.inline(F.from_json(F.lit(json.dumps(entries)), _INDEX))
     )
     least_needed = min(entry["needed"] for entry in entries)
-    stride = max(len(words) for _, words in spelled)
+    stride = max(len(words) for _, words in templates)
+    prefix_words = F.lit(sorted({vocabulary[entry["token"]] for entry in entries}))
+    candidates = texts.where(F.arrays_overlap("known.word", prefix_words))
 
     size = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), size - least_needed + 1)
     enough_remain = size - F.col("position") >= F.col("needed")
     shared = F.array_intersect("tokens", "template")
     return (
-        texts.select("doc_id", "row_key", F.inline(_blocks(F.col("words"), vocabulary, stride)))
+        _blocks(candidates, vocabulary, stride)
         .where(size >= least_needed)
         .select("*", F.posexplode(prefix).alias("position", "token"))
         # The index is made of the templates alone, so it doesn't grow with the corpus.
@@ -141,35 +181,25 @@ def matching_blocks(
     )
 
 
-def words_of(text: str) -> list[str]:
-    """The words of a phrase or template, split and folded like those of the documents."""
-    return re.findall(WORD, text.encode().lower().decode())
-
-
-def _with_words(docs: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(lower_ascii(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
-    return docs.select("doc_id", row_key().alias("row_key"), words.alias("words"))
-
-
-def _places(words: Column, phrase: str, label: str) -> Column:
+def _places(known: Column, phrase: str, label: str) -> Column:
     wanted = words_of(phrase)
 
-    def starts_at(start: Column) -> Column:
-        return reduce(and_, (F.get(words, start + i) == word for i, word in enumerate(wanted)))
+    def starts_phrase(first: Column, at: Column) -> Column:
+        same = (F.get(known, at + i)["word"] == word for i, word in enumerate(wanted))
+        further = len(wanted) - 1
+        unbroken = F.get(known, at + further)["place"] == first["place"] + further
+        return reduce(and_, same) & unbroken
 
-    all_present = reduce(and_, (F.array_contains(words, word) for word in wanted))
-    starts = F.when(all_present, F.filter(F.sequence(F.lit(0), F.size(words) - 1), starts_at))
     return F.transform(
-        starts.otherwise(F.array()),
-        lambda start: F.struct(start.alias("word"), F.lit(label).alias("label")),
+        F.filter(known, starts_phrase),
+        lambda first: F.struct(first["place"].alias("word"), F.lit(label).alias("label")),
     )
 
 
 def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
     """The templates' words by their frequency in the whole corpus. Other words can't be shared."""
-    occurrences = texts.select(F.explode_outer("words").alias("word"))
-    counted = occurrences.where(F.col("word").isin(sorted(vocabulary))).groupBy("word").count()
-    frequency = dict(counted.collect())
+    occurrences = texts.select(F.explode("known.word").alias("word"))
+    frequency = dict(occurrences.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
 
@@ -189,20 +219,17 @@ def _prefix_entries(
     return entries
 
 
-def _blocks(words: Column, vocabulary: list[str], stride: int) -> Column:
+def _blocks(texts: DataFrame, vocabulary: list[str], stride: int) -> DataFrame:
     """Each block's ``block_start`` and its distinct ``tokens``, as ascending ranks."""
-    commonest_first = F.lit(vocabulary[::-1])
-
-    def rank(word: Column) -> Column:
-        place = len(vocabulary) - F.array_position(commonest_first, word)
-        return F.when(word.isin(vocabulary), place.cast("int")).otherwise(-1)
-
-    def block(ranks: Column, start: Column) -> Column:
-        tokens = F.array_distinct(F.array_remove(F.slice(ranks, start + 1, 2 * stride), -1))
-        return F.struct(start.alias("block_start"), F.sort_array(tokens).alias("tokens"))
-
-    def cut(ranks: Column) -> Column:
-        last = F.greatest(F.size(ranks) - stride - 1, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last, F.lit(stride)), lambda at: block(ranks, at))
-
-    return bound(F.transform(words, rank), cut)
+    rank = (F.array_position(F.lit(vocabulary), F.col("word")) - 1).cast("int")
+    own_start = F.col("place") - F.col("place") % stride
+    last_start = F.greatest(F.col("n_words") - stride - 1, F.lit(0))
+    return (
+        texts.select("doc_id", "row_key", "n_words", F.inline("known"))
+        .where(F.col("word").isin(vocabulary))
+        .withColumn("token", rank)
+        .withColumn("block_start", F.explode(F.array(own_start - stride, own_start)))
+        .where(F.col("block_start").between(0, last_start))
+        .groupBy("row_key", "doc_id", "block_start")
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+    )

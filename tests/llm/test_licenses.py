@@ -72,6 +72,18 @@ def test_a_notice_is_found_wherever_it_stands(spark):
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(scanned))
 
 
+@pytest.mark.parametrize(
+    ("phrase", "found", "missed"),
+    [
+        ("kit licence", "é KIT Licence", ["\u212ait licence", "K\u0130T licence", "kit é licence"]),
+        ("droits réservés", "DROITS RéSERVéS", ["DROITS RÉSERVÉS"]),
+    ],
+)
+def test_only_a_to_z_are_folded(spark, phrase, found, missed):
+    scanned = licenses.scan_licenses(documents(spark, numbered([found, *missed])), {phrase: "own"})
+    assert rows_of(scanned.where("size(places) > 0").select("doc_id")) == [(0,)]
+
+
 def test_templates_without_words_are_refused(spark):
     with pytest.raises(ValueError):
         licenses.matching_blocks(documents(spark, []), [("none", "...")])
