@@ -212,3 +212,292 @@ def test_a_quoted_reference_of_six_characters_beats_the_amount(check):
     schema = "payment_id bigint, basis string, n_candidates bigint, belnr string"
     expected = [(0, "reference", 1, "a"), (1, "amount", 1, "a"), (2, "amount", 2, None)]
     check("match_unapplied_payments", tables, schema, *expected, (3, "none", 0, None))
+
+
+def orders_received_after(*lead_days):
+    """One vendor's orders, a day apart and numbered from 0; None stands for no receipt."""
+    orders = [(str(n), day(n)) for n in range(len(lead_days))]
+    receipts = [(str(n), day(n + lead)) for n, lead in enumerate(lead_days) if lead is not None]
+    return {
+        "ekko": table("ebeln bedat", *orders, lifnr="V"),
+        "mseg": table("ebeln budat", *receipts),
+    }
+
+
+def test_open_orders_change_zone_after_days_7_and_14(check):
+    ages = {"a": 7, "b": 8, "c": 14, "d": 15, "e": 15, "future": -1, "reversed": 99}
+    tables = {
+        "ekko": table("ebeln bedat", *((n, day(364 - age)) for n, age in ages.items()), lifnr="V"),
+        "mseg": table("ebeln bwart", ("reversed", "102")),
+    }
+    zones = ["on_time", "at_risk", "at_risk", "breach", "breach"]
+    schema = "ebeln string, age_days int, sla_zone string, vendor_position bigint"
+    check("open_order_aging", tables, schema, *zip(ages, ages.values(), zones, [5, 4, 3, 1, 2]))
+
+
+def test_a_receipt_before_its_order_closes_it_on_the_order_day(check):
+    orders = [("a", day(361), 10), ("b", day(361), 5), ("c", day(363), None)]
+    tables = {
+        "ekko": table("ebeln bedat netwr", *orders, werks="W"),
+        "mseg": table("ebeln budat", ("a", day(363)), ("b", day(300)), ("c", None)),
+    }
+    schema = f"day date, opened bigint, closed bigint, open_value {TOTAL}"
+    days = [(day(361), 2, 1, 10), (day(362), 0, 0, 10), (day(363), 1, 1, 0), (day(364), 0, 0, 0)]
+    check("daily_open_backlog", tables, schema, *days)
+
+
+def test_only_a_capital_a_blocks_and_ages_may_be_negative(check):
+    blocked = [("1", "A", day(354), 10), ("2", "A", day(366), -4), ("3", "A", None, None)]
+    others = [("4", None, day(0), 7), ("5", "a", day(0), 7), ("6", "", day(0), 7)]
+    tables = {
+        "ekko": table("ebeln lifnr", "aV"),
+        "rbkp": table("belnr bstat bldat netwr", *blocked * 2, *others, ebeln="a", gjahr=1),
+    }
+    schema = f"blocked_pct double, blocked_amount {TOTAL}, avg_age_days double, max_age_days int"
+    check("blocked_invoice_aging", tables, schema, (50, 6, 4, 10))
+
+
+def test_a_duplicate_needs_the_same_vendor_cent_and_a_reference(check):
+    alike = [("9", 2024, "a", "in-7", 5), ("1", 2025, "b", "IN 7", 5)]
+    near = [("2", 2025, "a", "IN7", 5.01), ("3", 2025, "c", "IN7", 5)]
+    blank = [("4", 2025, "a", "-", 5), ("5", 2025, "a", "é", 5)]
+    invoices = [*alike * 2, *near, *blank]
+    tables = {
+        "ekko": table("ebeln lifnr", "aV", "bV", "cW"),
+        "rbkp": table("belnr gjahr ebeln xblnr netwr", *invoices, entered_at=datetime(2025, 1, 1)),
+    }
+    schema = "belnr string, ref_key string, original_belnr string, original_gjahr int"
+    check("duplicate_invoices", tables, schema, ("1", "IN7", "9", 2024))
+
+
+def test_an_invoice_takes_the_last_receipt_of_its_own_day_but_no_reversal(check):
+    receipts = [("1", day(5), "101"), ("2", day(5), "101"), ("3", day(6), "102")]
+    invoices = zip("pqrst", "aaaab", [day(4), day(5), day(7), None, day(9)])
+    tables = {
+        "mseg": table("mblnr budat bwart", *receipts, ebeln="a"),
+        "rbkp": table("belnr ebeln bldat", *invoices, gjahr=1),
+    }
+    check(
+        "invoice_latest_receipt",
+        tables,
+        "belnr string, mblnr string, lag_days int, status string",
+        ("p", None, None, "before_receipt"),
+        ("q", "2", 0, "matched"),
+        ("r", "2", 2, "matched"),
+        ("s", None, None, "undated"),
+        ("t", None, None, "no_receipt"),
+    )
+
+
+def test_gaps_lie_between_well_formed_numbers_only(check):
+    def numbers(*ends):
+        return [(f"45{end:08d}",) for end in ends]
+
+    tables = {
+        "ekko": table("ebeln", *numbers(1, 2, 5, 7), ("450000009",)),
+        "ekpo": table("ebeln", *numbers(3, 4, 5, 8), ebelp="10"),
+    }
+    schema = "first_missing string, n_missing bigint, orphan_items bigint"
+    check("order_number_gaps", tables, schema, ("4500000003", 2, 2), ("4500000006", 1, 0))
+
+
+def test_day_7_ends_a_late_streak_and_an_open_order_does_not(check):
+    tables = orders_received_after(8, 8, 7, 8, None, 9, 8)
+    schema = "first_ebeln string, last_ebeln string, n_orders bigint, max_lead_days int"
+    check("vendor_late_streaks", tables, schema, ("3", "6", 3, 9))
+
+
+def test_percentiles_interpolate_over_ties_and_negative_lead_times(check):
+    tables = orders_received_after(-2, 2, 2, 10, None)
+    schema = "n_orders bigint, p50_days double, p90_days double, stddev_days double"
+    expected = (4, 2, approx(7.6), approx((76 / 3) ** 0.5))
+    check("vendor_lead_time_percentiles", tables, schema, expected)
+
+
+def test_a_tie_for_fifth_place_goes_to_the_lower_code(check):
+    tables = {
+        "ekko": table("ebeln lifnr", *zip("abcdef", "FEDCBA"), bedat=day(0)),
+        "ekpo": table("ebeln netwr", *zip("abcdef", [9, 5, 5, 5, 5, 5]), matkl="G"),
+        "lfa1": table("lifnr name", ("F", "Foundry"), ("A", None)),
+    }
+    schema = "position int, vendor_name string"
+    check("top_vendors_per_group", tables, schema, *enumerate(["Foundry", *"ABCD"], 1))
+
+
+def test_concentration_leaves_out_credits_and_settles_a_tie_by_code(check):
+    tables = {
+        "ekko": table("ebeln lifnr", "aW", "bV", "cX"),
+        "ekpo": table("ebeln ebelp netwr", *zip("abcc", "1112", [4, 4, 2, -9]), matnr="M"),
+    }
+    schema = f"spend {TOTAL}, top_lifnr string, top_share_pct double, concentration double"
+    check("material_vendor_concentration", tables, schema, (10, "V", approx(40), approx(0.36)))
+
+
+def test_each_notice_posts_once_under_an_uncut_number(check):
+    notices = [(1, "a", -1), (1, "a", -1), (123456789, "a", None), (3, "b", 1)]
+    tables = {
+        "deliveries": table("doc_seq ebeln lead_days", *notices),
+        "ekko": table("ebeln", "a", bedat=day(0)),
+        "ekpo": table("ebeln", "a", "b", ebelp="10", menge=-3),
+    }
+    posted = [("5000000001", -3, day(-1)), ("50123456789", -3, None)]
+    check("post_goods_receipts", tables, "mblnr string, menge bigint, budat date", *posted)
+
+
+def test_a_vendor_lapses_in_an_empty_quarter_and_returns_after_it(check):
+    orders = table("ebeln lifnr bedat", *zip("abcd", "VWVV", map(day, [89, 0, 90, 273])))
+    schema = (
+        "quarter_start date, n_new bigint, n_retained bigint, n_returned bigint, n_lapsed bigint"
+    )
+    counts = {0: (2, 0, 0, 0), 90: (0, 1, 0, 1), 181: (0, 0, 0, 1), 273: (0, 0, 1, 0)}
+    quarters = [(day(first), *row) for first, row in counts.items()]
+    check("vendor_base_changes", {"ekko": orders}, schema, *quarters)
+
+
+def test_exposure_counts_repeats_and_rounds_its_label_to_even(check):
+    tables = {
+        "ekko": table("ebeln lifnr netwr", ("a", "V", 25_000_002), ("b", "W", 999_999)),
+        "rbkp": table("ebeln netwr", ("a", 1), ("a", 1), ("unknown", 400)),
+    }
+    schema = f"lifnr string, open_exposure {TOTAL}, exposure_label string"
+    vendors = [("V", 25_000_000, "₹2Cr"), ("W", 999_999, "₹1000K"), ("(none)", -400, "₹-0K")]
+    check("vendor_open_exposure", tables, schema, *vendors)
+
+
+def test_an_order_received_after_the_last_day_counts_as_waiting(check):
+    tables = {
+        "ekko": table("ebeln bedat", *zip("abcd", map(day, [0, 0, 362, 0])), werks="W"),
+        "mseg": table("ebeln budat", *zip("abcd", map(day, [-3, 2, 365, 5]))),
+    }
+    schema = "lead_days int, n_waiting bigint, still_open double"
+    curve = [(0, 4, approx(0.75)), (2, 3, approx(0.5)), (5, 1, 0)]
+    check("receipt_survival_curve", tables, schema, *curve)
+
+
+def test_two_invoices_double_the_lines_on_each_side_of_a_service_limit(check):
+    tables = {
+        "ekko": table("ebeln", "a", werks="W", bedat=day(0)),
+        "ekpo": table("ebelp netwr", ("10", 3), ("20", 5), ebeln="a", matkl="G"),
+        "mseg": table("budat", *zip(map(day, [7, 8, 14, 15])), ebeln="a", ebelp="10"),
+        "rbkp": table("ebeln", "a", "a"),
+    }
+    schema = "open_lines bigint, on_time_lines bigint, at_risk_lines bigint, on_time_pct double"
+    check("sla_zones_by_plant_month", tables, schema, (2, 2, 4, 25))
+    rates = enumerate([0] * 6 + [25] + [50] * 6 + [75] + [100] * 12, 1)
+    check("sla_threshold_sweep", tables, "sla_days int, on_time_rate double", *rates)
+    check("line_fanout_audit", tables, f"n_lines bigint, overstated_value {TOTAL}", (10, 26))
+
+
+def test_friday_to_monday_is_one_working_day(check):
+    tables = {
+        "ekko": table("ebeln", "a", "b", bedat=day(2)),
+        "mseg": table("ebeln budat", ("a", day(5)), ("a", day(9))),
+        "rbkp": table("ebeln bldat", ("a", day(4))),
+    }
+    schema = "ebeln string, to_last_receipt int, receipt_to_invoice int, working_days int"
+    check("order_cycle_times", tables, schema, ("a", 7, -1, 1), ("b", None, None, None))
+
+
+def test_a_month_end_takes_in_its_last_day_only(check):
+    tables = {
+        "ekko": table("ebeln bedat netwr", ("a", day(0), 10), ("b", day(59), 5)),
+        "mseg": table("ebeln budat", ("a", day(30))),
+        "rbkp": table("ebeln bldat netwr", ("a", day(31), 4), ("a", day(31), 4), ("b", day(59), 1)),
+    }
+    schema = f"month_end date, fully_processed bigint, open_po bigint, open_exposure {TOTAL}"
+    months = [(day(30), 0, 0, 10), (day(58), 1, 0, 2), (day(89), 1, 1, 6)]
+    check("month_end_match_status", tables, schema, *months)
+
+
+def test_simultaneous_documents_flow_from_order_to_invoice(check):
+    noon = datetime(2025, 1, 1, 12)
+    tables = {
+        "ekko": table("ebeln", "a", "b", entered_at=noon),
+        "mseg": table("bwart", ("102",), (None,), ("101",), ebeln="a", entered_at=noon),
+        "rbkp": table("ebeln entered_at", ("a", noon), ("b", noon - timedelta(minutes=90))),
+    }
+    schema = "variant string, share_pct double, avg_hours double"
+    check("document_flow_variants", tables, schema, ("O>R>X>I", 50, 0), ("I>O", 50, 1.5))
+
+
+def test_one_cent_billed_beyond_the_net_receipts_is_a_balance(check):
+    moves = zip("1234", "aaab", ["101", "102", "501", "101"], [5, 1, 9, 1])
+    tables = {
+        "ekko": table("ebeln", "a", "b"),
+        "ekpo": table("ebeln", "a", "b", ebelp="10", netpr=2),
+        "mseg": table("mblnr ebeln bwart menge", *moves, ebelp="10", zeile="1") * 2,
+        "rbkp": table("belnr ebeln netwr", ("1", "a", 8.01), ("2", "b", 2), gjahr=1) * 2,
+    }
+    schema = f"ebeln string, balance {TOTAL}, side string"
+    check("receipt_invoice_balance", tables, schema, ("a", -0.01, "invoiced_not_received"))
+
+
+def test_an_invoice_is_late_from_midnight_after_its_month(check):
+    midnight = datetime(2025, 2, 1)
+    entries = [("1", midnight - timedelta(microseconds=1), 3), ("2", midnight, 4)]
+    invoices = table("belnr entered_at netwr", *entries * 2, budat=day(0), gjahr=1)
+    schema = f"n_late bigint, amount_at_close {TOTAL}, late_amount {TOTAL}, max_days_late int"
+    check("late_invoice_restatement", {"rbkp": invoices}, schema, (1, 3, 4, 1))
+
+
+def test_the_price_index_uses_only_materials_of_both_years(check):
+    items = [("a", "M", 10, 20), ("b", "M", 20, 60), ("b", "N", 1, 99)]
+    tables = {
+        "ekko": table("ebeln bedat", ("a", day(-1)), ("b", day(0))),
+        "ekpo": table("ebeln matnr menge netwr", *items, matkl="G"),
+    }
+    schema = "order_year int, n_materials bigint, price_index double, volume_index double"
+    check("group_price_index", tables, schema, (2025, 1, approx(150), approx(200)))
+
+
+def test_vendors_equally_fast_at_a_shared_plant_end_up_level(check):
+    tables = {
+        "ekko": table("ebeln lifnr werks", "aVP", "bVQ", "cWQ", bedat=day(0)),
+        "mseg": table("ebeln budat", *zip("abc", map(day, [2, 6, 6]))),
+    }
+    # The levels start two days apart, and each of nine further passes leaves a quarter of that.
+    gap = 2 / 4**9
+    levels = [approx(14 / 3 + share * gap, rel=1e-9) for share in (-1 / 3, 2 / 3)]
+    schema = "lifnr string, raw_days double, adjusted_days double"
+    check("plant_adjusted_lead_time", tables, schema, *zip("VW", [4, 6], levels))
+
+
+def test_a_rolling_mean_skips_empty_months_and_the_prior_year_does_not(check):
+    months = [day(n) for n in (-366, -31, 0, 31, 0, 0)]
+    orders = table("lifnr bedat netwr", *zip("VVVVWX", months, [3, 6, 9, None, 9, 1]))
+    schema = (
+        f"lifnr string, month date, rolling_avg double, prior_year_value {TOTAL}, spend_rank bigint"
+    )
+    means, prior = [3, 4.5, 6, 5, 9, 1], [None, None, 3, None, None, None]
+    rows = zip("VVVVWX", months, means, prior, [1, 1, 1, 1, 1, 3])
+    check("vendor_monthly_trend", {"ekko": orders}, schema, *rows)
+
+
+def test_prepared_items_heed_case_and_lose_a_value_that_does_not_fit(check):
+    lines = [(7, 1, "RMX-1", -2), (3, 1, "rm-2", None), (9, 1, None, 10**17), (8, 2, "M", 1)]
+    tables = {
+        "order_drafts": table("draft_id werks", (1, "W")),
+        "draft_lines": table("line_id draft_id matnr menge", *lines * 2, netpr=2),
+    }
+    check(
+        "prepare_order_items",
+        tables,
+        "line_id bigint, ebelp string, matkl string, meins string, netwr decimal(18,2)",
+        (3, "00010", "rm", "EA", None),
+        (7, "00020", "RMX", "KG", -4),
+        (9, "00030", None, None, None),
+    )
+
+
+def test_an_order_in_two_groups_counts_once_in_their_subtotal(check):
+    tables = {
+        "ekko": table("ebeln", "a"),
+        "ekpo": table("ebelp matkl netwr", ("10", "G", 1), ("20", None, 2), ebeln="a"),
+    }
+    cells = [
+        (level, group, spend, 1, 0)
+        for level in range(16)
+        for group, spend in ([("(all)", 3)] if level & 2 else [("G", 1), ("(none)", 2)])
+    ]
+    schema = f"level int, matkl string, spend {TOTAL}, n_orders bigint, n_vendors bigint"
+    check("spend_cube", tables, schema, *cells)
