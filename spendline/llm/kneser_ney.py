@@ -1,60 +1,80 @@
 """An interpolated modified Kneser-Ney trigram model whose counts stay in a Spark table.
 
-The probability of a trigram needs its count, those of its context, and the continuation counts of
-its last two tokens (Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling", 1998). All of these share its middle token, so the counts are sharded by that token. A
-block of documents asks each shard once for each of its distinct trigrams, so frequent trigrams
-make no hot keys, and adds up the answers by document.
+The probability of a token needs the counts of the three n-grams that it ends and the totals of
+their contexts (Chen and Goodman, "An empirical study of smoothing techniques for language
+modeling", 1998). Tokens and n-grams are 64-bit hashes, so the vocabulary has no limit, and the
+table is sharded by the hash of the whole n-gram, so a common token makes no large shard. A block of
+documents asks once for each of its distinct n-grams, and adds up the answers by document.
 """
 
+import math
 from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.llm import arrays
 from spendline.llm.tables import stored
 
-_BITS = 15
-MAX_TOKENS = 1 << _BITS
 # The token that pads the context at the start of a document, and is never predicted.
 START = 0
 
-_LAST = MAX_TOKENS - 1
-_BLOCKS_PER_LANE = 256
+_EMPTY_GRAM = np.uint64(0x9E3779B97F4A7C15)
+_ENTRIES_AT_ONCE = 500_000
+_BLOCKS_PER_WAVE = 32
+_MAX_WAVES = 4
 
 
 class Model(NamedTuple):
-    """Counts by ``middle`` token and ``outer`` pair, and the parts that the vocabulary bounds."""
+    """Tables of n-grams, each with a discounted ``own`` count or the ``total`` and ``freed`` counts
+    of what follows it, and those two figures for the empty context."""
 
-    counts: DataFrame
-    unigrams: np.ndarray
-    bigram_discounts: np.ndarray
-    trigram_discounts: np.ndarray
+    tables: list[DataFrame]
+    total: float
+    freed: float
+
+
+_TOKENS = ("first", "middle", "last")
+_FIGURES = ("own", "total", "freed")
 
 
 def block_schema(fields: str) -> str:
     """The columns of :func:`pack_block`, for documents that carry these fields."""
     return (
         f"documents array<struct<{fields}>>, lengths array<int>, "
-        "trains array<boolean>, tokens binary"
+        "trains array<boolean>, tokens binary, prices binary, codes binary"
     )
 
 
 def pack_block(
-    documents: pa.StructArray, lengths: np.ndarray, trains: np.ndarray, tokens: np.ndarray
+    documents: pa.StructArray,
+    lengths: np.ndarray,
+    trains: np.ndarray,
+    tokens: np.ndarray,
+    prices: np.ndarray,
 ) -> pa.RecordBatch:
-    """One row for many documents, with their tokens and whether the model learns from each."""
+    """One row for many documents, with their tokens and whether the model learns from each.
+
+    A token's price is its surprisal in nats under the distribution that unigrams fall back on.
+    """
     whole = [0, len(documents)]
+    distinct, codes = arrays.factorize(tokens.astype("<u8"))
+    price_list = np.empty(len(distinct), "<f4")
+    price_list[codes] = prices
+    # Small codes for common tokens compress well.
+    order = np.argsort(-np.bincount(codes), kind="stable")
     return pa.record_batch(
         {
             "documents": arrays.list_column(documents, whole),
             "lengths": arrays.list_column(lengths.astype(np.int32), whole),
             "trains": arrays.list_column(trains, whole),
-            "tokens": [pa.compress(tokens.astype("<u2").tobytes(), "zstd", asbytes=True)],
+            "tokens": [distinct[order].tobytes()],
+            "prices": [_compress(price_list[order])],
+            "codes": [_compress(np.argsort(order).astype("<i4")[codes])],
         }
     )
 
@@ -75,138 +95,208 @@ def discounts(n_with_count: Mapping[int, int]) -> np.ndarray:
     return np.array([0, 0.5, 1, 1.5])
 
 
-def fit(blocks: DataFrame, n_tokens: int) -> Model:
-    """Count all trigrams of the training documents. Without any, every token is equally likely."""
-    counts = stored(
-        blocks.select("lengths", "trains", "tokens")
-        .mapInArrow(_count_trigrams, "middle int, outer int, count long")
-        .groupBy("middle", "outer")
-        .agg(F.sum("count").alias("count"))
+def fit(blocks: DataFrame) -> Model:
+    """Count all trigrams of the training documents. Without any, every token costs its price."""
+    trigrams = stored(
+        blocks.select("lengths", "trains", "tokens", "codes")
+        .mapInArrow(_training_trigrams, "first long, middle long, last long")
+        .groupBy(*_TOKENS)
+        .count()
+        # Sorted rows take far less room.
+        .sortWithinPartitions("middle", "first")
     )
-    bigrams = stored(counts.groupBy("middle", (F.col("outer") % MAX_TOKENS).alias("last")).count())
-    continuations = np.zeros(n_tokens, np.int64)
-    for token, count in bigrams.groupBy("last").count().collect():
-        continuations[token] = count
-
-    def discounts_of(table: DataFrame) -> np.ndarray:
-        return discounts(dict(table.where("count <= 4").groupBy("count").count().collect()))
-
-    uniform = (np.arange(n_tokens) != START) / (n_tokens - 1)
-    unigram_discounts = discounts(dict(enumerate(np.bincount(continuations))))
-    unigrams = _interpolate(continuations, unigram_discounts, uniform)
-    return Model(counts, unigrams, discounts_of(bigrams), discounts_of(counts))
+    bigrams = stored(trigrams.groupBy("middle", "last").count().sortWithinPartitions("middle"))
+    unigrams = stored(bigrams.groupBy("last").count())
+    grams, contexts = [], []
+    for counts in (trigrams, bigrams, unigrams):
+        tokens, taken = counts.columns[:-1], _discount(counts)
+        sums = F.sum("count").alias("total"), F.sum(taken).cast("float").alias("freed")
+        grams.append(counts.select(*tokens, (F.col("count") - taken).alias("own")))
+        contexts.append(counts.groupBy(*tokens[:-1]).agg(*sums))
+    total, freed = contexts.pop().first()
+    return Model([*grams, *map(stored, contexts)], total or 0, freed or 0)
 
 
 def score(blocks: DataFrame, model: Model) -> DataFrame:
     """Each document's own fields, its ``n_tokens`` and its ``surprisal`` in nats."""
-    # Each shard is copied to several lanes, so that no task answers more than some hundred blocks.
-    n_lanes = blocks.count() // _BLOCKS_PER_LANE + 1
-    questions = (
-        blocks.select("block", "lengths", "tokens")
-        .mapInArrow(_ask, "block long, middle int, outer array<int>")
-        .withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(n_lanes)).cast("int"))
-    )
-    shards = model.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    small_parts = model._replace(counts=None)
-    answers = (
-        questions.groupBy("middle", "lane")
-        .cogroup(shards.groupBy("middle", "lane"))
-        .applyInArrow(
-            lambda asked, shard: _answer(asked, shard, small_parts),
-            "asker long, middle int, surprisals array<float>",
-        )
+    # With a shard for each block, a shard holds no more n-grams than an average block.
+    n_shards = max(blocks.count(), 1)
+    pack = partial(_shard_entries, n_shards)
+    entries = reduce(
+        DataFrame.union,
+        (table.mapInArrow(pack, "shard int, keys binary, figures binary") for table in model.tables),
     )
     fields = blocks.schema["documents"].dataType.elementType
-    return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("asker"))
-        .applyInArrow(_add_up, f"{fields.toDDL()}, n_tokens long, surprisal double")
-    )
+    total, freed = model.total, model.freed
+
+    def scored(wave: DataFrame) -> DataFrame:
+        answers = (
+            wave.select("block", "lengths", "tokens", "codes")
+            .mapInArrow(partial(_ask, n_shards), "block long, shard int, keys binary")
+            .groupBy("shard")
+            .cogroup(entries.groupBy("shard"))
+            .applyInArrow(_answer, "asker long, shard int, figures binary, n_keys long")
+        )
+        return stored(
+            wave.groupBy("block")
+            .cogroup(answers.groupBy("asker"))
+            .applyInArrow(
+                lambda block, answered: _add_up(block, answered, total, freed),
+                f"{fields.toDDL()}, n_tokens long, surprisal double",
+            )
+        )
+
+    # The questions outweigh the text, so only those of one wave of blocks lie on disk at a time.
+    n_waves = min(math.ceil(n_shards / _BLOCKS_PER_WAVE), _MAX_WAVES)
+    number = F.pmod(F.xxhash64("block"), F.lit(n_waves))
+    return reduce(DataFrame.union, (scored(blocks.where(number == n)) for n in range(n_waves)))
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What is taken from the ``count`` of each row."""
+    taken = discounts(dict(counts.where("count <= 4").groupBy("count").count().collect()))
+    return F.get(F.lit(taken.tolist()), F.least("count", F.lit(3)).cast("int"))
+
 
+def _compress(values: np.ndarray) -> bytes:
+    """Four-byte numbers, with all first bytes before all second ones and so on."""
+    return pa.compress(values.ravel().view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", True)
 
-def _interpolate(counts: np.ndarray, discount: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """The distribution after one context: discounted counts, and what they free by ``lower``."""
-    taken = discount[np.minimum(counts, 3)]
-    return (counts - taken + taken.sum() * lower) / counts.sum() if counts.any() else lower
 
+def _decompress(data: pa.Scalar, n_values: int, dtype: str) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), 4 * n_values, "zstd"), np.uint8)
+    return np.stack(planes.reshape(4, n_values), axis=1).ravel().view(dtype)
 
-def _trigrams(block: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """For each token of a block the trigram that it ends, as the bits of middle, first and last."""
+
+def _hashes(data: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(data.as_py(), "<u8")
+
+
+def _extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of these n-grams with one more token each."""
+    return arrays.mix(keys + tokens)
+
+
+def _padded(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens with two start marks before each document, and each real one's place and code."""
     lengths = arrays.list_values(block["lengths"])
-    data = pa.decompress(block["tokens"][0].as_buffer(), 2 * int(lengths.sum()), "zstd")
-    last = np.frombuffer(data, "<u2")
-    heads = arrays.offsets_of(lengths)[:-1][lengths > 0]
+    codes = _decompress(block["codes"][0], int(lengths.sum()), "<i4")
+    places = np.arange(len(codes)) + 2 * (arrays.owners_of(lengths) + 1)
+    tokens = np.full(len(codes) + 2 * len(lengths), START, np.uint64)
+    tokens[places] = _hashes(block["tokens"][0])[codes]
+    return tokens, places, codes
 
-    def preceding(tokens: np.ndarray) -> np.ndarray:
-        shifted = np.roll(tokens, 1)
-        shifted[heads] = START
-        return shifted
 
-    middle = preceding(last)
-    return (middle.astype(np.int64) << _BITS | preceding(middle)) << _BITS | last
+def _gram_keys(tokens: np.ndarray) -> np.ndarray:
+    """The keys of the unigrams, then the bigrams, then the trigrams that these tokens end."""
+    unigrams = _extend(_EMPTY_GRAM, tokens)
+    bigrams = _extend(np.roll(unigrams, 1), tokens)
+    return np.concatenate([unigrams, bigrams, _extend(np.roll(bigrams, 1), tokens)])
 
 
-def _split(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    middle, outer = np.divmod(trigrams, MAX_TOKENS**2)
-    return middle.astype(np.int32), outer.astype(np.int32)
+def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> tuple[dict, np.ndarray]:
+    """The columns ``shard`` and ``keys``, and where the keys were cut. A shard is a key range."""
+    shards = ((sorted_keys >> 32) * n_shards >> 32).astype(np.int32)
+    starts = arrays.run_offsets(shards)[:-1]
+    keys = [part.tobytes() for part in np.split(sorted_keys, starts[1:])]
+    return {"shard": shards[starts], "keys": keys}, starts[1:]
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _training_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
         trains, lengths = (arrays.list_values(block[name]) for name in ("trains", "lengths"))
-        distinct, codes = arrays.factorize(_trigrams(block)[np.repeat(trains, lengths)])
-        middle, outer = _split(distinct)
-        counts = np.bincount(codes, minlength=len(distinct))
-        yield pa.record_batch({"middle": middle, "outer": outer, "count": counts})
-
-
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, places, _ = _padded(block)
+        places = places[np.repeat(trains, lengths)]
+        yield pa.record_batch([tokens[places - back].view(np.int64) for back in (2, 1, 0)], _TOKENS)
+
+
+def _shard_entries(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(rows: pa.Table) -> pa.RecordBatch:
+        columns = {name: rows[name].to_numpy() for name in rows.column_names}
+        tokens = (columns[name].view(np.uint64) for name in _TOKENS if name in columns)
+        keys = reduce(_extend, tokens, _EMPTY_GRAM)
+        order, absent = np.argsort(keys), np.zeros(len(keys))
+        figures = np.array([columns.get(name, absent)[order] for name in _FIGURES], "<f4")
+        shards, cuts = _by_shard(keys[order], n_shards)
+        parts = [_compress(part) for part in np.split(figures, cuts, axis=1)]
+        return pa.record_batch({**shards, "figures": parts})
+
+    waiting, n_rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _ENTRIES_AT_ONCE:
+            yield packed(pa.Table.from_batches(waiting))
+            waiting, n_rows = [], 0
+    if n_rows:
+        yield packed(pa.Table.from_batches(waiting))
+
+
+def _ask(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
-        middle, outer = _split(np.sort(arrays.factorize(_trigrams(block))[0]))
-        offsets = arrays.run_offsets(middle)
-        yield pa.record_batch(
-            {
-                "block": np.full(len(offsets) - 1, block["block"][0].as_py()),
-                "middle": middle[offsets[:-1]],
-                "outer": arrays.list_column(outer, offsets),
-            }
-        )
-
-
-def _answer(asked: pa.Table, shard: pa.Table, model: Model) -> pa.Table:
-    n_tokens = len(model.unigrams)
-    seen, counts = shard["outer"].to_numpy(), shard["count"].to_numpy()
-    continuations = np.bincount(seen & _LAST, minlength=n_tokens)
-    bigrams = _interpolate(continuations, model.bigram_discounts, model.unigrams)
-    taken = model.trigram_discounts[np.minimum(counts, 3)]
-
-    outer, codes = arrays.factorize(arrays.list_values(asked["outer"]))
-    lower = bigrams[outer & _LAST]
-    total = np.bincount(seen >> _BITS, counts, n_tokens)[outer >> _BITS]
-    freed = np.bincount(seen >> _BITS, taken, n_tokens)[outer >> _BITS]
-    own = np.append(counts - taken, 0)[arrays.places_in(outer, seen)]
-    chances = np.where(total > 0, (own + freed * lower) / np.maximum(total, 1), lower)
-    surprisals = -np.log(chances).astype(np.float32)[codes]
-    offsets = arrays.offsets_of(arrays.list_lengths(asked["outer"]))
+        keys = np.sort(_gram_keys(_padded(block)[0]))
+        shards, cuts = _by_shard(keys[arrays.run_offsets(keys)[:-1]], n_shards)
+        asker = np.full(len(cuts) + 1, block["block"][0].as_py())
+        yield pa.record_batch({"block": asker, **shards})
+
+
+def _figures(parts: pa.ChunkedArray, sizes: list[int]) -> np.ndarray:
+    """A row for each of ``_FIGURES``, from compressed parts with so many n-grams each."""
+    rows = [_decompress(part, 3 * n, "<f4").reshape(3, n) for part, n in zip(parts, sizes)]
+    return np.hstack([np.empty((3, 0), "<f4"), *rows])
+
+
+def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+    held, wanted = ([_hashes(part) for part in side["keys"]] for side in (shard, asked))
+    nothing = np.empty(0, np.uint64)
+    known, codes = arrays.factorize(np.concatenate([nothing, *held]))
+    # An n-gram may have one entry for its own count and one as a context. Unseen ones get zeros.
+    entries = _figures(shard["figures"], [len(keys) for keys in held])
+    figures = np.array([np.bincount(codes, row, len(known) + 1) for row in entries], "<f4")
+    places = arrays.places_in(np.concatenate([nothing, *wanted]), known)
+    sizes = np.array([len(keys) for keys in wanted], np.int64)
+    parts = [figures.take(part, axis=1) for part in np.split(places, np.cumsum(sizes))[:-1]]
     return pa.table(
         {
             "asker": asked["block"],
-            "middle": asked["middle"],
-            "surprisals": arrays.list_column(surprisals, offsets),
+            "shard": asked["shard"],
+            "figures": pa.array([_compress(part) for part in parts], pa.binary()),
+            "n_keys": sizes,
         }
     )
 
 
-def _add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-    distinct, codes = arrays.factorize(_trigrams(block))
-    surprisals = np.empty(len(distinct))
-    surprisals[np.argsort(distinct)] = arrays.list_values(answers.sort_by("middle")["surprisals"])
+def _interpolate(
+    own: np.ndarray, total: np.ndarray | float, freed: np.ndarray | float, lower: np.ndarray
+) -> np.ndarray:
+    """Log chances from discounted counts and what they free. A long word's chance would be 0.0."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mass = np.where(own > 0, np.log(own + freed * np.exp(lower)), np.log(freed) + lower)
+        return np.where(total > 0, mass - np.log(total), lower)
+
+
+def _add_up(block: pa.Table, answers: pa.Table, all_total: float, all_freed: float) -> pa.Table:
+    tokens, places, codes = _padded(block)
+    answers = answers.sort_by("shard")
+    own, total, freed = _figures(answers["figures"], answers["n_keys"].to_pylist())
+    distinct, grams = arrays.factorize(_gram_keys(tokens))
+    ranks = np.empty(len(distinct), np.int32)
+    ranks[np.argsort(distinct)] = np.arange(len(distinct))
+    unigrams, bigrams, trigrams = ranks[grams].reshape(3, -1)
+
+    prices = _decompress(block["prices"][0], len(_hashes(block["tokens"][0])), "<f4").astype(float)
+    chances = _interpolate(own[unigrams[places]], all_total, all_freed, -prices[codes])
+    for shorter, longer in ((unigrams, bigrams), (bigrams, trigrams)):
+        context = shorter[places - 1]
+        sums = total[context].astype(float), freed[context].astype(float)
+        chances = _interpolate(own[longer[places]], *sums, chances)
+
     lengths = arrays.list_values(block["lengths"]).astype(np.int64)
-    totals = np.bincount(arrays.owners_of(lengths), surprisals[codes], len(lengths))
+    totals = np.bincount(arrays.owners_of(lengths), -chances, len(lengths))
     documents = pa.Table.from_struct_array(block["documents"][0].values)
     return documents.append_column("n_tokens", [lengths]).append_column(
         "surprisal", [totals.astype(np.float64)]

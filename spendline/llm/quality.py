@@ -1,8 +1,8 @@
 """Judging documents by their perplexity under a language model of trusted text.
 
-The model is that of :mod:`spendline.llm.kneser_ney`. Its tokens are the commonest words of the
-trusted text and the punctuation marks. Every other word stands for its shape, so that a rare topic
-costs little and broken prose costs much.
+The model is that of :mod:`spendline.llm.kneser_ney`. Its tokens are all words and punctuation.
+A word that the trusted text lacks is priced by :mod:`spendline.llm.spelling`, so that a rare topic
+costs little and nonsense costs much.
 """
 
 import math
@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 
 from spendline.llm import arrays, kneser_ney
 from spendline.llm.kneser_ney import block_schema, pack_block
-from spendline.llm.tables import lookup_side, row_key, stored, without_rows
+from spendline.llm.spelling import Spelling, fit_spelling, spell
+from spendline.llm.tables import lookup_side, row_key, without_rows
 from spendline.llm.words import PUNCTUATION_APART, split_words, word_hashes
 
-# Token ids: the start mark, the loop mark, ASCII punctuation, word shapes, then the vocabulary.
+# Tokens are the hashes of words, the start mark and the loop mark, which is priced like one byte.
 _LOOP = 1
-_FIRST_MARK = 2
-_FIRST_SHAPE = _FIRST_MARK + 128
-_N_KINDS, _N_LENGTHS = 4, 5
-_FIRST_WORD = _FIRST_SHAPE + _N_KINDS * _N_KINDS * _N_LENGTHS
+_LOOP_PRICE = math.log(256)
+_HASH_PRICE = math.log(2**64)
 
 _TOKENS_PER_BLOCK = 1_000_000
 _HELD_OUT_ONE_IN = 8
-_DOCUMENT = "doc_id: long, lang: string, row_key: long, trained: boolean"
+_DOCUMENT = (
+    "doc_id: long, lang: string, row_key: long, text_key: long, trained: boolean, loop_cost: double"
+)
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -44,7 +45,6 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 def judge_quality(
     docs: DataFrame,
     trusted: DataFrame,
-    vocabulary_size: int = 512,
     fence: float = 4.0,
     min_ratio: float = 1.75,
     prior_tokens: int = 48,
@@ -54,9 +54,9 @@ def judge_quality(
     Returns for each row ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, the ``threshold`` that
     applies to it, ``kept`` (not above the threshold) and ``row_key``.
 
-    A language's limit comes from the quantiles of log perplexity over all its documents that the
-    model has not learned from, which include an eighth of the trusted ones. It is the median plus
-    ``fence`` times the distance from the lower quartile, and at least ``min_ratio`` times the
+    A language's limit comes from the quantiles of log perplexity over all its documents whose text
+    the model has not learned from, which include an eighth of the trusted ones. It is the median
+    plus ``fence`` times the distance from the lower quartile, and at least ``min_ratio`` times the
     median perplexity, so a clean corpus loses nothing. A short document is less evidence: it is
     judged as if ``prior_tokens`` tokens of median text were added to it.
 
@@ -64,11 +64,14 @@ def judge_quality(
     own, and a language with nothing to measure has no threshold and keeps all. So does a corpus
     without trusted text. Repeated rows count each time, and a null id is never trusted.
     """
-    scores = stored(_surprisals(docs, trusted, vocabulary_size))
-    per_token = F.try_divide("surprisal", "n_tokens")
+    scores = _surprisals(docs, trusted)
+    per_token = F.try_divide(F.col("surprisal") + F.col("loop_cost"), "n_tokens")
+    # The model knows its own texts by heart, so their copies say nothing about what is usual.
+    learned = lookup_side(scores.where("trained").select("text_key").distinct())
     # Rounding makes the exact quantiles those of a histogram of bounded size.
     quantiles = (
-        scores.where("n_tokens > 0 AND NOT trained")
+        scores.where("n_tokens > 0")
+        .join(learned, "text_key", "left_anti")
         .groupBy(F.col("lang").alias("language"), F.round(per_token, 3).alias("level"))
         .count()
         .groupBy("language")
@@ -96,32 +99,27 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return without_rows(docs, judge_quality(docs, trusted).where("NOT kept"))
 
 
-def encode_tokens(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of one text after the other, and how many each text has.
+def encode_tokens(texts: pa.Array, spelling: Spelling) -> tuple[np.ndarray, ...]:
+    """The tokens of one text after the other, their prices, and each text's length and loop cost.
 
-    A word's shape is the kind of its first and last byte and a rough length. A model with a short
-    memory finds a text that goes round in circles easy, so a token that also stood four and eight
-    places back becomes the loop mark, which is rare in prose.
+    A model with a short memory finds a text that goes round in circles easy, so a token that also
+    stood four and eight places back becomes the loop mark, which is rare in prose, and its text
+    pays for spelling it out.
     """
     words = split_words(texts, PUNCTUATION_APART)
-    hashes, data = word_hashes(words), np.frombuffer(words.data, np.uint8)
-    kinds = np.full(256, -1)
-    for kind, (low, high) in enumerate([b"az", b"AZ", b"09", b"\x80\xff"]):
-        kinds[low : high + 1] = kind
-    first, last = data[words.starts].astype(np.int64), data[words.ends - 1]
-    length = np.minimum((words.ends - words.starts) // 4, _N_LENGTHS - 1)
-    shape = _FIRST_SHAPE + (kinds[first] * _N_KINDS + kinds[last]) * _N_LENGTHS + length
-    tokens = np.where(kinds[first] < 0, _FIRST_MARK + first, shape)
-    known = arrays.places_in(hashes, vocabulary)
-    tokens = np.where(known < 0, tokens, _FIRST_WORD + known)
-    loops = (hashes == np.roll(hashes, 4)) & (hashes == np.roll(hashes, 8))
-    tokens[loops & (arrays.ranges(0, words.counts) >= 8)] = _LOOP
-    return tokens.astype(np.uint16), words.counts
-
-
-def _surprisals(docs: DataFrame, trusted: DataFrame, vocabulary_size: int) -> DataFrame:
-    if not 0 <= vocabulary_size <= kneser_ney.MAX_TOKENS - _FIRST_WORD:
-        raise ValueError(f"vocabulary_size must lie in 0..{kneser_ney.MAX_TOKENS - _FIRST_WORD}")
+    tokens = word_hashes(words)
+    codes = arrays.factorize(tokens)[1]
+    # A token is as likely to be any hash at all as a spelled word, so one key sinks no document.
+    spelled = spelling.surprisals(spell(words, codes))
+    prices = (math.log(2) - np.logaddexp(-spelled, -_HASH_PRICE))[codes]
+    loops = (tokens == np.roll(tokens, 4)) & (tokens == np.roll(tokens, 8))
+    loops &= arrays.ranges(0, words.counts) >= 8
+    loop_costs = arrays.run_sums(prices * loops, words.offsets)
+    tokens[loops], prices[loops] = _LOOP, _LOOP_PRICE
+    return tokens, prices, words.counts, loop_costs
+
+
+def _surprisals(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     marks = lookup_side(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
     held_out = F.pmod(F.xxhash64("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
     texts = (
@@ -131,48 +129,31 @@ def _surprisals(docs: DataFrame, trusted: DataFrame, vocabulary_size: int) -> Da
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("lang").cast("string").alias("lang"),
             row_key().alias("row_key"),
+            F.xxhash64("text").alias("text_key"),
             (F.col("trusted").isNotNull() & ~held_out).alias("trained"),
             "text",
         )
     )
-    vocabulary = _commonest_words(texts.where("trained"), vocabulary_size)
+    spelling = fit_spelling(texts.where("trained"))
     blocks = kneser_ney.store_blocks(
-        texts.mapInArrow(partial(_blocks, vocabulary), block_schema(_DOCUMENT))
+        texts.mapInArrow(partial(_blocks, spelling), block_schema(_DOCUMENT))
     )
-    return kneser_ney.score(blocks, kneser_ney.fit(blocks, _FIRST_WORD + len(vocabulary)))
-
-
-def _commonest_words(texts: DataFrame, how_many: int) -> np.ndarray:
-    commonest = (
-        texts.select("text")
-        .mapInArrow(_count_words, "word long, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .where("count > 1")
-        .orderBy(F.desc("count"), "word")
-        .take(how_many)
-    )
-    return np.array([row.word for row in commonest], np.int64).view(np.uint64)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches):
-        words, codes = arrays.factorize(word_hashes(split_words(batch["text"], PUNCTUATION_APART)))
-        counts = np.bincount(codes, minlength=len(words))
-        yield pa.record_batch({"word": words.view(np.int64), "count": counts})
+    return kneser_ney.score(blocks, kneser_ney.fit(blocks))
 
 
-def _blocks(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(spelling: Spelling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block(parts: list[tuple]) -> pa.RecordBatch:
-        fields, tokens, lengths = zip(*parts)
+        fields, *columns = zip(*parts)
         documents = pa.concat_arrays(fields)
+        tokens, prices, lengths = map(np.concatenate, columns)
         trains = documents.field("trained").to_numpy(zero_copy_only=False)
-        return pack_block(documents, np.concatenate(lengths), trains, np.concatenate(tokens))
+        return pack_block(documents, lengths, trains, tokens, prices)
 
     parts, n_tokens = [], 0
     for batch in arrays.text_slices(batches):
-        tokens, lengths = encode_tokens(batch["text"], vocabulary)
-        parts.append((batch.drop_columns("text").to_struct_array(), tokens, lengths))
+        tokens, prices, lengths, loop_costs = encode_tokens(batch["text"], spelling)
+        fields = batch.drop_columns("text").append_column("loop_cost", pa.array(loop_costs))
+        parts.append((fields.to_struct_array(), tokens, prices, lengths))
         n_tokens += len(tokens) + len(batch)
         if n_tokens >= _TOKENS_PER_BLOCK:
             yield block(parts)

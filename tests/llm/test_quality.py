@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from spendline.llm import kneser_ney, quality
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 from tests.support import frame, rows_of
 
 
@@ -45,7 +46,7 @@ def test_discounts_follow_the_counts_of_counts():
 
 
 def test_sharded_model_equals_the_textbook_one(spark, monkeypatch):
-    monkeypatch.setattr(kneser_ney, "_BLOCKS_PER_LANE", 2)
+    monkeypatch.setattr(kneser_ney, "_BLOCKS_PER_WAVE", 2)
     draw, weights = random.Random(0), [1 / rank for rank in range(1, 60)]
     texts = [draw.choices(range(1, 60), weights, k=draw.randrange(90)) for _ in range(100)]
     texts += [[]] * 20 + [[1, 2, last] for last in range(1, 64)] + [[1, 2]]
@@ -55,12 +56,13 @@ def test_sharded_model_equals_the_textbook_one(spark, monkeypatch):
             np.array([len(texts[n]) for n in numbers]),
             np.array(numbers) < 70,
             np.array(sum((texts[n] for n in numbers), []), int),
+            np.full(sum(len(texts[n]) for n in numbers), math.log(63)),
         )
         for numbers in (range(len(texts))[first : first + 20] for first in range(0, len(texts), 20))
     ]
     table = spark.createDataFrame(pa.Table.from_batches(blocks), kneser_ney.block_schema("n: long"))
     stored = kneser_ney.store_blocks(table)
-    scores = sorted(rows_of(kneser_ney.score(stored, kneser_ney.fit(stored, 64))))
+    scores = sorted(rows_of(kneser_ney.score(stored, kneser_ney.fit(stored))))
     textbook = TextbookModel(texts[:70], 64)
     expected = [-sum(math.log(textbook.chance(gram)) for gram in trigrams(text)) for text in texts]
     surprisals = [surprisal for *_, surprisal in scores]
@@ -82,6 +84,31 @@ def test_junk_goes_and_odd_rows_have_a_verdict(spark):
     assert {row.doc_id for row in verdicts if row.perplexity is None} == {504, 505, 506}
 
 
+def test_nonsense_goes_and_unseen_words_of_the_language_stay(spark):
+    draw = random.Random(3)
+
+    # Made up for the test: the longer words become random letters, at their own length.
+    def garbled(word):
+        return "".join(draw.choices(string.ascii_lowercase, k=len(word))) if len(word) > 4 else word
+
+    clean = [" ".join(prose(n, 200)) for n in range(150)]
+    nonsense = [" ".join(map(garbled, prose(n, 200))) for n in range(500, 510)]
+    rows = numbered(clean + clean[:100] * 3) + numbered(nonsense, 500)
+    trusted = frame(spark, "doc_id long", zip(range(100)))
+    verdicts = quality.judge_quality(documents(spark, rows), trusted).collect()
+    assert {row.doc_id for row in verdicts if not row.kept} == set(range(500, 510))
+
+
+def test_every_word_of_a_large_vocabulary_is_counted(spark):
+    words = [f"w{n}" for n in random.Random(4).sample(range(100_000, 1_000_000), 81_000)]
+    known = [" ".join(words[start : start + 1000]) for start in range(0, 80_000, 1000)]
+    rows = numbered([*known, " ".join(words[:80_000:80]), " ".join(words[80_000:])])
+    trusted = frame(spark, "doc_id long", zip(range(80)))
+    verdicts = quality.judge_quality(documents(spark, rows), trusted)
+    perplexity = dict(rows_of(verdicts.select("doc_id", "perplexity")))
+    assert perplexity[81] > 3 * perplexity[80]
+
+
 def test_without_trusted_text_every_text_stays(spark):
     docs = documents(spark, [(1, "some words", "aa"), (2, "$$$ ###", "aa")])
     assert quality.drop_low_quality(docs, frame(spark, "doc_id long", [])).count() == 2
