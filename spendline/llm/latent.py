@@ -2,7 +2,7 @@
 
 Tasks multiply their passages with a thin matrix and Spark adds the products up, so the matrix of
 passages is never in one place (Halko, Martinsson and Tropp, "Finding structure with randomness",
-2011).
+2011). A term counts once in a passage, so a repeated word cannot drown the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -57,13 +57,17 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes & (_SLOTS - 1)).astype(np.int32)
 
 
-def _term_counts(passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passage, slot and count of each distinct term of a passage. Filling has slot ``_SLOTS``."""
+def _is_first(sorted_rows: np.ndarray) -> np.ndarray:
+    is_first = np.ones(sorted_rows.shape, bool)
+    is_first[:, 1:] = sorted_rows[:, 1:] != sorted_rows[:, :-1]
+    return is_first
+
+
+def _distinct_terms(passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Passage and slot of each distinct term of a passage. Filling has slot ``_SLOTS``."""
     slots = np.sort(passages.spread(_slots(passages.hashes), _SLOTS), axis=1)
-    is_first = np.ones(slots.shape, bool)
-    is_first[:, 1:] = slots[:, 1:] != slots[:, :-1]
-    firsts = np.flatnonzero(is_first)
-    return firsts // PASSAGE_WORDS, slots.ravel()[firsts], np.diff(firsts, append=slots.size)
+    firsts = np.flatnonzero(_is_first(slots))
+    return firsts // PASSAGE_WORDS, slots.ravel()[firsts]
 
 
 class Weights(NamedTuple):
@@ -79,8 +83,8 @@ class Weights(NamedTuple):
 
     def norms(self, passages: Passages) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
-        rows, slots, counts = _term_counts(passages)
-        squares = np.bincount(rows, (counts * self.by_slot[slots]) ** 2, len(passages.grid))
+        rows, slots = _distinct_terms(passages)
+        squares = np.bincount(rows, self.by_slot[slots] ** 2, len(passages.grid))
         return np.sqrt(squares).astype(np.float32)
 
 
@@ -89,7 +93,7 @@ def corpus_weights(texts: DataFrame) -> Weights:
 
     def frequencies(batch: pa.RecordBatch) -> np.ndarray:
         passages = split_passages(batch["text"])
-        counted = np.bincount(_term_counts(passages)[1], minlength=_SLOTS + 1)
+        counted = np.bincount(_distinct_terms(passages)[1], minlength=_SLOTS + 1)
         counted[_SLOTS] = len(passages.grid)
         return counted
 
@@ -109,10 +113,10 @@ class Space(NamedTuple):
 
     def sparse_rows(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """Columns and values of the passages' unit TF-IDF vectors; other terms have value 0."""
-        places = arrays.places_in(passages.hashes, self.terms)
-        weights = np.where(places < 0, 0, self.weights.of(passages.hashes))
-        values = passages.spread(weights, 0) / self.weights.norms(passages)[:, None]
-        return passages.spread(places % len(self.basis), 0), values
+        places = np.sort(passages.spread(arrays.places_in(passages.hashes, self.terms), -1), axis=1)
+        counted = _is_first(places) & (places >= 0)
+        weights = np.where(counted, self.weights.of(self.terms)[places], 0)
+        return places % len(self.basis), weights / self.weights.norms(passages)[:, None]
 
     def project(self, passages: Passages) -> np.ndarray:
         """The latent coordinates of each passage's unit TF-IDF vector."""
