@@ -6,6 +6,7 @@ invoice amounts repeat on every line, so money must be summed from the document
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from spendline.functions.columns import filled, is_true
 from spendline.functions.dates import lead_time_days
 from spendline.functions.status import SLA_DAYS, WARN_DAYS
 from spendline.operators.frames import stack
-from spendline.operators.skew import KeySample, colocate, hot_keys, salted_join
+from spendline.operators.skew import KeySample, bundle, colocate, hot_keys, salted_join
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY
 
@@ -69,15 +70,25 @@ def order_lines(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
     return _with_ending(ekko, "_hdr").join(_with_ending(ekpo, "_itm"), "ebeln")
 
 
+def _attach(rows: DataFrame, documents: DataFrame, keys: list[str]) -> DataFrame:
+    sample = KeySample(documents.select(*keys))
+    hot = sample.hot(keys)
+    bundles = bundle(documents, hot, sample.share_rows, "document")
+    return bundles.unpack(
+        salted_join(
+            rows, bundles.rows, keys, "left", hot_right=hot, right_identity=bundles.identity
+        )
+    )
+
+
 def attach_receipts(items: DataFrame, mseg: DataFrame) -> DataFrame:
     """Each item once per receipt row; an item without receipts stays."""
-    hot = hot_keys(mseg, ITEM_KEY)
-    return salted_join(items, receipt_keys(mseg), ITEM_KEY, "left", hot_right=hot)
+    return _attach(items, receipt_keys(mseg), ITEM_KEY)
 
 
 def attach_invoices(orders: DataFrame, rbkp: DataFrame) -> DataFrame:
     """Each row once per invoice row of its order; a row without invoices stays."""
-    return salted_join(orders, invoice_keys(rbkp), ORDER_KEY, "left", hot_right=hot_orders(rbkp))
+    return _attach(orders, invoice_keys(rbkp), ORDER_KEY)
 
 
 def _delivery_columns(sla_days: int, warn_days: int) -> dict[str, Column]:
@@ -91,35 +102,47 @@ def _delivery_columns(sla_days: int, warn_days: int) -> dict[str, Column]:
 
 
 def procurement_lines(
-    docs: Documents, sla_days: int = SLA_DAYS, warn_days: int = WARN_DAYS
+    docs: Documents,
+    sla_days: int = SLA_DAYS,
+    warn_days: int = WARN_DAYS,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Every line with its header, item, receipt, invoice, lead time and status flags.
 
     Items meet their receipts and headers their invoices before the two halves meet, so the wide,
-    multiplied rows are never shuffled.
+    multiplied rows are never shuffled. The receipts of a hot item and the invoices of a hot order
+    pass the joins as counted bundles and become lines only afterwards. With or without hot keys,
+    a filter or a choice of columns on the result reaches the scans.
+
+    Given a table of ``orders``, all four tables are cut down to those orders before they meet.
     """
-    lines, many_invoices = in_parallel(
-        docs.ekko.sparkSession,
-        [
-            lambda: KeySample(stack(docs.ekpo.select("ebeln"), docs.mseg.select(*ITEM_KEY))),
-            lambda: hot_orders(docs.rbkp),
-        ],
+    spark = docs.ekko.sparkSession
+    line_keys = stack(docs.ekpo.select("ebeln"), docs.mseg.select(*ITEM_KEY))
+    lines, bills = in_parallel(
+        spark, [partial(KeySample, keys) for keys in (line_keys, docs.rbkp.select("ebeln"))]
     )
     many_lines, many_receipts = lines.hot(ORDER_KEY), lines.hot(ITEM_KEY)
-    items, receipts = _with_ending(docs.ekpo.drop("txz01"), "_itm"), receipt_keys(docs.mseg)
-    headers, invoices = _with_ending(docs.ekko, "_hdr"), invoice_keys(docs.rbkp)
-    return (
-        salted_join(
-            salted_join(items, receipts, ITEM_KEY, "left", hot_right=many_receipts),
-            salted_join(headers, invoices, ORDER_KEY, "left", hot_right=many_invoices),
-            ORDER_KEY,
-            hot_left=many_lines,
-            hot_right=many_invoices,
-            left_identity=["ebelp"] if many_receipts is None else (),
-        )
-        .withColumns(_delivery_columns(sla_days, warn_days))
-        .withColumn("is_invoiced", status.is_invoiced("inv_date"))
-        .select(*_OF_HEADER, *_OF_ITEM, *_OF_RECEIPT_AND_INVOICE, *_DERIVED)
+    many_invoices = bills.hot(ORDER_KEY)
+    if orders is not None:
+        docs = Documents(*(table.join(orders, "ebeln", "left_semi") for table in docs))
+
+    receipts = bundle(receipt_keys(docs.mseg), many_receipts, lines.share_rows, "receipt")
+    invoices = bundle(invoice_keys(docs.rbkp), many_invoices, bills.share_rows, "invoice")
+    by_receipt = {"hot_right": many_receipts, "right_identity": receipts.identity}
+    by_invoice = {"hot_right": many_invoices, "right_identity": invoices.identity}
+    items, headers = _with_ending(docs.ekpo, "_itm"), _with_ending(docs.ekko, "_hdr")
+    joined = salted_join(
+        salted_join(items, receipts.rows, ITEM_KEY, "left", **by_receipt),
+        salted_join(headers, invoices.rows, ORDER_KEY, "left", **by_invoice),
+        ORDER_KEY,
+        hot_left=many_lines,
+        left_identity=["ebelp", *receipts.identity],
+        **by_invoice,
+    ).withColumns(
+        _delivery_columns(sla_days, warn_days) | {"is_invoiced": status.is_invoiced("inv_date")}
+    )
+    return invoices.unpack(receipts.unpack(joined)).select(
+        *_OF_HEADER, *_OF_ITEM, *_OF_RECEIPT_AND_INVOICE, *_DERIVED
     )
 
 

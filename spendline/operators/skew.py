@@ -1,12 +1,14 @@
 """Finding keys that hold a large share of a table, and joining on them without a straggler.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and
-never on the right side of a left join. :func:`salted_join` covers the other cases.
+never on the right side of a left join. :func:`salted_join` covers the other cases, and
+:class:`Bundles` let it do so without standing in the way of later filters.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ SHARES = "_shares"
 _SAMPLES_PER_PARTITION = 32
 _SAMPLES_PER_SHARE = 4
 _MAX_SAMPLES = 400_000
+_BUNDLES_PER_SHARE = 8
+_MAX_BUNDLE_ROWS = 100_000
 _MATCHED = "_matched"
 
 
@@ -31,13 +35,16 @@ class KeySample:
     """A sample of a table's key columns, drawn once to tell which keys are hot.
 
     It decides how work is spread and never what is computed. Its size follows the number of
-    shuffle partitions, up to about 400,000 rows, whatever the size of the table.
+    shuffle partitions, up to about 400,000 rows, whatever the size of the table. A share of a hot
+    key has about ``share_rows`` rows.
     """
 
     def __init__(self, keys: DataFrame):
         wanted = min(_SAMPLES_PER_PARTITION * shuffle_partitions(keys.sparkSession), _MAX_SAMPLES)
+        fraction = wanted / max(keys.count(), wanted)
+        self.share_rows = math.ceil(_SAMPLES_PER_SHARE / fraction)
         self._keys = keys
-        self._rows = keys.sample(fraction=wanted / max(keys.count(), wanted), seed=0).toArrow()
+        self._rows = keys.sample(fraction=fraction, seed=0).toArrow()
 
     def hot(self, keys: Sequence[str], nulls: bool = False) -> DataFrame | None:
         """The keys whose rows would fill about half a shuffle partition or more, or else None.
@@ -84,6 +91,50 @@ def with_shares(rows: DataFrame, hot: DataFrame) -> DataFrame:
     )
 
 
+class Bundles(NamedTuple):
+    """A table in which equal rows of a hot key travel as one, with their number in ``copies``.
+
+    However many rows a hot key has, and however alike they are, its bundles differ in their
+    ``identity``. A join can therefore deal them out by content alone, and shuffles only counts.
+    """
+
+    rows: DataFrame
+    identity: tuple[str, ...] = ()
+    copies: str | None = None
+
+    def unpack(self, joined: DataFrame) -> DataFrame:
+        """Repeat each joined row once for every row of its bundle; one without a bundle stays."""
+        if self.copies is None:
+            return joined
+        repeats = F.array_repeat(F.lit(True), F.coalesce(self.copies, F.lit(1)))
+        return joined.withColumn(self.copies, F.explode(repeats)).drop(self.copies, *self.identity)
+
+
+def bundle(rows: DataFrame, hot: DataFrame | None, share_rows: int, name: str) -> Bundles:
+    """Merge the equal rows of hot keys into bundles well below a share. Other rows stay single.
+
+    ``name`` tells the added columns from those of another table in the same join.
+    """
+    if hot is None:
+        return Bundles(rows)
+    tag, copies = f"_{name}_bundle", f"_{name}_copies"
+    size = min(math.ceil(share_rows / _BUNDLES_PER_SHARE), _MAX_BUNDLE_ROWS)
+    keys = F.broadcast(hot.drop(SHARES))
+    bundles = (
+        rows.join(keys, keys.columns, "left_semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias(copies))
+        .withColumn(tag, F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(size))))
+        .select(
+            *rows.columns,
+            F.xxhash64(*rows.columns, tag).alias(tag),
+            F.least(F.col(copies) - F.col(tag), F.lit(size)).cast("int").alias(copies),
+        )
+    )
+    singles = rows.join(keys, keys.columns, "left_anti")
+    return Bundles(bundles.unionByName(singles, allowMissingColumns=True), (tag,), copies)
+
+
 def _scatter(rows: DataFrame, hot: DataFrame, salt: str, identity: Sequence[str]) -> DataFrame:
     # Unlike a random number, content and partition are the same when a lost task runs again.
     # The partition spreads exact copies, which the content alone would keep together.
@@ -114,8 +165,9 @@ def salted_join(
     to every share. Without hot keys this is a plain join. ``hot_left`` and ``hot_right`` come
     from :func:`hot_keys`; for a left join every key in ``hot_right`` must occur in ``right``.
 
-    Where a few columns tell a key's rows apart, name them as that side's identity. Otherwise the
-    deal depends on all columns and the partition, so later filters can't be pushed below it.
+    Where a few columns tell a key's rows apart, or :func:`bundle` has added one, name them as that
+    side's identity. Otherwise the deal depends on all columns and the partition, so later filters
+    can't be pushed below it.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")

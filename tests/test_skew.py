@@ -1,17 +1,20 @@
 """Hot keys change how work is spread, never the result."""
 
+import re
 from datetime import date
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from spendline.catalog import sql_of
 from spendline.operators import ordered
-from spendline.operators.skew import hot_keys, salted_join
+from spendline.operators.skew import bundle, hot_keys, salted_join
 from spendline.plans.delivery import open_order_aging
-from spendline.plans.documents import post_goods_receipts
+from spendline.plans.documents import attach_receipts, post_goods_receipts
 from spendline.plans.reports import procurement_lines
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     frame,
     largest_partition_share,
@@ -117,6 +120,62 @@ def test_a_hot_order_leaves_pruning_and_pushdown_intact(spark, tmp_path):
     assert scan.endswith("ReadSchema: struct<ebeln:string,ebelp:string,matnr:string>")
 
 
+@pytest.mark.parametrize("share_rows", [1, 50, 10_000])
+def test_bundles_are_distinct_and_unpack_to_the_same_rows(spark, share_rows):
+    rows = [("hot", n % 3 or None) for n in range(200)] + [("a", 1), ("a", 1), (None, 2)]
+    table = frame(spark, "key string, value int", rows)
+    bundles = bundle(table, hot_keys(table, ["key"]), share_rows, "own")
+    tags = rows_of(bundles.rows.where("key = 'hot'").select(*bundles.identity))
+    assert len(set(tags)) == len(tags) == {1: 200, 50: 30, 10_000: 3}[share_rows]
+    assert_same_rows(rows_of(bundles.unpack(bundles.rows)), rows)
+
+
+@pytest.fixture(params=["mseg", "rbkp"], ids=["hot item", "much-invoiced order"])
+def lopsided(request, tmp_path):
+    """A third of the receipts or invoices, all alike, belong to one item of one order."""
+    day, numbers = date(2025, 1, 1), range(3000)
+
+    def order(table, number):
+        return str(number % 3 and number if table == request.param else number)
+
+    tables = {
+        "ekko": [{"ebeln": str(n), "lifnr": "V", "bedat": day} for n in numbers],
+        "ekpo": [{"ebeln": str(n), "ebelp": "1", "matnr": "X"} for n in numbers],
+        "mseg": [{"ebeln": order("mseg", n), "ebelp": "1", "budat": day} for n in numbers],
+        "rbkp": [{"ebeln": order("rbkp", n), "bldat": day, "bstat": "A"} for n in numbers],
+    }
+    return write_folder(tmp_path, tables)
+
+
+def scans_of(plan, table):
+    """The pushed filters and the columns of each scan of a table."""
+    found = re.findall(rf"/{table}\.parquet.*PushedFilters: (.*), ReadSchema: struct<(.*)>", plan)
+    assert found
+    return [(pushed, set(re.findall(r"(\w+):", columns))) for pushed, columns in found]
+
+
+def test_hot_receipts_or_invoices_leave_pruning_and_pushdown_intact(spark, lopsided):
+    with settings(spark, WIDE_SHUFFLE | {"spark.sql.maxMetadataStringLength": 999}):
+        lines = procurement_lines(spark, lopsided)
+        narrow = plan_of(lines.where("matnr = 'X' AND lifnr = 'V'").select("ebeln", "sla_zone"))
+        late = plan_of(lines.where("move_type = '101' AND inv_status = 'A'"))
+    assert "_right_share" in narrow and "SPARK_PARTITION_ID" not in narrow
+    ((pushed, columns),) = scans_of(narrow, "ekpo")
+    assert "EqualTo(matnr,X)" in pushed and columns == {"ebeln", "ebelp", "matnr"}
+    ((pushed, columns),) = scans_of(narrow, "ekko")
+    assert "EqualTo(lifnr,V)" in pushed and columns == {"ebeln", "lifnr", "bedat"}
+    assert all("EqualTo(bwart,101)" in pushed for pushed, _ in scans_of(late, "mseg"))
+    assert all("EqualTo(bstat,A)" in pushed for pushed, _ in scans_of(late, "rbkp"))
+
+
+@pytest.mark.parametrize("query", [procurement_lines, attach_receipts])
+def test_the_lines_of_hot_receipts_or_invoices_are_whole_and_spread(spark, lopsided, query):
+    with settings(spark, WIDE_SHUFFLE):
+        lines = query(spark, lopsided)
+        assert largest_partition_share(lines) < 0.15
+        assert_matches_sql(lines, lopsided, sql_of(query))
+
+
 def test_a_much_repeated_notice_does_not_multiply_the_items(spark, tmp_path):
     tables = {
         "ekko": [{"ebeln": "1"}],
