@@ -1,6 +1,6 @@
 """Looking a small batch of keys up in a large table without reading all of it."""
 
-import math
+import heapq
 from functools import reduce
 from operator import or_
 
@@ -14,13 +14,29 @@ _MAX_RANGES = 64
 def near_keys(batch: DataFrame, key: str) -> Column:
     """A condition on ``key`` that holds at least for every value in the batch.
 
-    It is a few ranges, so a Parquet scan of a table sorted by that key skips the rest. A batch
-    with more keys than are worth collecting gets a condition that always holds.
+    It is a few ranges, cut where the keys lie furthest apart, so a Parquet scan of a table sorted
+    by that key skips as much as so few ranges can. The keys are numbers or codes. A batch with
+    more keys than are worth collecting gets a condition that always holds.
     """
     found = batch.select(key).dropna().distinct().take(_MAX_KEYS + 1)
     if not found or len(found) > _MAX_KEYS:
         return F.lit(bool(found))
     values = sorted(row[key] for row in found)
-    step = math.ceil(len(values) / _MAX_RANGES)
-    runs = (values[start : start + step] for start in range(0, len(values), step))
-    return reduce(or_, (F.col(key).between(run[0], run[-1]) for run in runs))
+    places = _as_numbers(values) if isinstance(values[0], str) else values
+    widest = heapq.nlargest(
+        _MAX_RANGES - 1, range(1, len(values)), key=lambda at: places[at] - places[at - 1]
+    )
+    cuts = [0, *sorted(widest), len(values)]
+    ranges = ((values[start], values[end - 1]) for start, end in zip(cuts, cuts[1:]))
+    return reduce(or_, (F.col(key).between(low, high) for low, high in ranges))
+
+
+def _as_numbers(codes: list[str]) -> list[int]:
+    """The codes as numbers in the same order, with the characters in use as digits."""
+    digits = {char: digit for digit, char in enumerate(sorted(set("".join(codes))))}
+    base, width = max(len(digits), 1), max(map(len, codes))
+    return [
+        reduce(lambda number, char: number * base + digits[char], code, 0)
+        * base ** (width - len(code))
+        for code in codes
+    ]

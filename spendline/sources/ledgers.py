@@ -3,20 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendline.sources.arrivals import find_arrivals, marks_of
 from spendline.sources.store import StoredTable
 
 
 def open_ledger(documents: DataFrame, path: str) -> StoredTable:
-    """The table at ``path``, after taking in the input rows that it doesn't hold yet.
+    """The table at ``path``, after taking in the rows of an input table that it doesn't hold yet.
 
-    A row that is sent twice is held twice. ``is_new`` is false for input rows; a job sets it on
-    what it posts.
+    If the input has only gained files, just those are read. Otherwise it is compared with the
+    ledger row by row. A row that is sent twice is held twice. ``is_new`` is false for input rows;
+    a job sets it on what it posts.
     """
     ledger = StoredTable(documents.sparkSession, path)
+    marks = ledger.version().progress.get("files", {})
+    arrivals = find_arrivals({"input": documents}, marks)
     arrived = documents.drop("is_new")
-    if ledger.exists():
+    # The new files of an input that is itself a ledger may be what this very job has posted.
+    if marks and arrivals["input"].only_grew and "is_new" not in documents.columns:
+        arrived = documents.where(arrivals["input"].is_new())
+    elif ledger.exists():
         arrived = arrived.exceptAll(ledger.read().to(arrived.schema))
-    ledger.append(arrived.withColumn("is_new", F.lit(False)))
+    if marks != marks_of(arrivals):
+        ledger.append(arrived.withColumn("is_new", F.lit(False)), files=marks_of(arrivals))
     return ledger
 
 

@@ -37,33 +37,57 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``progress`` holds a job's notes on how far it has come."""
+    """One state of a table. ``progress`` holds a job's notes on how far it has come.
+
+    A version written in a transaction counts only once the file that it ``awaits`` exists.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
     schema: dict | None = None
+    awaits: str | None = None
 
 
 class StoredTable:
     """A table at ``path``. Keyword arguments of a write are saved with it as ``progress``.
 
     With ``tidy``, which suits a stream that writes without end, a folder that this very object
-    wrote is removed once neither the current version nor the one before it uses it.
+    wrote is removed once neither the current version nor the one before it uses it. ``awaits`` is
+    for :mod:`spendline.sources.transactions`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET, tidy: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: FileFormat = PARQUET,
+        tidy: bool = False,
+        awaits: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self.tidy = tidy
+        self.awaits = awaits
         self._own_folders: list[files.NewFolder] = []
         self._seen = Version()
 
     def version(self) -> Version:
         """The current state; number 0 if nothing has been stored yet."""
+        version = self._last_written()
+        while version.awaits not in (None, self.awaits):
+            if files.exists(self.spark, f"{self.path}/{version.awaits}"):
+                break
+            version = self._read_version(version.number - 1)
+        return version
+
+    def _read_version(self, number: int) -> Version:
+        if not number:
+            return Version()
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+
+    def _last_written(self) -> Version:
         seen = self._seen.number
 
         def is_missing(ahead: int) -> bool:
@@ -75,8 +99,7 @@ class StoredTable:
             beyond *= 2
         if beyond > 1:
             ahead = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
-            text = files.read_text(self.spark, self._version_file(seen + ahead))
-            self._seen = Version(**json.loads(text))
+            self._seen = self._read_version(seen + ahead)
         return self._seen
 
     def exists(self) -> bool:
@@ -130,13 +153,18 @@ class StoredTable:
         """Replace the partitions that occur in ``rows``; the others keep their files.
 
         ``partition`` gives each row's partition as a plain label, such as a month or a year.
-        The partitions in ``drop`` leave the table.
+        The partitions in ``drop`` leave the table unless ``rows`` fills them anew.
         """
         before = self.version()
         written = self._write_partitions(rows.withColumn(_PARTITION, partition))
-        newest = {_partition_of(folder): folder for folder in [*before.folders, *written]}
-        folders = [folder for label, folder in newest.items() if label not in drop]
-        self._publish(before, folders, rows.schema, progress)
+        kept = [folder for folder in before.folders if _partition_of(folder) not in drop]
+        newest = {_partition_of(folder): folder for folder in [*kept, *written]}
+        self._publish(before, list(newest.values()), rows.schema, progress)
+
+    def note(self, **progress: object) -> None:
+        """Record progress on a stored table without changing its rows."""
+        before = self.version()
+        self._publish(before, before.folders, StructType.fromJson(before.schema), progress)
 
     def _write_partitions(self, labelled: DataFrame) -> list[str]:
         parent = self._write(labelled.hint("rebalance", _PARTITION), _PARTITION)
@@ -157,7 +185,8 @@ class StoredTable:
     def _publish(
         self, before: Version, folders: list[str], schema: StructType, progress: dict
     ) -> None:
-        after = Version(before.number + 1, folders, before.progress | progress, schema.jsonValue())
+        notes = before.progress | progress
+        after = Version(self._seen.number + 1, folders, notes, schema.jsonValue(), self.awaits)
         files.create_text(self.spark, self._version_file(after.number), json.dumps(asdict(after)))
         self._seen = after
         in_use = {folder.split("/")[0] for folder in [*before.folders, *after.folders]}

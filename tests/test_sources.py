@@ -1,5 +1,7 @@
 """Reading input tables and storing results."""
 
+import os
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
@@ -13,10 +15,20 @@ from spendline import KeyedTable, StoredTable, read_table
 from spendline.jobs.exchange import vendor_master_exchange
 from spendline.operators.lookups import near_keys
 from spendline.sources import files
+from spendline.sources.arrivals import find_arrivals, marks_of
+from spendline.sources.ledgers import open_ledger
 from spendline.sources.readers import MissingColumnsError, conform
 from spendline.sources.scratch import materialize, materialized, shared_folder
+from spendline.sources.transactions import transaction
 from spendline.sources.vendor_csv import VENDOR_COLUMNS, read_vendor_csv
-from tests.support import assert_same_rows, frame, rows_of, stop_before_publishing, write_folder
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_of,
+    stop_before_publishing,
+    write_folder,
+    write_rows,
+)
 
 PAIRS = "key string, value int"
 
@@ -77,6 +89,76 @@ def test_a_stopped_write_leaves_the_old_rows(spark, tmp_path):
     assert rows_of(spark.read.parquet(*table.obsolete_folders())) == [("b", 2)]
 
 
+def test_the_tables_of_a_transaction_change_together_or_not_at_all(spark, tmp_path):
+    folder, names = f"{tmp_path}/tables", ("first", "deeper/second")
+
+    def write(value):
+        with transaction(spark, folder) as draft:
+            written = draft.write({name: frame(spark, PAIRS, [("a", value)]) for name in names})
+            assert rows_of(written["first"]) == [("a", value)]
+            assert value not in seen(folder)
+
+    def seen(root):
+        tables = (StoredTable(spark, f"{root}/{name}") for name in names)
+        return [table.read().first().value for table in tables if table.exists()]
+
+    with stop_before_publishing("_commits"):
+        write(1)
+    assert seen(folder) == []
+    write(2)
+    for stopped_at in ("second", "_commits"):
+        with stop_before_publishing(stopped_at):
+            write(3)
+        assert seen(folder) == [2, 2]
+    first = StoredTable(spark, f"{folder}/first")
+    first.append(frame(spark, PAIRS, [("b", 2)]))
+    assert_same_rows(rows_of(first.read()), [("a", 2), ("b", 2)])
+    write(4)
+    assert seen(shutil.copytree(folder, tmp_path / "copy")) == [4, 4]
+
+
+def add_file(folder, name, vendors, second):
+    path = folder / "lfa1.parquet" / f"{name}.parquet"
+    write_rows(path, "lfa1", [{"lifnr": lifnr} for lifnr in vendors])
+    os.utime(path, (second, second))
+
+
+def test_arrivals_tell_added_files_from_any_other_change(spark, tmp_path):
+    def look(marks):
+        vendors = read_table(spark, str(tmp_path), "lfa1")
+        return vendors, find_arrivals({"lfa1": vendors}, marks)
+
+    add_file(tmp_path, "a", "12", 100)
+    marks = marks_of(look({})[1])
+    assert look(marks)[1]["lfa1"].unchanged
+
+    add_file(tmp_path, "b", "3", 200)
+    vendors, arrivals = look(marks)
+    assert arrivals["lfa1"].only_grew and not arrivals["lfa1"].unchanged
+    new = vendors.where(arrivals["lfa1"].is_new()).select("lifnr")
+    assert rows_of(new) == [("3",)]
+    scan = new._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+    for name, vendors, second in [("backdated", "4", 150), ("a", "125", 300), ("b", "", 200)]:
+        marks = marks_of(look({})[1])
+        add_file(tmp_path, name, vendors, second)
+        assert not look(marks)[1]["lfa1"].only_grew
+
+
+def test_a_ledger_takes_in_added_and_rewritten_files_once(spark, tmp_path):
+    def held():
+        ledger = open_ledger(read_table(spark, str(tmp_path), "lfa1"), f"{tmp_path}/ledger")
+        return "".join(sorted(row.lifnr for row in ledger.read().collect())), ledger.version()
+
+    add_file(tmp_path, "a", "12", 100)
+    assert held() == held()
+    add_file(tmp_path, "b", "23", 200)
+    assert held()[0] == "1223"
+    add_file(tmp_path, "a", "124", 300)
+    assert held()[0] == "12234"
+
+
 def test_the_current_version_is_found_without_going_through_the_history(spark, tmp_path):
     for number in range(1, 1501):
         (tmp_path / f"_version-{number:010d}.json").write_text(f'{{"number": {number}}}')
@@ -105,6 +187,14 @@ def test_a_small_batch_reads_only_part_of_a_sorted_table(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() <= 2000
 
 
+def test_ranges_of_codes_are_cut_at_the_widest_gaps(spark):
+    code = F.format_string("45%08d", "id").alias("ebeln")
+    # Sixty clusters of very different sizes, most of them across a change of the leading digits.
+    numbers = [(1000 * n - 3 + step,) for n in range(1, 61) for step in range(1 + n % 7 * 9)]
+    batch = frame(spark, "id long", numbers).select(code)
+    assert spark.range(70_000).select(code).where(near_keys(batch, "ebeln")).count() == len(numbers)
+
+
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace_partitions(frame(spark, PAIRS, [("a", 1), ("b", 2)]), F.col("key"))
