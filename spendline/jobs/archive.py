@@ -16,14 +16,15 @@ from spendline.operators.flow import distinct_invoices
 from spendline.operators.frames import stack
 from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.readers import Documents, read_tables
-from spendline.sources.schemas import INVOICE_KEY, TIME
+from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY, TIME
 from spendline.sources.scratch import materialize, target_folder
-from spendline.sources.store import StoredTable, partition_label, write_tables
+from spendline.sources.store import StoredTable, partition_label
+from spendline.sources.transactions import Transaction, transaction
 
 Tables = Mapping[str, DataFrame]
 
 ARCHIVE_BEFORE = datetime(2025, 1, 1)
-LIVE = "live"
+LIVE, ARCHIVE = "live", "archive"
 
 # The tables of an order, each with the column that its control total sums.
 CONTROLS = {
@@ -34,7 +35,16 @@ CONTROLS = {
     "payments": "amount",
 }
 
-_ORDER, _LOCATION = "_order", "_location"
+# The columns that identify a document of each table.
+KEYS = {
+    "ekko": ORDER_KEY,
+    "ekpo": ITEM_KEY,
+    "mseg": RECEIPT_KEY,
+    "rbkp": INVOICE_KEY,
+    "payments": ["payment_id"],
+}
+
+_ORDER, _LOCATION, _DOCUMENT = "_order", "_location", "_document"
 
 
 def archive_closed_orders(
@@ -43,38 +53,66 @@ def archive_closed_orders(
     """Archive the orders that were received, invoiced and paid before ``cutoff``, by order year.
 
     The target holds each table under ``live`` and under ``archive``; the result counts what is
-    stored there. Rows leave the live tables only after the archive has been counted. The input
-    must be the full tables, archived orders included: every run divides it anew, so a restart
-    mends a stopped run, and an order that a late document reopens comes back whole.
+    stored there. Every run divides the input together with the documents that only the target
+    still holds, so the input may be the full tables, the live ones or just new documents. An order
+    that a late document reopens comes back whole. All ten tables change in one step, after the
+    archive has been counted.
     """
     tables = dict(zip(CONTROLS, read_tables(spark, folder, *CONTROLS, all_columns=True)))
     target = target_folder(spark, target)
-    if not all(StoredTable(spark, f"{target}/{LIVE}/{name}").exists() for name in tables):
-        write_tables(tables, f"{target}/{LIVE}")
+    if any(StoredTable(spark, f"{target}/{LIVE}/{name}").exists() for name in tables):
+        merges = [partial(_with_stored_documents, target, *table) for table in tables.items()]
+        tables = dict(zip(tables, in_parallel(spark, merges)))
+    else:
+        with transaction(spark, target) as draft:
+            draft.write({f"{LIVE}/{name}": rows for name, rows in tables.items()})
     with_orders = _with_orders(tables)
     closed = materialize(_closed_orders(with_orders, cutoff))
 
-    def archive(name: str) -> tuple[DataFrame, DataFrame]:
+    def divide(draft: Transaction, name: str) -> DataFrame:
         rows, columns = with_orders[name], tables[name].schema
         hot = hot_keys(rows, [_ORDER], nulls=True)
         located = materialize(salted_join(rows, closed, [_ORDER], "left", hot_left=hot))
         staying = located.where(F.isnull(_LOCATION)).to(columns)
-        stored = StoredTable(spark, f"{target}/archive/{name}")
-        stored.replace(located.where(filled(_LOCATION)).drop(_ORDER), partition_by=_LOCATION)
-        if stored.read().count() + staying.count() != tables[name].count():
+        archive, live = draft.table(f"{ARCHIVE}/{name}"), draft.table(f"{LIVE}/{name}")
+        archive.replace(located.where(filled(_LOCATION)).drop(_ORDER), partition_by=_LOCATION)
+        if archive.read().count() + staying.count() != tables[name].count():
             raise ControlTotalError(f"the archive of {name} is incomplete")
-        return stored.read(), staying
-
-    archived, staying = zip(*in_parallel(spark, [partial(archive, name) for name in tables]))
-    live = write_tables(dict(zip(tables, staying)), f"{target}/{LIVE}")
-    return _inventory(
-        {
-            name: stack(
-                live[name].withColumn(_LOCATION, F.lit(LIVE)),
-                rows.withColumn(_LOCATION, partition_label()),
-            )
-            for name, rows in zip(tables, archived)
-        }
+        live.replace(staying)
+        return stack(
+            live.read().withColumn(_LOCATION, F.lit(LIVE)),
+            archive.read().withColumn(_LOCATION, partition_label()),
+        )
+
+    with transaction(spark, target) as draft:
+        stored = in_parallel(spark, [partial(divide, draft, name) for name in tables])
+    return _inventory(dict(zip(tables, stored)))
+
+
+def _with_stored_documents(target: str, name: str, arrived: DataFrame) -> DataFrame:
+    """The input table and the stored documents that it lacks.
+
+    A document on both sides comes from the input, so corrections take effect, unless the target
+    holds more copies of it.
+    """
+    parts = (StoredTable(arrived.sparkSession, f"{target}/{p}/{name}") for p in (LIVE, ARCHIVE))
+    stored, key = stack(arrived.limit(0), *(p.read() for p in parts if p.exists())), KEYS[name]
+    lacking = materialize(
+        stack(
+            stored.select(*key, F.lit(1).alias("copies")),
+            arrived.select(*key, F.lit(-1).alias("copies")),
+        )
+        .groupBy(*key)
+        .agg(F.sum("copies").alias("copies"))
+        .where("copies > 0")
+        .select(F.struct(*key).alias(_DOCUMENT))
+    )
+    if lacking.isEmpty():
+        return arrived
+    # Inside a struct a null equals a null, so a document with an incomplete key is kept too.
+    same = F.struct(*key) == F.col(_DOCUMENT)
+    return materialize(
+        stack(arrived.join(lacking, same, "left_anti"), stored.join(lacking, same, "left_semi"))
     )
 
 

@@ -1,19 +1,25 @@
 """Jobs that keep a table by period and redo only the periods that need it."""
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import checksum, filled, percent
+from spendline.concurrency import in_parallel
+from spendline.functions.columns import checksum, filled, is_true, percent
 from spendline.functions.dates import month_label
 from spendline.functions.money import as_total, total
 from spendline.operators.flow import order_lead_times, procurement_lines
 from spendline.operators.frames import stack
+from spendline.sources.arrivals import Arrivals, find_arrivals, marks_of
 from spendline.sources.readers import Documents, load_documents, read_tables
 from spendline.sources.schemas import ITEM_KEY, TIME
-from spendline.sources.scratch import materialize, target_folder
+from spendline.sources.scratch import materialize, materialized, target_folder
 from spendline.sources.store import StoredTable
+from spendline.sources.transactions import transaction
 
 FIRST_LOAD_BEFORE = datetime(2025, 7, 1)
 UNDATED = "undated"
@@ -28,77 +34,119 @@ def refresh_line_months(
     """Keep the table ``lines`` by order month, rebuilding only months that new documents touch.
 
     A new table is first loaded from the documents entered before ``first_load_before``. The table
-    records a checksum of each month's documents, and a run rebuilds the months whose checksum has
-    changed. So it also catches a table that lags, an item added to an old order, a correction or
-    a removal. Returns each month before and after the refresh.
+    records which input files it has seen, and the work of a refresh follows what became of them:
+
+    - If they are the same, no document and no line is read.
+    - If files were added, their documents name the months to rebuild.
+    - If one was rewritten or removed, any document may have changed, so the stored lines are
+      compared with the input's by a checksum per month.
+
+    Returns each month before and after the refresh, from counts that are kept with the table.
     """
     docs = load_documents(spark, folder)
-    docs = docs._replace(ekpo=docs.ekpo.drop("txz01"))
-    lines = StoredTable(spark, f"{target_folder(spark, target)}/lines")
+    target = target_folder(spark, target)
+    lines = StoredTable(spark, f"{target}/lines")
+    arrivals = find_arrivals(docs._asdict(), lines.version().progress.get("files", {}))
+    marks = marks_of(arrivals)
     if not lines.exists():
-        first = _entered_before(docs, first_load_before)
-        lines.replace_partitions(
-            procurement_lines(first), _order_month(), loaded=_month_checksums(first)
-        )
-    before = lines.read()
+        moment = first_load_before.isoformat()
+        first = Documents(*(rows.where(_is_loaded(name, moment)) for name, rows in _named(docs)))
+        _replace_months(target, procurement_lines(first), None, files=marks, loaded_before=moment)
+        arrivals = {name: Arrivals(mark, mark, True) for name, mark in marks.items()}
+
+    progress = lines.version().progress
+    if "counts" not in progress:
+        progress = {"counts": _month_counts(lines.read())}
+        lines.note(**progress)
+    moment, touched = progress.get("loaded_before"), []
+    if "files" not in progress or not all(found.only_grew for found in arrivals.values()):
+        touched = _differing_months(lines.read(), procurement_lines(docs))
+    elif moment or progress["files"] != marks:
+        touched = _months_of_new_documents(docs, arrivals, moment)
 
-    loaded, current = lines.version().progress.get("loaded", {}), _month_checksums(docs)
-    touched = [month for month in loaded | current if loaded.get(month) != current.get(month)]
     if touched:
-        orders = docs.ekko.where(_order_month().isin(touched))
-        items = materialize(docs.ekpo.join(orders, "ebeln", "left_semi"))
-        rebuilt = procurement_lines(docs._replace(ekko=orders, ekpo=items))
-        lines.replace_partitions(rebuilt, _order_month(), loaded.keys() - current, loaded=current)
-
-    is_after, delivered = F.col("is_after"), F.col("is_gr_posted")
-    return (
-        stack(
-            before.withColumn("is_after", F.lit(False)),
-            lines.read().withColumn("is_after", F.lit(True)),
-        )
-        .groupBy(_order_month().alias("month_label"))
-        .agg(
-            F.count_if(~is_after).alias("lines_before"),
-            F.count_if(is_after).alias("lines_after"),
-            F.count_if(~is_after & delivered).alias("delivered_before"),
-            F.count_if(is_after & delivered).alias("delivered_after"),
-        )
-        .withColumn("refreshed", F.col("month_label").isin(touched))
-    )
+        wanted = docs.ekko.where(_order_month().isin(touched)).select("ebeln")
+        with materialized(wanted, spark) as orders:
+            rebuilt = procurement_lines(docs, orders=orders)
+            _replace_months(target, rebuilt, touched, files=marks, loaded_before=None)
+    elif moment or progress.get("files") != marks:
+        lines.note(files=marks, loaded_before=None)
+    return _month_report(spark, progress["counts"], lines.version().progress["counts"], touched)
 
 
 def _order_month() -> Column:
     return F.coalesce(month_label("bedat"), F.lit(UNDATED))
 
 
-def _entered_before(docs: Documents, moment: datetime) -> Documents:
-    known = F.col("entered_at") < F.lit(moment.isoformat()).cast(TIME)
-    ekko, ekpo, mseg, rbkp = docs
-    return Documents(ekko.where(known), ekpo, mseg.where(known), rbkp.where(known))
+def _named(docs: Documents) -> Iterable[tuple[str, DataFrame]]:
+    return docs._asdict().items()
+
+
+def _is_loaded(table: str, moment: str | None) -> Column:
+    """Whether a load that stopped at ``moment`` took the row. Items have no time of entry."""
+    if moment is None or table == "ekpo":
+        return F.lit(True)
+    return F.col("entered_at") < F.lit(moment).cast(TIME)
+
 
+def _months_of_new_documents(
+    docs: Documents, arrivals: Mapping[str, Arrivals], moment: str | None
+) -> list[str]:
+    """The months with a line that has a document from a new file, or one that a load left out."""
+    new = Documents(
+        *(
+            rows.where(arrivals[name].is_new() | ~is_true(_is_loaded(name, moment)))
+            for name, rows in _named(docs)
+        )
+    )
+    whole_orders = stack(new.ekko.select("ebeln"), new.rbkp.select("ebeln")).distinct()
+    touched_items = stack(
+        new.ekpo.select(*ITEM_KEY),
+        docs.ekpo.join(new.mseg.select(*ITEM_KEY).distinct(), ITEM_KEY, "left_semi"),
+        docs.ekpo.select("ebeln").distinct().join(whole_orders, "ebeln", "left_semi"),
+    )
+    orders = docs.ekko.join(touched_items.select("ebeln").distinct(), "ebeln", "left_semi")
+    return [month for (month,) in orders.select(_order_month()).distinct().collect()]
 
-def _month_checksums(docs: Documents) -> dict[str, str]:
-    """For each order month that has lines, a checksum of the documents on them."""
 
-    def hashed(table: DataFrame, *columns: Column | str) -> DataFrame:
-        return table.select("ebeln", *columns, checksum(*table.columns).alias("part"))
+def _differing_months(stored: DataFrame, current: DataFrame) -> list[str]:
+    def checksums(lines: DataFrame) -> dict:
+        return dict(lines.groupBy(_order_month()).agg(F.sum(checksum(*lines.columns))).collect())
 
-    summed = F.sum("part").alias("part")
-    receipts = hashed(docs.mseg, "ebelp").groupBy(*ITEM_KEY).agg(summed)
-    parts = stack(
-        hashed(docs.ekko, _order_month().alias("month")),
-        hashed(docs.ekpo, F.lit(True).alias("has_items")),
-        receipts.join(docs.ekpo, ITEM_KEY, "left_semi"),
-        hashed(docs.rbkp),
+    old, new = in_parallel(
+        stored.sparkSession, [partial(checksums, lines) for lines in (stored, current)]
     )
-    months = (
-        parts.groupBy("ebeln")
-        .agg(*(F.max(name).alias(name) for name in ("month", "has_items")), summed)
-        .where(filled("month", "has_items"))
-        .groupBy("month")
-        .agg(summed)
+    return [month for month in old | new if old.get(month) != new.get(month)]
+
+
+def _month_counts(lines: DataFrame) -> dict[str, dict[str, int]]:
+    counted = lines.groupBy(_order_month()).agg(F.count("*"), F.count_if("is_gr_posted"))
+    return {month: {"lines": n, "delivered": done} for month, n, done in counted.collect()}
+
+
+def _replace_months(
+    target: str, rows: DataFrame, months: list[str] | None, **progress: object
+) -> None:
+    """Make ``rows`` the lines of these months, or of a new table, and record their counts."""
+    with transaction(rows.sparkSession, target) as draft:
+        lines = draft.table("lines")
+        counts = lines.version().progress.get("counts", {})
+        kept = {month: count for month, count in counts.items() if month not in months}
+        lines.replace_partitions(rows, _order_month(), drop=months or ())
+        lines.note(counts=kept | _month_counts(lines.read(months)), **progress)
+
+
+def _month_report(spark: SparkSession, before: dict, after: dict, touched: list[str]) -> DataFrame:
+    months = sorted(before | after)
+    figures = {
+        f"{figure}_{when}": pa.array([counts.get(m, {}).get(figure, 0) for m in months], pa.int64())
+        for figure in ("lines", "delivered")
+        for when, counts in (("before", before), ("after", after))
+    }
+    refreshed = pa.array([month in touched for month in months], pa.bool_())
+    return spark.createDataFrame(
+        pa.table({"month_label": pa.array(months, pa.string()), **figures, "refreshed": refreshed})
     )
-    return {month: str(value) for month, value in months.collect()}
 
 
 def yearly_kpi_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -7,28 +7,48 @@ from spendline.functions.columns import checksum
 from spendline.functions.money import as_total
 from spendline.operators import changes
 from spendline.operators.lookups import near_keys
+from spendline.sources.arrivals import find_arrivals, marks_of
 from spendline.sources.readers import read_table, read_tables
 from spendline.sources.schemas import ITEM_KEY, ITEM_VALUES
 from spendline.sources.scratch import materialize, materialized, target_folder
 from spendline.sources.store import KeyedTable, StoredTable, write_table
 
 
-def open_item_table(ekpo: DataFrame, target: str, tidy: bool = False) -> KeyedTable:
-    """The table ``items`` in the target folder, which starts as a copy of ``ekpo``."""
+def open_item_table(
+    ekpo: DataFrame, target: str, tidy: bool = False, sort: bool = False
+) -> KeyedTable:
+    """The table ``items`` in the target folder: ``ekpo`` with the changes merged so far.
+
+    If the files of ``ekpo`` are not those that the table was built on, it is built anew and the
+    changes it had taken are applied again. So items that ``ekpo`` has gained, lost or corrected
+    follow, and no earlier change is forgotten. ``sort`` stores the items in key order.
+    """
     items = KeyedTable(ekpo.sparkSession, f"{target}/items", ITEM_KEY, tidy=tidy)
-    if not items.exists():
-        items.replace(changes.unchanged_items(ekpo))
+    marks = marks_of(find_arrivals({"ekpo": ekpo}, {}))
+    if items.version().progress.get("files") != marks:
+        rows = changes.unchanged_items(ekpo)
+        if items.exists():
+            rows = changes.with_changes_of(rows, items.read())
+        items.replace(rows.orderBy(*ITEM_KEY) if sort else rows, files=marks)
     return items
 
 
 def merge_changes(items: KeyedTable, feed: DataFrame) -> None:
     """Merge any part of the feed into the items. Order and repetition of parts don't matter."""
+    items.upsert(changes.changed_items(items.read(), changes.deciding_changes(feed)))
+
+
+def merge_small_batch(items: KeyedTable, feed: DataFrame) -> None:
+    """:func:`merge_changes` for sorted items, of which only those near the batch's are read."""
     with materialized(changes.deciding_changes(feed), items.stored.spark) as deciding:
         items.upsert(changes.changed_items(items.read(near_keys(deciding, "ebeln")), deciding))
 
 
 def merge_item_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Apply the feed's inserts, updates and deletes to the stored items; return those present."""
+    """Apply the feed's inserts, updates and deletes to the stored items; return those present.
+
+    Items without changes have the values of the present ``ekpo``, also on a later run.
+    """
     ekpo, feed = read_tables(spark, folder, "ekpo", "ekpo_changes", all_columns=True)
     items = open_item_table(ekpo, target_folder(spark, target))
     merge_changes(items, feed)

@@ -58,6 +58,14 @@ def changed_items(items: DataFrame, deciding: DataFrame) -> DataFrame:
     )
 
 
+def with_changes_of(items: DataFrame, earlier: DataFrame) -> DataFrame:
+    """All ``items``, after the changes that an ``earlier`` state of the same table records."""
+    applied = earlier.where(filled("change_id")).select(
+        *ITEM_KEY, *_WHEN, "is_deleted", *ITEM_VALUES
+    )
+    return changed_items(items, applied).unionByName(items.join(applied, ITEM_KEY, "left_anti"))
+
+
 def item_versions(changes: DataFrame) -> DataFrame:
     """One row per change that sets values, valid until the item's next change of any kind."""
     values = ["matnr", "menge", "netpr", "netwr"]

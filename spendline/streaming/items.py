@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendline.functions.columns import filled
-from spendline.jobs.item_changes import merge_changes, open_item_table
+from spendline.jobs.item_changes import merge_small_batch, open_item_table
 from spendline.sources.readers import read_table
 from spendline.sources.schemas import ITEM_KEY
 from spendline.streaming.runner import Pace, StreamJob, each_update
@@ -15,13 +15,14 @@ def stream_item_upsert(
     """Keep the table ``items`` in step with the change stream; return the items that changed.
 
     Each stored item records its last change, so the stream itself needs no state. The items
-    are stored in the order of their keys, so a small batch reads only those near its own.
+    are stored in the order of their keys, so a small batch reads only those near its own. A newer
+    ``ekpo`` is taken in at the start of a run.
     """
     job = StreamJob(spark, folder, target, pace)
     feed = job.read("ekpo_changes")
     ekpo = read_table(spark, folder, "ekpo", all_columns=True)
-    items = open_item_table(ekpo.orderBy(*ITEM_KEY), job.target, pace.tidy)
-    job.run(items=each_update(feed, lambda batch: merge_changes(items, batch)))
+    items = open_item_table(ekpo, job.target, pace.tidy, sort=True)
+    job.run(items=each_update(feed, lambda batch: merge_small_batch(items, batch)))
     return (
         items.read()
         .where(filled("change_id"))

@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from spendline import build_session
+from spendline import StoredTable, build_session
+from spendline.catalog import sql_of
 from tests.awkward import awkward_tables
-from tests.support import write_folder
+from tests.support import assert_matches_sql, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +53,23 @@ def awkward_folder(tmp_path_factory, awkward) -> str:
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def target(tmp_path):
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def stored(spark, target):
+    return lambda name: StoredTable(spark, f"{target}/{name}")
+
+
+@pytest.fixture
+def run(spark, awkward_folder, target):
+    """Run a job into the target folder and check its result against its SQL."""
+
+    def run_and_check(job, folder=awkward_folder):
+        assert_matches_sql(job(spark, folder, target), folder, sql_of(job))
+
+    return run_and_check

@@ -1,10 +1,12 @@
 """What the batch jobs store, and how they behave when stopped and run again."""
 
 import json
-from datetime import datetime
+import os
+from datetime import date, datetime
 from functools import partial
 from hashlib import md5
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,36 +26,20 @@ from spendline.jobs import (
 from spendline.plans import documents as document_plans
 from spendline.plans import reports
 from spendline.sources.readers import MissingColumnsError
+from spendline.sources.schemas import SCHEMAS
+from spendline.streaming.items import stream_item_upsert
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    plan_of,
     rows_of,
     run_sql,
     stop_before_publishing,
     write_folder,
+    write_rows,
 )
 
 
-@pytest.fixture
-def target(tmp_path):
-    return str(tmp_path / "target")
-
-
-@pytest.fixture
-def stored(spark, target):
-    return lambda name: StoredTable(spark, f"{target}/{name}")
-
-
-@pytest.fixture
-def run(spark, awkward_folder, target):
-    """Run a job into the target folder and check its result against its SQL."""
-
-    def run_and_check(job, folder=awkward_folder):
-        assert_matches_sql(job(spark, folder, target), folder, sql_of(job))
-
-    return run_and_check
-
-
 def test_report_run_replaces_a_stopped_run_with_the_seven_reports(
     spark, empty_folder, awkward_folder, target, stored, run
 ):
@@ -234,6 +220,67 @@ def test_lines_equal_a_rebuild_after_each_snapshot(spark, snapshots, empty_folde
         assert_matches_sql(stored("lines").read(), folder, sql_of(reports.procurement_lines))
 
 
+def test_a_refresh_without_new_input_reads_no_column(spark, awkward_folder, target):
+    first = rows_of(incremental.refresh_line_months(spark, awkward_folder, target))
+    frames, plans = type(spark.range(0)), []
+    collect = frames.collect
+
+    def record_and_collect(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    with patch.object(frames, "collect", record_and_collect), patch.object(frames, "write", None):
+        again = rows_of(incremental.refresh_line_months(spark, awkward_folder, target))
+    assert again == [(month, n, n, done, done, False) for month, _, n, _, done, _ in first]
+    assert len(plans) == 2 and "ebeln" not in "".join(plans)
+
+
+def test_added_files_rebuild_only_the_months_whose_lines_they_reach(
+    spark, tmp_path, target, stored
+):
+    folder, entered = tmp_path / "input", {"entered_at": datetime(2024, 1, 1), "ebelp": "1"}
+
+    def refresh(second, **tables):
+        for name, rows in tables.items():
+            path = folder / f"{name}.parquet" / f"{second}.parquet"
+            write_rows(path, name, [entered | row for row in rows])
+            os.utime(path, (second, second))
+        with patch.object(incremental, "_differing_months", None):
+            months = incremental.refresh_line_months(spark, str(folder), target).where("refreshed")
+        assert_matches_sql(stored("lines").read(), str(folder), sql_of(reports.procurement_lines))
+        return [row.month_label for row in months.collect()]
+
+    for name in SCHEMAS:
+        write_rows(folder / f"{name}.parquet" / "empty.parquet", name, [])
+    orders = [{"ebeln": str(month), "bedat": date(2024, month, 1)} for month in range(1, 8)]
+    assert refresh(1, ekko=orders, ekpo=[*orders[:6], {"ebeln": "9"}]) == []
+    assert refresh(
+        2,
+        ekko=[{"ebeln": "9"}],
+        ekpo=[{"ebeln": "1", "ebelp": "2"}],
+        mseg=[{"ebeln": "2", "bwart": "101"}, {"ebeln": "3", "ebelp": "unknown"}],
+        rbkp=[{"ebeln": "4", "bstat": ""}, {"ebeln": "7"}],
+    ) == ["2024-01", "2024-02", "2024-04", "undated"]
+    assert refresh(3, ekpo=[{"ebeln": "7"}]) == ["2024-07"]
+
+
+@pytest.mark.parametrize("job", [item_changes.merge_item_changes, stream_item_upsert])
+def test_stored_items_follow_an_item_table_that_grows_changes_and_shrinks(
+    spark, awkward, tmp_path, target, job
+):
+    corrected = [item | {"menge": 77, "txz01": "corrected"} for item in awkward["ekpo"][::3]]
+    for ekpo in (awkward["ekpo"][::2], awkward["ekpo"], corrected):
+        if Path(target).exists():
+            write_rows(tmp_path / "input/ekpo.parquet", "ekpo", ekpo)
+        else:
+            folder = write_folder(tmp_path / "input", awkward | {"ekpo": ekpo})
+        job(spark, folder, target)
+        items = KeyedTable(spark, f"{target}/items", ["ebeln", "ebelp"]).read()
+        columns, expected = run_sql(folder, sql_of(item_changes.merge_item_changes))
+        assert_same_rows(rows_of(items.where("NOT is_deleted").select(*columns)), expected)
+    assert items.where("txz01 = 'corrected'").count() == len(corrected)
+
+
 def test_ledgers_hold_every_input_row_and_each_posting_once(spark, snapshots, target, stored):
     for folder in snapshots:
         documents.document_posting_run(spark, folder, target)
@@ -333,3 +380,32 @@ def test_a_stopped_archive_run_loses_no_row_and_a_restart_doubles_none(
         live, archived = (rows_of(stored(f"{part}/{name}").read()) for part in ("live", "archive"))
         assert archived
         assert_same_rows(live + archived, rows_of(read_table(spark, awkward_folder, name)))
+
+
+def test_archiving_its_own_live_tables_keeps_the_archive(spark, awkward_folder, target, run):
+    run(archive.archive_closed_orders)
+    again = archive.archive_closed_orders(spark, f"{target}/live", target)
+    assert_matches_sql(again, awkward_folder, sql_of(archive.archive_closed_orders))
+
+
+def test_a_late_document_alone_brings_its_archived_order_back_whole(
+    spark, awkward, tmp_path, target, stored, run
+):
+    def rows_of_order(part):
+        tables = (stored(f"{part}/{name}").read() for name in ("ekko", "mseg", "rbkp"))
+        return [table.where(table.ebeln == order).count() for table in tables]
+
+    run(archive.archive_closed_orders)
+    order = stored("archive/ekko").read().first().ebeln
+    archived = rows_of_order("archive")
+    late = {"mblnr": "late", "zeile": "1", "ebeln": order, "entered_at": datetime(2025, 6, 1)}
+    only_late = write_folder(tmp_path / "late", {"mseg": [late]})
+    with stop_before_publishing("live/mseg"):
+        archive.archive_closed_orders(spark, only_late, target)
+    assert (rows_of_order("archive"), rows_of_order("live")) == (archived, [0, 0, 0])
+
+    everything = write_folder(tmp_path / "all", awkward | {"mseg": [*awkward["mseg"], late]})
+    for _ in range(2):
+        result = archive.archive_closed_orders(spark, only_late, target)
+        assert_matches_sql(result, everything, sql_of(archive.archive_closed_orders))
+    assert rows_of_order("archive") == [0, 0, 0]
