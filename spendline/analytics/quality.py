@@ -12,94 +12,111 @@ from spendline.functions.money import as_total, total
 from spendline.functions.text import identifier_key
 from spendline.operators.frames import stack
 from spendline.operators.ordered import previous, scan_table
-from spendline.operators.skew import colocate, hot_keys, salted_join
+from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY
 from spendline.sources.scratch import materialize
 
-# The audit's rules by the table whose rows they check, each with the condition that breaks it.
+# The audit's rules by the table they check, each with how many of an entry's rows break it.
 RULES = {
     "ekko": {
-        "order_undated": "bedat IS NULL",
-        "order_without_items": "NOT in_ekpo",
-        "order_unknown_vendor": "vendor IS NULL",
+        "order_undated": "if(day IS NULL, n_rows, 0)",
+        "order_without_items": "if(NOT in_ekpo, n_rows, 0)",
+        "order_unknown_vendor": "if(flawed, n_rows, 0)",
     },
     "ekpo": {
-        "item_without_order": "NOT in_ekko",
-        "item_value_mismatch": "misvalued",
-        "item_plant_mismatch": "werks != order_plant",
+        "item_without_order": "if(NOT in_ekko, n_rows, 0)",
+        "item_value_mismatch": "if(flawed, n_rows, 0)",
+        "item_plant_mismatch": "if(werks != order_plant, n_rows, 0)",
     },
     "mseg": {
-        "receipt_repeated": "is_repeat",
-        "receipt_without_item": "NOT has_item",
-        "receipt_before_order": "budat < bedat",
+        "receipt_repeated": "n_repeats",
+        "receipt_without_item": "if(NOT has_item, n_rows, 0)",
+        "receipt_before_order": "if(day < order_day, n_rows, 0)",
     },
     "rbkp": {
-        "invoice_repeated": "is_repeat",
-        "invoice_without_order": "NOT in_ekko",
-        "invoice_without_receipt": "in_ekko AND NOT in_mseg",
+        "invoice_repeated": "n_repeats",
+        "invoice_without_order": "if(NOT in_ekko, n_rows, 0)",
+        "invoice_without_receipt": "if(in_ekko AND NOT in_mseg, n_rows, 0)",
     },
 }
 
+# A bit for each table, so that one number tells in which of them an order occurs.
+_BITS = {table: 1 << place for place, table in enumerate(RULES)}
+
 
 def _marked(keys: DataFrame, marker: str) -> DataFrame:
     return keys.withColumn(marker, F.lit(True))
 
 
 def _is_from(table: str) -> Column:
-    return F.col("table") == table
+    return F.col("source") == _BITS[table]
 
 
 def _audit_entries(docs: Documents, vendors: DataFrame) -> DataFrame:
-    """The rows of all four tables, counted in ``rows``, with what their item and order show.
+    """The four tables in a few shared columns. ``flawed`` is what a row shows by itself."""
+    headers = docs.ekko.join(_marked(vendors.select("lifnr"), "vendor"), "lifnr", "left")
+    tables = {
+        "ekko": headers.selectExpr("ebeln", "werks", "bedat AS day", "vendor IS NULL AS flawed"),
+        "ekpo": docs.ekpo.selectExpr(*ITEM_KEY, "werks", "netwr != menge * netpr AS flawed"),
+        "mseg": docs.mseg.selectExpr(*ITEM_KEY, "budat AS day", "mblnr AS number", "zeile AS part"),
+        "rbkp": docs.rbkp.selectExpr("ebeln", "belnr AS number", "string(gjahr) AS part"),
+    }
+    return stack(*(rows.withColumn("source", F.lit(_BITS[name])) for name, rows in tables.items()))
+
 
-    Each table is read once. Rows are merged before each window, which leaves an item or order at
-    most a row per day and plant.
+def _with_item_and_order(entries: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """The entries with ``n_rows``, ``n_repeats`` and what their item and their order show.
+
+    Without a hot order, one shuffle and one sort serve both windows. With one, entries are merged
+    before each window, which leaves an item or order at most a row per day and plant.
     """
+    counts, document = ["n_rows", "n_repeats"], ["source", "number", "part"]
 
-    def merged(entries: DataFrame, *dropped: str) -> DataFrame:
-        kept = entries.drop("rows", *dropped).columns
-        return entries.groupBy(*kept).agg(F.sum("rows").alias("rows"))
+    def without(rows: DataFrame, *columns: str) -> DataFrame:
+        if hot is None:
+            return rows.drop(*columns)
+        kept = rows.drop(*columns, *counts).columns
+        return rows.groupBy(*kept).agg(*(F.sum(name).alias(name) for name in counts))
 
-    misvalued = F.col("netwr") != F.col("menge") * F.col("netpr")
-    headers = docs.ekko.join(_marked(vendors.select("lifnr"), "vendor"), "lifnr", "left")
-    tables = {
-        "ekko": headers.select("ebeln", "bedat", "vendor", F.col("werks").alias("order_plant")),
-        "ekpo": docs.ekpo.select(*ITEM_KEY, "werks", misvalued.alias("misvalued")),
-        "mseg": docs.mseg.select(*ITEM_KEY, *RECEIPT_KEY, "budat"),
-        "rbkp": docs.rbkp.select("ebeln", *INVOICE_KEY),
-    }
-    entries = stack(*(rows.withColumn("table", F.lit(name)) for name, rows in tables.items()))
-    hot = hot_keys(stack(*(table.select("ebeln") for table in docs)), ORDER_KEY, nulls=True)
-    documents = (
-        colocate(entries, ORDER_KEY, hot)
-        .groupBy(*entries.columns)
-        .count()
-        .selectExpr("*", "stack(2, false, 1L, true, count - 1) AS (is_repeat, rows)")
-    )
     item, order = Window.partitionBy(*ITEM_KEY), Window.partitionBy("ebeln")
-    per_item = merged(documents, "count", *RECEIPT_KEY, *INVOICE_KEY).withColumn(
-        "has_item", F.bool_or(_is_from("ekpo")).over(item)
-    )
-    return merged(per_item, "ebelp").withColumns(
-        {f"in_{name}": F.bool_or(_is_from(name)).over(order) for name in ("ekko", "ekpo", "mseg")}
-        | {name: F.max(name).over(order) for name in ("bedat", "order_plant")}
+    if hot is None:
+        item = item.orderBy(*document)
+        is_repeat = F.lag(F.struct(*document)).over(item) == F.struct(*document)
+        of_copies = {"n_rows": F.lit(1), "n_repeats": is_repeat.cast("int")}
+        entries = entries.repartition("ebeln")
+    else:
+        of_copies = {}
+        copies = entries.groupBy(*entries.columns).agg(F.count("*").alias("n_rows"))
+        entries = without(copies.withColumn("n_repeats", F.col("n_rows") - 1), "number", "part")
+    entries = entries.withColumns(of_copies | {"has_item": F.bool_or(_is_from("ekpo")).over(item)})
+
+    def of_header(column: str) -> Column:
+        return F.max(F.when(_is_from("ekko"), F.col(column))).over(order)
+
+    of_order = {"order_day": of_header("day"), "order_plant": of_header("werks")}
+    return (
+        without(entries, "ebelp")
+        .withColumns(of_order | {"sources": F.bit_or("source").over(order)})
+        .selectExpr("*", *(f"(sources & {bit}) > 0 AS in_{name}" for name, bit in _BITS.items()))
     )
 
 
 def document_quality_audit(docs: Documents, vendors: DataFrame) -> DataFrame:
     """One row per rule in ``RULES``: the rows checked and those that break it."""
-    verdicts = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            tally("rows", _is_from(table)).alias("checked_rows"),
-            tally("rows", _is_from(table) & F.expr(broken)).alias("bad_rows"),
-        )
+    hot = hot_keys(stack(*(table.select("ebeln") for table in docs)), ORDER_KEY, nulls=True)
+    entries = _with_item_and_order(_audit_entries(docs, vendors), hot)
+
+    def summed(count: str, table: str) -> str:
+        return f"zeroifnull(sum({count}) FILTER (WHERE source = {_BITS[table]}))"
+
+    verdicts = ", ".join(
+        f"'{rule}', {summed('n_rows', table)}, {summed(broken, table)}"
         for table, rules in RULES.items()
         for rule, broken in rules.items()
-    ]
-    counted = _audit_entries(docs, vendors).agg(F.array(*verdicts).alias("verdicts"))
-    return counted.select(F.inline("verdicts"))
+    )
+    n_rules = sum(map(len, RULES.values()))
+    return entries.selectExpr(f"stack({n_rules}, {verdicts}) AS (rule, checked_rows, bad_rows)")
 
 
 def orphan_documents(docs: Documents) -> Documents:
