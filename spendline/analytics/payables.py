@@ -33,14 +33,19 @@ def _invoiced_per_order(rbkp: DataFrame) -> DataFrame:
     return invoices.groupBy("ebeln").agg(total("netwr").alias("invoiced_amount"))
 
 
-def receipt_invoice_balance(docs: Documents) -> DataFrame:
-    """The accrual list: orders whose receipts, at order prices, differ from their invoices."""
-    received = (
-        item_movements(docs.mseg)
-        .join(docs.ekpo.select(*ITEM_KEY, "netpr"), ITEM_KEY)
+def received_values(ekpo: DataFrame, mseg: DataFrame) -> DataFrame:
+    """Each received order's ``received_value``: its receipts less reversals, at order prices."""
+    return (
+        item_movements(mseg)
+        .join(ekpo.select(*ITEM_KEY, "netpr"), ITEM_KEY)
         .groupBy("ebeln")
         .agg(total(F.col("quantity") * F.col("netpr")).alias("received_value"))
     )
+
+
+def receipt_invoice_balance(docs: Documents) -> DataFrame:
+    """The accrual list: orders whose receipts, at order prices, differ from their invoices."""
+    received = received_values(docs.ekpo, docs.mseg)
     balance = F.col("balance")
     side = F.when(balance > 0, "received_not_invoiced").otherwise("invoiced_not_received")
     return (

@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date, datetime
+from decimal import Decimal
 
 from spendline.catalog import Query, all_queries
 from spendline.session import build_session
@@ -14,6 +15,7 @@ _READERS = {
     str: str,
     int: int,
     float: float,
+    Decimal: lambda text: Decimal(str(float(text))),
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     int | None: lambda text: None if text == "none" else int(text),
