@@ -46,14 +46,19 @@ def _identifier_links(lfa1: DataFrame) -> DataFrame:
     return links.where("a != b").select("a", "b")
 
 
-def duplicate_vendor_clusters(lfa1: DataFrame, ekko: DataFrame) -> DataFrame:
-    """Each vendor's firm: all codes linked to it through shared tax numbers or bank accounts."""
+def with_firms(lfa1: DataFrame) -> DataFrame:
+    """Each ``lifnr`` with a ``component`` that it shares with just the other codes of its firm."""
     components = connected_components(_identifier_links(lfa1)).withColumnRenamed("node", "lifnr")
-    members = materialize(
-        lfa1.join(components, "lifnr", "left")
-        .join(vendor_spend(ekko), "lifnr", "left")
-        .select("lifnr", F.coalesce("component", "lifnr").alias("component"), "spend")
+    return (
+        lfa1.select("lifnr")
+        .join(components, "lifnr", "left")
+        .withColumn("component", F.coalesce("component", "lifnr"))
     )
+
+
+def duplicate_vendor_clusters(lfa1: DataFrame, ekko: DataFrame) -> DataFrame:
+    """Each vendor's firm: all codes linked to it through shared tax numbers or bank accounts."""
+    members = materialize(with_firms(lfa1).join(vendor_spend(ekko), "lifnr", "left"))
     clusters = members.groupBy("component").agg(
         F.min("lifnr").alias("cluster_lifnr"),
         F.count("*").alias("cluster_size"),

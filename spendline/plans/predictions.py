@@ -14,6 +14,7 @@ from spendline.models import (
     item_groups,
     lead_time,
     rate_changes,
+    second_sources,
     segments,
 )
 from spendline.sources.readers import load_documents, read_table, read_tables
@@ -80,3 +81,11 @@ def cash_outflow_forecast(
     """What orders already placed will cost each organisation in each of the next 13 weeks."""
     tables = read_tables(spark, folder, "ekko", "rbkp", "payments", "payment_terms")
     return cash_flow.cash_outflow_forecast(*tables, cutoff)
+
+
+def second_source_suggestions(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF, n_suggestions: int = 5
+) -> DataFrame:
+    """For each material, the vendors that are likeliest to become a further source of it."""
+    ekko, ekpo = read_tables(spark, folder, "ekko", "ekpo")
+    return second_sources.second_source_suggestions(ekko, ekpo, cutoff, n_suggestions)
