@@ -3,7 +3,8 @@
 Money is owed on *positions*: invoices, which payments reduce, and orders, which invoices reduce. A
 position's state is how much of it is left and how far it is from falling due. The model looks back
 at earlier weeks to see what share of their value the positions in each state went on to cost in
-each week after, and applies those shares to the positions of today.
+each week after, and applies those shares to the positions of today. A state that never occurred
+takes the shares of the closest coarser one that did.
 """
 
 from datetime import date, timedelta
@@ -26,7 +27,8 @@ WEEKS = 13
 
 # The past weeks, counted from the cutoff, whose outcome is complete: every other one of a year.
 _LOOK_BACK = range(-WEEKS, -WEEKS - 53, -2)
-_STATE = ["kind", "has_discount", "quarters_left", "due_in"]
+# The parts of a state, from the most telling to the least. A coarser state keeps only the first.
+_STATE = ["is_open", "kind", "quarters_left", "due_in", "has_discount"]
 
 
 def cash_outflow_forecast(
@@ -126,6 +128,7 @@ def _states(positions: DataFrame, weeks: list[int]) -> DataFrame:
             {
                 # A position without a value has a state of its own, whose shares are amounts.
                 "value": F.coalesce(F.nullifzero("netwr").cast("double"), F.lit(1.0)),
+                "is_open": left > 1 / 8,
                 "quarters_left": _coarser_beyond(4 * left, 4),
                 "due_in": _coarser_beyond(F.col("due") - F.col("origin"), WEEKS),
             }
@@ -156,11 +159,31 @@ def _expected(positions: DataFrame) -> DataFrame:
         .agg(_exact_sum(F.col("cash") / value * weight).alias("cost"))
         .where(F.col("week").between(0, WEEKS - 1))
     )
+    history = materialize(
+        stack(outcomes, past.groupBy("state").agg(_exact_sum(weight).alias("seen")))
+    ).select("*", _coarser_states())
+    seen = history.groupBy("coarser").agg(_exact_sum(F.col("seen")).alias("seen"))
+    costs = history.where(filled("week")).groupBy("coarser", "week")
     return (
         _states(positions, [0])
         .groupBy("ekorg", state)
         .agg(_exact_sum(value).alias("value"))
-        .join(past.groupBy("state").agg(_exact_sum(weight).alias("seen")), "state")
-        .join(outcomes, "state")
+        .select("*", _coarser_states())
+        .join(seen, "coarser")
+        .groupBy("ekorg", "state", "value")
+        .agg(F.min_by(F.struct("coarser", "seen"), "level").alias("closest"))
+        .select("ekorg", "value", "closest.*")
+        .join(costs.agg(_exact_sum(F.col("cost")).alias("cost")), "coarser")
         .select("ekorg", "week", (value * ratio("cost", "seen")).try_cast(TOTAL).alias("expected"))
     )
+
+
+def _coarser_states() -> Column:
+    """A row for each ``level``, with ``state`` less that many of its last parts as ``coarser``."""
+
+    def reduced(kept: list[str]) -> Column:
+        return F.struct(*(F.when(F.lit(n in kept), F.col("state")[n]).alias(n) for n in _STATE))
+
+    sizes = range(len(_STATE), 0, -1)
+    levels = (reduced(_STATE[:size]).withField("n_parts", F.lit(size)) for size in sizes)
+    return F.posexplode(F.array(*levels)).alias("level", "coarser")

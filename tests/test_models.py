@@ -1,7 +1,7 @@
 """Models are accurate on held-out documents, blind to the future and safe on odd input."""
 
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import numpy as np
@@ -23,7 +23,7 @@ from spendline.models.rate_changes import DIMENSIONS, on_time_change_drivers
 from spendline.models.segments import vendor_segments
 from spendline.plans import predictions
 from spendline.sources.readers import read_tables
-from tests.support import assert_same_rows, frame, run_sql
+from tests.support import assert_same_rows, frame, run_sql, write_folder
 
 NEW_ORDERS = """
     FROM ekko LEFT JOIN (SELECT ebeln, min(budat) AS budat FROM mseg GROUP BY ebeln) USING (ebeln)
@@ -272,3 +272,21 @@ def test_cash_forecast_beats_the_mean_without_seeing_later_entries(spark, data_d
     baseline = actual.groupby(rows.ekorg).transform("mean")
     assert (rows.forecast_amount - actual).abs().sum() <= 0.6 * (baseline - actual).abs().sum()
     assert rows.forecast_amount.tolist() == blind.forecast_amount.tolist()
+
+
+def test_an_invoice_in_a_state_never_seen_is_forecast_from_a_coarser_one(spark, tmp_path):
+    def invoice(number, entered):
+        dates = {"bldat": entered.date(), "entered_at": entered}
+        return {"belnr": number, "gjahr": 2025, "ebeln": number, "netwr": 100} | dates
+
+    placed = {"ekorg": "1", "netwr": 100, "entered_at": datetime(2023, 1, 1)}
+    paid = {"paid_on": date(2025, 4, 2), "entered_at": datetime(2025, 4, 2), "amount": 100}
+    tables = {
+        "ekko": [placed | {"ebeln": code, "lifnr": code} for code in ("old", "new")],
+        "rbkp": [invoice("old", datetime(2025, 3, 31)), invoice("new", datetime(2025, 6, 30))],
+        "payments": [paid | {"payment_id": 1, "belnr": "old", "gjahr": 2025}],
+        # No earlier invoice came with a discount.
+        "payment_terms": [{"lifnr": "new", "discount_pct": 2}],
+    }
+    weeks = predictions.cash_outflow_forecast(spark, write_folder(tmp_path, tables))
+    assert weeks.orderBy("week_start").first().forecast_amount == approx(100, abs=1)
