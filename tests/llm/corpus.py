@@ -16,7 +16,8 @@ _SHORT_WORDS = "the of and to in is it as".split()
 # Names that the operators use for their own columns.
 CLASHING = (
     "row row_key text_key words tokens score spans masked node id count label length piece start "
-    "offset slot shard kept trusted trained turn tie removed rate weight content number"
+    "offset slot shard kept trusted trained turn tie removed rate weight content number "
+    "node digest runs rank window component signature"
 ).split()
 
 ODD_TEXTS = [
