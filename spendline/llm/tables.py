@@ -1,14 +1,18 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendline.sources.scratch import materialize
+from spendline.operators.skew import SHARES, salted_join, shuffle_partitions
+from spendline.sources.scratch import materialize, materialized
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BROADCAST_ROWS = 1_000_000
+_SAMPLES_PER_PARTITION = 32
+_SAMPLES_PER_SHARE = 4
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -16,15 +20,54 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action of the block remove its shuffle files when it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and free the shuffle files behind them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stored` for a large table, whose files are removed when the block ends."""
+    with ExitStack() as until_the_end:
+        with freeing_shuffles(rows.sparkSession):
+            table = until_the_end.enter_context(materialized(rows, rows.sparkSession))
+        yield table
+
+
+def spread_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sampled: DataFrame | None = None,
+) -> DataFrame:
+    """Join a table with one row per key, salting the keys that would fill half a partition.
+
+    They are found in a sample of ``rows``, or of a cheaper table with the same keys. There are at
+    most about two for each partition, and no row leaves the JVM.
+    """
+    own_keys = (rows if sampled is None else sampled).select(*keys)
+    wanted = _SAMPLES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hot = stored(
+        own_keys.sample(fraction=wanted / max(own_keys.count(), wanted), seed=0)
+        .groupBy(*keys)
+        .count()
+        .where(F.col("count") >= _SAMPLES_PER_PARTITION // 2)
+        .select(*keys, F.ceil(F.col("count") / _SAMPLES_PER_SHARE).alias(SHARES))
+    )
+    return salted_join(rows, per_key, keys, how, hot_left=None if hot.isEmpty() else hot)
 
 
 def lookup_side(narrow_rows: DataFrame) -> DataFrame:
@@ -54,3 +97,8 @@ def lower_ascii(text: Column) -> Column:
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
+
+
+def single_spaced(text: Column) -> Column:
+    """The words that ASCII white space separates, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
