@@ -48,6 +48,20 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct 64-bit hashes, each hash's place among them, and where each first is."""
+    # Values sort much faster than places, and with its place in its last bits a hash hardly moves.
+    mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)
+    order = (np.sort(tagged) & mask).view(np.int64)
+    order = order[np.argsort(hashes[order], kind="stable")]
+    in_order = hashes[order]
+    edges = run_offsets(in_order)
+    places = np.empty(len(hashes), np.int64)
+    places[order] = owners_of(np.diff(edges))
+    return in_order[edges[:-1]], places, order[edges[:-1]]
+
+
 def places_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """The place of each value among the known ones, or -1."""
     return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()

@@ -2,62 +2,63 @@
 
 The probability of a token needs the counts of the three n-grams that it ends and the totals of
 their contexts (Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling", 1998). Tokens and n-grams are 64-bit hashes, so the vocabulary has no limit, and the
-table is sharded by the hash of the whole n-gram, so a common token makes no large shard. A block of
-documents asks once for each of its distinct n-grams, and adds up the answers by document.
+modeling", 1998). Tokens and n-grams are 64-bit hashes, so the vocabulary has no limit. Each n-gram
+has three figures: its count, and as a context the total and the discounts of what follows it.
+
+The counts lie in the shards of :mod:`spendline.llm.gram_shards`, and the documents in blocks. Both
+are bucketed tables, so only the questions and replies between them are ever shuffled.
 """
 
-import math
 from collections.abc import Iterator, Mapping
-from functools import partial, reduce
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from spendline.llm import arrays
-from spendline.llm.tables import stored
+from spendline.llm import arrays, gram_shards
+from spendline.llm.gram_shards import MERGED, MESSAGE, SHARD, pack_numbers, unpack_numbers
+from spendline.llm.tables import bucketed_table, stored, stored_briefly
 
 # The token that pads the context at the start of a document, and is never predicted.
 START = 0
 
+_ORDERS = (1, 2, 3)
 _EMPTY_GRAM = np.uint64(0x9E3779B97F4A7C15)
-_ENTRIES_AT_ONCE = 500_000
-_BLOCKS_PER_WAVE = 32
-_MAX_WAVES = 4
 
 
-class Model(NamedTuple):
-    """Tables of n-grams, each with a discounted ``own`` count or the ``total`` and ``freed`` counts
-    of what follows it, and those two figures for the empty context."""
+class Smoothing(NamedTuple):
+    """The discounts of each order, and the total and discounts of the empty context."""
 
-    tables: list[DataFrame]
+    discounts: dict[int, np.ndarray]
     total: float
     freed: float
 
 
-_TOKENS = ("first", "middle", "last")
-_FIGURES = ("own", "total", "freed")
+class Model(NamedTuple):
+    """A table with one row for each order and shard of the counts."""
+
+    shards: DataFrame
+    n_shards: int
+    smoothing: Smoothing
 
 
 def block_schema(fields: str) -> str:
     """The columns of :func:`pack_block`, for documents that carry these fields."""
     return (
         f"documents array<struct<{fields}>>, lengths array<int>, "
-        "trains array<boolean>, tokens binary, prices binary, codes binary"
+        "tokens binary, prices binary, codes binary"
     )
 
 
 def pack_block(
-    documents: pa.StructArray,
-    lengths: np.ndarray,
-    trains: np.ndarray,
-    tokens: np.ndarray,
-    prices: np.ndarray,
+    documents: pa.StructArray, lengths: np.ndarray, tokens: np.ndarray, prices: np.ndarray
 ) -> pa.RecordBatch:
-    """One row for many documents, with their tokens and whether the model learns from each.
+    """One row for one or more documents and their tokens.
 
     A token's price is its surprisal in nats under the distribution that unigrams fall back on.
     """
@@ -71,19 +72,13 @@ def pack_block(
         {
             "documents": arrays.list_column(documents, whole),
             "lengths": arrays.list_column(lengths.astype(np.int32), whole),
-            "trains": arrays.list_column(trains, whole),
             "tokens": [distinct[order].tobytes()],
-            "prices": [_compress(price_list[order])],
-            "codes": [_compress(np.argsort(order).astype("<i4")[codes])],
+            "prices": [pack_numbers(price_list[order])],
+            "codes": [pack_numbers(np.argsort(order).astype("<i4")[codes])],
         }
     )
 
 
-def store_blocks(blocks: DataFrame) -> DataFrame:
-    """Number the rows of :func:`pack_block` and store them for :func:`fit` and :func:`score`."""
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-
 def discounts(n_with_count: Mapping[int, int]) -> np.ndarray:
     """What is taken from counts of 0, 1, 2 and 3 or more; fixed values if data is too scarce."""
     n = [n_with_count.get(count, 0) for count in range(5)]
@@ -95,179 +90,132 @@ def discounts(n_with_count: Mapping[int, int]) -> np.ndarray:
     return np.array([0, 0.5, 1, 1.5])
 
 
-def fit(blocks: DataFrame) -> Model:
-    """Count all trigrams of the training documents. Without any, every token costs its price."""
-    trigrams = stored(
-        blocks.select("lengths", "trains", "tokens", "codes")
-        .mapInArrow(_training_trigrams, "first long, middle long, last long")
-        .groupBy(*_TOKENS)
-        .count()
-        # Sorted rows take far less room.
-        .sortWithinPartitions("middle", "first")
-    )
-    bigrams = stored(trigrams.groupBy("middle", "last").count().sortWithinPartitions("middle"))
-    unigrams = stored(bigrams.groupBy("last").count())
-    grams, contexts = [], []
-    for counts in (trigrams, bigrams, unigrams):
-        tokens, taken = counts.columns[:-1], _discount(counts)
-        sums = F.sum("count").alias("total"), F.sum(taken).cast("float").alias("freed")
-        grams.append(counts.select(*tokens, (F.col("count") - taken).alias("own")))
-        contexts.append(counts.groupBy(*tokens[:-1]).agg(*sums))
-    total, freed = contexts.pop().first()
-    return Model([*grams, *map(stored, contexts)], total or 0, freed or 0)
+@contextmanager
+def fitted(blocks: DataFrame, n_shards: int) -> Iterator[Model]:
+    """The model of all trigrams of the blocks, whose table lasts until the ``with`` ends.
+
+    Without any text, every token costs its price. ``n_shards`` only sizes the tasks.
+
+    The orders are counted from the top. A shard tells the count of each n-gram to one block that
+    holds it. That block knows its tokens, and passes it on to the two shorter n-grams within it.
+    """
+    with bucketed_table(blocks.sparkSession, SHARD, 2 * n_shards) as add_shards:
+        with _stored_blocks(blocks.select("lengths", "tokens", "codes"), n_shards) as texts:
+            sent, taken = texts.mapInArrow(partial(_count_trigrams, n_shards), MESSAGE), {}
+            for order in reversed(_ORDERS):
+                by_shard = sent.repartitionById(n_shards, "shard").groupBy("shard")
+                with stored_briefly(by_shard.applyInArrow(gram_shards.merge, MERGED)) as merged:
+                    shards = add_shards(merged.where("block IS NULL").drop("block"))
+                    n_with_count, total = _counts_of_counts(merged)
+                    taken[order] = discounts(n_with_count)
+                    if order > 1:
+                        told = stored(merged.where("block IS NOT NULL"))
+                        sent = _passed_down(texts, told, order, taken[order], n_shards)
+        freed = sum(taken[1][min(count, 3)] * n for count, n in n_with_count.items())
+        yield Model(shards, n_shards, Smoothing(taken, total, freed))
 
 
 def score(blocks: DataFrame, model: Model) -> DataFrame:
-    """Each document's own fields, its ``n_tokens`` and its ``surprisal`` in nats."""
-    # With a shard for each block, a shard holds no more n-grams than an average block.
-    n_shards = max(blocks.count(), 1)
-    pack = partial(_shard_entries, n_shards)
-    entries = reduce(
-        DataFrame.union,
-        (table.mapInArrow(pack, "shard int, keys binary, figures binary") for table in model.tables),
-    )
-    fields = blocks.schema["documents"].dataType.elementType
-    total, freed = model.total, model.freed
-
-    def scored(wave: DataFrame) -> DataFrame:
-        answers = (
-            wave.select("block", "lengths", "tokens", "codes")
-            .mapInArrow(partial(_ask, n_shards), "block long, shard int, keys binary")
-            .groupBy("shard")
-            .cogroup(entries.groupBy("shard"))
-            .applyInArrow(_answer, "asker long, shard int, figures binary, n_keys long")
+    """Each document's own fields, its ``n_tokens`` and its ``surprisal`` in nats.
+
+    The result is stored, and all that was written or shuffled on the way is freed.
+    """
+    fields, smoothing = blocks.schema["documents"].dataType.elementType, model.smoothing
+    with _stored_blocks(blocks, model.n_shards) as texts:
+        replies = (
+            texts.select("block", "lengths", "tokens", "codes")
+            .mapInArrow(partial(_ask, model.n_shards), MESSAGE)
+            .groupBy(*SHARD)
+            .cogroup(model.shards.select(*SHARD, "keys", "figures").groupBy(*SHARD))
+            .applyInArrow(gram_shards.answer, MESSAGE)
         )
         return stored(
-            wave.groupBy("block")
-            .cogroup(answers.groupBy("asker"))
-            .applyInArrow(
-                lambda block, answered: _add_up(block, answered, total, freed),
+            _with_replies(texts, replies).applyInArrow(
+                lambda block, replied: _add_up(block, replied, smoothing),
                 f"{fields.toDDL()}, n_tokens long, surprisal double",
             )
         )
 
-    # The questions outweigh the text, so only those of one wave of blocks lie on disk at a time.
-    n_waves = min(math.ceil(n_shards / _BLOCKS_PER_WAVE), _MAX_WAVES)
-    number = F.pmod(F.xxhash64("block"), F.lit(n_waves))
-    return reduce(DataFrame.union, (scored(blocks.where(number == n)) for n in range(n_waves)))
-
-
-def _discount(counts: DataFrame) -> Column:
-    """What is taken from the ``count`` of each row."""
-    taken = discounts(dict(counts.where("count <= 4").groupBy("count").count().collect()))
-    return F.get(F.lit(taken.tolist()), F.least("count", F.lit(3)).cast("int"))
 
+@contextmanager
+def _stored_blocks(blocks: DataFrame, n_shards: int) -> Iterator[DataFrame]:
+    with bucketed_table(blocks.sparkSession, ["block"], 2 * n_shards) as add:
+        yield add(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-def _compress(values: np.ndarray) -> bytes:
-    """Four-byte numbers, with all first bytes before all second ones and so on."""
-    return pa.compress(values.ravel().view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", True)
 
+def _with_replies(texts: DataFrame, replies: DataFrame) -> PandasCogroupedOps:
+    addressed = replies.select(F.col("block").alias("addressee"), *SHARD, "figures")
+    return texts.groupBy("block").cogroup(addressed.groupBy("addressee"))
 
-def _decompress(data: pa.Scalar, n_values: int, dtype: str) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data.as_buffer(), 4 * n_values, "zstd"), np.uint8)
-    return np.stack(planes.reshape(4, n_values), axis=1).ravel().view(dtype)
 
-
-def _hashes(data: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(data.as_py(), "<u8")
-
-
-def _extend(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys of these n-grams with one more token each."""
-    return arrays.mix(keys + tokens)
+def _counts_of_counts(merged: DataFrame) -> tuple[dict[int, int], float]:
+    """How many n-grams have each count, the last standing for all larger ones, and their total."""
+    counts = range(gram_shards.LARGEST_COUNTED + 1)
+    figures = [F.col("total"), *(F.col("n_with_count")[count] for count in counts)]
+    total, *n_with_count = merged.agg(*(F.zeroifnull(F.sum(each)) for each in figures)).first()
+    return dict(zip(counts, n_with_count)), total
 
 
 def _padded(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens with two start marks before each document, and each real one's place and code."""
     lengths = arrays.list_values(block["lengths"])
-    codes = _decompress(block["codes"][0], int(lengths.sum()), "<i4")
+    codes = unpack_numbers(block["codes"][0].as_py())
     places = np.arange(len(codes)) + 2 * (arrays.owners_of(lengths) + 1)
     tokens = np.full(len(codes) + 2 * len(lengths), START, np.uint64)
-    tokens[places] = _hashes(block["tokens"][0])[codes]
+    tokens[places] = np.frombuffer(block["tokens"][0].as_py(), "<u8")[codes]
     return tokens, places, codes
 
 
-def _gram_keys(tokens: np.ndarray) -> np.ndarray:
-    """The keys of the unigrams, then the bigrams, then the trigrams that these tokens end."""
-    unigrams = _extend(_EMPTY_GRAM, tokens)
-    bigrams = _extend(np.roll(unigrams, 1), tokens)
-    return np.concatenate([unigrams, bigrams, _extend(np.roll(bigrams, 1), tokens)])
-
-
-def _by_shard(sorted_keys: np.ndarray, n_shards: int) -> tuple[dict, np.ndarray]:
-    """The columns ``shard`` and ``keys``, and where the keys were cut. A shard is a key range."""
-    shards = ((sorted_keys >> 32) * n_shards >> 32).astype(np.int32)
-    starts = arrays.run_offsets(shards)[:-1]
-    keys = [part.tobytes() for part in np.split(sorted_keys, starts[1:])]
-    return {"shard": shards[starts], "keys": keys}, starts[1:]
+def _gram_keys(tokens: np.ndarray) -> dict[int, np.ndarray]:
+    """For each order, the key of the n-gram that each token ends."""
+    keys = {1: arrays.mix(_EMPTY_GRAM + tokens)}
+    for order in _ORDERS[1:]:
+        keys[order] = arrays.mix(np.roll(keys[order - 1], 1) + tokens)
+    return keys
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def _training_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
-        trains, lengths = (arrays.list_values(block[name]) for name in ("trains", "lengths"))
         tokens, places, _ = _padded(block)
-        places = places[np.repeat(trains, lengths)]
-        yield pa.record_batch([tokens[places - back].view(np.int64) for back in (2, 1, 0)], _TOKENS)
-
-
-def _shard_entries(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def packed(rows: pa.Table) -> pa.RecordBatch:
-        columns = {name: rows[name].to_numpy() for name in rows.column_names}
-        tokens = (columns[name].view(np.uint64) for name in _TOKENS if name in columns)
-        keys = reduce(_extend, tokens, _EMPTY_GRAM)
-        order, absent = np.argsort(keys), np.zeros(len(keys))
-        figures = np.array([columns.get(name, absent)[order] for name in _FIGURES], "<f4")
-        shards, cuts = _by_shard(keys[order], n_shards)
-        parts = [_compress(part) for part in np.split(figures, cuts, axis=1)]
-        return pa.record_batch({**shards, "figures": parts})
-
-    waiting, n_rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_rows += len(batch)
-        if n_rows >= _ENTRIES_AT_ONCE:
-            yield packed(pa.Table.from_batches(waiting))
-            waiting, n_rows = [], 0
-    if n_rows:
-        yield packed(pa.Table.from_batches(waiting))
+        keys, gram_at, _ = arrays.distinct_hashes(_gram_keys(tokens)[3])
+        figures = np.zeros((len(keys), gram_shards.N_FIGURES), np.float32)
+        figures[:, 0] = np.bincount(gram_at[places], minlength=len(keys))
+        yield gram_shards.messages(block["block"][0].as_py(), 3, n_shards, keys, figures)
+
+
+def _passed_down(
+    texts: DataFrame, told: DataFrame, order: int, taken: np.ndarray, n_shards: int
+) -> DataFrame:
+    """Each n-gram of this order continues its last tokens once, and follows its first tokens."""
+
+    def pass_down(block: pa.Table, replies: pa.Table) -> pa.Table:
+        all_keys = _gram_keys(_padded(block)[0])
+        counts = gram_shards.replied_figures(replies, order)[:, 0]
+        places, counts = arrays.distinct_hashes(all_keys[order])[2][counts > 0], counts[counts > 0]
+        keys, gram_at, _ = arrays.distinct_hashes(all_keys[order - 1])
+        ends, contexts = gram_at[places], gram_at[places - 1]
+        parts = (ends, None), (contexts, counts), (contexts, _discounted(counts, taken))
+        figures = np.stack([np.bincount(*part, len(keys)) for part in parts], axis=1)
+        sender = block["block"][0].as_py()
+        return pa.table(gram_shards.messages(sender, order - 1, n_shards, keys, figures))
+
+    return _with_replies(texts, told).applyInArrow(pass_down, MESSAGE)
+
+
+def _discounted(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    return taken[np.minimum(counts, 3).astype(np.int8)]
 
 
 def _ask(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
-        keys = np.sort(_gram_keys(_padded(block)[0]))
-        shards, cuts = _by_shard(keys[arrays.run_offsets(keys)[:-1]], n_shards)
-        asker = np.full(len(cuts) + 1, block["block"][0].as_py())
-        yield pa.record_batch({"block": asker, **shards})
-
-
-def _figures(parts: pa.ChunkedArray, sizes: list[int]) -> np.ndarray:
-    """A row for each of ``_FIGURES``, from compressed parts with so many n-grams each."""
-    rows = [_decompress(part, 3 * n, "<f4").reshape(3, n) for part, n in zip(parts, sizes)]
-    return np.hstack([np.empty((3, 0), "<f4"), *rows])
-
-
-def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-    held, wanted = ([_hashes(part) for part in side["keys"]] for side in (shard, asked))
-    nothing = np.empty(0, np.uint64)
-    known, codes = arrays.factorize(np.concatenate([nothing, *held]))
-    # An n-gram may have one entry for its own count and one as a context. Unseen ones get zeros.
-    entries = _figures(shard["figures"], [len(keys) for keys in held])
-    figures = np.array([np.bincount(codes, row, len(known) + 1) for row in entries], "<f4")
-    places = arrays.places_in(np.concatenate([nothing, *wanted]), known)
-    sizes = np.array([len(keys) for keys in wanted], np.int64)
-    parts = [figures.take(part, axis=1) for part in np.split(places, np.cumsum(sizes))[:-1]]
-    return pa.table(
-        {
-            "asker": asked["block"],
-            "shard": asked["shard"],
-            "figures": pa.array([_compress(part) for part in parts], pa.binary()),
-            "n_keys": sizes,
-        }
-    )
+        for order, keys in _gram_keys(_padded(block)[0]).items():
+            keys = np.sort(keys)
+            distinct = keys[arrays.run_offsets(keys)[:-1]]
+            yield gram_shards.messages(block["block"][0].as_py(), order, n_shards, distinct)
 
 
 def _interpolate(
@@ -275,25 +223,22 @@ def _interpolate(
 ) -> np.ndarray:
     """Log chances from discounted counts and what they free. A long word's chance would be 0.0."""
     with np.errstate(divide="ignore", invalid="ignore"):
-        mass = np.where(own > 0, np.log(own + freed * np.exp(lower)), np.log(freed) + lower)
-        return np.where(total > 0, mass - np.log(total), lower)
+        seen = own > 0
+        share = np.log(np.where(seen, own + freed * np.exp(lower), freed) / total)
+        return np.where(total > 0, np.where(seen, share, share + lower), lower)
 
 
-def _add_up(block: pa.Table, answers: pa.Table, all_total: float, all_freed: float) -> pa.Table:
+def _add_up(block: pa.Table, replies: pa.Table, smoothing: Smoothing) -> pa.Table:
     tokens, places, codes = _padded(block)
-    answers = answers.sort_by("shard")
-    own, total, freed = _figures(answers["figures"], answers["n_keys"].to_pylist())
-    distinct, grams = arrays.factorize(_gram_keys(tokens))
-    ranks = np.empty(len(distinct), np.int32)
-    ranks[np.argsort(distinct)] = np.arange(len(distinct))
-    unigrams, bigrams, trigrams = ranks[grams].reshape(3, -1)
-
-    prices = _decompress(block["prices"][0], len(_hashes(block["tokens"][0])), "<f4").astype(float)
-    chances = _interpolate(own[unigrams[places]], all_total, all_freed, -prices[codes])
-    for shorter, longer in ((unigrams, bigrams), (bigrams, trigrams)):
-        context = shorter[places - 1]
-        sums = total[context].astype(float), freed[context].astype(float)
-        chances = _interpolate(own[longer[places]], *sums, chances)
+    chances = -unpack_numbers(block["prices"][0].as_py(), "<f4").astype(float)[codes]
+    total, freed = smoothing.total, smoothing.freed
+    for order, keys in _gram_keys(tokens).items():
+        gram_at = arrays.distinct_hashes(keys)[1]
+        figures = gram_shards.replied_figures(replies, order).take(gram_at, axis=0)
+        counts = figures[places, 0]
+        own = counts - _discounted(counts, smoothing.discounts[order])
+        chances = _interpolate(own, total, freed, chances)
+        total, freed = figures[places - 1, 1], figures[places - 1, 2]
 
     lengths = arrays.list_values(block["lengths"]).astype(np.int64)
     totals = np.bincount(arrays.owners_of(lengths), -chances, len(lengths))

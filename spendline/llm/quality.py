@@ -7,7 +7,7 @@ costs little and nonsense costs much.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ _LOOP_PRICE = math.log(256)
 _HASH_PRICE = math.log(2**64)
 
 _TOKENS_PER_BLOCK = 1_000_000
+_TEXT_BYTES_PER_SHARD = 10 << 20
+_TEXT_BYTES_PER_WAVE = 64 << 20
 _HELD_OUT_ONE_IN = 8
 _DOCUMENT = (
     "doc_id: long, lang: string, row_key: long, text_key: long, trained: boolean, loop_cost: double"
@@ -48,6 +50,7 @@ def judge_quality(
     fence: float = 4.0,
     min_ratio: float = 1.75,
     prior_tokens: int = 48,
+    max_waves: int = 8,
 ) -> DataFrame:
     """Score every document with a model of those whose ``doc_id`` is in ``trusted``.
 
@@ -62,9 +65,14 @@ def judge_quality(
 
     A null or blank text has no perplexity and is not kept. A null ``lang`` is a language of its
     own, and a language with nothing to measure has no threshold and keeps all. So does a corpus
-    without trusted text. Repeated rows count each time, and a null id is never trusted.
+    without trusted text. Repeated rows count each time, and a null id is never trusted. A text of
+    any length is scored whole, so it must fit in a task. Other columns are ignored, and an empty
+    table gives no rows.
+
+    The questions to the model outweigh the text, so the corpus is scored in up to ``max_waves``
+    scans, and only one's questions lie on disk at a time. That has no bearing on the result.
     """
-    scores = _surprisals(docs, trusted)
+    scores = _surprisals(docs, trusted, max_waves)
     per_token = F.try_divide(F.col("surprisal") + F.col("loop_cost"), "n_tokens")
     # The model knows its own texts by heart, so their copies say nothing about what is usual.
     learned = lookup_side(scores.where("trained").select("text_key").distinct())
@@ -99,19 +107,21 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return without_rows(docs, judge_quality(docs, trusted).where("NOT kept"))
 
 
-def encode_tokens(texts: pa.Array, spelling: Spelling) -> tuple[np.ndarray, ...]:
+def encode_tokens(texts: pa.Array, spelling: Spelling | None) -> tuple[np.ndarray, ...]:
     """The tokens of one text after the other, their prices, and each text's length and loop cost.
 
     A model with a short memory finds a text that goes round in circles easy, so a token that also
     stood four and eight places back becomes the loop mark, which is rare in prose, and its text
-    pays for spelling it out.
+    pays for spelling it out. Text that is only learned from needs no ``spelling`` and no prices.
     """
     words = split_words(texts, PUNCTUATION_APART)
     tokens = word_hashes(words)
-    codes = arrays.factorize(tokens)[1]
-    # A token is as likely to be any hash at all as a spelled word, so one key sinks no document.
-    spelled = spelling.surprisals(spell(words, codes))
-    prices = (math.log(2) - np.logaddexp(-spelled, -_HASH_PRICE))[codes]
+    prices = np.zeros(len(tokens))
+    if spelling:
+        codes = arrays.factorize(tokens)[1]
+        # A token is as likely to be any hash as a spelled word, so one key sinks no document.
+        spelled = spelling.surprisals(spell(words, codes))
+        prices = (math.log(2) - np.logaddexp(-spelled, -_HASH_PRICE))[codes]
     loops = (tokens == np.roll(tokens, 4)) & (tokens == np.roll(tokens, 8))
     loops &= arrays.ranges(0, words.counts) >= 8
     loop_costs = arrays.run_sums(prices * loops, words.offsets)
@@ -119,7 +129,7 @@ def encode_tokens(texts: pa.Array, spelling: Spelling) -> tuple[np.ndarray, ...]
     return tokens, prices, words.counts, loop_costs
 
 
-def _surprisals(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def _surprisals(docs: DataFrame, trusted: DataFrame, max_waves: int) -> DataFrame:
     marks = lookup_side(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
     held_out = F.pmod(F.xxhash64("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
     texts = (
@@ -134,20 +144,29 @@ def _surprisals(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             "text",
         )
     )
-    spelling = fit_spelling(texts.where("trained"))
-    blocks = kneser_ney.store_blocks(
-        texts.mapInArrow(partial(_blocks, spelling), block_schema(_DOCUMENT))
-    )
-    return kneser_ney.score(blocks, kneser_ney.fit(blocks))
+    size, training = F.octet_length("text"), texts.where("trained")
+    sizes = (F.zeroifnull(F.sum(each)) for each in (size, F.when(F.col("trained"), size)))
+    n_bytes, n_training_bytes = texts.agg(*sizes).first()
+    n_waves = max(min(math.ceil(n_bytes / _TEXT_BYTES_PER_WAVE), max_waves), 1)
+    # A task holds the counts of one shard and a wave's questions to it.
+    n_shards = max(n_training_bytes, n_bytes // n_waves) // _TEXT_BYTES_PER_SHARD + 1
+
+    def blocks(rows: DataFrame, spelling: Spelling | None) -> DataFrame:
+        return rows.mapInArrow(partial(_blocks, spelling), block_schema(_DOCUMENT))
+
+    spelling, wave = fit_spelling(training), F.pmod("row_key", F.lit(n_waves))
+    with kneser_ney.fitted(blocks(training, None), n_shards) as model:
+        waves = (blocks(texts.where(wave == number), spelling) for number in range(n_waves))
+        return reduce(DataFrame.union, (kneser_ney.score(each, model) for each in waves))
 
 
-def _blocks(spelling: Spelling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(
+    spelling: Spelling | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def block(parts: list[tuple]) -> pa.RecordBatch:
         fields, *columns = zip(*parts)
-        documents = pa.concat_arrays(fields)
         tokens, prices, lengths = map(np.concatenate, columns)
-        trains = documents.field("trained").to_numpy(zero_copy_only=False)
-        return pack_block(documents, lengths, trains, tokens, prices)
+        return pack_block(pa.concat_arrays(fields), lengths, tokens, prices)
 
     parts, n_tokens = [], 0
     for batch in arrays.text_slices(batches):

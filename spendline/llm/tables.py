@@ -1,16 +1,18 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.operators.skew import SHARES, salted_join, shuffle_partitions
-from spendline.sources.scratch import materialize, materialized
+from spendline.sources.files import TemporaryFolder
+from spendline.sources.scratch import materialize, materialized, shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BROADCAST_ROWS = 1_000_000
+_MAX_BUCKETS = 100_000
 _SAMPLES_PER_PARTITION = 32
 _SAMPLES_PER_SHARE = 4
 
@@ -46,6 +48,29 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield table
 
 
+@contextmanager
+def bucketed_table(
+    spark: SparkSession, keys: Sequence[str], n_buckets: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A table in the shared checkpoint folder that can be grouped by ``keys`` without a shuffle.
+
+    Gives a function that adds rows and returns all rows so far. The table's files and its entry in
+    the catalog are removed when the block ends.
+    """
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        name = folder.name.replace("-", "_")
+
+        def add(rows: DataFrame) -> DataFrame:
+            writer = rows.write.bucketBy(min(n_buckets, _MAX_BUCKETS), *keys)
+            writer.saveAsTable(name, "parquet", "append", path=f"{folder.path}/rows")
+            return spark.table(name)
+
+        try:
+            yield add
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def spread_join(
     rows: DataFrame,
     per_key: DataFrame,

@@ -1,11 +1,15 @@
 import math
 import random
+import re
 import string
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from spendline.llm import kneser_ney, quality
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
@@ -20,8 +24,8 @@ def trigrams(tokens):
 class TextbookModel:
     """Interpolated modified Kneser-Ney smoothing, written out with dictionaries."""
 
-    def __init__(self, texts, n_tokens):
-        self.n_tokens, self.followers, self.discounts = n_tokens, defaultdict(dict), {}
+    def __init__(self, texts, fallback):
+        self.fallback, self.followers, self.discounts = fallback, defaultdict(dict), {}
         counts = Counter(gram for tokens in texts for gram in trigrams(tokens))
         for order in (3, 2, 1):
             self.discounts[order] = kneser_ney.discounts(Counter(counts.values()))
@@ -30,9 +34,8 @@ class TextbookModel:
             counts = Counter(gram[1:] for gram in counts)
 
     def chance(self, gram):
-        if not gram:
-            return 1 / (self.n_tokens - 1)
-        followers, lower = self.followers[gram[:-1]], self.chance(gram[1:])
+        lower = self.chance(gram[1:]) if len(gram) > 1 else self.fallback(gram[0])
+        followers = self.followers[gram[:-1]]
         if not followers:
             return lower
         discount, own = self.discounts[len(gram)], followers.get(gram[-1], 0)
@@ -45,31 +48,94 @@ def test_discounts_follow_the_counts_of_counts():
     assert kneser_ney.discounts({1: 9}) == pytest.approx([0, 0.5, 1, 1.5])
 
 
-def test_sharded_model_equals_the_textbook_one(spark, monkeypatch):
-    monkeypatch.setattr(kneser_ney, "_BLOCKS_PER_WAVE", 2)
+def test_sharded_model_equals_the_textbook_one(spark):
     draw, weights = random.Random(0), [1 / rank for rank in range(1, 60)]
     texts = [draw.choices(range(1, 60), weights, k=draw.randrange(90)) for _ in range(100)]
     texts += [[]] * 20 + [[1, 2, last] for last in range(1, 64)] + [[1, 2]]
-    blocks = [
-        kneser_ney.pack_block(
-            pa.array([{"n": n} for n in numbers]),
-            np.array([len(texts[n]) for n in numbers]),
-            np.array(numbers) < 70,
-            np.array(sum((texts[n] for n in numbers), []), int),
-            np.full(sum(len(texts[n]) for n in numbers), math.log(63)),
-        )
-        for numbers in (range(len(texts))[first : first + 20] for first in range(0, len(texts), 20))
-    ]
-    table = spark.createDataFrame(pa.Table.from_batches(blocks), kneser_ney.block_schema("n: long"))
-    stored = kneser_ney.store_blocks(table)
-    scores = sorted(rows_of(kneser_ney.score(stored, kneser_ney.fit(stored))))
-    textbook = TextbookModel(texts[:70], 64)
+
+    def blocks(n_texts):
+        packed = [
+            kneser_ney.pack_block(
+                pa.array([{"n": n} for n in numbers]),
+                np.array([len(texts[n]) for n in numbers]),
+                np.array(sum((texts[n] for n in numbers), []), int),
+                np.full(sum(len(texts[n]) for n in numbers), math.log(63)),
+            )
+            for numbers in (range(n_texts)[first : first + 20] for first in range(0, n_texts, 20))
+        ]
+        schema = kneser_ney.block_schema("n: long")
+        return spark.createDataFrame(pa.Table.from_batches(packed), schema)
+
+    with kneser_ney.fitted(blocks(70), n_shards=5) as model:
+        scores = sorted(rows_of(kneser_ney.score(blocks(len(texts)), model)))
+        files = [Path(urlparse(path).path) for path in model.shards.inputFiles()]
+    assert files and not any(path.exists() for path in files)
+    assert not spark.catalog.listTables(pattern="spendline_*")
+    textbook = TextbookModel(texts[:70], lambda token: 1 / 63)
     expected = [-sum(math.log(textbook.chance(gram)) for gram in trigrams(text)) for text in texts]
     surprisals = [surprisal for *_, surprisal in scores]
     assert surprisals == pytest.approx(expected, rel=1e-6)
     assert sum(math.exp(surprisals[-1] - whole) for whole in surprisals[120:-1]) == pytest.approx(1)
 
 
+def spelling_by_hand(words):
+    """The chance of a token: half that of its bytes under Witten-Bell trigrams, half any hash's."""
+
+    def byte_trigrams(word):
+        return [(b"  " + word + b" ")[at : at + 3] for at in range(len(word) + 1)]
+
+    followers = defaultdict(Counter)
+    for gram in (gram for word in words for gram in byte_trigrams(word)):
+        for start in range(3):
+            followers[gram[start:2]][gram[2]] += 1
+
+    def chance_of(word):
+        whole = 1
+        for gram in byte_trigrams(word):
+            chance = 1 / 256
+            for seen in filter(None, (followers[gram[start:2]] for start in (2, 1, 0))):
+                chance = (seen[gram[2]] + len(seen) * chance) / (seen.total() + len(seen))
+            whole *= chance
+        return (whole + 2**-64) / 2
+
+    return chance_of
+
+
+def test_perplexities_and_thresholds_in_waves_equal_those_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_TEXT_BYTES_PER_WAVE", 1000)
+    monkeypatch.setattr(quality, "_TEXT_BYTES_PER_SHARD", 10_000)
+    texts = [" ".join(prose(n, 5 + 3 * n)) + ", é." for n in range(60)]
+    texts += [texts[7], "go on " * 30, "$$ ## " + texts[3].upper()]
+    languages = [("aa", None)[n % 2] for n in range(len(texts))]
+    learned = [text for text in texts[:30] if xxh64_intdigest(text.encode(), 42) % 8]
+
+    def words(text):
+        return re.findall(rb"[A-Za-z0-9\x80-\xff]+|\S", text.encode())
+
+    def tokens(text):
+        own = words(text)
+        return ["loop" if i > 7 and w == own[i - 4] == own[i - 8] else w for i, w in enumerate(own)]
+
+    spelled = spelling_by_hand({word for text in learned for word in words(text)})
+    model = TextbookModel(map(tokens, learned), lambda w: 1 / 256 if w == "loop" else spelled(w))
+
+    def level(text):
+        chances = [model.chance(gram) for gram in trigrams(tokens(text))]
+        chances += [spelled(w) for w, token in zip(words(text), tokens(text)) if token == "loop"]
+        return -sum(map(math.log, chances)) / len(words(text))
+
+    usual = defaultdict(list)
+    for text, lang in zip(texts, languages):
+        usual[lang] += [] if text in learned else [round(level(text), 3)]
+    docs = documents(spark, zip(range(len(texts)), texts, languages))
+    verdicts = quality.judge_quality(docs, frame(spark, "doc_id long", zip(range(30))), max_waves=2)
+    for row, text in zip(verdicts.orderBy("doc_id").collect(), texts, strict=True):
+        quartile, median = np.quantile(usual[row.lang], [0.25, 0.5])
+        limit = median + max(4 * (median - quartile), math.log(1.75)) * (1 + 48 / len(words(text)))
+        assert (row.perplexity, row.threshold) == pytest.approx(np.exp([level(text), limit]), 1e-4)
+        assert row.kept == (level(text) <= limit)
+
+
 def test_junk_goes_and_odd_rows_have_a_verdict(spark):
     clean = [(n, " ".join(prose(n, 3 + 2 * n)), ("aa", None)[n % 2]) for n in range(200)]
     words = prose(999, 150)
