@@ -36,7 +36,7 @@ _RAW_BYTES = 5
 
 def pack_numbers(values: np.ndarray) -> bytes:
     """Four-byte numbers, compressed with all first bytes before all second ones and so on."""
-    planes = values.view(np.uint8).reshape(-1, 4).T.tobytes()
+    planes = np.concatenate(values.view(np.uint8).reshape(-1, 4).T)
     return len(values).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
 
 
@@ -56,23 +56,30 @@ def _pack_keys(keys: np.ndarray) -> bytes:
 def _unpack_keys(data: bytes) -> np.ndarray:
     n_keys = int.from_bytes(data[:4])
     raw = len(data) - _RAW_BYTES * n_keys
-    keys = np.cumsum(unpack_numbers(data[:raw], "<u4"), dtype=np.uint64) << 8
-    keys |= np.frombuffer(data, np.uint8, n_keys, raw + 4 * n_keys)
-    return keys << 32 | np.frombuffer(data, "<u4", n_keys, raw)
+    high = np.cumsum(unpack_numbers(data[:raw], "<u4"), dtype="<u4") << 8
+    high |= np.frombuffer(data, np.uint8, n_keys, raw + 4 * n_keys)
+    return np.stack([np.frombuffer(data, "<u4", n_keys, raw), high], axis=1).ravel().view("<u8")
 
 
 def _pack_figures(figures: np.ndarray) -> bytes:
     """Most n-grams have the figures of many others, so each distinct row is stored once."""
-    rows = [None, pa.py_buffer(figures.astype("<f4", copy=False).tobytes())]
+    rows = [None, pa.py_buffer(np.ascontiguousarray(figures, "<f4").ravel())]
     coded = pa.Array.from_buffers(pa.binary(4 * N_FIGURES), len(figures), rows).dictionary_encode()
-    distinct = b"".join(coded.dictionary.to_pylist())
-    return len(distinct).to_bytes(4) + distinct + pack_numbers(coded.indices.to_numpy())
+    distinct = np.frombuffer(b"".join(coded.dictionary.to_pylist()), "<f4")
+    return _pack_coded(distinct, coded.indices.to_numpy())
 
 
-def _unpack_figures(data: bytes) -> np.ndarray:
+def _pack_coded(distinct: np.ndarray, codes: np.ndarray) -> bytes:
+    return distinct.nbytes.to_bytes(4) + distinct.tobytes() + pack_numbers(codes)
+
+
+def _unpack_coded(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     end = 4 + int.from_bytes(data[:4])
-    distinct = np.frombuffer(data[4:end], "<f4").reshape(-1, N_FIGURES)
-    return distinct.take(unpack_numbers(data[end:]), axis=0)
+    return np.frombuffer(data[4:end], "<f4").reshape(-1, N_FIGURES), unpack_numbers(data[end:])
+
+
+def _unpack_figures(data: bytes) -> np.ndarray:
+    return np.take(*_unpack_coded(data), axis=0)
 
 
 def messages(
@@ -120,16 +127,17 @@ def merge(sent: pa.Table) -> pa.Table:
 
 def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
     """A reply to each question, from a shard's own row if it has one. Unseen keys get zeros."""
-    keys, figures = np.zeros(1, np.uint64), np.zeros((1, N_FIGURES), "<f4")
+    keys, codes, distinct = np.zeros(1, np.uint64), np.full(1, -1), np.zeros((1, N_FIGURES), "<f4")
     if len(shard) and len(asked):
-        keys = np.concatenate([_unpack_keys(shard["keys"][0].as_py()), keys])
-        figures = np.concatenate([_unpack_figures(shard["figures"][0].as_py()), figures])
+        held, held_codes = _unpack_coded(shard["figures"][0].as_py())
+        keys = np.append(_unpack_keys(shard["keys"][0].as_py()), keys)
+        codes, distinct = np.append(held_codes, np.int32(-1)), np.vstack([held, distinct])
 
     def reply(row: dict) -> dict:
         wanted = _unpack_keys(row["keys"])
         places = np.searchsorted(keys[:-1], wanted)
-        places[keys[places] != wanted] = -1
-        return row | {"keys": None, "figures": _pack_figures(figures.take(places, axis=0))}
+        used, own_codes = arrays.factorize(np.where(keys[places] == wanted, codes[places], -1))
+        return row | {"keys": None, "figures": _pack_coded(distinct[used], own_codes)}
 
     return pa.Table.from_pylist([reply(row) for row in asked.to_pylist()], _MESSAGE)
 

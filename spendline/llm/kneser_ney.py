@@ -28,7 +28,7 @@ from spendline.llm.tables import bucketed_table, stored, stored_briefly
 START = 0
 
 _ORDERS = (1, 2, 3)
-_EMPTY_GRAM = np.uint64(0x9E3779B97F4A7C15)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Smoothing(NamedTuple):
@@ -99,7 +99,7 @@ def fitted(blocks: DataFrame, n_shards: int) -> Iterator[Model]:
     The orders are counted from the top. A shard tells the count of each n-gram to one block that
     holds it. That block knows its tokens, and passes it on to the two shorter n-grams within it.
     """
-    with bucketed_table(blocks.sparkSession, SHARD, 2 * n_shards) as add_shards:
+    with bucketed_table(blocks.sparkSession, SHARD, n_shards) as add_shards:
         with _stored_blocks(blocks.select("lengths", "tokens", "codes"), n_shards) as texts:
             sent, taken = texts.mapInArrow(partial(_count_trigrams, n_shards), MESSAGE), {}
             for order in reversed(_ORDERS):
@@ -139,7 +139,7 @@ def score(blocks: DataFrame, model: Model) -> DataFrame:
 
 @contextmanager
 def _stored_blocks(blocks: DataFrame, n_shards: int) -> Iterator[DataFrame]:
-    with bucketed_table(blocks.sparkSession, ["block"], 2 * n_shards) as add:
+    with bucketed_table(blocks.sparkSession, ["block"], n_shards) as add:
         yield add(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
@@ -156,35 +156,44 @@ def _counts_of_counts(merged: DataFrame) -> tuple[dict[int, int], float]:
     return dict(zip(counts, n_with_count)), total
 
 
-def _padded(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens with two start marks before each document, and each real one's place and code."""
-    lengths = arrays.list_values(block["lengths"])
-    codes = unpack_numbers(block["codes"][0].as_py())
-    places = np.arange(len(codes)) + 2 * (arrays.owners_of(lengths) + 1)
-    tokens = np.full(len(codes) + 2 * len(lengths), START, np.uint64)
-    tokens[places] = np.frombuffer(block["tokens"][0].as_py(), "<u8")[codes]
-    return tokens, places, codes
+class _Block:
+    """A block's ``codes``, and their ``places`` once each text has two start marks."""
 
+    def __init__(self, row: pa.RecordBatch | pa.Table):
+        self.number = row["block"][0].as_py()
+        self.lengths = arrays.list_values(row["lengths"]).astype(np.int64)
+        self.codes = unpack_numbers(row["codes"][0].as_py())
+        self.places = np.arange(len(self.codes)) + 2 * (arrays.owners_of(self.lengths) + 1)
+        tokens = np.append(np.frombuffer(row["tokens"][0].as_py(), "<u8"), np.uint64(START))
+        self._unigrams = arrays.mix(tokens + _BASE)
+        self._padded = np.full(len(self.codes) + 2 * len(self.lengths), len(tokens) - 1)
+        self._padded[self.places] = self.codes
 
-def _gram_keys(tokens: np.ndarray) -> dict[int, np.ndarray]:
-    """For each order, the key of the n-gram that each token ends."""
-    keys = {1: arrays.mix(_EMPTY_GRAM + tokens)}
-    for order in _ORDERS[1:]:
-        keys[order] = arrays.mix(np.roll(keys[order - 1], 1) + tokens)
-    return keys
+    def grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of the distinct n-grams, and which of them ends at each place."""
+        keys, gram_at, _ = arrays.distinct_hashes(self.keys(order))
+        return keys, gram_at if order > 1 else gram_at[self._padded]
 
+    def keys(self, order: int) -> np.ndarray:
+        """The key of each distinct token, or of the longer n-gram that ends at each place."""
+        if order == 1:
+            return self._unigrams
+        keys = tokens = self._unigrams[self._padded]
+        for _ in range(1, order):
+            keys = np.roll(keys, 1) * _BASE + tokens
+        return keys
 
-def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    return (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
 def _count_trigrams(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
-        tokens, places, _ = _padded(block)
-        keys, gram_at, _ = arrays.distinct_hashes(_gram_keys(tokens)[3])
+        keys, gram_at = block.grams(3)
         figures = np.zeros((len(keys), gram_shards.N_FIGURES), np.float32)
-        figures[:, 0] = np.bincount(gram_at[places], minlength=len(keys))
-        yield gram_shards.messages(block["block"][0].as_py(), 3, n_shards, keys, figures)
+        figures[:, 0] = np.bincount(gram_at[block.places], minlength=len(keys))
+        yield gram_shards.messages(block.number, 3, n_shards, keys, figures)
 
 
 def _passed_down(
@@ -192,16 +201,15 @@ def _passed_down(
 ) -> DataFrame:
     """Each n-gram of this order continues its last tokens once, and follows its first tokens."""
 
-    def pass_down(block: pa.Table, replies: pa.Table) -> pa.Table:
-        all_keys = _gram_keys(_padded(block)[0])
-        counts = gram_shards.replied_figures(replies, order)[:, 0]
-        places, counts = arrays.distinct_hashes(all_keys[order])[2][counts > 0], counts[counts > 0]
-        keys, gram_at, _ = arrays.distinct_hashes(all_keys[order - 1])
+    def pass_down(row: pa.Table, replies: pa.Table) -> pa.Table:
+        block, counts = _Block(row), gram_shards.replied_figures(replies, order)[:, 0]
+        places = arrays.distinct_hashes(block.keys(order))[2][counts > 0]
+        counts = counts[counts > 0]
+        keys, gram_at = block.grams(order - 1)
         ends, contexts = gram_at[places], gram_at[places - 1]
         parts = (ends, None), (contexts, counts), (contexts, _discounted(counts, taken))
         figures = np.stack([np.bincount(*part, len(keys)) for part in parts], axis=1)
-        sender = block["block"][0].as_py()
-        return pa.table(gram_shards.messages(sender, order - 1, n_shards, keys, figures))
+        return pa.table(gram_shards.messages(block.number, order - 1, n_shards, keys, figures))
 
     return _with_replies(texts, told).applyInArrow(pass_down, MESSAGE)
 
@@ -212,10 +220,10 @@ def _discounted(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
 
 def _ask(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
-        for order, keys in _gram_keys(_padded(block)[0]).items():
-            keys = np.sort(keys)
+        for order in _ORDERS:
+            keys = np.sort(block.keys(order))
             distinct = keys[arrays.run_offsets(keys)[:-1]]
-            yield gram_shards.messages(block["block"][0].as_py(), order, n_shards, distinct)
+            yield gram_shards.messages(block.number, order, n_shards, distinct)
 
 
 def _interpolate(
@@ -228,21 +236,21 @@ def _interpolate(
         return np.where(total > 0, np.where(seen, share, share + lower), lower)
 
 
-def _add_up(block: pa.Table, replies: pa.Table, smoothing: Smoothing) -> pa.Table:
-    tokens, places, codes = _padded(block)
-    chances = -unpack_numbers(block["prices"][0].as_py(), "<f4").astype(float)[codes]
+def _add_up(row: pa.Table, replies: pa.Table, smoothing: Smoothing) -> pa.Table:
+    block = _Block(row)
+    chances = -unpack_numbers(row["prices"][0].as_py(), "<f4").astype(float)[block.codes]
     total, freed = smoothing.total, smoothing.freed
-    for order, keys in _gram_keys(tokens).items():
-        gram_at = arrays.distinct_hashes(keys)[1]
-        figures = gram_shards.replied_figures(replies, order).take(gram_at, axis=0)
-        counts = figures[places, 0]
+    for order in _ORDERS:
+        gram_at = block.grams(order)[1]
+        counts, totals, freed_after = gram_shards.replied_figures(replies, order).T
         own = counts - _discounted(counts, smoothing.discounts[order])
-        chances = _interpolate(own, total, freed, chances)
-        total, freed = figures[places - 1, 1], figures[places - 1, 2]
-
-    lengths = arrays.list_values(block["lengths"]).astype(np.int64)
-    totals = np.bincount(arrays.owners_of(lengths), -chances, len(lengths))
-    documents = pa.Table.from_struct_array(block["documents"][0].values)
-    return documents.append_column("n_tokens", [lengths]).append_column(
-        "surprisal", [totals.astype(np.float64)]
+        chances = _interpolate(own[gram_at[block.places]], total, freed, chances)
+        if order < _ORDERS[-1]:
+            contexts = gram_at[block.places - 1]
+            total, freed = totals[contexts], freed_after[contexts]
+
+    sums = np.bincount(arrays.owners_of(block.lengths), -chances, len(block.lengths))
+    documents = pa.Table.from_struct_array(row["documents"][0].values)
+    return documents.append_column("n_tokens", [block.lengths]).append_column(
+        "surprisal", [sums.astype(np.float64)]
     )
