@@ -2,7 +2,8 @@
 
 Tasks multiply their passages with a thin matrix and Spark adds the products up, so the matrix of
 passages is never in one place (Halko, Martinsson and Tropp, "Finding structure with randomness",
-2011). A term counts once in a passage, so a repeated word cannot drown the others.
+2011). The space has a column for each of the terms it is given, and other words play no part. A
+term counts once in a passage, so a repeated word cannot drown the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,8 +20,6 @@ from spendline.llm.words import WITHOUT_PUNCTUATION, split_words, word_hashes
 STRIDE = 24
 PASSAGE_WORDS = 2 * STRIDE
 
-_SLOTS = 1 << 18
-_MAX_COLUMNS = 1 << 14
 _OVERSAMPLING = 16
 _AT_ONCE = 512
 _BAND = 4096
@@ -37,9 +36,11 @@ class Passages(NamedTuple):
     owners: np.ndarray
     grid: np.ndarray
 
-    def spread(self, per_word: np.ndarray, filling: int) -> np.ndarray:
-        """A value of each word, laid out like the grid."""
-        return np.append(per_word, per_word.dtype.type(filling))[self.grid]
+    def columns(self, terms: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A row per chosen passage with the distinct ``terms`` of its words, padded with -1."""
+        columns = np.sort(np.append(terms, np.int32(-1))[self.grid[chosen]], axis=1)
+        columns[:, 1:][columns[:, 1:] == columns[:, :-1]] = -1
+        return columns
 
 
 def split_passages(texts: pa.Array) -> Passages:
@@ -53,102 +54,75 @@ def split_passages(texts: pa.Array) -> Passages:
     return Passages(word_hashes(words), words.offsets, owners, grid)
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & (_SLOTS - 1)).astype(np.int32)
-
-
-def _is_first(sorted_rows: np.ndarray) -> np.ndarray:
-    is_first = np.ones(sorted_rows.shape, bool)
-    is_first[:, 1:] = sorted_rows[:, 1:] != sorted_rows[:, :-1]
-    return is_first
-
-
-def _distinct_terms(passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-    """Passage and slot of each distinct term of a passage. Filling has slot ``_SLOTS``."""
-    slots = np.sort(passages.spread(_slots(passages.hashes), _SLOTS), axis=1)
-    firsts = np.flatnonzero(_is_first(slots))
-    return firsts // PASSAGE_WORDS, slots.ravel()[firsts]
-
-
 class Weights(NamedTuple):
-    """Inverse passage frequencies of hashed terms, and the squared norm of a typical passage."""
+    """The hashes of the ``terms`` and their inverse passage frequencies, followed by a zero."""
 
-    by_slot: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
     n_passages: int
-    typical_square: float
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        """The weight of each word."""
-        return self.by_slot[_slots(hashes)]
 
-    def norms(self, passages: Passages) -> np.ndarray:
-        """The length of each passage's TF-IDF vector."""
-        rows, slots = _distinct_terms(passages)
-        squares = np.bincount(rows, self.by_slot[slots] ** 2, len(passages.grid))
-        return np.sqrt(squares).astype(np.float32)
+    def terms_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word's term, or -1, whose weight is that zero."""
+        return arrays.places_in(hashes, self.terms)
 
 
-def corpus_weights(texts: DataFrame) -> Weights:
-    """Count in how many passages of the whole corpus each term occurs."""
+def corpus_weights(texts: DataFrame, terms: np.ndarray) -> Weights:
+    """Count exactly in how many passages of the whole corpus each of the terms occurs."""
 
     def frequencies(batch: pa.RecordBatch) -> np.ndarray:
         passages = split_passages(batch["text"])
-        counted = np.bincount(_distinct_terms(passages)[1], minlength=_SLOTS + 1)
-        counted[_SLOTS] = len(passages.grid)
-        return counted
+        columns = passages.columns(arrays.places_in(passages.hashes, terms))
+        return np.append(np.bincount(columns[columns >= 0], minlength=len(terms)), len(columns))
 
-    counted = _sum_over_texts(texts.select("text"), frequencies, _SLOTS + 1)
-    n_passages = int(counted[_SLOTS])
-    by_slot = np.log((n_passages + 2) / (counted + 1)).astype(np.float32)
-    by_slot[_SLOTS] = 0
-    return Weights(by_slot, n_passages, float(counted @ by_slot**2) / max(n_passages, 1))
+    counted = _sum_over_texts(texts.select("text"), frequencies, len(terms) + 1)
+    n_passages = int(counted[-1])
+    values = np.append(np.log((n_passages + 2) / (counted[:-1] + 1)), 0)
+    return Weights(terms, values.astype(np.float32), n_passages)
 
 
 class Space(NamedTuple):
-    """The leading right singular vectors, with a row for each column that ``terms`` fold into."""
+    """The leading right singular vectors, with a row for each term."""
 
     weights: Weights
-    terms: np.ndarray
     basis: np.ndarray
 
-    def sparse_rows(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-        """Columns and values of the passages' unit TF-IDF vectors; other terms have value 0."""
-        places = np.sort(passages.spread(arrays.places_in(passages.hashes, self.terms), -1), axis=1)
-        counted = _is_first(places) & (places >= 0)
-        weights = np.where(counted, self.weights.of(self.terms)[places], 0)
-        return places % len(self.basis), weights / self.weights.norms(passages)[:, None]
-
-    def project(self, passages: Passages) -> np.ndarray:
-        """The latent coordinates of each passage's unit TF-IDF vector."""
-        columns, values = self.sparse_rows(passages)
+    def project(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The direction and length in latent space of each row of :meth:`Passages.columns`."""
+        values = self.weights.values[columns]
         points = np.empty((len(columns), 1, self.basis.shape[1]), np.float32)
         for start in range(0, len(columns), 16):
             rows = slice(start, start + 16)
             np.matmul(values[rows, None], self.basis.take(columns[rows], axis=0), out=points[rows])
-        return points[:, 0]
+        return _unit_rows(points[:, 0])
+
+
+def _unit_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.maximum(np.linalg.norm(rows, axis=1), 1e-9)
+    return rows / lengths[:, None], lengths
 
 
-def fit_space(texts: DataFrame, weights: Weights, terms: np.ndarray, rank: int) -> Space:
-    """The SVD of the passages of ``text``, each times its row's ``weight``, over these terms."""
-    n_columns = min(len(terms), _MAX_COLUMNS)
+def fit_space(texts: DataFrame, weights: Weights, rank: int) -> Space:
+    """The SVD of the unit TF-IDF passages of ``text``, each times its row's ``weight``."""
+    n_columns = len(weights.terms)
     width = min(rank + _OVERSAMPLING, n_columns)
 
     def gram_times(matrix: np.ndarray) -> np.ndarray:
-        product = partial(_gram_product, Space(weights, terms, matrix.astype(np.float32)))
+        product = partial(_gram_product, Space(weights, matrix.astype(np.float32)))
         return _sum_over_texts(texts, product, matrix.size).reshape(matrix.shape)
 
     sketch = gram_times(np.random.default_rng(0).normal(size=(n_columns, width)))
     frame = np.linalg.qr(sketch)[0]
     _, rotation = np.linalg.eigh(frame.T @ gram_times(frame))
-    return Space(weights, terms, (frame @ rotation[:, ::-1][:, :rank]).astype(np.float32))
+    return Space(weights, (frame @ rotation[:, ::-1][:, :rank]).astype(np.float32))
 
 
 def _gram_product(space: Space, batch: pa.RecordBatch) -> np.ndarray:
     """``A.T @ A @ basis``, where ``A`` holds the weighted passages of the batch."""
     passages = split_passages(batch["text"])
-    columns, values = space.sparse_rows(passages)
+    columns = passages.columns(space.weights.terms_of(passages.hashes))
+    values = _unit_rows(space.weights.values[columns])[0]
     values = values * batch["weight"].to_numpy()[passages.owners, None]
-    product = np.zeros(space.basis.shape)
+    product = np.zeros_like(space.basis)
     for start in range(0, len(columns), _AT_ONCE):
         rows = slice(start, start + _AT_ONCE)
         used, local = arrays.factorize(columns[rows].ravel())
@@ -166,11 +140,13 @@ def _sum_over_texts(
     """Add up a vector of fixed length over all batches: first in each task, then band by band."""
 
     def band_rows(bands: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if bands:
-            yield pa.record_batch({"start": list(bands), "values": list(bands.values())})
+        for start, values in bands.items():
+            yield pa.record_batch({"start": [start], "values": [values]})
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(measure, arrays.text_slices(batches)), np.zeros(length))
+        total = np.zeros(length)
+        for batch in arrays.text_slices(batches):
+            total += measure(batch)
         bands = {start: total[start : start + _BAND] for start in range(0, length, _BAND)}
         return band_rows({start: values for start, values in bands.items() if values.any()})
 

@@ -4,75 +4,74 @@ As elsewhere, ASCII punctuation, the amount of white space and the case of A to
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-import numpy as np
+import ahocorasick
 import pyarrow as pa
 
-from spendline.llm import arrays
-from spendline.llm.runs import Runs, index_runs
 from spendline.llm.words import WITHOUT_PUNCTUATION
 
 _GAPS_AS_SPACES = bytes(code if role else ord(" ") for code, role in enumerate(WITHOUT_PUNCTUATION))
-# Room between a question and its answer for a label such as "The correct answer is".
-_LABEL = rb".{0,32}"
 
 
 class Literal(NamedTuple):
-    """The ``pattern`` of an item's copies, its longest fixed part, and the item's answer."""
+    """An item's row, with its :func:`plain` text and answer."""
 
-    item_id: int | None
-    pattern: bytes
-    anchor: bytes
+    row: int
+    text: bytes
     answer: bytes
 
 
+class Copy(NamedTuple):
+    """``copied`` is an item's text, and its answer too if that follows closely."""
+
+    start_word: int
+    copied: bytes
+    answer_follows: bool
+
+
 def plain(texts: pa.Array) -> list[bytes]:
     """The words of each text in lower case, with one space between them."""
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     return [b" ".join(text.translate(_GAPS_AS_SPACES).lower().split()) for text in encoded]
 
 
-def literal_of(
-    item_id: int | None, text: bytes, answer: bytes, min_words: int, min_bytes: int
-) -> Literal | None:
-    """A :func:`plain` text alone if it is long enough, else with its answer if then it is."""
-    for parts in ([text], [text, answer]):
-        whole = b" ".join(parts)
-        if all(parts) and (len(whole) >= min_bytes or len(whole.split()) >= min_words):
-            return Literal(item_id, _LABEL.join(map(_pattern, parts)), max(parts, key=len), answer)
-    return None
-
-
-def index_anchors(literals: list[Literal]) -> Runs:
-    """The index by which :func:`find_literals` decides which patterns to try on a text."""
-    return index_runs((_symbols(literal.anchor), len(literal.anchor)) for literal in literals)
-
-
-def find_literals(literals: list[Literal], anchors: Runs, texts: pa.Array) -> dict[tuple, dict]:
-    """The evidence for each pair of a text's number and that of a literal which it holds."""
-    if not literals:
-        return {}
-    plains = plain(texts)
-    offsets = arrays.offsets_of(np.array([len(text) for text in plains], np.int64))
-    found = {}
-    for row, number in anchors.first_places(_symbols(b"".join(plains)), offsets):
-        text, literal = plains[row], literals[number]
-        if copy := re.search(literal.pattern, text):
-            found[row, number] = {
-                "item_id": literal.item_id,
-                "start_word": text.count(b" ", 0, copy.start()),
-                "coverage": 1.0,
-                "lcs_share": 1.0,
-                "answer_share": float(literal.answer in text[copy.start() :]),
-            }
-    return found
+def copy_finder(
+    literals: list[Literal], answer_gap: int
+) -> Callable[[pa.Array], Iterator[tuple[tuple[int, int], Copy]]]:
+    """A function that gives the best copy for each pair of a text's number and a literal's row.
+
+    One pass of an Aho-Corasick automaton over a text tells which literals are worth a closer look.
+    """
+    by_text, automaton = defaultdict(list), ahocorasick.Automaton()
+    for literal in literals:
+        by_text[literal.text].append(literal)
+        automaton.add_word(literal.text.decode("latin-1"), literal.text)
+    automaton.make_automaton()
+
+    def find(texts: pa.Array) -> Iterator[tuple[tuple[int, int], Copy]]:
+        for number, text in enumerate(plain(texts) if literals else []):
+            for held in {held for _, held in automaton.iter(text.decode("latin-1"))}:
+                for literal in by_text[held]:
+                    if copy := _best_copy(text, literal, answer_gap):
+                        yield (number, literal.row), copy
+
+    return find
+
+
+def _best_copy(text: bytes, literal: Literal, answer_gap: int) -> Copy | None:
+    question, answer = _pattern(literal.text), _pattern(literal.answer)
+    found, copied = re.search(question, text), literal.text
+    if not found:
+        return None
+    follows = bool(literal.answer and re.compile(answer).search(text, found.end()))
+    if follows and (both := re.search(b"%b.{0,%d}%b" % (question, answer_gap, answer), text)):
+        found, copied = both, b" ".join([literal.text, literal.answer])
+    return Copy(text.count(b" ", 0, found.start()), copied, follows)
 
 
 def _pattern(part: bytes) -> bytes:
     """An ASCII word must be whole. Other scripts may run on into the text around them."""
     return rb"\b" * part[:1].isascii() + re.escape(part) + rb"\b" * part[-1:].isascii()
-
-
-def _symbols(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).astype(np.uint64)
