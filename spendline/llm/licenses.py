@@ -5,12 +5,16 @@ and filled in, are found by an exact set-containment join of text blocks with te
 prefix, length and positional filters of Xiao et al. ("Efficient similarity joins for near
 duplicate detection", 2008). The texts are split once, and all later steps read only the few words
 that a phrase or template has, with their places.
+
+Sets ignore the order of words, and notices of one family differ in a word or two. So a match is
+also rated by how many of its template's neighbouring words stand together, and the best one wins.
 """
 
 import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +26,11 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_BY_THE_FOUNDATION = "as published by the Free Software Foundation"
+
 # Labels with the customary notices, or a telling sentence, of widely used public licences.
 TEMPLATES = (
-    ("agpl", "under the terms of the GNU Affero General Public License"),
+    ("agpl", "GNU Affero General Public License"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
         "bsd",
@@ -34,19 +40,26 @@ TEMPLATES = (
     ("cc-by", "Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nc", "Licensed under CC BY-NC"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("cc-by-nd", "Licensed under CC BY-ND"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
     ("gpl-2.0", "under the GNU General Public License, version 2"),
+    ("gpl-2.0", f"GNU General Public License {_BY_THE_FOUNDATION}; either version 2"),
     ("gpl-3.0", "under the GNU General Public License, version 3"),
+    ("gpl-3.0", f"GNU General Public License {_BY_THE_FOUNDATION}, either version 3"),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose "
         "with or without fee is hereby granted",
     ),
-    ("lgpl", "under the terms of the GNU Lesser General Public License"),
+    ("lgpl", "Lesser General Public License"),
+    ("lgpl", "GNU Library General Public License"),
     ("mit", "under the MIT License"),
     (
         "mit",
@@ -57,7 +70,10 @@ TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
-_INDEX = "array<struct<label: string, token: int, needed: int, template: array<int>>>"
+_INDEX = (
+    "array<struct<label: string, stride: int, token: int, needed: int, "
+    "template: array<int>, template_pairs: array<string>>>"
+)
 # The one character outside ASCII whose lower case lies wholly inside it.
 _KELVIN_SIGN = "\u212a"
 
@@ -74,13 +90,18 @@ def scan_licenses(
     and its ``label``), ``notices`` (the ``label``, ``block_start`` and ``containment`` of each
     block that matches a template) and ``score``, the greatest containment or 0.
 
-    A null text counts as empty. Rows with null or repeated ids are scanned like any other.
+    A match is a notice if half of its template's word pairs stand together, and no overlapping
+    match of a related template does better or says more. Equally good ones all stay.
+
+    A null text counts as empty. Rows with null or repeated ids are scanned like any other. A text
+    of any length is scanned whole, so it must fit in a task. Other columns are ignored, and an
+    empty table gives no rows.
     """
     spelled = _spelled(templates, percent)
     texts = _known_words(docs, [*phrases, *(text for _, text in templates)])
     notice = F.struct("block_start", "label", "containment")
     found = (
-        _containment_join(texts, spelled, percent)
+        _best_matches(stored(_containment_join(texts, spelled, percent)), spelled)
         .groupBy("row_key")
         .agg(
             F.sort_array(F.collect_set(notice)).alias("notices"),
@@ -102,12 +123,13 @@ def matching_blocks(
 ) -> DataFrame:
     """Every block of text that holds ``percent`` or more of a template's distinct words.
 
-    Blocks are twice as long as the longest template and overlap by half, so any notice lies within
+    A template's blocks are twice its length and overlap by half, so any copy of it lies within
     one. Returns ``doc_id``, ``row_key``, ``block_start`` (a word), ``label`` and ``containment``.
     A repeated row is reported once.
     """
     spelled = _spelled(templates, percent)
-    return _containment_join(_known_words(docs, (text for _, text in templates)), spelled, percent)
+    found = _containment_join(_known_words(docs, (text for _, text in templates)), spelled, percent)
+    return found.select("doc_id", "row_key", "block_start", "label", "containment")
 
 
 def words_of(text: str) -> list[str]:
@@ -153,21 +175,27 @@ def _containment_join(
     index = texts.sparkSession.range(1).select(
         F.inline(F.from_json(F.lit(json.dumps(entries)), _INDEX))
     )
-    least_needed = min(entry["needed"] for entry in entries)
-    stride = max(len(words) for _, words in templates)
     prefix_words = F.lit(sorted({vocabulary[entry["token"]] for entry in entries}))
     candidates = texts.where(F.arrays_overlap("known.word", prefix_words))
+    # Both tables are made of the templates alone, so they don't grow with the corpus.
+    by_length = index.groupBy("stride").agg(
+        F.min("needed").alias("least_needed"),
+        F.array_distinct(F.flatten(F.collect_set("template"))).alias("token"),
+    )
+    uses = by_length.withColumn("token", F.explode("token")).withColumn(
+        "word", F.get(F.lit(vocabulary), "token")
+    )
 
-    size = F.size("tokens")
+    size, least_needed = F.size("tokens"), F.col("least_needed")
     prefix = F.slice("tokens", F.lit(1), size - least_needed + 1)
     enough_remain = size - F.col("position") >= F.col("needed")
     shared = F.array_intersect("tokens", "template")
+    n_together = F.size(F.array_intersect("pairs", "template_pairs"))
     return (
-        _blocks(candidates, vocabulary, stride)
+        _blocks(candidates, F.broadcast(uses))
         .where(size >= least_needed)
         .select("*", F.posexplode(prefix).alias("position", "token"))
-        # The index is made of the templates alone, so it doesn't grow with the corpus.
-        .join(F.broadcast(index), "token")
+        .join(F.broadcast(index), ["stride", "token"])
         .where(enough_remain)
         # A pair counts at its rarest shared token only, which saves removing duplicates.
         .where((F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("token")))
@@ -175,12 +203,39 @@ def _containment_join(
             "doc_id",
             "row_key",
             "block_start",
+            (F.col("block_start") + 2 * F.col("stride")).alias("block_end"),
             "label",
+            "template",
             (F.size(shared) / F.size("template")).alias("containment"),
+            F.nvl(F.try_divide(n_together, F.size("template_pairs")), F.lit(1.0)).alias("in_order"),
         )
     )
 
 
+def _best_matches(matches: DataFrame, templates: Sequence[tuple[str, list[str]]]) -> DataFrame:
+    """The matches whose words are mostly in order, and that no related one overlaps and beats."""
+    longest_block = 2 * max(len(words) for _, words in templates)
+    zoned = matches.where("in_order >= 0.5").select(
+        "row_key", F.floor(F.col("block_start") / longest_block).alias("zone"), F.struct("*")
+    )
+    own, rival, zone = F.col("own"), F.col("rival"), F.col("zone")
+    rivals = zoned.withColumn("zone", F.explode(F.sequence(zone - 1, zone + 1)))
+    n_own, n_rival = F.size(own["template"]), F.size(rival["template"])
+    n_shared = F.size(F.array_intersect(own["template"], rival["template"]))
+    says_more = (rival["in_order"] == own["in_order"]) & (n_shared == n_own) & (n_rival > n_own)
+    beats = [
+        F.expr("row_key = rival_key AND zone = rival_zone AND own.label != rival.label"),
+        F.expr("own.block_start < rival.block_end AND rival.block_start < own.block_end"),
+        2 * n_shared > F.least(n_own, n_rival),
+        (rival["in_order"] > own["in_order"]) | says_more,
+    ]
+    return (
+        zoned.toDF("row_key", "zone", "own")
+        .join(rivals.toDF("rival_key", "rival_zone", "rival"), beats, "left_anti")
+        .select("own.*")
+    )
+
+
 def _places(known: Column, phrase: str, label: str) -> Column:
     wanted = words_of(phrase)
 
@@ -212,24 +267,35 @@ def _prefix_entries(
     for label, words in templates:
         tokens = sorted({rank[word] for word in words})
         needed = -(-percent * len(tokens) // 100)
-        entries += [
-            {"label": label, "token": token, "needed": needed, "template": tokens}
-            for token in tokens[: len(tokens) - needed + 1]
-        ]
+        pairs = sorted({" ".join(pair) for pair in pairwise(words)})
+        entry = {"label": label, "stride": len(words), "needed": needed}
+        entry |= {"template": tokens, "template_pairs": pairs}
+        entries += [entry | {"token": token} for token in tokens[: len(tokens) - needed + 1]]
     return entries
 
 
-def _blocks(texts: DataFrame, vocabulary: list[str], stride: int) -> DataFrame:
-    """Each block's ``block_start`` and its distinct ``tokens``, as ascending ranks."""
-    rank = (F.array_position(F.lit(vocabulary), F.col("word")) - 1).cast("int")
+def _blocks(texts: DataFrame, uses: DataFrame) -> DataFrame:
+    """For each ``stride`` that a word is used with, the blocks of twice that length that hold it.
+
+    A block has its ``block_start``, its distinct ``tokens`` as ascending ranks, and word ``pairs``.
+    """
+
+    def with_pair(known: Column, at: Column) -> Column:
+        after = F.get("known", at + 1)
+        pair = F.concat_ws(" ", known["word"], after["word"])
+        return known.withField("pair", F.when(after["place"] == known["place"] + 1, pair))
+
+    stride = F.col("stride")
     own_start = F.col("place") - F.col("place") % stride
     last_start = F.greatest(F.col("n_words") - stride - 1, F.lit(0))
     return (
-        texts.select("doc_id", "row_key", "n_words", F.inline("known"))
-        .where(F.col("word").isin(vocabulary))
-        .withColumn("token", rank)
+        texts.select("doc_id", "row_key", "n_words", F.inline(F.transform("known", with_pair)))
+        .join(uses, "word")
         .withColumn("block_start", F.explode(F.array(own_start - stride, own_start)))
         .where(F.col("block_start").between(0, last_start))
-        .groupBy("row_key", "doc_id", "block_start")
-        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+        .groupBy("row_key", "doc_id", "stride", "least_needed", "block_start")
+        .agg(
+            F.sort_array(F.collect_set("token")).alias("tokens"),
+            F.collect_set("pair").alias("pairs"),
+        )
     )

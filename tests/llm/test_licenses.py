@@ -55,15 +55,36 @@ def test_filters_lose_no_block(spark, percent):
     expected = [
         (doc_id, start, label, len(shared) / len(wanted))
         for doc_id, words in enumerate(texts)
-        for start in range(0, max(len(words) - 8, 1), 8)
         for label, wanted in ((label, set(text.split())) for label, text in templates)
-        if 100 * len(shared := wanted & set(words[start : start + 16])) >= percent * len(wanted)
+        for start in range(0, max(len(words) - len(wanted), 1), len(wanted))
+        for shared in [wanted & set(words[start : start + 2 * len(wanted)])]
+        if 100 * len(shared) >= percent * len(wanted)
     ]
     docs = documents(spark, numbered(map(" ".join, texts)))
     found = licenses.matching_blocks(docs, templates, percent).drop("row_key")
     assert_same_rows(rows_of(found), expected)
 
 
+def test_only_the_licence_that_a_notice_names_is_added(spark):
+    published = "General Public License as published by the Free Software Foundation, either"
+    expected = {
+        "She studied at MIT under the famous chemist and later got her driving license.": "",
+        "The license MIT was under.": "",
+        "Creative Commons Attribution 4.0 International License": "cc-by",
+        "under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "under the GNU Lesser General Public License, version 3": "lgpl",
+        f"under the terms of the GNU Lesser {published} version 3 of the License": "lgpl",
+        f"under the terms of the GNU {published} version 3 of the License": "gpl-3.0",
+        "under the GNU General Public License, version 2. See section 3.": "gpl-2.0",
+        "Licensed under the Apache License, Version 2.0 or under the MIT License": "apache-2.0 mit",
+    }
+    cases = [(" ".join([*["x"] * n, text, "x"]), text) for text in expected for n in range(16)]
+    scanned = licenses.scan_licenses(documents(spark, numbered(text for text, _ in cases)))
+    for row, (text, notice) in zip(scanned.orderBy("doc_id").collect(), cases, strict=True):
+        assert {found.label for found in row.notices} == set(expected[notice].split()), text
+
+
 def test_a_notice_is_found_wherever_it_stands(spark):
     notice = dict(licenses.TEMPLATES)["bsd"]
     texts = [" ".join([*prose(n, n), notice, *prose(-n, n % 3)]) for n in [*range(70), 50_000]]
