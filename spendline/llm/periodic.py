@@ -1,7 +1,7 @@
 """Finding and collapsing periodic runs: the same words over and over, as in spam or a stuck model.
 
 A text is read once, word by word, with a sparse dynamic programme over the diagonals of its
-comparison with itself. A diagonal is a *lag*, and it holds how many words in a row have equalled the
+comparison with itself. A diagonal is a *lag*, and holds how many words in a row have equalled the
 word that many places back. A word that occurred at an active lag increments it, its other earlier
 occurrences may open new lags, and a lag that ends long enough is reported at once as a run.
 

@@ -1,9 +1,9 @@
-"""Grouping documents by the Jaccard similarity of their fingerprints, with DataFrame functions only.
+"""Grouping documents by the similarity of their fingerprints, with DataFrame functions only.
 
-The matcher is exact, and follows that of SpotSigs. Equal sets become one *node*. Sets are partitioned
-by length, so that similar ones lie in the same or in neighbouring partitions. Within a partition,
-an inverted list, here a *cell*, holds the sets that have a given signature among their rarest. A
-pair in a cell is pruned when the signatures that remain can no longer reach the threshold.
+The matcher is exact, and follows that of SpotSigs. Equal sets become one *node*. Sets are
+partitioned by length, so that similar ones lie in the same or in neighbouring partitions. Within a
+partition, an inverted list, here a *cell*, holds the sets that have a given signature among their
+rarest. A pair in a cell is pruned when its remaining signatures can't reach the Jaccard threshold.
 
 A cell of near copies would still make all its pairs. So each set is first compared only with its
 cell's most central one, and afterwards only with sets that this has not already connected it to.
