@@ -39,7 +39,7 @@ class Arrivals(NamedTuple):
 def find_arrivals(
     tables: Mapping[str, DataFrame], marks: Mapping[str, dict]
 ) -> dict[str, Arrivals]:
-    """Compare tables that are read straight from files with their marks; without one, all is new."""
+    """Compare tables read straight from files with their marks. Without one, all is new."""
     earlier = {name: marks.get(name, _NO_FILES) for name in tables}
     first_rows = stack(
         *(

@@ -2,7 +2,8 @@
 
 Each table gets its new version as usual, but marked as waiting for one commit file. Creating that
 file makes all of them current at once. Until then only the transaction sees them, so a job can
-check what it wrote before anyone else reads it.
+check what it wrote before anyone else reads it. Afterwards each table records that it waits no
+longer, so that it can be copied or read on its own.
 """
 
 from collections.abc import Iterator, Mapping
@@ -18,18 +19,19 @@ from spendline.sources.store import StoredTable
 
 
 class Transaction:
-    """The tables under ``folder`` as they will be once ``commit_file`` exists."""
+    """The tables under ``folder`` as they will be after :meth:`commit`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.commit_file = f"_commits/{uuid4().hex}"
+        self._commit_file = f"_commits/{uuid4().hex}"
+        self._names: set[str] = set()
 
     def table(self, name: str) -> StoredTable:
         """The table ``folder/name``, whose writes wait for the commit."""
-        # A relative path keeps the tables readable when the folder is moved or copied as a whole.
-        way_back = "../" * len(name.split("/"))
-        return StoredTable(self.spark, f"{self.folder}/{name}", awaits=way_back + self.commit_file)
+        self._names.add(name)
+        awaits = "../" * len(name.split("/")) + self._commit_file
+        return StoredTable(self.spark, f"{self.folder}/{name}", awaits=awaits)
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace these tables side by side, and return their rows as stored."""
@@ -42,10 +44,18 @@ class Transaction:
         stored = in_parallel(self.spark, [partial(replace, name) for name in tables])
         return dict(zip(tables, stored))
 
+    def commit(self) -> None:
+        """Make all writes current in one step."""
+        files.create_text(self.spark, f"{self.folder}/{self._commit_file}", "")
+        for name in self._names:
+            table = StoredTable(self.spark, f"{self.folder}/{name}")
+            if table.version().awaits:
+                table.note()
+
 
 @contextmanager
 def transaction(spark: SparkSession, folder: str) -> Iterator[Transaction]:
     """Publish all writes of the block when it ends, or none if it raises or the job is stopped."""
     draft = Transaction(spark, folder)
     yield draft
-    files.create_text(spark, f"{folder}/{draft.commit_file}", "")
+    draft.commit()

@@ -113,8 +113,11 @@ def test_the_tables_of_a_transaction_change_together_or_not_at_all(spark, tmp_pa
     first = StoredTable(spark, f"{folder}/first")
     first.append(frame(spark, PAIRS, [("b", 2)]))
     assert_same_rows(rows_of(first.read()), [("a", 2), ("b", 2)])
-    write(4)
+    with stop_before_publishing("first", after=1):
+        write(4)
     assert seen(shutil.copytree(folder, tmp_path / "copy")) == [4, 4]
+    write(5)
+    assert seen(shutil.copytree(f"{folder}/first", tmp_path / "alone/first").parent) == [5]
 
 
 def add_file(folder, name, vendors, second):
