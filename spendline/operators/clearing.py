@@ -7,7 +7,7 @@ from spendline.functions.columns import filled
 from spendline.functions.money import as_total, scaled_amount, total
 from spendline.operators.flow import distinct_invoices
 from spendline.operators.skew import hot_keys, salted_join
-from spendline.sources.schemas import INVOICE_KEY
+from spendline.sources.schemas import INVOICE_KEY, ORDER_KEY
 from spendline.sources.scratch import materialize
 
 
@@ -29,7 +29,10 @@ def distinct_payments(payments: DataFrame, *columns: str) -> DataFrame:
 def vendor_invoices(ekko: DataFrame, rbkp: DataFrame, *columns: str) -> DataFrame:
     """Each invoice once, with ``netwr``, the named columns and its order's ``lifnr``, if any."""
     invoices = distinct_invoices(rbkp, "ebeln", "netwr", *columns)
-    return invoices.join(ekko.select("ebeln", "lifnr"), "ebeln", "left").drop("ebeln")
+    vendors, hot = ekko.select("ebeln", "lifnr"), hot_keys(rbkp, ORDER_KEY, nulls=True)
+    return salted_join(
+        invoices, vendors, ORDER_KEY, "left", hot_left=hot, left_identity=INVOICE_KEY
+    ).drop("ebeln")
 
 
 def open_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
