@@ -27,7 +27,8 @@ def embedding_classes(
     A row links with nothing if its label is null, or its ``embedding`` is null, empty or zero or
     holds a null or non-finite number. Vectors of different lengths never link. Repeated rows are
     copies like any other. A row with a null id links as usual, but names no component and is not
-    kept. ``tile_nodes`` only sizes the tasks.
+    kept. ``tile_nodes`` only sizes the tasks. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if not (0 < cosine <= 1 and 0 < recall < 1):
         raise ValueError("cosine must lie in (0, 1] and recall in (0, 1)")

@@ -38,7 +38,9 @@ def jaccard_classes(
     lead to, its own included), ``n_links`` (other rows linked directly) and ``row_key``.
 
     Repeated rows are copies like any other. A row with a null id links as usual but never names a
-    component. Shingles are compared by 64-bit hashes. ``tile_nodes`` only sizes the tasks.
+    component. Shingles are compared by 64-bit hashes. ``tile_nodes`` only sizes the tasks. A text
+    of any length is compared whole, so it must fit in a task. Other columns are ignored, and an
+    empty table gives no rows.
     """
     classes = _labelled_rows(docs, shingle_words, percent, tile_nodes)
     return classes.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links", "row_key")

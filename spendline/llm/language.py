@@ -59,7 +59,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     All windows of the text vote with their probabilities, weighted by their letters, and the score
     is the winner's share. A tie goes to the language that sorts first. A text that is null or has
     no letter is ``und`` with score 0, as is every text if the model knows no language. Rows with
-    null or repeated ids are judged like any other.
+    null or repeated ids are judged like any other. A text of any length is read whole, so it must
+    fit in a task. Other columns are ignored, and an empty table gives no rows.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     if not model.languages:

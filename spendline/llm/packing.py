@@ -102,7 +102,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Each row's ``length`` must lie between 1 and ``capacity``. Sequences are numbered from 0 and
     filled from offset 0, both without gaps. Repeated rows are packed once each, and pieces of the
-    same length take their places by the order of the input.
+    same length take their places by the order of the input. An empty table stays empty.
     """
     spark = pieces.sparkSession
     numbered = stored(

@@ -53,7 +53,7 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], size: int = TABLE_SIZE
 
     The slot is a hash of ``doc_id``, so a document stays on its shard when its text is edited, and
     rows with the same id stay together. Rows with a null id are spread by their text instead.
-    Nothing is shuffled: the table, whose size is bounded, is broadcast.
+    Nothing is shuffled: the table, whose size is bounded, is broadcast. No rows give no rows.
     """
     table = lookup_table(shards, size)
     slots = pa.table({"slot": pa.array(range(size), pa.int32()), "shard": table})

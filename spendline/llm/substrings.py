@@ -34,7 +34,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     A null text counts as empty, and one shorter than the window stays whole. Rows with the same id
     and text are one document and get the same result. Different texts under one id take turns by
     their hash, and null ids come last. Windows are equal if 64 bits of one hash and the bucket of
-    a second agree, so a window is wrongly removed about once in 10 ** 13 at any corpus size.
+    a second agree, so a window is wrongly removed about once in 10 ** 13 at any corpus size. A text
+    of any length is read whole, so it must fit in a task. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

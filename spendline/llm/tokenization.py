@@ -38,7 +38,9 @@ def token_pieces(
     unsigned 32-bit numbers. The tokenizer adds no special tokens.
 
     A null text counts as empty and is just ``end_id``. Rows with null or repeated ids are encoded
-    like any other. ``tokenizer_file`` is read where this function is called.
+    like any other. ``tokenizer_file`` is read where this function is called. A text of any length
+    is encoded whole, so it must fit in a task. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

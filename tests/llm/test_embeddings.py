@@ -46,6 +46,13 @@ def test_odd_vectors(spark):
     assert_same_rows(classes(spark, alone + linked, "double"), expected)
 
 
+def test_a_cosine_exactly_on_the_threshold_links(spark):
+    # The second vector's length is exactly 100, and the third's a little more.
+    vectors = [[1.0, 0, 0, 0, 0], [93.0, 35, 10, 5, 1], [93.0, -35, -10, -5, -1.01]]
+    found = classes(spark, [(n, vector, 1) for n, vector in enumerate(vectors)], recall=0.999999)
+    assert sorted(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_list_decoding_finds_every_passed_filter():
     draw = np.random.default_rng(1)
     code = cap_filters.random_code(64, 2000, draw)

@@ -35,6 +35,29 @@ def test_pair_tables_equal_the_convolution():
     assert found == pytest.approx(convolve(network, windows), abs=1e-5)
 
 
+def test_the_vote_of_the_windows_equals_one_by_hand(spark):
+    network, names = random_network(np.random.default_rng(2)), ["aa", "bb", "cc"]
+    size, step = byte_network.WINDOW_BYTES, byte_network.POSITIONS
+    texts = [accented(n, 1 + 9 * n).title() + " 123" * n for n in range(12)] + ["x" * step]
+    docs = documents(spark, numbered(texts))
+    found = language.identify_languages(docs, language.LanguageModel(names, network))
+    for row, text in zip(found.orderBy("doc_id").collect(), texts, strict=True):
+        data = [byte_network.FILLING, *text.encode().lower()]
+        padded = data + [byte_network.FILLING] * size
+        windows = np.array([padded[at : at + size] for at in range(0, len(data), step)])
+        letters = [sum(byte > 127 or chr(byte).isalpha() for byte in w[:step]) for w in windows]
+        votes = np.average(convolve(network, windows), axis=0, weights=letters)
+        assert row.lang_pred == names[votes.argmax()]
+        assert row.score == pytest.approx(votes.max(), 1e-4)
+
+
+def test_equal_votes_go_to_the_first_language(spark):
+    blank = byte_network.Network(*(0 * part for part in random_network(np.random.default_rng(0))))
+    model = language.LanguageModel(["aa", "bb", "cc"], blank)
+    found = language.identify_languages(documents(spark, [(1, "some words")]), model)
+    assert rows_of(found) == [(1, "aa", pytest.approx(1 / 3))]
+
+
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(1)
     network, direction = random_network(draw), random_network(draw)

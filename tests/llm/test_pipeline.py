@@ -1,11 +1,12 @@
 import inspect
+from collections import defaultdict
 
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spendline.llm import queries, tables
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose
 from tests.support import assert_same_rows, frame, rows_of
 
 QUERIES = [
@@ -67,3 +68,15 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, broadcast_rows):
     ]
     texts[105] = planted[105].replace("hunter2hunter2", "[SECRET]")
     assert_same_rows(decoded, texts.items())
+
+
+def test_odd_and_very_long_texts_pass_through_all_stages_whole(spark, tmp_path):
+    long = prose(7, 60_000)
+    texts = [*ODD_TEXTS, " ".join(long), " ".join(edited(long, 200, 1)), ODD_TEXTS[-1]]
+    folder = write_tables(spark, tmp_path, numbered(texts), items=[" ".join(prose(900, 30))])
+    ids = defaultdict(list)
+    for piece in corpus_pipeline.run(spark, folder).orderBy("piece").collect():
+        ids[piece.doc_id] += memoryview(piece.ids).cast("I").tolist()
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    # Without trusted text only blank documents go, and after them the two copies.
+    assert {n: tokenizer.decode(own[:-1]) for n, own in ids.items()} == dict(numbered(texts)[3:-2])

@@ -1,14 +1,40 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from spendline.llm import sharding
+from spendline.llm import queries, sharding
 from tests.llm.corpus import ODD_TEXTS, documents, numbered
 from tests.support import assert_same_rows, plan_of, rows_of
 
 SHARDS = sharding.shard_names(20)
 
 
+def table_by_hand(shards, size):
+    digests = [sha256(shard.encode()).hexdigest() for shard in shards]
+    wishes = [int(digest[:16], 16) % size for digest in digests]
+    steps = [int(digest[16:32], 16) % (size - 1) + 1 for digest in digests]
+    table = [None] * size
+    for turn in (claimed % len(shards) for claimed in range(size)):
+        while table[wishes[turn]]:
+            wishes[turn] = (wishes[turn] + steps[turn]) % size
+        table[wishes[turn]] = shards[turn]
+    return table
+
+
+def test_placement_equals_a_table_filled_by_hand(spark, tmp_path):
+    rows = numbered(ODD_TEXTS * 20, -50) + [(None, "no id"), (3, "same id")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    table, expected = table_by_hand(sharding.shard_names(64), 65_537), []
+    for doc_id, text in rows:
+        data = (text or "").encode()
+        key = data if doc_id is None else doc_id.to_bytes(8, "little", signed=True)
+        slot = int.from_bytes(xxh64_intdigest(key, 42).to_bytes(8), signed=True) % len(table)
+        expected.append((doc_id, slot, table[slot], len(data)))
+    assert_same_rows(rows_of(queries.shard_placement(spark, str(tmp_path))), expected)
+
+
 def test_shares_differ_by_one_slot_at_most_in_any_order_of_names():
     table = sharding.lookup_table(SHARDS, 2003)
     assert set(Counter(table).values()) == {100, 101}
