@@ -36,7 +36,7 @@ def second_source_suggestions(
 
     Only orders before the cutoff are learned from, and only their vendors are suggested. Where the
     walk reaches too few new vendors, those with the widest range of materials follow. ``position``
-    counts from 1, and ``is_hit`` says whether the vendor did supply the material from the cutoff on.
+    counts from 1, and ``is_hit`` says whether the vendor supplied the material from the cutoff on.
     """
     is_known = F.col("bedat") < F.lit(cutoff)
     orders = ekko.where(filled("lifnr", "bedat")).select("ebeln", "lifnr", "bedat")
@@ -81,7 +81,7 @@ def _leaders(scores: DataFrame, owner: str, vendor: str, n_places: int) -> DataF
 
 
 def _walk(supplies: DataFrame, profile_size: int) -> DataFrame:
-    """Each material with the vendors that the walk from it ends at, and a ``score`` of 0 or more."""
+    """Each material with the vendors that its walk ends at, and a ``score`` of 0 or more."""
     sample = KeySample(supplies.select(*_PAIR))
 
     def step(scores: DataFrame, owner: str, receiver: str) -> DataFrame:
