@@ -31,9 +31,10 @@ def granted_claims(claims: DataFrame, keys: Sequence[str], fold_rows: int = 512)
         large = claims.groupBy(*keys).count().where(F.col("count") > fold_rows)
         if large.isEmpty():
             return stack(*granted, _fold(claims, keys))
-        large = materialize(large)
-        granted.append(_fold(claims.join(large, keys, "left_anti"), keys))
-        settled, claims = _halve_room(claims.join(large, keys, "left_semi"), keys)
+        hot = hot_keys(claims, keys)
+        sized = materialize(salted_join(claims, large, keys, "left", hot_left=hot))
+        granted.append(_fold(sized.where("count IS NULL"), keys))
+        settled, claims = _halve_room(sized.where("count IS NOT NULL").drop("count"), keys, hot)
         granted.append(settled)
 
 
@@ -57,14 +58,15 @@ def _fold(claims: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _halve_room(claims: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def _halve_room(
+    claims: DataFrame, keys: list[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     """The claims granted up to each group's first surprise, and those after it with their room.
 
     Claims of up to half the room are expected to fit and larger ones not to. While that holds, a
     running sum of the small ones tells the room left. A large claim that fits, or a small one that
     doesn't, leaves less than half.
     """
-    hot = hot_keys(claims, keys)
     amount, fits = F.col("amount"), F.col("fits")
     is_small = 2 * amount <= F.col("room")
     small = F.zeroifnull(F.when(is_small, amount))
