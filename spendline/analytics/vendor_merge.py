@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.analytics.vendor_master import with_firms
-from spendline.functions.columns import filled
 from spendline.operators.skew import hot_keys, salted_join
 from spendline.sources.scratch import materialize
 
