@@ -1,5 +1,6 @@
 """Near-duplicate vectors: list-decode each to its spherical-cap filters, join on those, verify."""
 
+import math
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -9,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendline.llm import arrays, links
+from spendline.llm.balls import Metric
 from spendline.llm.cap_filters import ProductCode, design_codes
 from spendline.llm.tables import stored
 
 _DECODED_AT_ONCE = 1024
+# More than the rounding error of a cosine in double precision.
+_ROUNDING = 1e-12
 
 
 def embedding_classes(
@@ -56,7 +60,8 @@ def embedding_classes(
         for dimension, n_vectors in largest_families.collect()
     }
     compare = partial(_close_pairs, cosine)
-    found = links.find_links(nodes, _anchors(nodes, codes), compare, tile_nodes)
+    metric = Metric(math.acos(min(cosine + _ROUNDING, 1)), "double", _middle_direction, _angles)
+    found = links.find_links(nodes, _anchors(nodes, codes), compare, metric, tile_nodes)
     return links.label_rows(rows, copies, found).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -124,6 +129,25 @@ def _passed_filters(vectors: pa.RecordBatch, codes: list[ProductCode]) -> pa.Rec
     )
 
 
+def _directions(vectors: pa.ChunkedArray) -> np.ndarray:
+    matrix = _matrix(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _middle_direction(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A unit vector amid the vectors, which a few strangers among them hardly move."""
+    directions = _directions(vectors)
+    median = np.median(directions, axis=0)
+    length = np.linalg.norm(median)
+    return median / length if length > _ROUNDING else directions[0]
+
+
+def _angles(vectors: pa.ChunkedArray, direction: np.ndarray) -> np.ndarray:
+    # Unlike the cosine, the chord keeps its precision at small angles.
+    chords = np.linalg.norm(_directions(vectors) - direction, axis=1)
+    return 2 * np.arcsin(np.minimum(chords / 2, 1))
+
+
 def _close_pairs(
     cosine: float, left: pa.ChunkedArray, right: pa.ChunkedArray, wanted: np.ndarray
 ) -> np.ndarray:

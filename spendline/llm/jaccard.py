@@ -7,6 +7,9 @@ a corpus, so this module decides which sets must meet in one, in three steps tha
 2. A set sits out if so many of its shingles occur in no other text that nothing can be similar.
 3. The other sets order their shingles from rare to common. Similar sets share one of their first
    few, so each set joins the cells that those shingles belong to.
+
+In a crowd of near copies, the tree is spared the pairs that lie so close to the crowd's consensus
+set that they must link.
 """
 
 from collections.abc import Iterator
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.llm import arrays, count_tree, links
+from spendline.llm.balls import Metric
 from spendline.llm.postings import bucket_count, by_bucket, deal, unpack
 from spendline.llm.tables import lookup_side, row_key, stored, without_rows
 from spendline.llm.words import BETWEEN_SPACES, span_hashes, split_words, word_hashes
@@ -91,6 +95,7 @@ def _labelled_rows(docs: DataFrame, width: int, percent: int, tile_nodes: int =
         sets.join(copies.drop("first_id"), "node"),
         _anchors(sets, percent),
         partial(count_tree.similar_pairs, percent),
+        Metric(1 - percent / 100, "long", _consensus, _jaccard_distances),
         tile_nodes,
     )
     return links.label_rows(rows, copies, found)
@@ -148,6 +153,19 @@ def _anchors(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _consensus(sets: pa.ChunkedArray) -> np.ndarray:
+    """The shingles that most of the sets hold."""
+    shingles, holders = np.unique(arrays.list_values(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
+def _jaccard_distances(sets: pa.ChunkedArray, other: np.ndarray) -> np.ndarray:
+    sizes = arrays.list_lengths(sets)
+    is_shared = arrays.places_in(arrays.list_values(sets), other) >= 0
+    shared = arrays.run_sums(is_shared.astype(np.int64), arrays.offsets_of(sizes))
+    return 1 - shared / (sizes + len(other) - shared)
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of one text after the other, and how many each text has."""
     words = split_words(texts, BETWEEN_SPACES, lower=True)

@@ -4,17 +4,22 @@ Rows with the same content form one *node*. An operator gives each node a few *a
 nodes that should link share one. The nodes of an anchor form a cell, and a large cell is cut into
 tiles, so that no task holds more than two tiles. A pair is compared only in the cell of its
 smallest common anchor. Tasks return a count and one edge of a spanning forest per node.
+
+A cell of many tiles is usually a crowd of near copies. Its nodes are first measured against a
+centre (:mod:`spendline.llm.balls`) and fill the tiles from the inside out. Two tiles whose pairs
+are all settled by those distances never meet.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendline.llm import arrays
-from spendline.llm.tables import stored
+from spendline.llm import arrays, balls
+from spendline.llm.balls import RINGS, Metric
+from spendline.llm.tables import spread_join, stored
 from spendline.operators.graph import connected_components
 
 # Takes the contents of two tiles and the matrix of pairs to judge; returns those that link.
@@ -24,6 +29,10 @@ Compare = Callable[[pa.ChunkedArray, pa.ChunkedArray, np.ndarray], np.ndarray]
 NODE = "struct<high: long, low: long>"
 
 _TILE_VALUES = 400_000
+# From so many tiles on, measuring a cell's nodes costs less than sending them to every tile.
+_CROWD_TILES = 3
+# Where a node lies that is in no ball: a ring that settles no pair.
+_OUTSIDE = {"ball": 0, "ring": RINGS}
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -36,42 +45,27 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 
 def find_links(
-    nodes: DataFrame, anchors: DataFrame, compare: Compare, tile_nodes: int
+    nodes: DataFrame, anchors: DataFrame, compare: Compare, metric: Metric, tile_nodes: int
 ) -> DataFrame:
-    """Compare the nodes that share an anchor.
+    """Link the nodes that share an anchor; ``compare`` and ``metric`` must agree on what links.
 
     ``nodes`` has ``node``, ``copies`` and the array ``content``. ``anchors`` has distinct rows of
     ``node``, ``anchor`` and the ``size`` of the content. Returns rows of ``node``, a number of
     ``links`` to rows of other nodes, and a ``root`` in the same component.
     """
-    anchors = stored(anchors)
-    n_tiles = F.ceil(F.greatest(F.count("*") / tile_nodes, F.sum("size") / _TILE_VALUES))
-    cells = anchors.groupBy("anchor").agg(F.count("*").alias("n"), n_tiles.alias("n_tiles"))
-    seats = (
-        anchors.join(stored(cells.where("n > 1")), "anchor")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("anchor", "n_tiles"))).alias("cells"))
-    )
-    tile = F.pmod(F.col("node.low"), F.col("cell.n_tiles"))
-    seated = (
-        nodes.join(seats, "node")
-        .select("*", F.posexplode("cells").alias("place", "cell"))
-        .select(
-            "node",
-            "copies",
-            "content",
-            "cell.anchor",
-            F.slice(F.col("cells.anchor"), F.lit(1), F.col("place")).alias("earlier"),
-            tile.alias("tile"),
-            F.explode(F.sequence(F.lit(0), F.col("cell.n_tiles") - 1)).alias("other"),
-        )
-        .withColumns({"lower": F.least("tile", "other"), "upper": F.greatest("tile", "other")})
-    )
-    return stored(
-        seated.groupBy("anchor", "lower", "upper").applyInArrow(
-            lambda tiles: _link_tiles(tiles, compare), f"node {NODE}, root {NODE}, links long"
-        )
+    room = F.greatest(F.col("size").cast("long"), F.lit(_TILE_VALUES // tile_nodes))
+    anchors = stored(anchors.select("node", "anchor", room.alias("room")))
+    crowds = stored(
+        anchors.groupBy("anchor")
+        .agg(F.count("*").alias("n_nodes"), _tile_count(F.sum("room")).alias("n_tiles"))
+        .where(F.least("n_nodes", "n_tiles") >= _CROWD_TILES)
     )
+    if crowds.isEmpty():
+        outside = anchors.withColumns({name: F.lit(value) for name, value in _OUTSIDE.items()})
+        return _compare_tiles(nodes, _seats(outside), compare)
+    placed = balls.place_in_rings(nodes, spread_join(anchors, crowds, ["anchor"]), metric)
+    members = stored(anchors.join(placed.drop("copies"), "node", "left").fillna(_OUTSIDE))
+    return _compare_tiles(nodes, _seats(members), compare).union(stored(balls.ring_links(placed)))
 
 
 def label_rows(rows: DataFrame, copies: DataFrame, links: DataFrame) -> DataFrame:
@@ -87,24 +81,141 @@ def label_rows(rows: DataFrame, copies: DataFrame, links: DataFrame) -> DataFram
         .join(copies.drop("copies"), "node")
     )
     smallest = stored(linked.groupBy("component").agg(F.min("first_id").alias("smallest")))
+    named = spread_join(linked.drop("first_id"), smallest, ["component"])
     nodes = stored(
-        copies.join(linked.drop("first_id").join(smallest, "component"), "node", "left").select(
+        copies.join(named, "node", "left").select(
             "node",
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "node").alias("component"),
             F.coalesce("smallest", "first_id").alias("component_id"),
         )
     )
-    return rows.join(nodes, "node", "left").withColumns(
+    return spread_join(rows, nodes, ["node"], "left").withColumns(
         {"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "id")}
     )
 
 
+def _tile_count(room: Column) -> Column:
+    return F.ceil(room / _TILE_VALUES)
+
+
+def _cell_layouts(members: DataFrame) -> DataFrame:
+    """How the ``room`` of each cell of several nodes is shared out, in tiles of ``capacity``.
+
+    ``shelves`` has a stretch for each ring of the cell's largest ball, ``main_ball``, from the
+    inside out, and a last one for all other nodes. So there are at most ``RINGS`` of them.
+    """
+    is_inside = F.col("rings")[0]["ring"] < RINGS
+    cells = (
+        members.groupBy("anchor", "ball", "ring")
+        .agg(F.count("*").alias("n"), F.sum("room").alias("room"))
+        .groupBy("anchor", "ball")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("room").alias("room"),
+            F.sort_array(F.collect_list(F.struct("ring", "room"))).alias("rings"),
+        )
+        .groupBy("anchor")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("room").alias("room"),
+            F.max(F.when(is_inside, F.struct("room", "ball", "rings"))).alias("main"),
+        )
+        .where("n > 1")
+    )
+    room, inner_room = F.col("room"), F.zeroifnull("main.room")
+
+    def shelf(ring: Column, start: Column, length: Column) -> Column:
+        return F.struct(ring.alias("ring"), start.alias("start"), length.alias("length"))
+
+    def room_within(ring: Column) -> Column:
+        within = F.filter("main.rings", lambda other: other["ring"] < ring)
+        return F.aggregate(within, F.lit(0).cast("long"), lambda total, each: total + each["room"])
+
+    inner = F.transform(
+        "main.rings", lambda each: shelf(each["ring"], room_within(each["ring"]), each["room"])
+    )
+    outer = F.array(shelf(F.lit(RINGS), inner_room, room - inner_room))
+    shelves = F.coalesce(F.concat(inner, outer), outer)
+    return cells.select(
+        "anchor",
+        "room",
+        F.ceil(room / _tile_count(room)).alias("capacity"),
+        F.col("main.ball").alias("main_ball"),
+        F.filter(shelves, lambda each: each["length"] > 0).alias("shelves"),
+    )
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    """``node``, ``ball``, ``ring`` and ``cells`` of the nodes that have pairs left to compare.
+
+    In each cell a node has a ``tile``, which must meet those from ``first`` to ``last``, or none if
+    ``first`` is null. Tiles must meet unless the outermost rings that they hold settle them.
+    """
+
+    def shelves(condition: Callable[[Column], Column]) -> Column:
+        return F.filter("shelves", condition)
+
+    ring = F.when(F.col("ball") == F.col("main_ball"), F.col("ring")).otherwise(RINGS)
+    tile_end = (F.col("tile") + 1) * F.col("capacity")
+    begun = shelves(lambda shelf: shelf["start"] < tile_end)
+    unsettled = shelves(lambda shelf: shelf["ring"] + F.col("outermost") > RINGS)
+    seat = F.struct(
+        "anchor",
+        "tile",
+        F.expr("unsettled_from DIV capacity").alias("first"),
+        F.expr("(room - 1) DIV capacity").alias("last"),
+    )
+    return (
+        spread_join(members.drop("room"), stored(_cell_layouts(members)), ["anchor"])
+        .withColumn("shelf", shelves(lambda shelf: shelf["ring"] == ring)[0])
+        .withColumn("tile", F.expr("(shelf.start + pmod(node.low, shelf.length)) DIV capacity"))
+        .withColumn("outermost", F.array_max(begun["ring"]))
+        .withColumn("unsettled_from", F.array_min(unsettled["start"]))
+        .groupBy("node", "ball", "ring")
+        .agg(F.sort_array(F.collect_list(seat)).alias("cells"))
+        .where(F.exists("cells", lambda cell: cell["first"].isNotNull()))
+    )
+
+
+def _compare_tiles(nodes: DataFrame, seats: DataFrame, compare: Compare) -> DataFrame:
+    return stored(
+        _tile_pairs(nodes, seats)
+        .groupBy("anchor", "lower", "upper")
+        .applyInArrow(
+            lambda tiles: _link_tiles(tiles, compare), f"node {NODE}, root {NODE}, links long"
+        )
+    )
+
+
+def _tile_pairs(nodes: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each node once for every pair of a ``lower`` and an ``upper`` tile that it takes part in."""
+    return (
+        nodes.join(seats, "node")
+        .select("*", F.posexplode("cells").alias("place", "cell"))
+        .select(
+            "node",
+            "copies",
+            "content",
+            "ball",
+            "ring",
+            "cell.anchor",
+            "cell.tile",
+            F.slice(F.col("cells.anchor"), F.lit(1), F.col("place")).alias("earlier"),
+            F.explode(F.sequence("cell.first", "cell.last")).alias("other"),
+        )
+        .withColumns({"lower": F.least("tile", "other"), "upper": F.greatest("tile", "other")})
+    )
+
+
 def _link_tiles(tiles: pa.Table, compare: Compare) -> pa.Table:
     tile = tiles["tile"].to_numpy()
     lower, upper = tiles["lower"][0].as_py(), tiles["upper"][0].as_py()
     left, right = np.flatnonzero(tile == lower), np.flatnonzero(tile == upper)
     pairs = _first_meetings(tiles["earlier"].take(left), tiles["earlier"].take(right))
+    if tiles["ring"].to_numpy().min() < RINGS:
+        places = tiles.select(["ball", "ring"])
+        pairs &= ~balls.settled_pairs(places.take(left), places.take(right))
     if lower == upper:
         pairs = np.triu(pairs, 1)
     if pairs.any():
