@@ -82,6 +82,12 @@ def list_lengths(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return pc.list_value_length(column).to_numpy()
 
 
+def scaled_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Vectors of one length in double precision, scaled by powers of two to avoid overflow."""
+    matrix = list_values(vectors).astype(np.float64).reshape(len(vectors), -1)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], n_bytes: int = 2 << 20
 ) -> Iterator[pa.RecordBatch]:

@@ -14,9 +14,11 @@ import numpy as np
 
 from spendline.llm.arrays import mix
 
+# How many filters of a code a vector passes on average.
+FILTERS_PER_CODE = 2
+
 _MIN_DIMENSION, _MAX_DIMENSION = 48, 192
 _MAX_CODEWORDS = 512
-_FILTERS_PER_CODE = 2
 _STRANGERS_PER_FILTER = 0.01
 _TRIAL_PAIRS = 1000
 
@@ -30,9 +32,13 @@ class ProductCode(NamedTuple):
     salt: int
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every filter that a vector passes, as the vector's row and the filter's 64-bit name."""
+        """Every filter that a vector passes, as the vector's row and the filter's 64-bit name.
+
+        Vectors shorter than the code was made for count as filled up with zeros.
+        """
         n_blocks, block, n_codewords = self.codewords.shape
-        rotated = _unit(units.astype(np.float32) @ self.rotation).reshape(-1, n_blocks, block)
+        rotation = self.rotation[: units.shape[1]]
+        rotated = _unit(units.astype(np.float32) @ rotation).reshape(-1, n_blocks, block)
         scores = np.ascontiguousarray(rotated.transpose(1, 0, 2)) @ self.codewords
         best = scores.max(axis=2)
         # A choice of codewords is extended only while the best of the other blocks can save it.
@@ -60,7 +66,7 @@ def _cap_threshold(dimension: int, share: float) -> float:
 def random_code(dimension: int, n_vectors: int, random: np.random.Generator) -> ProductCode:
     """A code so fine that among ``n_vectors`` unrelated vectors few share a filter."""
     share = _STRANGERS_PER_FILTER / n_vectors
-    n_filters = _FILTERS_PER_CODE / share
+    n_filters = FILTERS_PER_CODE / share
     n_blocks = max(2, math.ceil(math.log(n_filters, _MAX_CODEWORDS)))
     block = math.ceil(np.clip(dimension, _MIN_DIMENSION, _MAX_DIMENSION) / n_blocks)
     width = n_blocks * block

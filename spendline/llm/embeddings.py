@@ -1,7 +1,6 @@
 """Near-duplicate vectors: list-decode each to its spherical-cap filters, join on those, verify."""
 
 import math
-from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -11,10 +10,9 @@ from pyspark.sql import functions as F
 
 from spendline.llm import arrays, links
 from spendline.llm.balls import Metric
-from spendline.llm.cap_filters import ProductCode, design_codes
+from spendline.llm.filter_join import filter_anchors
 from spendline.llm.tables import stored
 
-_DECODED_AT_ONCE = 1024
 # More than the rounding error of a cosine in double precision.
 _ROUNDING = 1e-12
 
@@ -49,19 +47,10 @@ def embedding_classes(
         .groupBy("node", "family", "content")
         .agg(F.count("*").alias("copies"))
     )
-    largest_families = (
-        nodes.groupBy("family", F.size("content").alias("dimension"))
-        .count()
-        .groupBy("dimension")
-        .agg(F.max("count"))
-    )
-    codes = {
-        dimension: design_codes(dimension, n_vectors, cosine, recall)
-        for dimension, n_vectors in largest_families.collect()
-    }
+    anchors = filter_anchors(nodes, cosine, recall)
     compare = partial(_close_pairs, cosine)
     metric = Metric(math.acos(min(cosine + _ROUNDING, 1)), "double", _middle_direction, _angles)
-    found = links.find_links(nodes, _anchors(nodes, codes), compare, metric, tile_nodes)
+    found = links.find_links(nodes, anchors, compare, metric, tile_nodes)
     return links.label_rows(rows, copies, found).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -80,57 +69,8 @@ def _node(label: Column, vector: Column) -> Column:
     return F.when(usable, F.struct(*halves))
 
 
-def _anchors(nodes: DataFrame, codes: Mapping[int, list[ProductCode]]) -> DataFrame:
-    """The anchors of each vector's shared filters; a filter's anchor is its first vector.
-
-    Close vectors pass much the same filters, so they travel to a few anchors instead of to each.
-    """
-    decoded = nodes.mapInArrow(
-        partial(_decode, codes), f"node {links.NODE}, size int, filters array<long>"
-    )
-    passed = stored(decoded).select("node", "size", F.explode("filters").alias("filter"))
-    shared = stored(
-        passed.groupBy("filter")
-        .agg(F.count("*").alias("n"), F.min("node.high").alias("anchor"))
-        .where("n > 1")
-    )
-    return passed.join(shared, "filter").select("node", "size", "anchor").distinct()
-
-
-def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Vectors of one length in double precision, scaled by powers of two to avoid overflow."""
-    matrix = arrays.list_values(vectors).astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _decode(
-    codes: Mapping[int, list[ProductCode]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = arrays.list_lengths(batch["content"])
-        for dimension in np.unique(sizes):
-            alike = np.flatnonzero(sizes == dimension)
-            for start in range(0, len(alike), _DECODED_AT_ONCE):
-                vectors = batch.take(alike[start : start + _DECODED_AT_ONCE])
-                yield _passed_filters(vectors, codes[dimension])
-
-
-def _passed_filters(vectors: pa.RecordBatch, codes: list[ProductCode]) -> pa.RecordBatch:
-    matrix = _matrix(vectors["content"])
-    rows, names = map(np.concatenate, zip(*(code.decode(matrix) for code in codes)))
-    filters = (names ^ vectors["family"].to_numpy()[rows])[np.argsort(rows)]
-    offsets = arrays.offsets_of(np.bincount(rows, minlength=len(vectors)))
-    return pa.record_batch(
-        {
-            "node": vectors["node"],
-            "size": arrays.list_lengths(vectors["content"]),
-            "filters": arrays.list_column(filters, offsets),
-        }
-    )
-
-
 def _directions(vectors: pa.ChunkedArray) -> np.ndarray:
-    matrix = _matrix(vectors)
+    matrix = arrays.scaled_matrix(vectors)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
@@ -151,6 +91,6 @@ def _angles(vectors: pa.ChunkedArray, direction: np.ndarray) -> np.ndarray:
 def _close_pairs(
     cosine: float, left: pa.ChunkedArray, right: pa.ChunkedArray, wanted: np.ndarray
 ) -> np.ndarray:
-    a, b = _matrix(left), _matrix(right)
+    a, b = arrays.scaled_matrix(left), arrays.scaled_matrix(right)
     lengths = np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
     return wanted & (a @ b.T / lengths >= cosine)

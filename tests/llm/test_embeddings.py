@@ -46,6 +46,10 @@ def test_odd_vectors(spark):
     assert_same_rows(classes(spark, alone + linked, "double"), expected)
 
 
+def test_an_empty_table_gives_no_rows(spark):
+    assert classes(spark, []) == []
+
+
 def test_a_cosine_exactly_on_the_threshold_links(spark):
     # The second vector's length is exactly 100, and the third's a little more.
     vectors = [[1.0, 0, 0, 0, 0], [93.0, 35, 10, 5, 1], [93.0, -35, -10, -5, -1.01]]
