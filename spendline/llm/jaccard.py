@@ -92,7 +92,7 @@ def _labelled_rows(docs: DataFrame, width: int, percent: int, tile_nodes: int =
     copies = stored(links.count_copies(rows))
     sets = stored(_sets_that_may_link(texts.select("text_key", "text"), rows, width, percent))
     found = links.find_links(
-        sets.join(copies.drop("first_id"), "node"),
+        sets,
         _anchors(sets, percent),
         partial(count_tree.similar_pairs, percent),
         Metric(1 - percent / 100, "long", _consensus, _jaccard_distances),
@@ -102,7 +102,7 @@ def _labelled_rows(docs: DataFrame, width: int, percent: int, tile_nodes: int =
 
 
 def _sets_that_may_link(texts: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node`` and ``content`` of the sets of which ``percent`` also occurs in other texts."""
+    """``node``, ``copies`` and ``content`` of the sets of which other texts hold ``percent``."""
     n_buckets = bucket_count(texts)
     shingles = texts.mapInArrow(
         partial(_deal_shingles, width, n_buckets), f"{_BY_TEXT}, hashes array<int>"
@@ -115,16 +115,17 @@ def _sets_that_may_link(texts: DataFrame, rows: DataFrame, width: int, percent:
     candidates = (
         rows.where(size > 0)
         .groupBy("node", "n_shingles")
-        .agg(F.min("text_key").alias("text_key"))
+        .agg(F.min("text_key").alias("text_key"), F.count("*").alias("copies"))
         .join(private, "text_key", "left")
         .where(100 * (size - F.zeroifnull("private")) >= percent * size)
-        .select("text_key", "node")
+        .select("text_key", "node", "copies")
     )
+    schema = f"node {links.NODE}, copies long, content array<long>"
     return (
         texts.join(lookup_side(candidates), "text_key")
-        .select("node", "text")
+        .select("node", "copies", "text")
         .distinct()
-        .mapInArrow(partial(_list_sets, width), f"node {links.NODE}, content array<long>")
+        .mapInArrow(partial(_list_sets, width), schema)
     )
 
 
@@ -197,7 +198,7 @@ def _list_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in arrays.text_slices(batches):
         hashes, sizes = _shingle_sets(batch["text"], width)
         content = arrays.list_column(hashes.view(np.int64), arrays.offsets_of(sizes))
-        yield pa.record_batch({"node": batch["node"], "content": content})
+        yield batch.drop_columns("text").append_column("content", content)
 
 
 def _sole_holders(hashes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
