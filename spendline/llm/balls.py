@@ -100,7 +100,7 @@ def ring_links(placed: DataFrame) -> DataFrame:
 
 
 def settled_pairs(left: pa.Table, right: pa.Table) -> np.ndarray:
-    """The matrix of pairs that :func:`ring_links` counts, from each side's ``ball`` and ``ring``."""
+    """The matrix of pairs that :func:`ring_links` counts, by their ``ball`` and ``ring``."""
     same_ball = np.equal.outer(left["ball"].to_numpy(), right["ball"].to_numpy())
     return same_ball & (np.add.outer(left["ring"].to_numpy(), right["ring"].to_numpy()) <= RINGS)
 

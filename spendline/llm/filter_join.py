@@ -77,7 +77,7 @@ def filter_anchors(nodes: DataFrame, cosine: float, recall: float) -> DataFrame:
 
 
 def _hot_filters(vectors: DataFrame, codes: Codes, n_vectors: int) -> pa.Table:
-    """Each hot ``filter`` with its ``anchor``: at most some 512 times as many as a vector passes."""
+    """Each hot ``filter`` and its ``anchor``: up to some 512 times as many as a vector passes."""
     return (
         vectors.where(F.pmod("high", F.lit(n_vectors // _SAMPLED_VECTORS + 1)) == 0)
         .mapInArrow(partial(_list_filters, codes), "filter long, high long")
