@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spendline.llm import arrays, count_tree, links
 from spendline.llm.balls import Metric
 from spendline.llm.postings import bucket_count, by_bucket, deal, unpack
-from spendline.llm.tables import lookup_side, row_key, stored, without_rows
+from spendline.llm.tables import lookup_side, row_key, spread_join, stored, without_rows
 from spendline.llm.words import BETWEEN_SPACES, span_hashes, split_words, word_hashes
 
 # Stands in for the text that holds a shingle when several do.
@@ -143,7 +143,7 @@ def _anchors(sets: DataFrame, percent: int) -> DataFrame:
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("anchor"))
     return (
-        held.join(shared, "shingle")
+        spread_join(held, shared, ["shingle"])
         .groupBy("node", "size", "holders", "anchor")
         .count()
         # The rarest shingle that two similar sets share is followed by all others they share.

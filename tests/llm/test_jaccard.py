@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     prose,
     spaced_words,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
 def brute_force(rows, width, percent):
@@ -67,3 +67,13 @@ def test_one_row_of_each_group_stays(spark):
     goes = [(2, " ".join(a).upper()), (3, " ".join(edited(a, 2, 0))), (None, " ".join(a))]
     kept = jaccard.drop_near_duplicates(documents(spark, stays + goes + stays[1:3] * 2))
     assert_same_rows(rows_of(kept), rows_of(documents(spark, stays)))
+
+
+def test_a_shingle_that_every_set_holds_is_salted_and_counts_once_for_each(spark):
+    sets = frame(spark, "n long", zip(range(300))).selectExpr(
+        "struct(n AS high, n AS low) AS node", "array(-1L, n DIV 2) AS content"
+    )
+    anchors = jaccard._anchors(sets, 80)
+    assert "_left_share" in plan_of(anchors)
+    expected = [(n, n - n % 2) for n in range(300)]
+    assert_same_rows(rows_of(anchors.select("node.high", "anchor")), expected)
