@@ -4,7 +4,7 @@ Links are found by the count-vector R-tree of :mod:`spendline.llm.count_tree`. O
 a corpus, so this module decides which sets must meet in one, in three steps that lose no link:
 
 1. Documents with the same set become one node.
-2. A set sits out if so many of its shingles occur in no other text that nothing can be similar.
+2. A set sits out if so many of its shingles occur in no other set that nothing can be similar.
 3. The other sets order their shingles from rare to common. Similar sets share one of their first
    few, so each set joins the cells that those shingles belong to.
 
@@ -22,14 +22,11 @@ from pyspark.sql import functions as F
 
 from spendline.llm import arrays, count_tree, links
 from spendline.llm.balls import Metric
-from spendline.llm.postings import bucket_count, by_bucket, deal, unpack
+from spendline.llm.postings import bucket_count
+from spendline.llm.private_hashes import count_private
 from spendline.llm.tables import lookup_side, row_key, spread_join, stored, without_rows
 from spendline.llm.words import BETWEEN_SPACES, span_hashes, split_words, word_hashes
 
-# Stands in for the text that holds a shingle when several do.
-_SEVERAL = 0
-_BY_TEXT = "bucket int, runs array<int>, text_key array<long>"
-
 
 def jaccard_classes(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_nodes: int = 768
@@ -77,20 +74,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 def _labelled_rows(docs: DataFrame, width: int, percent: int, tile_nodes: int = 768) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word at least, and percent must lie in 1..100")
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("id"),
-        row_key().alias("row_key"),
-        F.xxhash64("text").alias("text_key"),
-        "text",
-    )
+    doc_id = F.col("doc_id").cast("long").alias("id")
+    texts = docs.select(doc_id, row_key().alias("row_key"), "text")
     profiles = texts.mapInArrow(
-        partial(_profile_sets, width),
-        "id long, row_key long, text_key long, n_shingles long, high long, low long",
+        partial(_profile_sets, width), "id long, row_key long, n_shingles long, high long, low long"
     )
     node = F.when(F.col("n_shingles") > 0, F.struct("high", "low"))
     rows = stored(profiles.withColumn("node", node).drop("high", "low"))
-    copies = stored(links.count_copies(rows))
-    sets = stored(_sets_that_may_link(texts.select("text_key", "text"), rows, width, percent))
+    copies = stored(links.count_copies(rows, smallest=("row_key", "n_shingles")))
+    sets = stored(_sets_that_may_link(texts.drop("id"), rows, copies, width, percent))
     found = links.find_links(
         sets,
         _anchors(sets, percent),
@@ -98,31 +90,28 @@ def _labelled_rows(docs: DataFrame, width: int, percent: int, tile_nodes: int =
         Metric(1 - percent / 100, "long", _consensus, _jaccard_distances),
         tile_nodes,
     )
-    return links.label_rows(rows, copies, found)
+    return links.label_rows(rows, copies.drop("row_key", "n_shingles"), found)
 
 
-def _sets_that_may_link(texts: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node``, ``copies`` and ``content`` of the sets of which other texts hold ``percent``."""
-    n_buckets = bucket_count(texts)
-    shingles = texts.mapInArrow(
-        partial(_deal_shingles, width, n_buckets), f"{_BY_TEXT}, hashes array<int>"
-    )
-    counts = by_bucket(shingles, n_buckets).applyInArrow(
-        lambda bucket: _count_private(bucket, n_buckets), f"{_BY_TEXT}, counts array<int>"
-    )
-    private = by_bucket(counts, n_buckets).applyInArrow(_add_counts, "text_key long, private long")
+def _sets_that_may_link(
+    texts: DataFrame, rows: DataFrame, nodes: DataFrame, width: int, percent: int
+) -> DataFrame:
+    """``node``, ``copies`` and ``content`` of the sets of which other sets hold ``percent``.
+
+    Each node speaks through the row that its ``row_key`` names, so copies never meet in a join.
+    """
+    surplus = rows.select("row_key").distinct().join(nodes, "row_key", "left_anti")
+    originals = texts.join(lookup_side(surplus), "row_key", "left_anti")
+    private = count_private(originals, partial(_shingle_sets, width=width), bucket_count(texts))
     size = F.col("n_shingles")
     candidates = (
-        rows.where(size > 0)
-        .groupBy("node", "n_shingles")
-        .agg(F.min("text_key").alias("text_key"), F.count("*").alias("copies"))
-        .join(private, "text_key", "left")
+        nodes.join(private, "row_key", "left")
         .where(100 * (size - F.zeroifnull("private")) >= percent * size)
-        .select("text_key", "node", "copies")
+        .select("row_key", "node", "copies")
     )
     schema = f"node {links.NODE}, copies long, content array<long>"
     return (
-        texts.join(lookup_side(candidates), "text_key")
+        texts.join(lookup_side(candidates), "row_key")
         .select("node", "copies", "text")
         .distinct()
         .mapInArrow(partial(_list_sets, width), schema)
@@ -186,7 +175,8 @@ def _profile_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         offsets = arrays.offsets_of(sizes)
         yield pa.record_batch(
             {
-                **{name: batch[name] for name in ("id", "row_key", "text_key")},
+                "id": batch["id"],
+                "row_key": batch["row_key"],
                 "n_shingles": sizes,
                 "high": arrays.run_sums(hashes, offsets).view(np.int64),
                 "low": arrays.run_sums(arrays.mix(hashes), offsets).view(np.int64),
@@ -199,40 +189,3 @@ def _list_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         hashes, sizes = _shingle_sets(batch["text"], width)
         content = arrays.list_column(hashes.view(np.int64), arrays.offsets_of(sizes))
         yield batch.drop_columns("text").append_column("content", content)
-
-
-def _sole_holders(hashes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes, each with the one text that holds it or else ``_SEVERAL``."""
-    distinct, codes = arrays.factorize(hashes)
-    sole = np.empty(len(distinct), np.int64)
-    sole[codes] = holders
-    sole[codes[sole[codes] != holders]] = _SEVERAL
-    return distinct, sole
-
-
-def _deal_shingles(
-    width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each shingle once per batch. Half its hash will do: a collision only keeps a set in."""
-    for batch in arrays.text_slices(batches, 4 << 20):
-        hashes, sizes = _shingle_sets(batch["text"], width)
-        hashes, holders = _sole_holders(hashes, np.repeat(batch["text_key"].to_numpy(), sizes))
-        order = np.argsort(holders == _SEVERAL, kind="stable")
-        hashes, (keys, owners) = hashes[order], arrays.factorize(holders[order])
-        halves = {"hashes": hashes.astype(np.int32)}
-        yield deal((hashes >> 32) % n_buckets, owners, {"text_key": keys}, halves)
-
-
-def _count_private(bucket: pa.Table, n_buckets: int) -> pa.Table:
-    """How many of the bucket's shingles each text holds alone, dealt anew by text."""
-    holders, runs, hashes = unpack(bucket, "text_key", "runs", "hashes")
-    _, sole = _sole_holders(hashes, np.repeat(holders, runs))
-    keys, codes = arrays.factorize(sole[sole != _SEVERAL])
-    counts = {"counts": np.bincount(codes, minlength=len(keys)).astype(np.int32)}
-    return pa.table(deal(keys % n_buckets, np.arange(len(keys)), {"text_key": keys}, counts))
-
-
-def _add_counts(bucket: pa.Table) -> pa.Table:
-    holders, counts = unpack(bucket, "text_key", "counts")
-    keys, codes = arrays.factorize(holders)
-    return pa.table({"text_key": keys, "private": np.bincount(codes, counts).astype(np.int64)})

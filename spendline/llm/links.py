@@ -10,7 +10,7 @@ centre (:mod:`spendline.llm.balls`) and fill the tiles from the inside out. Two
 are all settled by those distances never meet.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +35,16 @@ _CROWD_TILES = 3
 _OUTSIDE = {"ball": 0, "ring": RINGS}
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Per ``node`` its number of ``copies`` and the smallest ``id`` among them, ``first_id``."""
+def count_copies(rows: DataFrame, smallest: Sequence[str] = ()) -> DataFrame:
+    """Per ``node`` its number of ``copies`` and the smallest ``id`` among them, ``first_id``.
+
+    The columns named in ``smallest`` are kept too, each with its smallest value.
+    """
+    further = [F.min(name).alias(name) for name in smallest]
     return (
         rows.where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"), *further)
     )
 
 
