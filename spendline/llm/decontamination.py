@@ -62,7 +62,7 @@ class Criteria(NamedTuple):
 
 
 class Sizes(NamedTuple):
-    """The latent space has ``rank`` dimensions and is fitted on about ``fit_passages`` passages.
+    """The latent space has ``rank`` dimensions and is fitted on every passage of the corpus.
 
     A benchmark with over ``group_bytes`` of text or ``group_terms`` distinct words is searched in
     groups, each with its own scans. That bounds the index that is broadcast, by default at about
@@ -70,7 +70,6 @@ class Sizes(NamedTuple):
     """
 
     rank: int = 128
-    fit_passages: int = 20_000
     group_bytes: int = 4 << 20
     group_terms: int = 1 << 17
 
@@ -227,13 +226,11 @@ def _build_index(
         )
     ]
 
-    one_in = math.ceil((weights.n_passages + 1) / sizes.fit_passages)
-    sample = stored(texts.where(F.pmod("row_key", F.lit(one_in)) == 0).hint("rebalance"))
-    # The sample shows which words go together, but weighs no more than the passages looked for.
-    sample_weight = min(1.0, math.sqrt(len(passages.grid) * one_in / max(weights.n_passages, 1)))
+    # The corpus shows which words go together, but weighs no more than the passages looked for.
+    corpus_weight = min(1.0, math.sqrt(len(passages.grid) / max(weights.n_passages, 1)))
     wanted = texts.sparkSession.createDataFrame(rows.select(["text"])).coalesce(1)
     fitted_on = wanted.withColumn("weight", F.lit(1.0)).union(
-        sample.select("text", F.lit(sample_weight))
+        texts.select("text", F.lit(corpus_weight))
     )
     space = latent.fit_space(fitted_on, weights, sizes.rank)
 

@@ -21,7 +21,8 @@ STRIDE = 24
 PASSAGE_WORDS = 2 * STRIDE
 
 _OVERSAMPLING = 16
-_AT_ONCE = 512
+_COMMON_TERMS = 96
+_ROWS_AT_ONCE = 1024
 _BAND = 4096
 
 
@@ -120,18 +121,39 @@ def _gram_product(space: Space, batch: pa.RecordBatch) -> np.ndarray:
     """``A.T @ A @ basis``, where ``A`` holds the weighted passages of the batch."""
     passages = split_passages(batch["text"])
     columns = passages.columns(space.weights.terms_of(passages.hashes))
-    values = _unit_rows(space.weights.values[columns])[0]
-    values = values * batch["weight"].to_numpy()[passages.owners, None]
-    product = np.zeros_like(space.basis)
-    for start in range(0, len(columns), _AT_ONCE):
-        rows = slice(start, start + _AT_ONCE)
-        used, local = arrays.factorize(columns[rows].ravel())
-        n_rows = len(local) // PASSAGE_WORDS
-        cells = np.repeat(np.arange(n_rows), PASSAGE_WORDS) * len(used) + local
-        dense = np.bincount(cells, values[rows].ravel(), n_rows * len(used))
-        dense = dense.astype(np.float32).reshape(n_rows, -1)
-        product[used] += dense.T @ (dense @ space.basis[used])
-    return product.ravel()
+    weights = space.weights.values
+    lengths = np.maximum(np.linalg.norm(weights[columns], axis=1), 1e-9)
+    scales = (batch["weight"].to_numpy()[passages.owners] / lengths).astype(np.float32)
+    # Without these two factors A holds only zeros and ones, and is dense only for common terms.
+    basis, known = space.basis * weights[:-1, None], columns >= 0
+    holders, terms = arrays.owners_of(known.sum(axis=1)), columns[known]
+    common = np.argsort(-np.bincount(terms, minlength=len(basis)), kind="stable")[:_COMMON_TERMS]
+    places = np.full(len(basis), -1)
+    places[common] = np.arange(len(common))
+    places = places[terms]
+    dense = np.zeros((len(columns), len(common) + 1), np.float32)
+    dense[holders, places] = 1
+    dense, holders, terms = dense[:, :-1], holders[places < 0], terms[places < 0]
+
+    points = _sums_by(holders, len(columns), basis, terms)
+    points += dense @ basis[common]
+    points *= scales[:, None] ** 2
+    product = _sums_by(terms, len(basis), points, holders)
+    product[common] = dense.T @ points
+    return (product * weights[:-1, None]).ravel()
+
+
+def _sums_by(groups: np.ndarray, n_groups: int, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each group the sum of its ``rows`` of the matrix. Groups of one size go together."""
+    rows = rows[np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")]
+    sizes = np.bincount(groups, minlength=n_groups)
+    starts, sums = arrays.offsets_of(sizes), np.zeros((n_groups, matrix.shape[1]), np.float32)
+    for size in np.unique(sizes[sizes > 0]):
+        alike, ones = np.flatnonzero(sizes == size), np.ones(size, np.float32)
+        members, step = rows[starts[alike, None] + np.arange(size)], _ROWS_AT_ONCE // size + 1
+        for part in (slice(start, start + step) for start in range(0, len(alike), step)):
+            sums[alike[part]] = ones @ matrix.take(members[part], axis=0)
+    return sums
 
 
 def _sum_over_texts(

@@ -198,3 +198,12 @@ def test_recall_of_paraphrases_among_thousands_of_items(spark):
     expected = leaks_by_hand([text.split() for text in texts], items)
     assert len(expected) > 120 and by_cosine <= expected
     assert len(by_cosine) >= 0.95 * len(expected)
+
+
+def test_the_space_is_fitted_on_every_text_of_a_large_corpus(spark, fitted_texts):
+    item = prose(1, 30)
+    texts = [" ".join(prose(n, 100) * 60) for n in range(100, 200)] + [inside(2, item)]
+    docs = documents(spark, numbered(texts))
+    matches = decontamination.benchmark_matches(docs, benchmark_of(spark, [item]))
+    assert fitted_texts == [len(texts) + 1]
+    assert rows_of(matches.where("cosine IS NOT NULL").select("doc_id")) == [(100,)]
