@@ -1,11 +1,12 @@
 import inspect
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from spendline.llm import queries, tables
+from spendline.llm import latent, queries, tables
 from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -80,3 +81,13 @@ def test_odd_and_very_long_texts_pass_through_all_stages_whole(spark, tmp_path):
     tokenizer = Tokenizer.from_file(queries.default_tokenizer())
     # Without trusted text only blank documents go, and after them the two copies.
     assert {n: tokenizer.decode(own[:-1]) for n, own in ids.items()} == dict(numbered(texts)[3:-2])
+
+
+def test_decontamination_learns_from_every_document_it_is_given(spark, tmp_path, fitted_texts):
+    item = " ".join(prose(900, 30))
+    rows = numbered([item, *(" ".join(prose(n, 100) * 60) for n in range(100))])
+    folder = write_tables(spark, tmp_path, rows, items=[item])
+    docs = tables.read_corpus_table(spark, folder, "documents")
+    kept = corpus_pipeline.decontaminate(spark, docs, folder)
+    assert fitted_texts == [len(rows) + 1]
+    assert_same_rows(rows_of(kept.select("doc_id")), [(doc_id,) for doc_id, _ in rows[1:]])
