@@ -21,7 +21,7 @@ from spendline.operators.flow import (
 )
 from spendline.operators.metrics import FIRST_BIN, LAST_BIN
 from spendline.operators.ordered import position, scan_groups
-from spendline.operators.skew import hot_keys
+from spendline.operators.skew import count_rows, hot_keys
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import ITEM_KEY
 
@@ -48,8 +48,9 @@ def open_order_aging(ekko: DataFrame, mseg: DataFrame, as_of: date = AS_OF) -> D
 
 def receipt_quantity_match(ekpo: DataFrame, mseg: DataFrame) -> DataFrame:
     """Each item's ordered quantity against its net receipts, and the day it was first complete."""
+    moves = item_movements(mseg, n_rows=count_rows(ekpo, mseg))
     # Netting by day first bounds an item's window by the calendar.
-    daily = item_movements(mseg).groupBy(*ITEM_KEY, "budat").agg(F.sum("quantity").alias("net"))
+    daily = moves.groupBy(*ITEM_KEY, "budat").agg(F.sum("quantity").alias("net"))
     by_date = Window.partitionBy(*ITEM_KEY).orderBy(F.asc_nulls_last("budat"))
     ordered, received = F.col("ordered_qty"), F.col("received_qty")
     reached = (ordered > 0) & (F.col("net_so_far") >= ordered)
