@@ -10,8 +10,8 @@ from spendline.operators.calendar import fill_periods
 from spendline.operators.flow import item_movements, order_lead_times
 from spendline.operators.metrics import monthly_totals, rolling_spend
 from spendline.operators.ordered import running_sum, scan_groups
-from spendline.operators.skew import hot_keys
-from spendline.sources.schemas import ITEM_KEY
+from spendline.operators.skew import colocate, count_rows, hot_keys
+from spendline.sources.schemas import ITEM_KEY, ORDER_KEY
 from spendline.sources.scratch import materialize
 
 _MAX_BROADCAST_PLANTS = 100_000
@@ -81,12 +81,12 @@ def vendor_on_time_in_full(
     ekko: DataFrame, ekpo: DataFrame, mseg: DataFrame, sla_days: int = SLA_DAYS
 ) -> DataFrame:
     """Per vendor, the share of items that arrived in full within the service limit."""
-    items = (
-        ekpo.where("menge > 0")
-        .select(*ITEM_KEY, "menge")
-        .join(ekko.where(filled("lifnr", "bedat")).select("ebeln", "lifnr", "bedat"), "ebeln")
-    )
-    daily = item_movements(mseg).groupBy(*ITEM_KEY, "budat").agg(F.sum("quantity").alias("net"))
+    n_rows = count_rows(ekko, ekpo, mseg)
+    ordered = ekpo.where("menge > 0").select(*ITEM_KEY, "menge")
+    headers = ekko.where(filled("lifnr", "bedat")).select("ebeln", "lifnr", "bedat")
+    items = colocate(ordered, ORDER_KEY, hot_keys(ekpo, ORDER_KEY), n_rows).join(headers, "ebeln")
+    moves = item_movements(mseg, n_rows=n_rows)
+    daily = moves.groupBy(*ITEM_KEY, "budat").agg(F.sum("quantity").alias("net"))
     in_time = F.datediff("budat", "bedat") <= sla_days
     return (
         items.join(daily, ITEM_KEY, "left")

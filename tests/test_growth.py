@@ -50,3 +50,7 @@ def written_plans(monkeypatch):
 
 def test_quantities_are_matched_in_tasks_of_bounded_size(fewest_tasks):
     assert fewest_tasks(delivery.receipt_quantity_match, "ebeln") > 15
+
+
+def test_items_are_rated_in_tasks_of_bounded_size(fewest_tasks):
+    assert fewest_tasks(vendors.vendor_on_time_in_full, "ebeln") > 15
