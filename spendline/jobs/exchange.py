@@ -20,7 +20,7 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 JSON_LINES = FileFormat(
     "json",
-    write_options={**_MICROSECONDS, "ignoreNullFields": False},
+    write_options={**_MICROSECONDS, "ignoreNullFields": False, "compression": "gzip"},
     read_options={**_MICROSECONDS, "mode": "FAILFAST"},
 )
 
@@ -85,7 +85,7 @@ def sorted_order_export(spark: SparkSession, folder: str, target: str | None = N
 
 
 def order_dossier_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Export each order as one nested JSON line; return an index of what the files hold."""
+    """Export each order as one nested JSON line, in gzip files; return an index of their content."""
     dossiers = order_dossiers(load_documents(spark, folder, all_columns=True))
     export = StoredTable(spark, f"{target_folder(spark, target)}/dossiers", JSON_LINES)
     export.replace(dossiers)

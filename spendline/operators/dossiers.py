@@ -1,12 +1,13 @@
 """Nesting all documents of an order into one record."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.functions.columns import filled
-from spendline.operators.skew import colocate, hot_keys
+from spendline.operators.skew import colocate, count_rows, hot_keys
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import ITEM_KEY, ORDER_KEY
 
@@ -18,10 +19,11 @@ def _with_list(
     keys: list[str],
     order: Sequence[str],
     hot: DataFrame | None,
+    n_rows: int,
     repeats: bool = True,
 ) -> DataFrame:
     """Add each parent's distinct children as a sorted list, which is empty if there are none."""
-    children = colocate(children.where(filled(*keys)), keys, hot)
+    children = colocate(children.where(filled(*keys)), keys, hot, n_rows)
     if repeats:
         children = children.distinct()
     if hot is not None:
@@ -39,12 +41,13 @@ def order_dossiers(docs: Documents) -> DataFrame:
     A dossier is one record by definition, so the largest order must fit in a task's memory.
     """
     ekko, ekpo, mseg, rbkp = docs
-    items = _with_list(
+    with_list = partial(_with_list, n_rows=count_rows(*docs))
+    items = with_list(
         ekpo, "receipts", mseg, ITEM_KEY, ["mblnr", "zeile"], hot_keys(mseg, ITEM_KEY)
     )
-    orders = _with_list(
+    orders = with_list(
         ekko, "items", items, ORDER_KEY, ["ebelp"], hot_keys(ekpo, ORDER_KEY), repeats=False
     )
-    return _with_list(
+    return with_list(
         orders, "invoices", rbkp, ORDER_KEY, ["gjahr", "belnr"], hot_keys(rbkp, ORDER_KEY)
     )

@@ -54,3 +54,9 @@ def test_quantities_are_matched_in_tasks_of_bounded_size(fewest_tasks):
 
 def test_items_are_rated_in_tasks_of_bounded_size(fewest_tasks):
     assert fewest_tasks(vendors.vendor_on_time_in_full, "ebeln") > 15
+
+
+def test_dossier_files_take_a_fraction_of_their_text(stored, run):
+    run(exchange.order_dossier_export)
+    parts = [part.read_bytes() for part in Path(*stored("dossiers").folders()).glob("part-*")]
+    assert 5 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)

@@ -1,5 +1,6 @@
 """What the batch jobs store, and how they behave when stopped and run again."""
 
+import gzip
 import json
 import os
 from datetime import date, datetime
@@ -121,8 +122,9 @@ def test_export_is_sorted_within_and_across_files(awkward_folder, stored, run):
 
 def test_dossiers_are_json_lines_with_all_columns(awkward, stored, run):
     run(exchange.order_dossier_export)
-    parts = Path(*stored("dossiers").folders()).glob("*.json")
-    dossiers = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+    parts = Path(*stored("dossiers").folders()).glob("*.json.gz")
+    contents = (gzip.decompress(part.read_bytes()) for part in parts)
+    dossiers = [json.loads(line) for content in contents for line in content.splitlines()]
     assert len(dossiers) == len(awkward["ekko"])
     full = next(d for d in dossiers if d["invoices"] and d["items"] and d["items"][0]["receipts"])
     assert set(full) == {*awkward["ekko"][0], "items", "invoices"}
