@@ -12,8 +12,10 @@ from spendline.concurrency import in_parallel
 from spendline.functions.columns import checksum, filled, is_true, percent
 from spendline.functions.dates import month_label
 from spendline.functions.money import as_total, total
-from spendline.operators.flow import order_lead_times, procurement_lines
+from spendline.operators.flow import JOINS_WITHIN_ORDERS, order_lead_times, procurement_lines
 from spendline.operators.frames import stack
+from spendline.operators.skew import count_rows, sized_shuffles
+from spendline.session import using_settings
 from spendline.sources.arrivals import Arrivals, find_arrivals, marks_of
 from spendline.sources.readers import Documents, load_documents, read_tables
 from spendline.sources.schemas import ITEM_KEY, TIME
@@ -51,7 +53,8 @@ def refresh_line_months(
     if not lines.exists():
         moment = first_load_before.isoformat()
         first = Documents(*(rows.where(_is_loaded(name, moment)) for name, rows in _named(docs)))
-        _replace_months(target, procurement_lines(first), None, files=marks, loaded_before=moment)
+        loaded = procurement_lines(first, by_order=True)
+        _replace_months(target, loaded, None, files=marks, loaded_before=moment)
         arrivals = {name: Arrivals(mark, mark, True) for name, mark in marks.items()}
 
     progress = lines.version().progress
@@ -62,12 +65,13 @@ def refresh_line_months(
     if "files" not in progress or not all(found.only_grew for found in arrivals.values()):
         touched = _differing_months(lines.read(), procurement_lines(docs))
     elif moment or progress["files"] != marks:
-        touched = _months_of_new_documents(docs, arrivals, moment)
+        with sized_shuffles(spark, count_rows(*docs)):
+            touched = _months_of_new_documents(docs, arrivals, moment)
 
     if touched:
         wanted = docs.ekko.where(_order_month().isin(touched)).select("ebeln")
         with materialized(wanted, spark) as orders:
-            rebuilt = procurement_lines(docs, orders=orders)
+            rebuilt = procurement_lines(docs, orders=orders, by_order=True)
             _replace_months(target, rebuilt, touched, files=marks, loaded_before=None)
     elif moment or progress.get("files") != marks:
         lines.note(files=marks, loaded_before=None)
@@ -132,7 +136,9 @@ def _replace_months(
         lines = draft.table("lines")
         counts = lines.version().progress.get("counts", {})
         kept = {month: count for month, count in counts.items() if month not in months}
-        lines.replace_partitions(rows, _order_month(), drop=months or ())
+        # The lines outweigh all their documents, so they are written where they are put together.
+        with using_settings(rows.sparkSession, JOINS_WITHIN_ORDERS):
+            lines.replace_partitions(rows, _order_month(), drop=months or (), rebalance=False)
         lines.note(counts=kept | _month_counts(lines.read(months)), **progress)
 
 

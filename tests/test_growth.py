@@ -60,3 +60,11 @@ def test_dossier_files_take_a_fraction_of_their_text(stored, run):
     run(exchange.order_dossier_export)
     parts = [part.read_bytes() for part in Path(*stored("dossiers").folders()).glob("part-*")]
     assert 5 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)
+
+
+def test_a_load_shuffles_each_table_once_and_no_line(spark, sample_folder, written_plans):
+    job = incremental.refresh_line_months
+    assert_matches_sql(job(spark, sample_folder), sample_folder, sql_of(job))
+    loads = [plan for plan in written_plans if "gr_date" in plan]
+    keys = [re.findall(r"Exchange hashpartitioning\((\w+)#", plan) for plan in loads]
+    assert keys[0] == ["ebeln"] * 4 and set(keys[1]) == {"ebeln"}
