@@ -68,3 +68,11 @@ def test_a_load_shuffles_each_table_once_and_no_line(spark, sample_folder, writt
     loads = [plan for plan in written_plans if "gr_date" in plan]
     keys = [re.findall(r"Exchange hashpartitioning\((\w+)#", plan) for plan in loads]
     assert keys[0] == ["ebeln"] * 4 and set(keys[1]) == {"ebeln"}
+
+
+def test_archiving_shuffles_only_old_rows_and_only_once(run, written_plans):
+    with patch.object(archive, "salted_join", wraps=archive.salted_join) as join:
+        run(archive.archive_closed_orders)
+    timed = [call.args[0] for call in join.call_args_list if "entered_at" in call.args[0].columns]
+    assert [rows.where("year(entered_at) >= 2025").count() for rows in timed] == [0] * 4
+    assert not any("REBALANCE" in plan for plan in written_plans)
