@@ -76,3 +76,10 @@ def test_archiving_shuffles_only_old_rows_and_only_once(run, written_plans):
     timed = [call.args[0] for call in join.call_args_list if "entered_at" in call.args[0].columns]
     assert [rows.where("year(entered_at) >= 2025").count() for rows in timed] == [0] * 4
     assert not any("REBALANCE" in plan for plan in written_plans)
+
+
+def test_the_walk_shuffles_profiles_instead_of_single_scores(spark, sample_folder, written_plans):
+    with patch.object(skew.KeySample, "hot", return_value=None):
+        predictions.second_source_suggestions(spark, sample_folder)
+    steps = [plan for plan in written_plans if "target#" in plan]
+    assert steps and not any(re.search(r"hashpartitioning\([^)]*target#", plan) for plan in steps)
