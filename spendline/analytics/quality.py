@@ -12,7 +12,7 @@ from spendline.functions.money import as_total, total
 from spendline.functions.text import identifier_key
 from spendline.operators.frames import stack
 from spendline.operators.ordered import previous, scan_table
-from spendline.operators.skew import hot_keys, salted_join
+from spendline.operators.skew import count_rows, hot_keys, salted_join, shuffle_by
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import ITEM_KEY, ORDER_KEY
 from spendline.sources.scratch import materialize
@@ -65,7 +65,7 @@ def _audit_entries(docs: Documents, vendors: DataFrame) -> DataFrame:
     return stack(*(rows.withColumn("source", F.lit(_BITS[name])) for name, rows in tables.items()))
 
 
-def _with_item_and_order(entries: DataFrame, hot: DataFrame | None) -> DataFrame:
+def _with_item_and_order(entries: DataFrame, hot: DataFrame | None, n_entries: int) -> DataFrame:
     """The entries with ``n_rows``, ``n_repeats`` and what their item and their order show.
 
     Without a hot order, one shuffle and one sort serve both windows. With one, entries are merged
@@ -84,7 +84,7 @@ def _with_item_and_order(entries: DataFrame, hot: DataFrame | None) -> DataFrame
         item = item.orderBy(*document)
         is_repeat = F.lag(F.struct(*document)).over(item) == F.struct(*document)
         of_copies = {"n_rows": F.lit(1), "n_repeats": is_repeat.cast("int")}
-        entries = entries.repartition("ebeln")
+        entries = shuffle_by(entries, ORDER_KEY, n_entries)
     else:
         of_copies = {}
         copies = entries.groupBy(*entries.columns).agg(F.count("*").alias("n_rows"))
@@ -105,7 +105,7 @@ def _with_item_and_order(entries: DataFrame, hot: DataFrame | None) -> DataFrame
 def document_quality_audit(docs: Documents, vendors: DataFrame) -> DataFrame:
     """One row per rule in ``RULES``: the rows checked and those that break it."""
     hot = hot_keys(stack(*(table.select("ebeln") for table in docs)), ORDER_KEY, nulls=True)
-    entries = _with_item_and_order(_audit_entries(docs, vendors), hot)
+    entries = _with_item_and_order(_audit_entries(docs, vendors), hot, count_rows(*docs))
 
     def summed(count: str, table: str) -> str:
         return f"zeroifnull(sum({count}) FILTER (WHERE source = {_BITS[table]}))"

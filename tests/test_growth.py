@@ -83,3 +83,7 @@ def test_the_walk_shuffles_profiles_instead_of_single_scores(spark, sample_folde
         predictions.second_source_suggestions(spark, sample_folder)
     steps = [plan for plan in written_plans if "target#" in plan]
     assert steps and not any(re.search(r"hashpartitioning\([^)]*target#", plan) for plan in steps)
+
+
+def test_documents_are_audited_in_tasks_of_bounded_size(fewest_tasks):
+    assert fewest_tasks(quality.document_quality_audit, "ebeln") > 15
