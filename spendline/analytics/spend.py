@@ -12,6 +12,7 @@ from spendline.operators.cooccurrence import frequent_pairs
 from spendline.operators.frames import stack, with_subtotals
 from spendline.operators.metrics import attach_vendor_name, spend_by_material
 from spendline.operators.ordered import position, running_sum, scan_table
+from spendline.operators.skew import count_rows, shuffle_by, sized_shuffles
 from spendline.sources.scratch import materialize
 
 # The shares of total spend at which classes A and B end.
@@ -29,18 +30,22 @@ def spend_cube(ekko: DataFrame, ekpo: DataFrame) -> DataFrame:
     weights = {"ekorg": 8, "werks": 4, "matkl": 2, "order_year": 1}
     orders = ekko.withColumn("order_year", F.year("bedat").cast("string")).fillna(NONE, header)
     # From here on a null dimension is one that is summed over.
-    per_order = materialize(
+    per_order = (
         ekpo.fillna(NONE, "matkl")
         .groupingSets([["ebeln", "matkl"], ["ebeln"]], "ebeln", "matkl")
         .agg(F.sum("netwr").alias("spend"), F.count("*").alias("n_items"))
         .join(orders.select("ebeln", "lifnr", *header, F.lit(1).alias("n_orders")), "ebeln")
         .drop("ebeln")
     )
+    with sized_shuffles(ekko.sparkSession, count_rows(ekko, ekpo)):
+        per_order = materialize(per_order)
+        of_vendors = per_order.where(filled("lifnr")).select("lifnr", *weights)
+        vendor_cells = materialize(of_vendors.distinct())
     sums = [total("spend").alias("spend"), *(tally(n).alias(n) for n in ("n_items", "n_orders"))]
     totals = with_subtotals(per_order.groupBy(*weights).agg(*sums), header)
     # A vendor has at most one row per cell of the cube, so its subtotals fit in one task.
-    vendor_cells = per_order.where(filled("lifnr")).select("lifnr", *weights).distinct()
-    vendors = with_subtotals(vendor_cells.repartition("lifnr"), header).distinct()
+    by_vendor = shuffle_by(vendor_cells, ["lifnr"], vendor_cells.count() * 2 ** len(header))
+    vendors = with_subtotals(by_vendor, header).distinct()
     level = sum(F.isnull(name).cast("int") * weight for name, weight in weights.items())
     return (
         stack(totals, vendors.groupBy(*weights).count())

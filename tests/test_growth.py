@@ -87,3 +87,7 @@ def test_the_walk_shuffles_profiles_instead_of_single_scores(spark, sample_folde
 
 def test_documents_are_audited_in_tasks_of_bounded_size(fewest_tasks):
     assert fewest_tasks(quality.document_quality_audit, "ebeln") > 15
+
+
+def test_vendors_of_the_cube_are_counted_in_tasks_of_bounded_size(fewest_tasks):
+    assert fewest_tasks(spend.spend_cube, "lifnr") > 15
