@@ -18,7 +18,7 @@ from spendline.operators.flow import distinct_invoices, hot_orders, item_movemen
 from spendline.operators.frames import stack
 from spendline.operators.ordered import earliest, following, previous, running_sum, scan_groups
 from spendline.operators.preparation import order_totals
-from spendline.operators.skew import colocate, hot_keys
+from spendline.operators.skew import colocate, count_rows, hot_keys
 from spendline.sources.readers import Documents
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY
 
@@ -151,9 +151,14 @@ def invoice_receipt_allocation(ekpo: DataFrame, mseg: DataFrame, rbkp: DataFrame
     Receipts and invoices are each laid end to end on one scale of money. Between two neighbouring
     ends lies the overlap of exactly one receipt and one invoice, so they are never paired up.
     """
+    hot, n_rows = hot_orders(mseg, rbkp), count_rows(ekpo, mseg, rbkp)
+
+    def by_order(rows: DataFrame) -> DataFrame:
+        return colocate(rows, ORDER_KEY, hot, n_rows)
+
+    moves = item_movements(mseg, [GOODS_RECEIPT], n_rows)
     receipts = (
-        item_movements(mseg, [GOODS_RECEIPT])
-        .join(ekpo.select(*ITEM_KEY, "netpr"), ITEM_KEY)
+        by_order(moves.join(ekpo.select(*ITEM_KEY, "netpr"), ITEM_KEY))
         .groupBy("ebeln", "mblnr")
         .agg(
             total(F.col("quantity") * F.col("netpr")).alias("received"),
@@ -162,14 +167,13 @@ def invoice_receipt_allocation(ekpo: DataFrame, mseg: DataFrame, rbkp: DataFrame
         .where("received > 0")
     )
     invoices = (
-        distinct_invoices(rbkp.where(filled("ebeln")), "ebeln", "bldat", "netwr")
+        distinct_invoices(by_order(rbkp.where(filled("ebeln"))), "ebeln", "bldat", "netwr")
         .withColumnsRenamed({"bldat": "day", "netwr": "billed"})
         .where("billed > 0")
     )
-    hot = hot_orders(mseg, rbkp)
     is_receipt = filled("mblnr")
     laid_out = scan_groups(
-        stack(receipts, invoices),
+        by_order(stack(receipts, invoices)),
         ORDER_KEY,
         [*nulls_last("day"), "mblnr", "gjahr", "belnr"],
         hot,

@@ -91,3 +91,7 @@ def test_documents_are_audited_in_tasks_of_bounded_size(fewest_tasks):
 
 def test_vendors_of_the_cube_are_counted_in_tasks_of_bounded_size(fewest_tasks):
     assert fewest_tasks(spend.spend_cube, "lifnr") > 15
+
+
+def test_invoices_are_allocated_in_tasks_of_bounded_size(fewest_tasks):
+    assert fewest_tasks(payables.invoice_receipt_allocation, "ebeln") > 15
