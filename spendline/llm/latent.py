@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spendline.llm import arrays
+from spendline.llm.tables import freeing_shuffles, small_batches
 from spendline.llm.words import WITHOUT_PUNCTUATION, split_words, word_hashes
 
 STRIDE = 24
@@ -181,7 +182,8 @@ def _sum_over_texts(
 
     schema = "start long, values array<double>"
     partial_sums = texts.mapInArrow(within_task, schema).repartition("start")
-    summed = partial_sums.mapInArrow(across_tasks, schema).toArrow()
+    with freeing_shuffles(texts.sparkSession), small_batches(texts.sparkSession):
+        summed = partial_sums.mapInArrow(across_tasks, schema).toArrow()
     total = np.zeros(length)
     places = arrays.ranges(summed["start"].to_numpy(), arrays.list_lengths(summed["values"]))
     total[places] = arrays.list_values(summed["values"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendline.llm import arrays
-from spendline.llm.tables import freeing_shuffles
+from spendline.llm.tables import freeing_shuffles, small_batches
 from spendline.llm.words import PUNCTUATION_APART, Words, split_words, word_hashes
 
 # No word holds a space, so it can pad the start of a word and mark its end.
@@ -63,7 +63,7 @@ def fit_spelling(texts: DataFrame) -> Spelling:
         .groupBy("trigram")
         .agg(F.sum("count").alias("count"))
     )
-    with freeing_shuffles(texts.sparkSession):
+    with freeing_shuffles(texts.sparkSession), small_batches(texts.sparkSession):
         counted = counted.toArrow()
     return Spelling(counted["trigram"].to_numpy(), counted["count"].to_numpy())
 

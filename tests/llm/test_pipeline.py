@@ -91,3 +91,12 @@ def test_decontamination_learns_from_every_document_it_is_given(spark, tmp_path,
     kept = corpus_pipeline.decontaminate(spark, docs, folder)
     assert fitted_texts == [len(rows) + 1]
     assert_same_rows(rows_of(kept.select("doc_id")), [(doc_id,) for doc_id, _ in rows[1:]])
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 200, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    seen = [n for (n,) in rows_of(tables.stored(texts.mapInArrow(sizes, "n_bytes long")))]
+    assert sum(seen) >= 20_000_000 and max(seen) < 5_000_000
