@@ -4,17 +4,21 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 All but the last return the columns they were given, extra ones included. A stage treats nulls,
 blank texts and repeated rows as the operator that it calls describes, and an empty table stays
 empty. Every stage reads whole texts, however long, so a single text must fit in a task.
+
+The stages share their executors, so the first one calls ``prefer_plain_reads`` for all of them.
+That setting stays in the session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendline.llm import decontamination, jaccard, packing, quality, secrets, tokenization
 from spendline.llm.queries import default_tokenizer
-from spendline.llm.tables import read_corpus_table, stored
+from spendline.llm.tables import prefer_plain_reads, read_corpus_table, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop blank documents and those far harder to predict than is usual in their language."""
+    prefer_plain_reads(spark)
     trusted = quality.trusted_ids(read_corpus_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, trusted)
 

@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Work on words takes some twenty times their text. Where a slice has no fixed cost, it is small.
+SMALL_SLICE = 512 << 10
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
@@ -43,23 +46,55 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order of appearance, and each value's place among them."""
+    """The distinct values in order of appearance, and each value's place among them.
+
+    Its hash table takes some hundred bytes per distinct value. Where most values differ, sort them.
+    """
     encoded = pa.array(values).dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def place_type(n_places: int) -> type:
+    """The integer type for places in an array of this length: four bytes if that is enough."""
+    return np.int32 if n_places <= np.iinfo(np.int32).max else np.int64
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[_starts_run(values)]
+
+
+def occurs_once(values: np.ndarray) -> np.ndarray:
+    """For each value, whether no other equals it."""
+    order = np.argsort(values)
+    starts = _starts_run(values[order])
+    once = np.empty(len(values), bool)
+    once[order] = starts & np.roll(starts, -1)
+    return once
+
+
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct 64-bit hashes, each hash's place among them, and where each first is."""
     # Values sort much faster than places, and with its place in its last bits a hash hardly moves.
     mask = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)
-    order = (np.sort(tagged) & mask).view(np.int64)
+    order = hashes & ~mask
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = (order & mask).astype(place_type(len(hashes)))
     order = order[np.argsort(hashes[order], kind="stable")]
-    in_order = hashes[order]
-    edges = run_offsets(in_order)
-    places = np.empty(len(hashes), np.int64)
-    places[order] = owners_of(np.diff(edges))
-    return in_order[edges[:-1]], places, order[edges[:-1]]
+    hashes = hashes[order]
+    is_first = _starts_run(hashes)
+    hashes = hashes[is_first]
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_first, dtype=order.dtype) - 1
+    return hashes, places, order[is_first]
 
 
 def places_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -97,3 +132,6 @@ def text_slices(
         edges = run_offsets(offsets_of(sizes)[:-1] // n_bytes)
         for start, end in zip(edges, edges[1:]):
             yield batch.slice(start, end - start)
+        # Arrow and NumPy each keep the memory that they have freed, and can't use the other's.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()

@@ -284,7 +284,7 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     names, index, wanted = group.value
     find_copies = literals.copy_finder(wanted, criteria.answer_gap)
-    for batch in arrays.text_slices(batches):
+    for batch in arrays.text_slices(batches, arrays.SMALL_SLICE):
         matches = {pair: _of_copy(copy, criteria) for pair, copy in find_copies(batch["text"])}
         matches |= _word_matches(index, criteria, batch["text"]) if index else {}
         rows = [

@@ -101,28 +101,46 @@ def messages(
 def merge(sent: pa.Table) -> pa.Table:
     """A shard's own row, with the sums of what the blocks sent, and a reply to each block.
 
-    Just one of the blocks that hold a key is told its first figure. The others get zero.
+    Just one of the blocks that hold a key is told its first figure. The others get zero. Unpacked,
+    the figures would fill many times their room, so they are added one message at a time.
     """
-    rows = sent.to_pylist()
-    parts = [_unpack_keys(row["keys"]) for row in rows]
-    keys, places, firsts = arrays.distinct_hashes(np.concatenate(parts))
-    added = np.concatenate([_unpack_figures(row["figures"]) for row in rows])
-    sums = np.stack([np.bincount(places, figure) for figure in added.T], axis=1)
-    told = np.zeros_like(added)
-    told[firsts, 0] = sums[:, 0]
-    replies = [
-        row | {"keys": None, "figures": _pack_figures(figures)}
-        for row, figures in zip(rows, np.split(told, np.cumsum([len(part) for part in parts])))
-    ]
-    in_use, counts = sums.any(axis=1), np.minimum(sums[:, 0], LARGEST_COUNTED).astype(int)
-    own = rows[0] | {
-        "block": None,
-        "keys": _pack_keys(keys[in_use]),
-        "figures": _pack_figures(sums[in_use]),
-        "n_with_count": np.bincount(counts, minlength=LARGEST_COUNTED + 1),
-        "total": sums[:, 0].sum(),
-    }
-    return pa.Table.from_pylist([own, *replies], _MERGED)
+    rows = sent.drop_columns(["keys", "figures"]).to_pylist()
+    keys, places = _distinct_keys(sent["keys"])
+
+    def summed(figure: int) -> np.ndarray:
+        sums = np.zeros(len(keys))
+        for own_places, data in zip(places, sent["figures"]):
+            distinct, codes = _unpack_coded(data.as_py())
+            sums[own_places] += distinct[:, figure][codes]
+        return sums
+
+    sums = np.empty((len(keys), N_FIGURES), np.float32)
+    for figure in range(1, N_FIGURES):
+        sums[:, figure] = summed(figure)
+    sums[:, 0] = untold = summed(0)
+    at_least = [np.count_nonzero(untold >= count) for count in range(LARGEST_COUNTED + 1)]
+    own = rows[0] | {"block": None, "n_with_count": -np.diff([*at_least, 0]), "total": untold.sum()}
+    for row, own_places in zip(rows, places):
+        told = np.zeros((len(own_places), N_FIGURES), np.float32)
+        told[:, 0], untold[own_places] = untold[own_places], 0
+        row["figures"] = _pack_figures(told)
+    del untold
+    places.clear()
+    in_use = sums.any(axis=1)
+    keys = keys[in_use]
+    sums = sums[in_use]
+    own |= {"keys": _pack_keys(keys), "figures": _pack_figures(sums)}
+    return pa.Table.from_pylist([own, *rows], _MERGED)
+
+
+def _distinct_keys(packed: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted keys of all messages, and for each message the places of its own among them."""
+
+    def parts() -> Iterator[np.ndarray]:
+        return (_unpack_keys(data.as_py()) for data in packed)
+
+    keys = arrays.sorted_distinct(np.concatenate(list(parts())))
+    return keys, [keys.searchsorted(part).astype(arrays.place_type(len(keys))) for part in parts()]
 
 
 def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:

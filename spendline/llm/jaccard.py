@@ -170,7 +170,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profile_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches):
+    for batch in arrays.text_slices(batches, arrays.SMALL_SLICE):
         hashes, sizes = _shingle_sets(batch["text"], width)
         offsets = arrays.offsets_of(sizes)
         yield pa.record_batch(
@@ -185,7 +185,7 @@ def _profile_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _list_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches):
+    for batch in arrays.text_slices(batches, arrays.SMALL_SLICE):
         hashes, sizes = _shingle_sets(batch["text"], width)
         content = arrays.list_column(hashes.view(np.int64), arrays.offsets_of(sizes))
         yield batch.drop_columns("text").append_column("content", content)

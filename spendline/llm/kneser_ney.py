@@ -22,13 +22,15 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from spendline.llm import arrays, gram_shards
 from spendline.llm.gram_shards import MERGED, MESSAGE, SHARD, pack_numbers, unpack_numbers
-from spendline.llm.tables import bucketed_table, stored, stored_briefly
+from spendline.llm.tables import bucketed_table, stored, stored_briefly, without_compression
 
 # The token that pads the context at the start of a document, and is never predicted.
 START = 0
 
 _ORDERS = (1, 2, 3)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+# Scoring a token takes a dozen intermediate numbers, which are not held for a whole block.
+_TOKENS_AT_ONCE = 1 << 16
 
 
 class Smoothing(NamedTuple):
@@ -63,7 +65,7 @@ def pack_block(
     A token's price is its surprisal in nats under the distribution that unigrams fall back on.
     """
     whole = [0, len(documents)]
-    distinct, codes = arrays.factorize(tokens.astype("<u8"))
+    distinct, codes = arrays.factorize(tokens.astype("<u8", copy=False))
     price_list = np.empty(len(distinct), "<f4")
     price_list[codes] = prices
     # Small codes for common tokens compress well.
@@ -99,8 +101,9 @@ def fitted(blocks: DataFrame, n_shards: int) -> Iterator[Model]:
     The orders are counted from the top. A shard tells the count of each n-gram to one block that
     holds it. That block knows its tokens, and passes it on to the two shorter n-grams within it.
     """
-    with bucketed_table(blocks.sparkSession, SHARD, n_shards) as add_shards:
-        with _stored_blocks(blocks.select("lengths", "tokens", "codes"), n_shards) as texts:
+    spark, tokens = blocks.sparkSession, blocks.select("lengths", "tokens", "codes")
+    with bucketed_table(spark, SHARD, n_shards) as add_shards:
+        with _stored_blocks(tokens, n_shards) as texts, without_compression(spark):
             sent, taken = texts.mapInArrow(partial(_count_trigrams, n_shards), MESSAGE), {}
             for order in reversed(_ORDERS):
                 by_shard = sent.repartitionById(n_shards, "shard").groupBy("shard")
@@ -140,7 +143,9 @@ def score(blocks: DataFrame, model: Model) -> DataFrame:
 @contextmanager
 def _stored_blocks(blocks: DataFrame, n_shards: int) -> Iterator[DataFrame]:
     with bucketed_table(blocks.sparkSession, ["block"], n_shards) as add:
-        yield add(blocks.withColumn("block", F.monotonically_increasing_id()))
+        with without_compression(blocks.sparkSession):
+            numbered = add(blocks.withColumn("block", F.monotonically_increasing_id()))
+        yield numbered
 
 
 def _with_replies(texts: DataFrame, replies: DataFrame) -> PandasCogroupedOps:
@@ -157,30 +162,33 @@ def _counts_of_counts(merged: DataFrame) -> tuple[dict[int, int], float]:
 
 
 class _Block:
-    """A block's ``codes``, and their ``places`` once each text has two start marks."""
+    """A block's ``codes``, with two start marks before each text, and its tokens' ``places``."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table):
         self.number = row["block"][0].as_py()
         self.lengths = arrays.list_values(row["lengths"]).astype(np.int64)
-        self.codes = unpack_numbers(row["codes"][0].as_py())
-        self.places = np.arange(len(self.codes)) + 2 * (arrays.owners_of(self.lengths) + 1)
+        offsets = arrays.offsets_of(self.lengths + 2)
+        places = arrays.ranges(offsets[:-1] + 2, self.lengths)
+        self.places = places.astype(arrays.place_type(offsets[-1]))
         tokens = np.append(np.frombuffer(row["tokens"][0].as_py(), "<u8"), np.uint64(START))
         self._unigrams = arrays.mix(tokens + _BASE)
-        self._padded = np.full(len(self.codes) + 2 * len(self.lengths), len(tokens) - 1)
-        self._padded[self.places] = self.codes
+        self.codes = np.full(offsets[-1], len(tokens) - 1, np.int32)
+        self.codes[self.places] = unpack_numbers(row["codes"][0].as_py())
 
     def grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted keys of the distinct n-grams, and which of them ends at each place."""
         keys, gram_at, _ = arrays.distinct_hashes(self.keys(order))
-        return keys, gram_at if order > 1 else gram_at[self._padded]
+        return keys, gram_at if order > 1 else gram_at[self.codes]
 
     def keys(self, order: int) -> np.ndarray:
         """The key of each distinct token, or of the longer n-gram that ends at each place."""
         if order == 1:
             return self._unigrams
-        keys = tokens = self._unigrams[self._padded]
+        keys = tokens = self._unigrams[self.codes]
         for _ in range(1, order):
-            keys = np.roll(keys, 1) * _BASE + tokens
+            keys = np.roll(keys, 1)
+            keys *= _BASE
+            keys += tokens
         return keys
 
 
@@ -189,11 +197,13 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
 
 
 def _count_trigrams(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _each_block(batches):
+    def count(block: _Block) -> pa.RecordBatch:
         keys, gram_at = block.grams(3)
         figures = np.zeros((len(keys), gram_shards.N_FIGURES), np.float32)
         figures[:, 0] = np.bincount(gram_at[block.places], minlength=len(keys))
-        yield gram_shards.messages(block.number, 3, n_shards, keys, figures)
+        return gram_shards.messages(block.number, 3, n_shards, keys, figures)
+
+    return map(count, _each_block(batches))
 
 
 def _passed_down(
@@ -202,18 +212,29 @@ def _passed_down(
     """Each n-gram of this order continues its last tokens once, and follows its first tokens."""
 
     def pass_down(row: pa.Table, replies: pa.Table) -> pa.Table:
-        block, counts = _Block(row), gram_shards.replied_figures(replies, order)[:, 0]
-        places = arrays.distinct_hashes(block.keys(order))[2][counts > 0]
-        counts = counts[counts > 0]
-        keys, gram_at = block.grams(order - 1)
-        ends, contexts = gram_at[places], gram_at[places - 1]
-        parts = (ends, None), (contexts, counts), (contexts, _discounted(counts, taken))
-        figures = np.stack([np.bincount(*part, len(keys)) for part in parts], axis=1)
+        block = _Block(row)
+        keys, figures = _shorter_grams(block, replies, order, taken)
         return pa.table(gram_shards.messages(block.number, order - 1, n_shards, keys, figures))
 
     return _with_replies(texts, told).applyInArrow(pass_down, MESSAGE)
 
 
+def _shorter_grams(
+    block: _Block, replies: pa.Table, order: int, taken: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the order below, and what the counts that the block was told add to each."""
+    places = arrays.distinct_hashes(block.keys(order))[2]
+    counts = gram_shards.replied_figures(replies, order)[:, 0]
+    places, counts = places[counts > 0], counts[counts > 0]
+    keys, gram_at = block.grams(order - 1)
+    figures = np.empty((len(keys), gram_shards.N_FIGURES), np.float32)
+    figures[:, 0] = np.bincount(gram_at[places], minlength=len(keys))
+    contexts = gram_at[places - 1]
+    figures[:, 1] = np.bincount(contexts, counts, len(keys))
+    figures[:, 2] = np.bincount(contexts, _discounted(counts, taken), len(keys))
+    return keys, figures
+
+
 def _discounted(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
     return taken[np.minimum(counts, 3).astype(np.int8)]
 
@@ -221,8 +242,7 @@ def _discounted(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
 def _ask(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
         for order in _ORDERS:
-            keys = np.sort(block.keys(order))
-            distinct = keys[arrays.run_offsets(keys)[:-1]]
+            distinct = arrays.sorted_distinct(block.keys(order))
             yield gram_shards.messages(block.number, order, n_shards, distinct)
 
 
@@ -238,19 +258,23 @@ def _interpolate(
 
 def _add_up(row: pa.Table, replies: pa.Table, smoothing: Smoothing) -> pa.Table:
     block = _Block(row)
-    chances = -unpack_numbers(row["prices"][0].as_py(), "<f4").astype(float)[block.codes]
-    total, freed = smoothing.total, smoothing.freed
-    for order in _ORDERS:
-        gram_at = block.grams(order)[1]
-        counts, totals, freed_after = gram_shards.replied_figures(replies, order).T
-        own = counts - _discounted(counts, smoothing.discounts[order])
-        chances = _interpolate(own[gram_at[block.places]], total, freed, chances)
-        if order < _ORDERS[-1]:
-            contexts = gram_at[block.places - 1]
-            total, freed = totals[contexts], freed_after[contexts]
-
-    sums = np.bincount(arrays.owners_of(block.lengths), -chances, len(block.lengths))
+    prices = unpack_numbers(row["prices"][0].as_py(), "<f4").astype(float)
+    gram_at = {order: block.grams(order)[1] for order in reversed(_ORDERS)}
+    figures = {order: gram_shards.replied_figures(replies, order) for order in reversed(_ORDERS)}
+
+    def log_chances(places: np.ndarray) -> np.ndarray:
+        chances, total, freed = -prices[block.codes[places]], smoothing.total, smoothing.freed
+        for order in _ORDERS:
+            counts = figures[order][gram_at[order][places], 0]
+            own = counts - _discounted(counts, smoothing.discounts[order])
+            chances = _interpolate(own, total, freed, chances)
+            if order < _ORDERS[-1]:
+                _, total, freed = figures[order].take(gram_at[order][places - 1], axis=0).T
+        return chances
+
+    sums, ends = np.zeros(len(block.lengths)), np.cumsum(block.lengths + 2)
+    for start in range(0, len(block.places), _TOKENS_AT_ONCE):
+        places = block.places[start : start + _TOKENS_AT_ONCE].astype(np.int64)
+        np.subtract.at(sums, ends.searchsorted(places, "right"), log_chances(places))
     documents = pa.Table.from_struct_array(row["documents"][0].values)
-    return documents.append_column("n_tokens", [block.lengths]).append_column(
-        "surprisal", [sums.astype(np.float64)]
-    )
+    return documents.append_column("n_tokens", [block.lengths]).append_column("surprisal", [sums])

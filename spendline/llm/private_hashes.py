@@ -52,7 +52,8 @@ def _ask(
     for texts in arrays.text_slices(batches, _BATCH_BYTES):
         for start in range(0, len(texts), _BATCH_TEXTS):
             batch = texts.slice(start, _BATCH_TEXTS)
-            hashes, sizes = hash_sets(batch["text"])
+            parts = arrays.text_slices([batch], arrays.SMALL_SLICE)
+            hashes, sizes = map(np.concatenate, zip(*(hash_sets(part["text"]) for part in parts)))
             if len(hashes):
                 yield _questions(batch["row_key"].to_numpy(), hashes, sizes, n_buckets)
 
@@ -61,14 +62,12 @@ def _questions(
     roster: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, n_buckets: int
 ) -> pa.RecordBatch:
     """A row per bucket, with each hash of the batch once. One of the rows carries the roster."""
-    distinct, codes = arrays.factorize(hashes)
-    places = np.empty(len(distinct), np.int16)
-    places[codes] = arrays.owners_of(sizes)
-    places[np.bincount(codes) > 1] = _SEVERAL
+    once = arrays.occurs_once(hashes)
     # With the shared hashes at the end, the places form long runs, which compress well.
-    order = np.argsort(places == _SEVERAL, kind="stable")
-    hashes = distinct[order]
-    entries = {"hashes": hashes.astype(np.int32), "places": places[order]}
+    hashes = np.concatenate([hashes[once], arrays.sorted_distinct(hashes[~once])])
+    places = np.full(len(hashes), _SEVERAL, np.int16)
+    places[: once.sum()] = arrays.owners_of(sizes)[once]
+    entries = {"hashes": hashes.astype(np.int32), "places": places}
     rows = deal((hashes >> 32) % n_buckets, np.zeros(len(hashes), np.int8), {}, entries)
 
     name = arrays.mix(roster.view(np.uint64) ^ arrays.mix(np.arange(len(roster), dtype=np.uint64)))
@@ -83,10 +82,9 @@ def _questions(
 
 def _answer(bucket: pa.Table) -> pa.Table:
     places, hashes = unpack(bucket, "places", "hashes")
-    codes = arrays.factorize(hashes)[1]
-    is_private = (np.bincount(codes) == 1)[codes] & (places != _SEVERAL)
+    is_private = arrays.occurs_once(hashes) & (places != _SEVERAL)
     asked = arrays.offsets_of(arrays.list_lengths(bucket["places"]))
-    private = arrays.list_column(places[is_private], arrays.offsets_of(is_private)[asked])
+    private = arrays.list_column(places[is_private], np.flatnonzero(is_private).searchsorted(asked))
     return pa.table({"places": private, "batch": bucket["batch"], "roster": bucket["roster"]})
 
 

@@ -172,7 +172,7 @@ def _blocks(
     for batch in arrays.text_slices(batches):
         tokens, prices, lengths, loop_costs = encode_tokens(batch["text"], spelling)
         fields = batch.drop_columns("text").append_column("loop_cost", pa.array(loop_costs))
-        parts.append((fields.to_struct_array(), tokens, prices, lengths))
+        parts.append((fields.to_struct_array(), tokens, prices.astype(np.float32), lengths))
         n_tokens += len(tokens) + len(batch)
         if n_tokens >= _TOKENS_PER_BLOCK:
             yield block(parts)

@@ -2,13 +2,13 @@
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ ID_BYTES = 4
 
 _REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 32
+_REMEMBERED_BATCHES = 64
+_SLICE_BYTES = 1 << 20
+# As Python objects in a dict, the remembered chunks would take several times the memory.
+_CHUNK_IDS = pa.schema({"chunk": pa.binary(), "ids": pa.list_(pa.uint32())})
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # Byte-level vocabularies spell the bytes that don't print as the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -64,7 +68,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_word_ends(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = _CHUNK_IDS.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text after the other, and the offsets at which the texts' ids start."""
@@ -77,27 +81,35 @@ class Encoder:
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
         chunks = _binary_column(data, edges).dictionary_encode()
-        known, distinct = self._known, chunks.dictionary.to_pylist()
-        spelled = [known.get(chunk) or self._learn(chunk) for chunk in distinct]
-        if len(known) > _REMEMBERED_CHUNKS:
-            known.clear()
-        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // ID_BYTES
-        codes = chunks.indices.to_numpy()
-        ids = np.frombuffer(b"".join(spelled), np.uint32)
-        ids = ids[arrays.ranges(arrays.offsets_of(sizes)[codes], sizes[codes])]
-        return ids, arrays.offsets_of(sizes[codes])[np.searchsorted(edges, text_edges)]
-
-    def _learn(self, chunk: bytes) -> bytes:
+        spelled = self._ids_of(chunks.dictionary).take(chunks.indices)
+        offsets = arrays.offsets_of(arrays.list_lengths(spelled))
+        return arrays.list_values(spelled), offsets[np.searchsorted(edges, text_edges)]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        # Looking up this way round builds the hash table over the batch, the smaller side.
+        met = pc.index_in(self._known["chunk"], distinct)
+        recalled, places = self._known["ids"].filter(met.is_valid()), met.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(distinct)), places)
+        new = distinct.take(new_places)
+        ids = pa.array(map(self._tokenize, new.to_pylist()), recalled.type)
+        self._remember(pa.table([new, ids], schema=_CHUNK_IDS))
+        order = np.argsort(np.concatenate([places, new_places]))
+        return pa.concat_arrays([*recalled.chunks, ids]).take(order)
+
+    def _remember(self, learned: pa.Table) -> None:
+        short = learned.filter(pc.binary_length(learned["chunk"]).to_numpy() <= _LONGEST_REMEMBERED)
+        self._known = pa.concat_tables([self._known, short])
+        if len(self._known) > _REMEMBERED_CHUNKS:
+            self._known = _CHUNK_IDS.empty_table()
+        elif self._known["chunk"].num_chunks > _REMEMBERED_BATCHES:
+            self._known = self._known.combine_chunks()
+
+    def _tokenize(self, chunk: bytes) -> list[int]:
         text = chunk.decode(errors="replace")
         if self._by_word and _LATIN_WORD.fullmatch(text):
             word = chunk.decode("latin-1").translate(_BYTE_SPELLING)
-            ids = [token.id for token in self._tokenizer.model.tokenize(word)]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        spelled = array("I", ids).tobytes()
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            self._known[chunk] = spelled
-        return spelled
+            return [token.id for token in self._tokenizer.model.tokenize(word)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _splits_at_word_ends(definition: dict) -> bool:
@@ -132,7 +144,7 @@ def _pieces(
     state = per_worker.value
     if "encoder" not in state:
         state["encoder"] = Encoder(state["definition"])
-    for batch in arrays.text_slices(batches):
+    for batch in arrays.text_slices(batches, _SLICE_BYTES):
         ids, offsets = state["encoder"].encode(batch["text"])
         ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
         n_pieces = -(-totals // capacity)
