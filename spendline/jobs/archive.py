@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendline.concurrency import in_parallel
@@ -22,6 +23,7 @@ from spendline.sources.store import StoredTable, partition_label
 from spendline.sources.transactions import Transaction, transaction
 
 Tables = Mapping[str, DataFrame]
+Sizes = Mapping[str, int]
 
 ARCHIVE_BEFORE = datetime(2025, 1, 1)
 LIVE, ARCHIVE = "live", "archive"
@@ -47,6 +49,14 @@ KEYS = {
 _ORDER, _LOCATION, _DOCUMENT = "_order", "_location", "_document"
 
 
+class _Divided(NamedTuple):
+    """A table's stored rows with their location, and what dividing them found out."""
+
+    rows: DataFrame
+    n_rows: int
+    has_hot_order: bool
+
+
 def archive_closed_orders(
     spark: SparkSession, folder: str, target: str | None = None, cutoff: datetime = ARCHIVE_BEFORE
 ) -> DataFrame:
@@ -59,43 +69,58 @@ def archive_closed_orders(
     archive has been counted.
     """
     tables = dict(zip(CONTROLS, read_tables(spark, folder, *CONTROLS, all_columns=True)))
-    with sized_shuffles(spark, count_rows(*tables.values())):
-        return _inventory(_archive(spark, tables, target_folder(spark, target), cutoff))
+    sizes = _sizes(spark, tables)
+    with sized_shuffles(spark, sum(sizes.values())):
+        return _inventory(_archive(spark, tables, sizes, target_folder(spark, target), cutoff))
+
 
+def _sizes(spark: SparkSession, tables: Tables) -> Sizes:
+    counts = [partial(count_rows, rows) for rows in tables.values()]
+    return dict(zip(tables, in_parallel(spark, counts)))
 
-def _archive(spark: SparkSession, tables: Tables, target: str, cutoff: datetime) -> Tables:
+
+def _archive(
+    spark: SparkSession, tables: Tables, sizes: Sizes, target: str, cutoff: datetime
+) -> Mapping[str, _Divided]:
     """Divide the tables, and return the stored rows of each with their location."""
     if any(StoredTable(spark, f"{target}/{LIVE}/{name}").exists() for name in tables):
         merges = [partial(_with_stored_documents, target, *table) for table in tables.items()]
         tables = dict(zip(tables, in_parallel(spark, merges)))
+        sizes = _sizes(spark, tables)
     else:
         with transaction(spark, target) as draft:
             draft.write({f"{LIVE}/{name}": rows for name, rows in tables.items()})
-    with_orders = _with_orders(tables)
+    with_orders = _with_orders(tables, sizes["payments"])
     closed = materialize(_closed_orders(with_orders, cutoff))
 
-    def divide(draft: Transaction, name: str) -> DataFrame:
+    def divide(draft: Transaction, name: str) -> _Divided:
         rows, columns = with_orders[name], tables[name].schema
         # A recent row keeps its order open, so it need not be looked up. Items have no such time.
         is_recent = F.lit(False) if name == "ekpo" else is_true(_is_recent(cutoff))
-        older = rows.where(~is_recent)
-        hot = hot_keys(older, [_ORDER], nulls=True)
-        located = materialize(salted_join(older, closed, [_ORDER], "left", hot_left=hot))
+        hot = hot_keys(rows, [_ORDER], nulls=True, n_rows=sizes[name])
+        older = salted_join(rows.where(~is_recent), closed, [_ORDER], "left", hot_left=hot)
+        # Rows are counted as they are written. Only the archive is read back to be checked.
+        due, kept = Observation(), Observation()
+        located = materialize(older.observe(due, F.count(_LOCATION).alias("rows")))
         staying = stack(located.where(F.isnull(_LOCATION)), rows.where(is_recent)).to(columns)
         leaving = located.where(filled(_LOCATION)).drop(_ORDER)
         archive, live = draft.table(f"{ARCHIVE}/{name}"), draft.table(f"{LIVE}/{name}")
         archive.replace(leaving, partition_by=_LOCATION, rebalance=False)
-        if archive.read().count() + staying.count() != tables[name].count():
+        n_archived = archive.read().count()
+        if n_archived != due.get["rows"]:
+            raise ControlTotalError(f"the archive of {name} is incomplete")
+        live.replace(staying.observe(kept, F.count("*").alias("rows")))
+        if n_archived + kept.get["rows"] != sizes[name]:
             raise ControlTotalError(f"the archive of {name} is incomplete")
-        live.replace(staying)
-        return stack(
+        stored = stack(
             live.read().withColumn(_LOCATION, F.lit(LIVE)),
             archive.read().withColumn(_LOCATION, partition_label()),
         )
+        return _Divided(stored, sizes[name], hot is not None)
 
     with transaction(spark, target) as draft:
-        stored = in_parallel(spark, [partial(divide, draft, name) for name in tables])
-    return dict(zip(tables, stored))
+        divided = in_parallel(spark, [partial(divide, draft, name) for name in tables])
+    return dict(zip(tables, divided))
 
 
 def _is_recent(cutoff: datetime) -> Column:
@@ -129,25 +154,24 @@ def _with_stored_documents(target: str, name: str, arrived: DataFrame) -> DataFr
     )
 
 
-def _with_orders(tables: Tables) -> Tables:
+def _with_orders(tables: Tables, n_payments: int) -> Tables:
     """The tables with each row's order number, which for a payment is that of its invoice."""
     ordered = {name: tables[name].withColumn(_ORDER, F.col("ebeln")) for name in Documents._fields}
     invoices = distinct_invoices(ordered["rbkp"], _ORDER)
     payments = tables["payments"].select(F.struct("*").alias("row"), *INVOICE_KEY)
-    traced = clearing.with_invoice_data(payments, invoices).select("row.*", _ORDER)
+    traced = clearing.with_invoice_data(payments, invoices, n_payments).select("row.*", _ORDER)
     return ordered | {"payments": materialize(traced)}
 
 
 def _closed_orders(tables: Tables, cutoff: datetime) -> DataFrame:
     invoices = distinct_invoices(tables["rbkp"], _ORDER, "netwr")
-    unsettled = stack(
-        invoices.where(F.isnull("netwr")), clearing.open_invoices(invoices, tables["payments"])
-    )
+    unsettled = clearing.open_invoices(invoices, tables["payments"])
     is_recent = _is_recent(cutoff).alias("keeps_open")
+    is_recent_or_unpriced = (_is_recent(cutoff) | F.isnull("netwr")).alias("keeps_open")
     signs = stack(
         tables["ekko"].select(_ORDER, is_recent, F.year("bedat").alias("year")),
         tables["mseg"].select(_ORDER, is_recent, F.lit(True).alias("received")),
-        tables["rbkp"].select(_ORDER, is_recent, F.lit(True).alias("invoiced")),
+        tables["rbkp"].select(_ORDER, is_recent_or_unpriced, F.lit(True).alias("invoiced")),
         tables["payments"].select(_ORDER, is_recent),
         unsettled.select(_ORDER, F.lit(True).alias("keeps_open")),
     )
@@ -159,8 +183,10 @@ def _closed_orders(tables: Tables, cutoff: datetime) -> DataFrame:
     )
 
 
-def _inventory(tables: Tables) -> DataFrame:
+def _inventory(divided: Mapping[str, _Divided]) -> DataFrame:
+    tables = {name: table.rows for name, table in divided.items()}
     payments = tables["payments"].select(*INVOICE_KEY, CONTROLS["payments"], _LOCATION)
+    with_orders = _with_orders({**tables, "payments": payments}, divided["payments"].n_rows)
     entries = stack(
         *(
             rows.select(
@@ -169,12 +195,15 @@ def _inventory(tables: Tables) -> DataFrame:
                 F.col(_ORDER).alias("ebeln"),
                 as_total(CONTROLS[name]).alias("control"),
             )
-            for name, rows in _with_orders({**tables, "payments": payments}).items()
+            for name, rows in with_orders.items()
         )
     )
-    hot = hot_keys(entries, ORDER_KEY, nulls=True)
+    n_rows = sum(table.n_rows for table in divided.values())
+    # An order that is hot among all rows is hot in some table, so only such tables are sampled.
+    skewed = F.col("doc_table").isin([name for name in divided if divided[name].has_hot_order])
+    hot = hot_keys(entries.where(skewed), ORDER_KEY, nulls=True, n_rows=n_rows)
     return (
-        colocate(entries, ORDER_KEY, hot)
+        colocate(entries, ORDER_KEY, hot, n_rows)
         .groupBy("doc_table", "location", "ebeln")
         .agg(F.count("*").alias("rows"), F.sum("control").alias("control"))
         .join(tables["ekko"].select("ebeln", F.lit(True).alias("on_file")), "ebeln", "left")

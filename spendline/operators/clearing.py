@@ -56,7 +56,9 @@ def with_vendor_data(rows: DataFrame, per_vendor: DataFrame) -> DataFrame:
     return salted_join(rows, per_vendor, ["lifnr"], "left", hot_left=hot)
 
 
-def with_invoice_data(payments: DataFrame, per_invoice: DataFrame) -> DataFrame:
+def with_invoice_data(
+    payments: DataFrame, per_invoice: DataFrame, n_payments: int | None = None
+) -> DataFrame:
     """Left-join a table with one row per invoice; an invoice with many payments is spread out."""
-    hot = hot_keys(payments, INVOICE_KEY, nulls=True)
+    hot = hot_keys(payments, INVOICE_KEY, nulls=True, n_rows=n_payments)
     return salted_join(payments, per_invoice, INVOICE_KEY, "left", hot_left=hot)

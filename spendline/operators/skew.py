@@ -66,12 +66,12 @@ class KeySample:
 
     It decides how work is spread and never what is computed. Its size follows the number of
     shuffle partitions, up to about 400,000 rows, whatever the size of the table. A share of a hot
-    key has about ``share_rows`` rows.
+    key has about ``share_rows`` rows. A caller that knows ``n_rows`` spares the table a count.
     """
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, n_rows: int | None = None):
         wanted = min(_SAMPLES_PER_PARTITION * shuffle_partitions(keys.sparkSession), _MAX_SAMPLES)
-        fraction = wanted / max(keys.count(), wanted)
+        fraction = wanted / max(keys.count() if n_rows is None else n_rows, wanted)
         self.share_rows = math.ceil(_SAMPLES_PER_SHARE / fraction)
         self._keys = keys
         self._rows = keys.sample(fraction=fraction, seed=0).toArrow()
@@ -97,9 +97,11 @@ class KeySample:
         return self._keys.sparkSession.createDataFrame(found, schema)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], nulls: bool = False) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], nulls: bool = False, n_rows: int | None = None
+) -> DataFrame | None:
     """:meth:`KeySample.hot` for a table of which only one key matters."""
-    return KeySample(rows.select(*keys)).hot(keys, nulls)
+    return KeySample(rows.select(*keys), n_rows).hot(keys, nulls)
 
 
 def colocate(
