Write the live copy of archive_closed_orders by location

Symptom: archive_closed_orders read nine times the rows of its input and wrote most of them three times.
Evidence: Each table was copied, written to scratch with its location, and read back from there for the archive and for a new live table: 47.5M rows read for 5.2M, in 71 scans and 82 stages.
Fix: The live copy gets a partition per location, written without a sort. Only the year partitions are copied to the archive; once counted there, they are dropped from the live table and listed by obsolete_folders().
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1793 -> 1475 s, shuffle 4.96 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 3.75 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 353 -> 353 MB; at 6 GB of input CPU 6039 -> 5693 s, shuffle 30.71 -> 30.70 GB, spill 0.00 -> 0.00 GB, read 41.63 -> 22.67 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1679 -> 1282 s, shuffle 4.91 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 3.70 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -1,6 +1,7 @@
 """The job that moves finished orders out of the live tables."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from spendline.operators import clearing
 from spendline.operators.flow import distinct_invoices
 from spendline.operators.frames import stack
 from spendline.operators.skew import colocate, count_rows, hot_keys, salted_join, sized_shuffles
+from spendline.session import using_settings
 from spendline.sources.readers import Documents, read_tables
 from spendline.sources.schemas import INVOICE_KEY, ITEM_KEY, ORDER_KEY, RECEIPT_KEY, TIME
 from spendline.sources.scratch import materialize, target_folder
@@ -48,12 +50,15 @@ KEYS = {
 
 _ORDER, _LOCATION, _DOCUMENT = "_order", "_location", "_document"
 
+# A task keeps a file open for each location, so it need not hold its rows to sort them first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class _Divided(NamedTuple):
-    """A table's stored rows with their location, and what dividing them found out."""
+    """What storing a table by the location of its rows found out."""
 
-    rows: DataFrame
     n_rows: int
+    n_closed: int
     has_hot_order: bool
 
 
@@ -70,8 +75,8 @@ def archive_closed_orders(
     """
     tables = dict(zip(CONTROLS, read_tables(spark, folder, *CONTROLS, all_columns=True)))
     sizes = _sizes(spark, tables)
-    with sized_shuffles(spark, sum(sizes.values())):
-        return _inventory(_archive(spark, tables, sizes, target_folder(spark, target), cutoff))
+    with sized_shuffles(spark, sum(sizes.values())), using_settings(spark, _UNSORTED_WRITES):
+        return _inventory(*_archive(spark, tables, sizes, target_folder(spark, target), cutoff))
 
 
 def _sizes(spark: SparkSession, tables: Tables) -> Sizes:
@@ -81,46 +86,60 @@ def _sizes(spark: SparkSession, tables: Tables) -> Sizes:
 
 def _archive(
     spark: SparkSession, tables: Tables, sizes: Sizes, target: str, cutoff: datetime
-) -> Mapping[str, _Divided]:
-    """Divide the tables, and return the stored rows of each with their location."""
-    if any(StoredTable(spark, f"{target}/{LIVE}/{name}").exists() for name in tables):
+) -> tuple[Tables, Mapping[str, _Divided]]:
+    """Divide the tables; return the stored rows of each with their location, and their counts.
+
+    The live copy is written with a partition for each location. So only the rows of closed orders
+    are read and written again, and they leave the live table without a rewrite of the others.
+    """
+    is_rerun = any(StoredTable(spark, f"{target}/{LIVE}/{name}").exists() for name in tables)
+    if is_rerun:
         merges = [partial(_with_stored_documents, target, *table) for table in tables.items()]
         tables = dict(zip(tables, in_parallel(spark, merges)))
         sizes = _sizes(spark, tables)
-    else:
-        with transaction(spark, target) as draft:
-            draft.write({f"{LIVE}/{name}": rows for name, rows in tables.items()})
     with_orders = _with_orders(tables, sizes["payments"])
     closed = materialize(_closed_orders(with_orders, cutoff))
 
     def divide(draft: Transaction, name: str) -> _Divided:
-        rows, columns = with_orders[name], tables[name].schema
+        rows, written = with_orders[name], Observation()
         # A recent row keeps its order open, so it need not be looked up. Items have no such time.
         is_recent = F.lit(False) if name == "ekpo" else is_true(_is_recent(cutoff))
         hot = hot_keys(rows, [_ORDER], nulls=True, n_rows=sizes[name])
         older = salted_join(rows.where(~is_recent), closed, [_ORDER], "left", hot_left=hot)
         # Rows are counted as they are written. Only the archive is read back to be checked.
-        due, kept = Observation(), Observation()
-        located = materialize(older.observe(due, F.count(_LOCATION).alias("rows")))
-        staying = stack(located.where(F.isnull(_LOCATION)), rows.where(is_recent)).to(columns)
-        leaving = located.where(filled(_LOCATION)).drop(_ORDER)
-        archive, live = draft.table(f"{ARCHIVE}/{name}"), draft.table(f"{LIVE}/{name}")
-        archive.replace(leaving, partition_by=_LOCATION, rebalance=False)
-        n_archived = archive.read().count()
-        if n_archived != due.get["rows"]:
-            raise ControlTotalError(f"the archive of {name} is incomplete")
-        live.replace(staying.observe(kept, F.count("*").alias("rows")))
-        if n_archived + kept.get["rows"] != sizes[name]:
-            raise ControlTotalError(f"the archive of {name} is incomplete")
-        stored = stack(
-            live.read().withColumn(_LOCATION, F.lit(LIVE)),
-            archive.read().withColumn(_LOCATION, partition_label()),
+        located = (
+            stack(older, rows.where(is_recent))
+            .drop(_ORDER)
+            .observe(written, F.count("*").alias("rows"), F.count(_LOCATION).alias("closed"))
+            .withColumn(_LOCATION, F.coalesce(_LOCATION, F.lit(LIVE)))
         )
-        return _Divided(stored, sizes[name], hot is not None)
+        draft.table(f"{LIVE}/{name}").replace(located, partition_by=_LOCATION, rebalance=False)
+        if written.get["rows"] != sizes[name]:
+            raise ControlTotalError(f"the archive of {name} is incomplete")
+        return _Divided(sizes[name], written.get["closed"], hot is not None)
 
     with transaction(spark, target) as draft:
-        divided = in_parallel(spark, [partial(divide, draft, name) for name in tables])
-    return dict(zip(tables, divided))
+        # The first copies are published at once. Later ones would double what is in the archive.
+        with nullcontext(draft) if is_rerun else transaction(spark, target) as copies:
+            divisions = [partial(divide, copies, name) for name in tables]
+            divided = dict(zip(tables, in_parallel(spark, divisions)))
+        moves = [partial(_move_closed, draft, name, divided[name].n_closed) for name in tables]
+        stored = dict(zip(tables, in_parallel(spark, moves)))
+    return stored, divided
+
+
+def _move_closed(draft: Transaction, name: str, n_closed: int) -> DataFrame:
+    """Move a live table's partitions of years to its archive; return the rows of both."""
+    archive, live = draft.table(f"{ARCHIVE}/{name}"), draft.table(f"{LIVE}/{name}")
+    leaving = live.read(live.partitions() - {LIVE}).withColumn(_LOCATION, partition_label())
+    archive.replace(leaving, partition_by=_LOCATION, rebalance=False)
+    if archive.read().count() != n_closed:
+        raise ControlTotalError(f"the archive of {name} is incomplete")
+    live.keep_partitions({LIVE})
+    return stack(
+        live.read().withColumn(_LOCATION, F.lit(LIVE)),
+        archive.read().withColumn(_LOCATION, partition_label()),
+    )
 
 
 def _is_recent(cutoff: datetime) -> Column:
@@ -183,8 +202,7 @@ def _closed_orders(tables: Tables, cutoff: datetime) -> DataFrame:
     )
 
 
-def _inventory(divided: Mapping[str, _Divided]) -> DataFrame:
-    tables = {name: table.rows for name, table in divided.items()}
+def _inventory(tables: Tables, divided: Mapping[str, _Divided]) -> DataFrame:
     payments = tables["payments"].select(*INVOICE_KEY, CONTROLS["payments"], _LOCATION)
     with_orders = _with_orders({**tables, "payments": payments}, divided["payments"].n_rows)
     entries = stack(

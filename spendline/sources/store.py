@@ -110,10 +110,22 @@ class StoredTable:
         """The folders that hold the current rows, for tools that read the files directly."""
         return [f"{self.path}/{folder}" for folder in self.version().folders]
 
+    def partitions(self) -> set[str]:
+        """The labels of the current partitions of a partitioned table."""
+        return {_partition_of(folder) for folder in self.version().folders}
+
     def obsolete_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for a retention job to clear between runs."""
-        in_use = {folder.split("/")[0] for folder in self.version().folders}
+        """Folders of replaced or unfinished writes, for a retention job to clear between runs.
+
+        Of a write that is still in use, these are the partitions that have left the table.
+        """
+        current = self.version().folders
+        parents = {folder.split("/")[0] for folder in current}
         written = files.matching_names(self.spark, f"{self.path}/data-*")
+        for parent in sorted(parents):
+            names = files.matching_names(self.spark, f"{self.path}/{parent}/{_PARTITION}=*")
+            written += [f"{parent}/{name}" for name in names]
+        in_use = parents.union(current)
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
     def read(
@@ -177,6 +189,12 @@ class StoredTable:
         newest = {_partition_of(folder): folder for folder in [*kept, *written]}
         self._publish(before, list(newest.values()), rows.schema, progress)
 
+    def keep_partitions(self, partitions: Container[str]) -> None:
+        """Make these partitions the whole table, without reading or writing a row."""
+        before = self.version()
+        kept = [folder for folder in before.folders if _partition_of(folder) in partitions]
+        self._publish(before, kept, StructType.fromJson(before.schema), {})
+
     def note(self, **progress: object) -> None:
         """Record progress on a stored table without changing its rows."""
         before = self.version()

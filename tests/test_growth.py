@@ -78,6 +78,15 @@ def test_archiving_shuffles_only_old_rows_and_only_once(run, written_plans):
     assert not any("REBALANCE" in plan for plan in written_plans)
 
 
+def test_archiving_writes_the_rows_that_stay_only_once(run, written_plans, stored):
+    run(archive.archive_closed_orders)
+    assert sum("txz01#" in plan for plan in written_plans) == 2
+    for name in archive.CONTROLS:
+        live = stored(f"live/{name}")
+        left_behind = live.spark.read.parquet(*live.obsolete_folders())
+        assert left_behind.count() == stored(f"archive/{name}").read().count()
+
+
 def test_the_walk_shuffles_profiles_instead_of_single_scores(spark, sample_folder, written_plans):
     with patch.object(skew.KeySample, "hot", return_value=None):
         predictions.second_source_suggestions(spark, sample_folder)

@@ -4,6 +4,7 @@ import gzip
 import json
 import os
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 from hashlib import md5
 from pathlib import Path
@@ -16,6 +17,7 @@ from spendline import KeyedTable, StoredTable, load_documents, read_table
 from spendline.catalog import sql_of
 from spendline.concurrency import in_parallel
 from spendline.jobs import (
+    ControlTotalError,
     archive,
     documents,
     exchange,
@@ -411,3 +413,58 @@ def test_a_late_document_alone_brings_its_archived_order_back_whole(
         result = archive.archive_closed_orders(spark, only_late, target)
         assert_matches_sql(result, everything, sql_of(archive.archive_closed_orders))
     assert rows_of_order("archive") == [0, 0, 0]
+
+
+def settled_order():
+    """The documents of an order that was closed in 2023, made up for the tests."""
+    order, invoice = {"ebeln": "1", "netwr": Decimal(5)}, {"belnr": "9", "gjahr": 2023}
+    old = {"entered_at": datetime(2023, 5, 1)}
+    return {
+        "ekko": [order | old | {"bedat": date(2023, 5, 1)}],
+        "ekpo": [order | {"ebelp": "1"}],
+        "mseg": [old | {"ebeln": "1", "mblnr": "5", "zeile": "1", "menge": 2}],
+        "rbkp": [order | old | invoice],
+        "payments": [old | invoice | {"payment_id": 1, "amount": Decimal(5)}],
+    }
+
+
+def test_archiving_keeps_repeated_rows_and_those_without_order_or_time(spark, tmp_path, target):
+    tables = settled_order()
+    receipt, payment = tables["mseg"][0], tables["payments"][0]
+    tables["mseg"] += [
+        receipt,
+        receipt | {"zeile": "2", "entered_at": None},
+        receipt | {"zeile": "3", "ebeln": None},
+    ]
+    tables["payments"] += [payment, payment | {"payment_id": 2, "belnr": None}]
+    folder = write_folder(tmp_path / "input", tables)
+    expected = [
+        *((name, "2023", 1, 1, 5) for name in ("ekko", "ekpo", "rbkp")),
+        ("mseg", "2023", 3, 1, 6),
+        ("mseg", "live", 1, 0, 2),
+        ("payments", "2023", 2, 1, 10),
+        ("payments", "live", 1, 0, 5),
+    ]
+    for _ in range(2):
+        assert_same_rows(rows_of(archive.archive_closed_orders(spark, folder, target)), expected)
+
+
+def test_rows_stay_live_if_their_archive_is_incomplete(spark, tmp_path, target, stored):
+    folder, replace = write_folder(tmp_path / "input", settled_order()), StoredTable.replace
+
+    def lose_items(table, rows, **options):
+        replace(table, rows.limit(0) if table.path.endswith("archive/ekpo") else rows, **options)
+
+    with patch.object(StoredTable, "replace", lose_items):
+        with pytest.raises(ControlTotalError, match="ekpo"):
+            archive.archive_closed_orders(spark, folder, target)
+    for name in archive.CONTROLS:
+        assert stored(f"live/{name}").read().count() == 1 and not stored(f"archive/{name}").exists()
+
+
+def test_a_payment_that_fits_two_orders_is_never_stored_twice(spark, tmp_path, target, stored):
+    tables = settled_order()
+    tables["rbkp"].append(tables["rbkp"][0] | {"ebeln": "2"})
+    with pytest.raises(ControlTotalError, match="payments"):
+        archive.archive_closed_orders(spark, write_folder(tmp_path / "input", tables), target)
+    assert not stored("live/payments").exists()

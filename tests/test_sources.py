@@ -207,6 +207,16 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, tmp_path):
     assert table.read(["a"]).inputFiles() == untouched
 
 
+def test_partitions_that_are_not_kept_are_left_to_the_retention_job(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace_partitions(frame(spark, PAIRS, [("a", 1), ("b", 2)]), F.col("key"), step=1)
+    assert (table.partitions(), table.obsolete_folders()) == ({"a", "b"}, [])
+    untouched = table.read(["a"]).inputFiles()
+    table.keep_partitions({"a", "c"})
+    assert (table.read().inputFiles(), table.version().progress) == (untouched, {"step": 1})
+    assert rows_of(spark.read.parquet(*table.obsolete_folders())) == [("b", 2)]
+
+
 @pytest.mark.parametrize(("other_rows", "is_rewritten"), [(0, True), (100, False)])
 def test_upserts_behave_like_a_dictionary(spark, tmp_path, other_rows, is_rewritten):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_upserts=4)
