Hold less in each task of document_quality_audit

Symptom: document_quality_audit spilled on large tables once one order, or the rows without an order, counted as hot.
Evidence: One hot key sent every row through hash tables that held a whole input split and merged almost nothing. Without one, each sorted row carried a second copy of its document key: 101 MB in the largest task for 0.09 GB of input.
Fix: Repeats are found by rank in a sort of plain columns, in tasks sized by the row count. Only the rows of hot orders are merged afterwards, and the search for them reuses that count.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 721 -> 381 s, shuffle 3.38 -> 0.63 GB, spill 0.28 -> 0.00 GB, read 0.53 -> 0.93 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 1309 -> 84 MB; at 6 GB of input CPU 3633 -> 1351 s, shuffle 22.10 -> 4.56 GB, spill 6.01 -> 0.01 GB, read 3.21 -> 5.28 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 1209 -> 1075 MB; with hot keys, at 1 GB of input CPU 365 -> 374 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -68,44 +68,70 @@ def _audit_entries(docs: Documents, vendors: DataFrame) -> DataFrame:
 def _with_item_and_order(entries: DataFrame, hot: DataFrame | None, n_entries: int) -> DataFrame:
     """The entries with ``n_rows``, ``n_repeats`` and what their item and their order show.
 
-    Without a hot order, one shuffle and one sort serve both windows. With one, entries are merged
-    before each window, which leaves an item or order at most a row per day and plant.
+    Only the entries of hot orders are merged. Those of other orders hardly ever agree, so they
+    would just fill the hash tables of the tasks that read them.
     """
-    counts, document = ["n_rows", "n_repeats"], ["source", "number", "part"]
+    document = ["source", "number", "part"]
+    if hot is None:
+        return _with_order(_sorted_by_item(entries, document, n_entries))
+    hot_orders = F.broadcast(hot.select(F.col("ebeln").alias("hot_order")))
+    is_hot = F.col("ebeln").eqNullSafe(F.col("hot_order"))
+    usual, crowded = (entries.join(hot_orders, is_hot, how) for how in ("left_anti", "left_semi"))
+    # Merging tells entries apart by their day too, and all orders follow the same rule.
+    document.append("day")
+    return stack(
+        _with_order(_sorted_by_item(usual, document, n_entries)),
+        _with_order(_merged_by_item(crowded, document, n_entries)),
+    )
+
+
+def _sorted_by_item(entries: DataFrame, document: list[str], n_entries: int) -> DataFrame:
+    """Add the counts and ``item_sources`` with one shuffle and one sort, which serve orders too."""
+    # The windows take plain columns: an expression would be added to every row before the sort.
+    item = Window.partitionBy(*ITEM_KEY).orderBy(*document)
+    is_repeat = F.row_number().over(item) > F.rank().over(item)
+    # An item sorts before its receipts.
+    sources = F.bit_or("source").over(item.rowsBetween(Window.unboundedPreceding, 0))
+    return shuffle_by(entries, ORDER_KEY, n_entries).withColumns(
+        {"n_rows": F.lit(1), "n_repeats": is_repeat.cast("int"), "item_sources": sources}
+    )
+
+
+def _merged_by_item(entries: DataFrame, document: list[str], n_entries: int) -> DataFrame:
+    """Add the same for hot orders, merging until an item or order has a row per day and plant."""
+    counts, identity = ["n_rows", "n_repeats"], [*ITEM_KEY, *document]
 
     def without(rows: DataFrame, *columns: str) -> DataFrame:
-        if hot is None:
-            return rows.drop(*columns)
         kept = rows.drop(*columns, *counts).columns
         return rows.groupBy(*kept).agg(*(F.sum(name).alias(name) for name in counts))
 
-    item, order = Window.partitionBy(*ITEM_KEY), Window.partitionBy("ebeln")
-    if hot is None:
-        item = item.orderBy(*document)
-        is_repeat = F.lag(F.struct(*document)).over(item) == F.struct(*document)
-        of_copies = {"n_rows": F.lit(1), "n_repeats": is_repeat.cast("int")}
-        entries = shuffle_by(entries, ORDER_KEY, n_entries)
-    else:
-        of_copies = {}
-        copies = entries.groupBy(*entries.columns).agg(F.count("*").alias("n_rows"))
-        entries = without(copies.withColumn("n_repeats", F.col("n_rows") - 1), "number", "part")
-    entries = entries.withColumns(of_copies | {"has_item": F.bool_or(_is_from("ekpo")).over(item)})
+    is_repeat = F.row_number().over(Window.partitionBy(*identity).orderBy("source")) > 1
+    counted = shuffle_by(entries, identity, n_entries).withColumns(
+        {"n_rows": F.lit(1), "n_repeats": is_repeat.cast("int")}
+    )
+    sources = F.bit_or("source").over(Window.partitionBy(*ITEM_KEY))
+    return without(without(counted, "number", "part").withColumn("item_sources", sources), "ebelp")
+
+
+def _with_order(entries: DataFrame) -> DataFrame:
+    order = Window.partitionBy("ebeln")
 
     def of_header(column: str) -> Column:
         return F.max(F.when(_is_from("ekko"), F.col(column))).over(order)
 
     of_order = {"order_day": of_header("day"), "order_plant": of_header("werks")}
-    return (
-        without(entries, "ebelp")
-        .withColumns(of_order | {"sources": F.bit_or("source").over(order)})
-        .selectExpr("*", *(f"(sources & {bit}) > 0 AS in_{name}" for name, bit in _BITS.items()))
+    return entries.withColumns(of_order | {"sources": F.bit_or("source").over(order)}).selectExpr(
+        "*",
+        f"(item_sources & {_BITS['ekpo']}) > 0 AS has_item",
+        *(f"(sources & {bit}) > 0 AS in_{name}" for name, bit in _BITS.items()),
     )
 
 
 def document_quality_audit(docs: Documents, vendors: DataFrame) -> DataFrame:
     """One row per rule in ``RULES``: the rows checked and those that break it."""
-    hot = hot_keys(stack(*(table.select("ebeln") for table in docs)), ORDER_KEY, nulls=True)
-    entries = _with_item_and_order(_audit_entries(docs, vendors), hot, count_rows(*docs))
+    orders, n_entries = stack(*(table.select("ebeln") for table in docs)), count_rows(*docs)
+    hot = hot_keys(orders, ORDER_KEY, nulls=True, n_rows=n_entries)
+    entries = _with_item_and_order(_audit_entries(docs, vendors), hot, n_entries)
 
     def summed(count: str, table: str) -> str:
         return f"zeroifnull(sum({count}) FILTER (WHERE source = {_BITS[table]}))"

@@ -98,6 +98,12 @@ def test_documents_are_audited_in_tasks_of_bounded_size(fewest_tasks):
     assert fewest_tasks(quality.document_quality_audit, "ebeln") > 15
 
 
+def test_the_audit_sorts_its_entries_without_helper_columns(spark, sample_folder):
+    plan = plan_of(quality.document_quality_audit(spark, sample_folder))
+    _, sorted_rows = plan.split("Sort [ebeln#")
+    assert " AS _w" not in sorted_rows
+
+
 def test_vendors_of_the_cube_are_counted_in_tasks_of_bounded_size(fewest_tasks):
     assert fewest_tasks(spend.spend_cube, "lifnr") > 15
 

@@ -3,15 +3,18 @@
 import re
 from datetime import date
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from spendline.analytics import quality
 from spendline.catalog import sql_of
 from spendline.operators import ordered
 from spendline.operators.skew import bundle, hot_keys, salted_join
 from spendline.plans.delivery import open_order_aging
 from spendline.plans.documents import attach_receipts, post_goods_receipts
+from spendline.plans.quality import document_quality_audit
 from spendline.plans.reports import procurement_lines
 from tests.support import (
     assert_matches_sql,
@@ -184,3 +187,49 @@ def test_a_much_repeated_notice_does_not_multiply_the_items(spark, tmp_path):
     }
     receipts = post_goods_receipts(spark, write_folder(tmp_path, tables))
     assert "_left_share" not in plan_of(receipts) and receipts.count() == 900
+
+
+def test_a_hot_order_is_audited_without_a_hash_table_of_all_documents(spark, tmp_path):
+    orders = ["hot"] * 200 + [str(number) for number in range(400)]
+    receipts = [{"mblnr": str(n), "zeile": "1", "ebeln": order} for n, order in enumerate(orders)]
+    folder = write_folder(tmp_path, {"mseg": receipts})
+    with settings(spark, WIDE_SHUFFLE):
+        result = document_quality_audit(spark, folder)
+        plan = plan_of(result)
+        assert_matches_sql(result, folder, sql_of(document_quality_audit))
+    assert re.search(r"hashpartitioning\([^)]*number#", plan)
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*number#", plan)
+
+
+@pytest.mark.parametrize("hot_orders", [[], ["a"], [None], ["a", "b", "c", None]])
+def test_the_audit_counts_nulls_and_repeats_whichever_orders_are_hot(spark, tmp_path, hot_orders):
+    early = {"mblnr": "1", "zeile": "1", "ebeln": "a", "ebelp": "1", "budat": date(2024, 1, 1)}
+    stray = {"mblnr": "2", "zeile": "1"}
+    invoice = {"belnr": "1", "gjahr": 2024, "ebeln": "b"}
+    tables = {
+        "lfa1": [{"lifnr": "v"}],
+        "ekko": [
+            {"ebeln": "a", "lifnr": "v", "werks": "x", "bedat": date(2024, 2, 1)},
+            {"ebeln": "b"},
+        ],
+        "ekpo": [{"ebeln": "a", "ebelp": "1", "werks": "y"}, {"ebeln": "c", "ebelp": "1"}],
+        "mseg": [early, early, early, stray, stray, {"mblnr": "3", "zeile": "1", "ebeln": "a"}],
+        "rbkp": [invoice, invoice, {"belnr": "1", "gjahr": 2025}],
+    }
+    hot = frame(spark, "ebeln string", [(order,) for order in hot_orders]) if hot_orders else None
+    with patch.object(quality, "hot_keys", return_value=hot):
+        result = document_quality_audit(spark, write_folder(tmp_path, tables))
+    assert rows_of(result) == [
+        ("order_undated", 2, 1),
+        ("order_without_items", 2, 1),
+        ("order_unknown_vendor", 2, 1),
+        ("item_without_order", 2, 1),
+        ("item_value_mismatch", 2, 0),
+        ("item_plant_mismatch", 2, 1),
+        ("receipt_repeated", 6, 3),
+        ("receipt_without_item", 6, 3),
+        ("receipt_before_order", 6, 3),
+        ("invoice_repeated", 3, 1),
+        ("invoice_without_order", 3, 1),
+        ("invoice_without_receipt", 3, 2),
+    ]
