Drop hopeless pairs early in materials_ordered_together

Symptom: materials_ordered_together read 17 times the rows of its input.
Evidence: All 3.4M pairs that met even once were stored and then scanned four times, which made 13.4M of the 33.9M rows read; 0.4M pairs are in the result.
Fix: Each material carries the number of large orders it sat out, so pairs that cannot reach the minimum are dropped as they are counted. The wider rows are paired from one shuffle, in tasks sized by the number of pairings.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1100 -> 842 s, shuffle 7.72 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 1.95 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 805 -> 436 MB; at 6 GB of input CPU 6289 -> 4074 s, shuffle 65.52 -> 36.30 GB, spill 0.58 -> 0.28 GB, read 26.64 -> 10.40 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 1107 -> 873 MB; with hot keys, at 1 GB of input CPU 888 -> 732 s, shuffle 6.36 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 1.72 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 738 -> 386 MB.

@@ -4,14 +4,17 @@ Pairing up the items of a huge basket would swamp any cluster, and is not needed
 shares ``n`` baskets also shares one that is not among the ``n - 1`` largest of either item. So
 each item sits out its largest baskets, pairs are found in the rest, and only the pairs found are
 looked up in the baskets sat out (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+
+All items rank the baskets alike, so a pair can have missed only as many as the item that sat out
+fewer. Most pairs fall short even with those, and are dropped before they are stored or looked up.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendline.functions.columns import filled
-from spendline.operators.skew import hot_keys, salted_join
-from spendline.sources.scratch import materialize
+from spendline.functions.columns import filled, tally
+from spendline.operators.skew import KeySample, hot_keys, salted_join, shuffle_by, sized_shuffles
+from spendline.sources.scratch import materialize, materialize_counted
 
 _PAIR = ["item_a", "item_b"]
 _MEMBER = ["basket", "item"]
@@ -23,16 +26,36 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large: int = 128) -> Da
     ``members`` holds distinct rows of ``basket`` and ``item``, and is read several times. Only
     baskets of more than ``large`` items are sat out; the value has no bearing on the result.
     """
+    sample, is_large = KeySample(members.select(*_MEMBER)), F.col("size") > large
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = materialize(
-        salted_join(members, sizes, ["basket"], hot_left=hot_keys(members, ["basket"]))
+    sized, small_pairings = materialize_counted(
+        salted_join(members, sizes, ["basket"], hot_left=sample.hot(["basket"])),
+        tally("size", ~is_large),
+    )
+    in_large, large_pairings = materialize_counted(
+        _mark_sat_out(sized.where(is_large), min_baskets - 1), tally("size", ~F.col("sat_out"))
     )
-    in_large = materialize(_mark_sat_out(sized.where(F.col("size") > large), min_baskets - 1))
-    taking_part = sized.where(F.col("size") <= large).unionByName(
-        in_large.where(~F.col("sat_out")).drop("sat_out")
+    taking_part = salted_join(
+        sized.where(~is_large).unionByName(in_large.where(~F.col("sat_out")).drop("sat_out")),
+        in_large.where("sat_out").groupBy("item").agg(F.count("*").alias("n_sat_out")),
+        ["item"],
+        "left",
+        hot_left=sample.hot(["item"]),
+        left_identity=["basket"],
+    )
+    n_pairings = small_pairings + large_pairings
+    with sized_shuffles(members.sparkSession, n_pairings):
+        found = materialize(
+            _meetings(taking_part, large, n_pairings)
+            .groupBy(*_PAIR, F.least("n_sat_out_a", "n_sat_out_b").alias("most_missed"))
+            .count()
+            .where(F.col("count") + F.col("most_missed") >= min_baskets)
+        )
+    missed = (
+        _missed_meetings(found.where("most_missed > 0"), in_large)
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("missed"))
     )
-    found = materialize(_meetings(taking_part, large).groupBy(*_PAIR).count())
-    missed = _missed_meetings(found, in_large).groupBy(*_PAIR).agg(F.count("*").alias("missed"))
     return (
         found.join(missed, _PAIR, "left")
         .select(*_PAIR, (F.col("count") + F.zeroifnull("missed")).alias("n_baskets"))
@@ -49,17 +72,27 @@ def _mark_sat_out(members: DataFrame, per_item: int) -> DataFrame:
     )
 
 
-def _meetings(members: DataFrame, tile: int) -> DataFrame:
-    """Pair the members of each basket in tiles, so that no join key has over ``tile`` a side."""
-    tiles = F.ceil(F.col("size") / tile)
+def _meetings(members: DataFrame, tile: int, n_pairings: int) -> DataFrame:
+    """Pair the members of each basket in tiles, so that no join key has over two tiles a side.
+
+    Two tiles meet in the same cell whichever is on the left, so both sides read one shuffle.
+    ``n_pairings`` is about how many combinations of members the join has to compare.
+    """
+    tiles, own, other = F.ceil(F.col("size") / tile), F.col("own_tile"), F.col("other_tile")
     tiled = members.select(
-        *_MEMBER,
+        "*",
         F.pmod(F.xxhash64("item"), tiles).alias("own_tile"),
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other_tile"),
+    ).select(
+        *_MEMBER,
+        (F.least(own, other) * tiles + F.greatest(own, other)).alias("cell"),
+        (other - own).alias("step"),
+        F.zeroifnull("n_sat_out").alias("n_sat_out"),
     )
-    left = tiled.toDF("basket", "item_a", "tile_a", "tile_b")
-    right = tiled.toDF("basket", "item_b", "tile_b", "tile_a")
-    return left.join(right, ["basket", "tile_a", "tile_b"]).where("item_a < item_b")
+    tiled = shuffle_by(tiled, ["basket", "cell"], n_pairings)
+    left = tiled.toDF("basket", "item_a", "cell", "step_a", "n_sat_out_a")
+    right = tiled.toDF("basket", "item_b", "cell", "step_b", "n_sat_out_b")
+    return left.join(right, ["basket", "cell"]).where("step_a + step_b = 0 AND item_a < item_b")
 
 
 def _missed_meetings(pairs: DataFrame, in_large: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from spendline.sources.files import TemporaryFolder
 
@@ -43,6 +43,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through_files(rows, TemporaryFolder(spark, shared_folder(spark)), spark)
 
 
+def materialize_counted(rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize`, with the aggregate ``count`` taken while writing, not in a scan."""
+    written = Observation()
+    return materialize(rows.observe(written, count.alias("count"))), written.get["count"]
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, for steps that a stream repeats without end.

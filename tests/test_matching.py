@@ -3,10 +3,13 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from spendline.analytics.spend import materials_ordered_together
+from spendline.operators import cooccurrence
 from spendline.operators.cooccurrence import frequent_pairs
 from spendline.operators.edit_distance import close_pairs
 from spendline.operators.graph import connected_components, roll_up
@@ -93,3 +96,32 @@ def test_huge_baskets_count_without_being_paired_up(spark):
     huge = spark.range(200_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
     small = frame(spark, "basket long, item long", [(2, 5), (2, 9), (3, 5), (3, -1)])
     assert rows_of(frequent_pairs(small.union(huge), min_baskets=3)) == [(5, 9, 3)]
+
+
+def test_pairs_that_cannot_reach_the_minimum_are_not_looked_up(spark):
+    baskets = ["abcd", "abef", "ab", "ac", "ax", "xy", "xy", "xy"]
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    missed = cooccurrence._missed_meetings
+    with patch.object(cooccurrence, "_missed_meetings", wraps=missed) as look_up:
+        found = frequent_pairs(frame(spark, "basket int, item string", members), 3, large=3)
+    assert_same_rows(rows_of(found), [("a", "b", 3), ("x", "y", 3)])
+    assert rows_of(look_up.call_args.args[0].select("item_a", "item_b")) == [("a", "b")]
+
+
+@pytest.mark.parametrize("min_baskets", [2, 4])
+def test_frequent_pairs_are_exact_with_a_hot_item_a_hot_basket_and_nulls(spark, min_baskets):
+    random = Random(7)
+    baskets = [[0, *random.sample(range(1, 60), random.choice([1, 1, 2, 7]))] for _ in range(80)]
+    baskets.append(range(120))
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    members += [(None, 0), (None, 1), *((number, None) for number in range(60, 81))]
+    found = frequent_pairs(frame(spark, "basket int, item int", members), min_baskets, large=3)
+    assert_same_rows(rows_of(found), [(*pair, n) for pair, n in counts.items() if n >= min_baskets])
+
+
+def test_repeated_materials_count_once_and_nulls_make_no_pair(spark):
+    items = [(order, material) for order in ("1", "2", "3", None) for material in ("a", "a", "")]
+    items += [("1", None), ("2", None), ("3", None), ("4", None), ("5", "c")]
+    found = materials_ordered_together(frame(spark, "ebeln string, matnr string", items))
+    assert rows_of(found) == [("", "a", 3, 4, 4, 0.75)]
