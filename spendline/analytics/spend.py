Reuse scans of intermediate tables in materials_ordered_together

Symptom: materials_ordered_together still read 11 times the rows of its input, nearly all from its own intermediate tables.
Evidence: Two tables were scanned only to count the rows just written to them, and two were scanned once for each side of a join with their own sizes or ranks.
Fix: Each of these reads now comes from a pass that runs anyway: rows are counted while they are written, and both sides of the joins read one shuffle. A hot order still gets the salted join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1100 -> 842 s, shuffle 7.72 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 1.95 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 805 -> 436 MB; at 6 GB of input CPU 6289 -> 4074 s, shuffle 65.52 -> 36.30 GB, spill 0.58 -> 0.28 GB, read 26.64 -> 10.40 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 1107 -> 873 MB; with hot keys, at 1 GB of input CPU 888 -> 732 s, shuffle 6.36 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 1.72 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 738 -> 386 MB.

@@ -13,7 +13,7 @@ from spendline.operators.frames import stack, with_subtotals
 from spendline.operators.metrics import attach_vendor_name, spend_by_material
 from spendline.operators.ordered import position, running_sum, scan_table
 from spendline.operators.skew import count_rows, shuffle_by, sized_shuffles
-from spendline.sources.scratch import materialize
+from spendline.sources.scratch import materialize, materialize_counted
 
 # The shares of total spend at which classes A and B end.
 CLASS_A_SHARE = Decimal("0.80")
@@ -126,11 +126,13 @@ def materials_ordered_together(ekpo: DataFrame, min_orders: int = 3) -> DataFram
     members = materialize(ordered.distinct().toDF("basket", "item"))
     popularity = materialize(members.groupBy("item").count().where(F.col("count") >= min_orders))
     # A material in fewer orders than a pair needs is in no pair.
-    candidates = materialize(members.join(popularity, "item", "left_semi"))
+    candidates, n_candidates = materialize_counted(
+        members.join(popularity, "item", "left_semi"), F.count("*")
+    )
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     by_chance = F.col("orders_a") * ratio("orders_b", all_orders)
     return (
-        frequent_pairs(candidates, min_orders)
+        frequent_pairs(candidates, min_orders, n_members=n_candidates)
         .toDF("matnr_a", "matnr_b", "n_orders")
         .join(popularity.toDF("matnr_a", "orders_a"), "matnr_a")
         .join(popularity.toDF("matnr_b", "orders_b"), "matnr_b")

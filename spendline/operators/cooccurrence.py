@@ -13,24 +13,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendline.functions.columns import filled, tally
-from spendline.operators.skew import KeySample, hot_keys, salted_join, shuffle_by, sized_shuffles
-from spendline.sources.scratch import materialize, materialize_counted
+from spendline.operators.skew import (
+    KeySample,
+    colocate,
+    hot_keys,
+    salted_join,
+    shuffle_by,
+    sized_shuffles,
+)
+from spendline.sources.scratch import materialize_counted
 
 _PAIR = ["item_a", "item_b"]
 _MEMBER = ["basket", "item"]
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, large: int = 128) -> DataFrame:
+def frequent_pairs(
+    members: DataFrame, min_baskets: int, large: int = 128, n_members: int | None = None
+) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` with ``n_baskets`` of at least ``min_baskets`` in common.
 
     ``members`` holds distinct rows of ``basket`` and ``item``, and is read several times. Only
-    baskets of more than ``large`` items are sat out; the value has no bearing on the result.
+    baskets of more than ``large`` items are sat out; the value has no bearing on the result. A
+    caller that knows ``n_members`` spares the table a count.
     """
-    sample, is_large = KeySample(members.select(*_MEMBER)), F.col("size") > large
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+    n_members = members.count() if n_members is None else n_members
+    sample = KeySample(members.select(*_MEMBER), n_members)
+    hot_baskets, is_large = sample.hot(["basket"]), F.col("size") > large
+    # Counting items, not rows, gives both sides of the join the same columns and so one shuffle.
+    members = colocate(members, ["basket"], hot_baskets, 2 * n_members)
+    sizes = members.groupBy("basket").agg(F.count("item").alias("size")).where("size > 1")
     sized, small_pairings = materialize_counted(
-        salted_join(members, sizes, ["basket"], hot_left=sample.hot(["basket"])),
-        tally("size", ~is_large),
+        salted_join(members, sizes, ["basket"], hot_left=hot_baskets), tally("size", ~is_large)
     )
     in_large, large_pairings = materialize_counted(
         _mark_sat_out(sized.where(is_large), min_baskets - 1), tally("size", ~F.col("sat_out"))
@@ -43,16 +56,17 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large: int = 128) -> Da
         hot_left=sample.hot(["item"]),
         left_identity=["basket"],
     )
-    n_pairings = small_pairings + large_pairings
+    n_pairings, is_unsure = small_pairings + large_pairings, F.col("most_missed") > 0
     with sized_shuffles(members.sparkSession, n_pairings):
-        found = materialize(
+        found, n_unsure = materialize_counted(
             _meetings(taking_part, large, n_pairings)
             .groupBy(*_PAIR, F.least("n_sat_out_a", "n_sat_out_b").alias("most_missed"))
             .count()
-            .where(F.col("count") + F.col("most_missed") >= min_baskets)
+            .where(F.col("count") + F.col("most_missed") >= min_baskets),
+            F.count_if(is_unsure),
         )
     missed = (
-        _missed_meetings(found.where("most_missed > 0"), in_large)
+        _missed_meetings(found.where(is_unsure), in_large, n_unsure)
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("missed"))
     )
@@ -64,6 +78,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large: int = 128) -> Da
 
 
 def _mark_sat_out(members: DataFrame, per_item: int) -> DataFrame:
+    # The ranks are read from the shuffle that the join needs anyway, not from a second scan.
+    members = members.where(filled(*_MEMBER)).repartition(*_MEMBER)
     # Spark applies the rank limit before the shuffle too, so a hot item sends few rows.
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     largest = members.withColumn("rank", rank).where(F.col("rank") <= per_item).drop("size")
@@ -95,14 +111,14 @@ def _meetings(members: DataFrame, tile: int, n_pairings: int) -> DataFrame:
     return left.join(right, ["basket", "cell"]).where("step_a + step_b = 0 AND item_a < item_b")
 
 
-def _missed_meetings(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+def _missed_meetings(pairs: DataFrame, in_large: DataFrame, n_pairs: int) -> DataFrame:
     """One row for each basket of a pair that at least one of its items sat out."""
     is_first = F.col("item") == F.col("item_a")
     partners = in_large.select(
         "basket", F.col("item").alias("partner"), F.col("sat_out").alias("partner_sat_out")
     )
     ends = pairs.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item"))
-    hot = hot_keys(ends, ["item"])
+    hot = hot_keys(ends, ["item"], n_rows=2 * n_pairs)
     return (
         salted_join(ends, in_large.where("sat_out"), ["item"], hot_left=hot, left_identity=_PAIR)
         .withColumn("partner", F.when(is_first, F.col("item_b")).otherwise(F.col("item_a")))

@@ -87,6 +87,20 @@ def test_archiving_writes_the_rows_that_stay_only_once(run, written_plans, store
         assert left_behind.count() == stored(f"archive/{name}").read().count()
 
 
+def test_materials_are_paired_without_counting_a_table_again(spark, sample_folder):
+    query = spend.materials_ordered_together
+    with patch.object(type(spark.range(0)), "count", side_effect=AssertionError):
+        assert_matches_sql(query(spark, sample_folder), sample_folder, sql_of(query))
+
+
+def test_both_sides_of_the_joins_within_baskets_read_one_scan(spark, sample_folder, written_plans):
+    # Without adaptive execution a plan shows before it runs which shuffles it reuses.
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        spend.materials_ordered_together(spark, sample_folder)
+    *_, sizing, ranking, pairing = written_plans
+    assert [plan.count("FileScan") for plan in (sizing, ranking, pairing)] == [1, 1, 3]
+
+
 def test_the_walk_shuffles_profiles_instead_of_single_scores(spark, sample_folder, written_plans):
     with patch.object(skew.KeySample, "hot", return_value=None):
         predictions.second_source_suggestions(spark, sample_folder)
