Keep whole live copies when archive_closed_orders cannot place a row

Symptom: A first run of archive_closed_orders that stopped on a payment fitting two orders left no live tables.
Evidence: Since the copy is written by location, its row count raised the error before the copies were published.
Fix: Such a table is stored as it came, and the same error is raised after the copies are published and before anything is archived.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1793 -> 1475 s, shuffle 4.96 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 3.75 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 353 -> 353 MB; at 6 GB of input CPU 6039 -> 5693 s, shuffle 30.71 -> 30.70 GB, spill 0.00 -> 0.00 GB, read 41.63 -> 22.67 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1679 -> 1282 s, shuffle 4.91 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 3.70 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -113,16 +113,21 @@ def _archive(
             .observe(written, F.count("*").alias("rows"), F.count(_LOCATION).alias("closed"))
             .withColumn(_LOCATION, F.coalesce(_LOCATION, F.lit(LIVE)))
         )
-        draft.table(f"{LIVE}/{name}").replace(located, partition_by=_LOCATION, rebalance=False)
+        live = draft.table(f"{LIVE}/{name}")
+        live.replace(located, partition_by=_LOCATION, rebalance=False)
         if written.get["rows"] != sizes[name]:
-            raise ControlTotalError(f"the archive of {name} is incomplete")
-        return _Divided(sizes[name], written.get["closed"], hot is not None)
+            # A row that fits several orders stops the job, and the table stays live as it came.
+            live.replace(tables[name])
+        return _Divided(written.get["rows"], written.get["closed"], hot is not None)
 
     with transaction(spark, target) as draft:
         # The first copies are published at once. Later ones would double what is in the archive.
         with nullcontext(draft) if is_rerun else transaction(spark, target) as copies:
             divisions = [partial(divide, copies, name) for name in tables]
             divided = dict(zip(tables, in_parallel(spark, divisions)))
+        for name, table in divided.items():
+            if table.n_rows != sizes[name]:
+                raise ControlTotalError(f"the archive of {name} is incomplete")
         moves = [partial(_move_closed, draft, name, divided[name].n_closed) for name in tables]
         stored = dict(zip(tables, in_parallel(spark, moves)))
     return stored, divided

@@ -467,4 +467,6 @@ def test_a_payment_that_fits_two_orders_is_never_stored_twice(spark, tmp_path, t
     tables["rbkp"].append(tables["rbkp"][0] | {"ebeln": "2"})
     with pytest.raises(ControlTotalError, match="payments"):
         archive.archive_closed_orders(spark, write_folder(tmp_path / "input", tables), target)
-    assert not stored("live/payments").exists()
+    for name, rows in tables.items():
+        assert stored(f"live/{name}").read().count() == len(rows)
+        assert not stored(f"archive/{name}").exists()
